@@ -4,18 +4,33 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse_json_object(text: Column, sql_type: str) -> Column:
+def parse_json_object(text: Column, sql_type: str, if_misshapen: Column | None = None) -> Column:
     """Read one complete JSON object as a struct or map; any other text gives null.
 
     `from_json` alone stops at the end of the first value and keeps partial results. The text
     is therefore wrapped in an envelope whose last member is reached only when the object ends
-    where the text ends. Members of the wrong type are null and don't spoil the rest.
+    where the text ends.
+
+    A value of the wrong type reads as null, along with the maps and lists directly around it.
+    Where that loses too much, `if_misshapen` is evaluated instead, for those objects only.
     """
     envelope = F.from_json(
         F.concat(F.lit('{"content":'), text, F.lit(',"complete":true}')),
-        f"content {sql_type}, complete boolean",
-        {"allowSingleQuotes": "false"},
+        f"content {sql_type}, complete boolean, misshapen string",
+        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "misshapen"},
     )
-    # Binding the envelope to a lambda argument parses it once, though it is used twice.
-    checked = F.transform(F.array(envelope), lambda read: F.when(read.complete, read.content))
-    return checked[0]
+
+    def unwrapped(read: Column) -> Column:
+        content = read.content
+        if if_misshapen is not None:
+            is_misshapen = read.misshapen.isNotNull() & content.isNotNull()
+            content = F.when(is_misshapen, if_misshapen).otherwise(content)
+        return F.when(read.complete, content)
+
+    # Binding the envelope to a lambda argument parses it once, however often it is used.
+    return F.transform(F.array(envelope), unwrapped)[0]
+
+
+def json_members(text: Column) -> Column:
+    """A JSON object's members as a map to their unparsed text, or null for any other value."""
+    return F.from_json(text, "map<string, string>")

@@ -26,7 +26,7 @@ def with_finite_numbers(rows: DataFrame) -> DataFrame:
     )
 
 
-def ratio(numerator: Column, denominator: Column) -> Column:
+def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient, or null where it is undefined or infinite."""
     return finite(F.try_divide(numerator, denominator))
 

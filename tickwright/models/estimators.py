@@ -14,16 +14,11 @@ from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.models.forecasters import (
-    ForestForecaster,
-    LinearForecaster,
-    linear_sql,
-    with_feature_vector,
-)
-from tickwright.models.moments import Moments
+from tickwright.models.forecasters import ForestForecaster, LinearForecaster, with_feature_vector
+from tickwright.models.moments import NoTrainingRowsError, standardised, training_moments
 from tickwright.models.splits import SEED, balanced_weight
 from tickwright.models.tasks import DIRECTION, RETURN
 from tickwright.schemas import FEATURES
@@ -34,11 +29,6 @@ _TREES_PER_GROVE = 25
 _MIN_ROWS_PER_FOREST_TASK = 50_000
 
 
-class NoTrainingRowsError(ValueError):
-    def __init__(self) -> None:
-        super().__init__("No training rows: a ticker needs over 30 unbroken prices to give any")
-
-
 @dataclass(frozen=True)
 class LogisticDirection:
     """Logistic regression on standardised features.
@@ -51,20 +41,22 @@ class LogisticDirection:
     max_iterations: int = 1000
 
     def fit(self, training: DataFrame) -> LinearForecaster:
-        moments = _moments(training, FEATURES)
+        moments = training_moments(training)
         # The averages and bands are nearly collinear, which slows the optimiser to some sixty
         # passes. On their principal axes it needs about ten, and a rotation changes neither the
         # loss nor the penalty. An axis along which no row varies can't carry any weight.
         variances, axes = np.linalg.eigh(moments.scaled_covariance)
         axes = axes[:, variances >= variances.max() * 1e-12]
-        rotated = [F.expr(linear_sql(moments.mean, moments.scale, axis)) for axis in axes.T]
+        rotated = standardised(training, moments.mean, moments.scale).select(
+            DIRECTION.label, array_to_vector(F.array(*map(_along, axes.T))).alias("features")
+        )
         fitted = LogisticRegression(
             labelCol=DIRECTION.label,
             family="binomial",
             maxIter=self.max_iterations,
             regParam=self.penalty / moments.rows,
             standardization=False,
-        ).fit(training.withColumn("features", array_to_vector(F.array(*rotated))))
+        ).fit(rotated)
         weights = axes @ fitted.coefficients.toArray()
         return LinearForecaster(
             moments.mean.tolist(),
@@ -83,7 +75,7 @@ class LinearReturn:
     alpha: float = 0.0
 
     def fit(self, training: DataFrame) -> LinearForecaster:
-        moments = _moments(training, [*FEATURES, RETURN.label])
+        moments = training_moments(training, [*FEATURES, RETURN.label])
         mean, scale, label_scale = moments.mean[:-1], moments.scale[:-1], moments.scale[-1]
         # MLlib standardises the features itself, but penalises a mean loss on a scaled label.
         fitted = LinearRegression(
@@ -107,9 +99,10 @@ class ForestDirection:
 
     def fit(self, training: DataFrame) -> ForestForecaster:
         classes = training.groupBy(DIRECTION.label).count()
-        weights = classes.select(DIRECTION.label, balanced_weight(F.col("count")).alias("weight"))
+        weights = dict(classes.select(DIRECTION.label, balanced_weight(F.col("count"))).collect())
+        weight = F.when(F.col(DIRECTION.label) == 1, weights.get(1)).otherwise(weights.get(0))
         # Declaring both classes saves each grove a pass, and covers rows that show only one.
-        weighted = training.join(F.broadcast(weights), DIRECTION.label).withMetadata(
+        weighted = training.withColumn("weight", weight).withMetadata(
             DIRECTION.label, {"ml_attr": {"type": "nominal", "num_vals": 2}}
         )
         grove = partial(
@@ -152,11 +145,8 @@ CANDIDATES = {
 }
 
 
-def _moments(training: DataFrame, columns) -> Moments:
-    row = training.agg(*Moments.aggregates(columns)).first()
-    if not row.rows:
-        raise NoTrainingRowsError()
-    return Moments.from_row(row)
+def _along(axis: np.ndarray) -> Column:
+    return F.expr(" + ".join(f"{name} * double('{part}')" for name, part in zip(FEATURES, axis)))
 
 
 def _grow_forest(

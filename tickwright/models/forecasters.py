@@ -4,7 +4,6 @@ The score is the probability of a rise for a direction model, and the return its
 return model.
 """
 
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -30,14 +29,6 @@ _COEFFICIENTS = Table(
 _GROVES = "groves"
 
 
-def linear_sql(mean: Sequence[float], scale: Sequence[float], weights: Sequence[float]) -> str:
-    """SQL for a weighted sum of the standardised features."""
-    return " + ".join(
-        f"({name} - double('{centre}')) * double('{weight / spread}')"
-        for name, centre, spread, weight in zip(FEATURES, mean, scale, weights)
-    )
-
-
 def with_feature_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*FEATURES)))
 
@@ -53,7 +44,11 @@ class LinearForecaster:
     logistic: bool = False
 
     def score(self, rows: DataFrame) -> DataFrame:
-        value = f"double('{self.intercept}') + {linear_sql(self.mean, self.scale, self.weights)}"
+        terms = [
+            f"({name} - double('{mean}')) * double('{weight / scale}')"
+            for name, mean, scale, weight in zip(FEATURES, self.mean, self.scale, self.weights)
+        ]
+        value = " + ".join([f"double('{self.intercept}')", *terms])
         score = f"1 / (1 + exp(-({value})))" if self.logistic else value
         return rows.withColumn("score", F.expr(score))
 

@@ -1,17 +1,22 @@
 """Means and covariances of numeric columns: all that a linear model needs of its rows."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from typing import Any
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.numbers import varies
 from tickwright.schemas import FEATURES
 
 
+class NoTrainingRowsError(ValueError):
+    def __init__(self) -> None:
+        super().__init__("No training rows: a ticker needs over 30 unbroken prices to give any")
+
+
 @dataclass(frozen=True)
 class Moments:
     rows: int
@@ -20,31 +25,6 @@ class Moments:
     low: np.ndarray
     high: np.ndarray
 
-    @staticmethod
-    def aggregates(columns: Sequence[str]) -> list[Column]:
-        """One pass of aggregates, whose result row `from_row` reads."""
-
-        def each(function: str) -> str:
-            return f"array({', '.join(f'{function}({name})' for name in columns)})"
-
-        pairs = combinations_with_replacement(columns, 2)
-        triangle = ", ".join(f"covar_pop({left}, {right})" for left, right in pairs)
-        return [
-            F.expr("count(*) AS rows"),
-            F.expr(f"{each('avg')} AS mean"),
-            F.expr(f"array({triangle}) AS triangle"),
-            F.expr(f"{each('min')} AS low"),
-            F.expr(f"{each('max')} AS high"),
-        ]
-
-    @classmethod
-    def from_row(cls, row: Row) -> "Moments":
-        size = len(row.mean)
-        upper = np.zeros((size, size))
-        upper[np.triu_indices(size)] = row.triangle
-        covariance = upper + np.triu(upper, 1).T
-        return cls(row.rows, np.array(row.mean), covariance, np.array(row.low), np.array(row.high))
-
     def __add__(self, other: "Moments") -> "Moments":
         """The moments of both sets of rows together."""
         rows = self.rows + other.rows
@@ -68,15 +48,50 @@ class Moments:
         return self.covariance / np.outer(self.scale, self.scale)
 
 
-def standardised(rows: DataFrame, training: DataFrame) -> DataFrame:
-    """Centre and scale the features of `rows` by the mean and deviation of `training` alone."""
-    statistics = training.agg(
-        F.array(*map(F.avg, FEATURES)).alias("mean"),
-        F.array(*map(F.stddev_pop, FEATURES)).alias("deviation"),
-        F.array(*map(varies, FEATURES)).alias("varies"),
-    ).first()
-    scaled = {
-        name: (F.col(name) - mean) / (deviation if does_vary else 1.0)
-        for name, mean, deviation, does_vary in zip(FEATURES, *statistics)
+def moments_by(rows: DataFrame, group: Column, columns: Sequence[str]) -> dict[Any, Moments]:
+    """The moments of non-null columns for each of a bounded number of groups, in one pass.
+
+    Each line of the covariance matrix is aggregated as a group of its own. One aggregate of all
+    cells would generate a method too long for the JVM to compile, and run ten times slower.
+    """
+    covariances = ", ".join(f"covar_pop(value, {name})" for name in columns)
+    lines = (
+        rows.select(group.alias("group"), F.posexplode(F.array(*columns)), *columns)
+        .withColumnRenamed("col", "value")
+        .groupBy("group", "pos")
+        .agg(
+            F.count("*").alias("rows"),
+            F.avg("value").alias("mean"),
+            F.expr(f"array({covariances}) AS covariance"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+        )
+    )
+    grouped = defaultdict(list)
+    for line in sorted(lines.collect(), key=lambda line: line.pos):
+        grouped[line.group].append(line)
+    arrays = ("mean", "covariance", "low", "high")
+    return {
+        key: Moments(own[0].rows, *(np.array([line[name] for line in own]) for name in arrays))
+        for key, own in grouped.items()
     }
-    return rows.withColumns(scaled)
+
+
+def training_moments(training: DataFrame, columns: Sequence[str] = FEATURES) -> Moments:
+    moments = moments_by(training, F.lit("all"), columns)
+    if not moments:
+        raise NoTrainingRowsError()
+    return moments["all"]
+
+
+def standardised(rows: DataFrame, mean: Sequence[float], scale: Sequence[float]) -> DataFrame:
+    """Centre and scale the features of complete rows.
+
+    The `nvl` never applies. It tells Spark that no null checks need be generated downstream.
+    """
+    return rows.withColumns(
+        {
+            name: F.expr(f"nvl(({name} - double('{centre}')) / double('{deviation}'), 0)")
+            for name, centre, deviation in zip(FEATURES, mean, scale)
+        }
+    )

@@ -32,7 +32,8 @@ def with_stratified_split(
     """Add `split`, giving the test rows `test_share` of each direction class.
 
     No class is sorted. Its cut-off is read from a histogram of its draws, which has a fixed
-    size, and misses the exact share by at most half a bar. Reads `rows` twice.
+    size, and misses the exact share by at most half a bar. The histogram takes a pass over
+    `rows` at once.
     """
     in_class = Window.partitionBy("target")
     bar_middle = F.sum("count").over(in_class.orderBy("draw")) - F.col("count") / 2
@@ -41,10 +42,11 @@ def with_stratified_split(
         .count()
         .withColumn("is_test", bar_middle <= test_share * F.sum("count").over(in_class))
         .groupBy("target")
-        .agg(F.expr("max(draw) FILTER (WHERE is_test) AS last_test_draw"))
+        .agg(F.expr("max(draw) FILTER (WHERE is_test)"))
     )
-    split = _split(_draw(seed) <= F.col("last_test_draw")).alias("split")
-    return rows.join(F.broadcast(cut_offs), "target").select(*rows.columns, split)
+    last_test_draw = dict(cut_offs.collect())
+    cut_off = F.when(F.col("target") == 1, last_test_draw.get(1)).otherwise(last_test_draw.get(0))
+    return rows.withColumn("split", _split(_draw(seed) <= cut_off))
 
 
 def with_time_split(rows: DataFrame, cutoff: date) -> DataFrame:

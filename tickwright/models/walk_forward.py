@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickwright.functions.dates import week_start
 from tickwright.models.estimators import RIDGE
 from tickwright.models.metrics import return_scores
-from tickwright.models.moments import Moments
+from tickwright.models.moments import Moments, moments_by
 from tickwright.models.tasks import RETURN
 from tickwright.schemas import FEATURES, Table, typed
 from tickwright.sources.tables import literal_rows
@@ -54,13 +54,12 @@ def walk_forward(rows: DataFrame, alpha: float = RIDGE.alpha) -> DataFrame:
 
 
 def _weekly_models(rows: DataFrame, alpha: float) -> DataFrame:
-    by_label_week = rows.groupBy(week_start(F.col("next_date")).alias("week"))
-    weeks = by_label_week.agg(*Moments.aggregates([*FEATURES, RETURN.label])).collect()
-    weeks.sort(key=lambda row: row.week)
-    known_so_far = accumulate(map(Moments.from_row, weeks))
+    by_label_week = moments_by(rows, week_start(F.col("next_date")), [*FEATURES, RETURN.label])
+    weeks = sorted(by_label_week)
+    known_so_far = accumulate(by_label_week[week] for week in weeks)
     models = [
-        {"trained_through": this.week, "used_through": following.week, **_ridge(known, alpha)}
-        for this, following, known in zip(weeks, weeks[1:], known_so_far)
+        {"trained_through": week, "used_through": following, **_ridge(known, alpha)}
+        for week, following, known in zip(weeks, weeks[1:], known_so_far)
     ]
     # A model serves until a week brings new labels.
     served = F.expr("sequence(date_add(trained_through, 7), used_through, INTERVAL 7 DAYS)")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.dates import parse_date
-from tickwright.functions.documents import parse_json_object
+from tickwright.functions.documents import json_members, parse_json_object
 from tickwright.functions.numbers import finite
 from tickwright.operators.keyed import first_per_key
 from tickwright.operators.skew import skew_join
@@ -137,7 +137,24 @@ def tickers_without_figures(companies: DataFrame, series: DataFrame) -> DataFram
 
 
 def _parse(body: Column, tags_type: str) -> Column:
-    return parse_json_object(body, f"struct<facts: struct<`us-gaap`: {tags_type}>>")
+    document_type = f"struct<facts: struct<`us-gaap`: {tags_type}>>"
+    return parse_json_object(body, document_type, F.from_json(_tidied(body), document_type))
+
+
+def _tidied(body: Column) -> Column:
+    """The document without its misshapen parts, found by parsing it slowly, level by level."""
+
+    def facts(_: Column, listed: Column) -> Column:
+        elements = F.from_json(listed, "array<string>")
+        return F.transform(elements, lambda element: F.from_json(element, _FACT_TYPE))
+
+    def units(_: Column, tag: Column) -> Column:
+        by_unit = F.transform_values(json_members(json_members(tag)["units"]), facts)
+        return F.create_map(F.lit("units"), by_unit)
+
+    tags = json_members(json_members(json_members(body)["facts"])["us-gaap"])
+    taxonomies = F.create_map(F.lit("us-gaap"), F.transform_values(tags, units))
+    return F.to_json(F.create_map(F.lit("facts"), taxonomies))
 
 
 def _best_series(field: str) -> Column:

@@ -5,12 +5,10 @@ are the key of the prices, so the calendar bounds every window partition: the ta
 tickers, and so does the parallelism. All indicators share one shuffle and one sort.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.numbers import finite, ratio, with_finite_numbers
+from tickwright.functions.numbers import ratio, with_finite_numbers
 from tickwright.operators.macd import with_macd
 from tickwright.operators.skew import spread
 
@@ -27,10 +25,7 @@ LOOKBACK_ROWS = max(
     *MOVING_AVERAGE_ROWS, *VOLATILITY_ROWS, *MOMENTUM_ROWS, RSI_ROWS, BOLLINGER_ROWS
 )
 
-
-def ticker_history() -> WindowSpec:
-    """A ticker's rows, oldest first."""
-    return Window.partitionBy("ticker").orderBy("price_date")
+_HISTORY = "PARTITION BY ticker ORDER BY price_date"
 
 
 def closes(prices: DataFrame, *extra: str) -> DataFrame:
@@ -40,60 +35,64 @@ def closes(prices: DataFrame, *extra: str) -> DataFrame:
 
 
 def with_daily_return(prices: DataFrame) -> DataFrame:
-    """Add `previous_close` and `daily_return`, the change since the ticker's previous row."""
-    close = F.col("adjusted_close")
+    """Add `daily_return`, the relative change since the ticker's previous row."""
+    previous = F.expr(f"lag(adjusted_close) OVER ({_HISTORY})")
     return (
-        prices.withColumn("adjusted_close", finite(close))
-        .withColumn("previous_close", F.lag(close).over(ticker_history()))
-        .withColumn("daily_return", ratio(close, F.col("previous_close")) - 1)
+        with_finite_numbers(prices)
+        .withColumn("previous_close", previous)
+        .withColumn("daily_return", ratio("adjusted_close", "previous_close") - 1)
+        .drop("previous_close")
     )
 
 
 def with_next_close(prices: DataFrame) -> DataFrame:
     """Add the `next_date` and `next_adjusted_close` of the ticker's next row."""
-    return prices.withColumn("adjusted_close", finite(F.col("adjusted_close"))).withColumns(
-        {
-            "next_date": F.lead("price_date").over(ticker_history()),
-            "next_adjusted_close": F.lead("adjusted_close").over(ticker_history()),
-        }
+    return with_finite_numbers(prices).selectExpr(
+        "*",
+        f"lead(price_date) OVER ({_HISTORY}) AS next_date",
+        f"lead(adjusted_close) OVER ({_HISTORY}) AS next_adjusted_close",
     )
 
 
 def with_rolling_indicators(prices: DataFrame) -> DataFrame:
-    """Add every indicator but MACD and its signal line. Nothing here leaves the JVM."""
-    close, previous = F.col("adjusted_close"), F.col("previous_close")
-    rolling = {
-        "log_return": F.log(F.try_divide(close, previous)),
-        "band_middle": _over_full_window(F.avg, close, BOLLINGER_ROWS),
-        "band_deviation": _over_full_window(F.stddev_samp, close, BOLLINGER_ROWS),
-        # `greatest` skips nulls, so a missing change counts as no rise and no fall.
-        "rises": F.sum(F.greatest(close - previous, F.lit(0.0))).over(_last_rows(RSI_ROWS)),
-        "falls": F.sum(F.greatest(previous - close, F.lit(0.0))).over(_last_rows(RSI_ROWS)),
-        "rsi_ready": F.row_number().over(ticker_history()) >= RSI_ROWS,
-    }
+    """Add every indicator but MACD and its signal line. Nothing here leaves the JVM.
+
+    Averages, deviations and bands need all of their inputs. Spark's aggregates skip nulls, so
+    a missing input enters them as NaN, which spoils its frames and ends up as null. That is
+    twice as fast as counting each frame's inputs.
+    """
+    inputs = with_finite_numbers(prices).selectExpr(
+        "*",
+        f"row_number() OVER ({_HISTORY}) AS rows_so_far",
+        f"adjusted_close - lag(adjusted_close) OVER ({_HISTORY}) AS change",
+        f"try_divide(adjusted_close, lag(adjusted_close) OVER ({_HISTORY})) AS growth",
+    )
+    close, daily_return = "nvl(adjusted_close, double('NaN'))", "nvl(growth - 1, double('NaN'))"
+    direct = {"daily_return": "growth - 1", "log_return": "ln(growth)"}
     for rows in MOVING_AVERAGE_ROWS:
-        rolling[f"moving_avg_{rows}"] = _over_full_window(F.avg, close, rows)
+        direct[f"moving_avg_{rows}"] = _over_last(rows, f"sum({close})") + f" / {rows}"
     for rows in VOLATILITY_ROWS:
-        returns = F.col("daily_return")
-        rolling[f"volatility_{rows}"] = _over_full_window(F.stddev_samp, returns, rows)
+        direct[f"volatility_{rows}"] = _over_last(rows, f"stddev_samp({daily_return})")
     for rows in MOMENTUM_ROWS:
-        rolling[f"momentum_{rows}"] = close - F.lag(close, rows).over(ticker_history())
-
-    band = BOLLINGER_DEVIATIONS * F.col("band_deviation")
-    # RSI from plain sums, not Wilder's smoothing: 100 without falls, null without any move.
-    strength = 100 * F.try_divide(F.col("rises"), F.col("rises") + F.col("falls"))
-    derived = {
-        "bollinger_upper": F.col("band_middle") + band,
-        "bollinger_lower": F.col("band_middle") - band,
-        f"rsi_{RSI_ROWS}": F.when(F.col("rsi_ready"), strength),
+        earlier = f"lag(adjusted_close, {rows}) OVER ({_HISTORY})"
+        direct[f"momentum_{rows}"] = f"adjusted_close - {earlier}"
+    parts = {
+        "band_middle": _over_last(BOLLINGER_ROWS, f"sum({close})") + f" / {BOLLINGER_ROWS}",
+        "band_deviation": _over_last(BOLLINGER_ROWS, f"stddev_samp({close})"),
+        # `greatest` skips nulls, so a missing change counts as no rise and no fall.
+        "rises": _over_last(RSI_ROWS, "sum(greatest(change, 0))"),
+        "falls": _over_last(RSI_ROWS, "sum(greatest(-change, 0))"),
     }
-    return (
-        with_daily_return(prices)
-        .withColumns(rolling)
-        .withColumns(derived)
-        .drop("previous_close", "band_middle", "band_deviation", "rises", "falls", "rsi_ready")
-        .transform(with_finite_numbers)
+    rolled = inputs.selectExpr("*", *(f"{sql} AS {name}" for name, sql in (direct | parts).items()))
+    indicators = rolled.selectExpr(
+        *prices.columns,
+        *direct,
+        # From plain sums, not Wilder's smoothing: 100 without falls, null without any move.
+        f"100 * try_divide(rises, rises + falls) AS rsi_{RSI_ROWS}",
+        f"band_middle + {BOLLINGER_DEVIATIONS} * band_deviation AS bollinger_upper",
+        f"band_middle - {BOLLINGER_DEVIATIONS} * band_deviation AS bollinger_lower",
     )
+    return with_finite_numbers(indicators)
 
 
 def with_indicators(prices: DataFrame) -> DataFrame:
@@ -111,25 +110,20 @@ def recent_indicators(prices: DataFrame, rows: int = 1) -> DataFrame:
     Only the exponential averages need the whole history. The rolling windows, which cost far
     more, run over just the rows that can reach the result.
     """
-    tail = prices.withColumn("is_recent", _among_newest(rows + LOOKBACK_ROWS))
+    marked = prices.withColumn("is_recent", _among_newest(rows + LOOKBACK_ROWS))
+    tails = spread(with_macd(marked, only_where="is_recent"), "ticker")
     return (
-        with_macd(tail, only_where="is_recent")
-        .withColumn("is_recent", _among_newest(rows))
-        .transform(with_rolling_indicators)
+        with_rolling_indicators(tails.withColumn("is_recent", _among_newest(rows)))
         .where("is_recent")
         .drop("is_recent", "ema_12", "ema_26")
     )
 
 
 def _among_newest(rows: int) -> Column:
-    return F.lead("price_date", rows).over(ticker_history()).isNull()
-
-
-def _last_rows(rows: int) -> WindowSpec:
-    return ticker_history().rowsBetween(1 - rows, Window.currentRow)
+    return F.expr(f"lead(price_date, {rows}) OVER ({_HISTORY}) IS NULL")
 
 
-def _over_full_window(aggregate: Callable[[Column], Column], value: Column, rows: int) -> Column:
-    """The aggregate of the last `rows` values, or null unless all of them are present."""
-    frame = _last_rows(rows)
-    return F.when(F.count(value).over(frame) == rows, aggregate(value).over(frame))
+def _over_last(rows: int, aggregate: str) -> str:
+    """SQL for an aggregate of the last `rows` rows, null until the ticker has that many."""
+    frame = f"{_HISTORY} ROWS {rows - 1} PRECEDING"
+    return f"IF(rows_so_far >= {rows}, {aggregate} OVER ({frame}), NULL)"

@@ -1,6 +1,6 @@
 """Choosing and merging rows by key."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tickwright.functions.dates import timestamp_literal
 
 Order = Sequence[Column | str]
+Tickers = Collection[str] | str | None
 
 
-def for_tickers(rows: DataFrame, tickers: Iterable[str] | str | None) -> DataFrame:
+def for_tickers(rows: DataFrame, tickers: Tickers) -> DataFrame:
     """Keep the named tickers, upper-cased first, or everything for None."""
     if tickers is None:
         return rows

@@ -64,7 +64,13 @@ def delivery_precedence() -> Column:
 
 def winning_prices(accepted: DataFrame) -> DataFrame:
     """One typed row per ticker and day. Values are parsed only once the repeats are gone."""
-    return typed_prices(first_per_key(accepted, PRICE_KEY, [delivery_precedence().desc()]))
+    return typed_prices(first_per_key(accepted, PRICE_KEY, _best_delivery_first()))
+
+
+def newest_quotes(accepted: DataFrame) -> DataFrame:
+    """The winning price of each ticker's newest day."""
+    order = [F.desc("price_date"), *_best_delivery_first()]
+    return typed_prices(first_per_key(accepted, ["ticker"], order))
 
 
 def first_deliveries(accepted: DataFrame) -> DataFrame:
@@ -137,16 +143,21 @@ def coverage_by_run(feed: DataFrame, start: date = HISTORY_START) -> DataFrame:
     )
 
 
+def _best_delivery_first() -> list[Column]:
+    return [F.desc("run_date"), F.asc("ingest_seq")]
+
+
 def _price_date() -> Column:
     # A time and zone offset may follow the date; they never move the trading day.
     return parse_date(F.substring("raw_date", 1, 10))
 
 
 def _reject_reason(start: date) -> Column:
-    day = _price_date()
+    # Past the `bad_date` test, a cheap cast gives the same day as the strict parse.
+    day = F.substring("raw_date", 1, 10).try_cast("date")
     return (
         F.when(F.expr("ticker IS NULL OR ticker = ''"), "no_ticker")
-        .when(day.isNull(), "bad_date")
+        .when(_price_date().isNull(), "bad_date")
         .when(day < start, "before_start")
         # The run's own day hasn't closed yet.
         .when(day >= F.col("run_date"), "not_before_run")

@@ -1,6 +1,5 @@
 """Building the stored indicators, and reading them beside the prices."""
 
-from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -13,7 +12,7 @@ from tickwright.operators.indicators import (
     with_indicators,
     with_next_close,
 )
-from tickwright.operators.keyed import between_dates, for_tickers, top_per_key
+from tickwright.operators.keyed import Tickers, between_dates, for_tickers, top_per_key
 from tickwright.operators.market import newest_per_ticker, prices_beside_features
 from tickwright.schemas import (
     FEATURES,
@@ -59,7 +58,7 @@ def update_indicators(store: Store, changes: DataFrame | None, run_time: datetim
 
 def read_market(
     store: Store,
-    tickers: Iterable[str] | None = None,
+    tickers: Tickers = None,
     start: date | None = None,
     end: date | None = None,
 ) -> DataFrame:
@@ -68,7 +67,7 @@ def read_market(
     return between_dates(for_tickers(both, tickers), start, end)
 
 
-def read_recent_market(store: Store, rows: int, tickers: Iterable[str] | None = None) -> DataFrame:
+def read_recent_market(store: Store, rows: int, tickers: Tickers = None) -> DataFrame:
     """Each ticker's newest `rows` days of prices and indicators.
 
     A store whose indicators were never built has them computed on the fly.
@@ -81,7 +80,7 @@ def read_recent_market(store: Store, rows: int, tickers: Iterable[str] | None =
     return newest.drop("row_no")
 
 
-def read_newest_features(store: Store, tickers: Iterable[str] | None = None) -> DataFrame:
+def read_newest_features(store: Store, tickers: Tickers = None) -> DataFrame:
     """Each ticker's newest row of model features, stored or else computed."""
     if has_indicators(store):
         newest = newest_per_ticker(for_tickers(store.read(TECHNICAL_FEATURES), tickers))

@@ -48,10 +48,8 @@ from tickwright.sources.tables import literal_rows
 
 def split_dataset(features: DataFrame, task: Task) -> DataFrame:
     """A task's labelled `feature_rows` with their `split`, materialised for fitting."""
-    rows = _labelled(features, task)
-    if task == DIRECTION:
-        return materialise(with_stratified_split(materialise(rows)))
-    return materialise(with_random_split(rows))
+    rows = materialise(_labelled(features, task))
+    return with_stratified_split(rows) if task == DIRECTION else with_random_split(rows)
 
 
 def train_models(

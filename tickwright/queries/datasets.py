@@ -11,7 +11,7 @@ from tickwright.models.datasets import (
     rolling_feature_rows,
     sketched_profile,
 )
-from tickwright.models.moments import standardised
+from tickwright.models.moments import standardised, training_moments
 from tickwright.models.splits import (
     class_balance,
     training_part,
@@ -63,7 +63,8 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardise_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return rows with their features centred and scaled by the training rows alone."""
     rows = split_dataset(_features(spark, data_dir), RETURN)
-    scaled = standardised(rows, training_part(rows))
+    moments = training_moments(training_part(rows))
+    scaled = standardised(rows, moments.mean, moments.scale)
     return scaled.select(*PRICE_KEY, "split", *FEATURES, RETURN.label)
 
 

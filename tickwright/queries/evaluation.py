@@ -9,27 +9,18 @@ from tickwright.models.metrics import (
     return_scores,
     with_direction_scores,
 )
-from tickwright.models.outcomes import FORECAST_KEY, standing_forecasts, with_outcomes
-from tickwright.models.runs import best_runs, candidate_scores, leaderboard, task_status
+from tickwright.models.runs import best_runs, candidate_scores
 from tickwright.models.tasks import DIRECTION, TASKS
-from tickwright.plans.saved_models import export_scores, exported_scores
+from tickwright.plans import lookups
+from tickwright.plans.saved_models import export_scores
 from tickwright.queries.workspace import fresh_store
-from tickwright.schemas import MODEL_PREDICTIONS, MODEL_RUNS, TICKER_PRICES
+from tickwright.schemas import MODEL_RUNS
 from tickwright.sources.tables import read_table
 
 
 def prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each standing forecast beside what the price then did."""
-    forecasts = standing_forecasts(read_table(spark, data_dir, MODEL_PREDICTIONS))
-    return with_outcomes(forecasts, read_table(spark, data_dir, TICKER_PRICES)).select(
-        *FORECAST_KEY,
-        "outcome_date",
-        "predicted_direction",
-        "actual_direction",
-        "confidence",
-        "predicted_return",
-        "actual_return",
-    )
+    return lookups.prediction_outcomes(fresh_store(spark, data_dir))
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,14 +51,13 @@ def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every experiment's direction runs, ranked by F1."""
-    return leaderboard(read_table(spark, data_dir, MODEL_RUNS), DIRECTION)
+    return lookups.run_leaderboard(fresh_store(spark, data_dir))
 
 
 def model_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each task's score file, and show its candidates and whether a model is saved."""
     store = fresh_store(spark, data_dir)
-    runs = store.read(MODEL_RUNS)
-    scores = candidate_scores(runs)
+    scores = candidate_scores(store.read(MODEL_RUNS))
     for task in TASKS:
         export_scores(store, task, scores)
-    return task_status(runs, exported_scores(store))
+    return lookups.model_status(store)

@@ -1,14 +1,11 @@
 """From the regulator's directory and documents to figures, ratios and listings."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.operators.directory import (
     current_metadata,
     directory_entries,
-    named_stocks,
     resolve_companies,
     universe,
 )
@@ -26,13 +23,14 @@ from tickwright.operators.fundamentals import (
     RATIOS,
     filings_as_of,
     first_filings,
-    recent_filings,
     with_ratios,
 )
-from tickwright.operators.keyed import for_tickers
+from tickwright.operators.keyed import Tickers
 from tickwright.operators.price_feed import accepted_rows, tickers_without_prices
+from tickwright.plans import lookups
 from tickwright.plans.filings import (
     export_directory,
+    export_filing_records,
     export_filings,
     load_filings,
     summarise_filings,
@@ -49,7 +47,7 @@ from tickwright.schemas import (
     TICKER_PRICES,
     UNREADABLE_DOCUMENTS,
 )
-from tickwright.sources.exports import read_json_lines, write_csv, write_json_lines
+from tickwright.sources.exports import write_csv
 from tickwright.sources.store import Store
 from tickwright.sources.tables import read_checked, read_table
 
@@ -142,10 +140,10 @@ def point_in_time_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_fundamentals(
-    spark: SparkSession, data_dir: str, tickers: Iterable[str] | None = None, limit: int = 5
+    spark: SparkSession, data_dir: str, tickers: Tickers = None, limit: int = 5
 ) -> DataFrame:
     """Each ticker's `limit` newest stored filings."""
-    return recent_filings(for_tickers(_filings(spark, data_dir), tickers), limit)
+    return lookups.recent_fundamentals(fresh_store(spark, data_dir), tickers, limit)
 
 
 def fundamentals_listing(spark: SparkSession, data_dir: str, limit: int = 40) -> DataFrame:
@@ -158,15 +156,12 @@ def fundamentals_listing(spark: SparkSession, data_dir: str, limit: int = 40) ->
 
 def export_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored filings as JSON lines with explicit nulls, and read them back."""
-    folder = fresh_store(spark, data_dir).export_path("filing_records")
-    write_json_lines(_filings(spark, data_dir).drop("created_at"), folder)
-    return read_json_lines(spark, folder, COMPANY_FUNDAMENTALS.without("created_at"))
+    return export_filing_records(fresh_store(spark, data_dir))
 
 
 def stock_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registered stock with its best-known name, its sector and its industry."""
-    metadata = read_table(spark, data_dir, SEC_COMPANY_METADATA)
-    return named_stocks(read_table(spark, data_dir, STOCKS), metadata)
+    return lookups.stock_directory(fresh_store(spark, data_dir))
 
 
 def _load(store: Store, data_dir: str) -> DataFrame:

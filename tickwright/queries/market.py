@@ -1,21 +1,13 @@
 """Technical indicators, and lookups of each ticker's newest market data."""
 
-from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.operators.indicators import closes, recent_indicators, with_rolling_indicators
-from tickwright.operators.keyed import for_tickers
+from tickwright.operators.keyed import Tickers, for_tickers
 from tickwright.operators.macd import MACD_COLUMNS, with_macd
-from tickwright.operators.market import (
-    HEADLINE_INDICATORS,
-    SNAPSHOT_ROWS,
-    is_complete,
-    newest_indicator_rows,
-    recent_prices,
-    snapshots,
-)
+from tickwright.operators.market import SNAPSHOT_ROWS, is_complete, newest_indicator_rows, snapshots
 from tickwright.operators.price_checks import indicator_summary
 from tickwright.operators.price_feed import (
     HISTORY_START,
@@ -23,22 +15,14 @@ from tickwright.operators.price_feed import (
     corrections_by_ticker,
     winning_prices,
 )
+from tickwright.plans import lookups
 from tickwright.plans.indicators import build_indicators, read_market, update_indicators
 from tickwright.queries.workspace import EARLIER_RUN_TIME, RUN_TIME, fresh_store
-from tickwright.schemas import (
-    FEATURES,
-    PRICE_FEED,
-    PRICE_KEY,
-    PRICE_VALUES,
-    TECHNICAL_FEATURES,
-    TICKER_PRICES,
-)
+from tickwright.schemas import FEATURES, PRICE_FEED, PRICE_KEY, TECHNICAL_FEATURES, TICKER_PRICES
 from tickwright.session import run_together
 from tickwright.sources.scratch import materialise
 from tickwright.sources.tables import read_table
 
-Tickers = Iterable[str] | None
-
 
 def build_technical_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute, export and store the indicators of every ticker and day, and return all 14."""
@@ -70,8 +54,7 @@ def ema_macd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_market(spark: SparkSession, data_dir: str, tickers: Tickers = None) -> DataFrame:
     """Each ticker's newest prices with nine indicators."""
-    newest = recent_indicators(closes(_prices(spark, data_dir, tickers), *PRICE_VALUES))
-    return newest.select(*PRICE_KEY, *PRICE_VALUES, *HEADLINE_INDICATORS)
+    return lookups.latest_market(fresh_store(spark, data_dir), tickers)
 
 
 def latest_features(spark: SparkSession, data_dir: str, tickers: Tickers = None) -> DataFrame:
@@ -90,7 +73,7 @@ def price_history(
     spark: SparkSession, data_dir: str, tickers: Tickers = None, limit: int = 100
 ) -> DataFrame:
     """Each ticker's `limit` newest price rows."""
-    return recent_prices(_prices(spark, data_dir, tickers), limit)
+    return lookups.price_history(fresh_store(spark, data_dir), tickers, limit)
 
 
 def price_features(

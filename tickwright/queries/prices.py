@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwright.operators.price_checks import price_quality
 from tickwright.operators.price_feed import (
     accepted_rows,
     corrections_by_ticker,
@@ -10,6 +9,7 @@ from tickwright.operators.price_feed import (
     first_deliveries,
     winning_prices,
 )
+from tickwright.plans import lookups
 from tickwright.plans.prices import export_prices, load_prices, quarantine, register_tickers
 from tickwright.queries.workspace import RUN_TIME, fresh_store
 from tickwright.schemas import PRICE_FEED, PRICE_QUARANTINE, STOCKS, TICKER_PRICES
@@ -58,8 +58,7 @@ def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage, gaps and unusable values of the stored prices, per ticker."""
-    prices = read_table(spark, data_dir, TICKER_PRICES)
-    return price_quality(prices, read_table(spark, data_dir, STOCKS))
+    return lookups.check_prices(fresh_store(spark, data_dir))
 
 
 def export_prices_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """The per-ticker reports and the figures behind them."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwright.operators.keyed import Tickers
 from tickwright.plans.reports import read_context, read_reports, write_reports
 from tickwright.queries.workspace import fresh_store
 from tickwright.reports.context import PART_FLAGS
@@ -15,7 +14,7 @@ def report_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticker_reports(
-    spark: SparkSession, data_dir: str, tickers: Iterable[str] | None = None
+    spark: SparkSession, data_dir: str, tickers: Tickers = None
 ) -> DataFrame:
     """Store a Markdown report for every registered ticker, and read them back."""
     store = fresh_store(spark, data_dir)

@@ -3,24 +3,25 @@
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str):
+    """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.exists(path)
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.isFile(path)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, or none if the folder is absent."""
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     if not file_system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
@@ -28,5 +29,5 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file, and the folders above it."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     file_system.createNewFile(path)

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tickwright.sources.scratch import scratch_scope
 from tickwright.sources.store import Store
 
 
@@ -25,11 +26,16 @@ def start_stream(
     With an `interval` such as "1 minute" it keeps running; without, it drains what has
     arrived and ends.
     """
+
+    def handle_and_tidy(batch: DataFrame, _: int) -> None:
+        with scratch_scope(store.spark):
+            handle(batch)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", store.path("checkpoints", name))
-        .foreachBatch(lambda batch, _: handle(batch))
+        .foreachBatch(handle_and_tidy)
         .trigger(**trigger)
         .start()
     )

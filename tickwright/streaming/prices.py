@@ -9,12 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickwright.functions.dates import utc_now
 from tickwright.functions.numbers import with_finite_numbers
-from tickwright.operators.keyed import first_per_key, not_outdated
+from tickwright.operators.keyed import not_outdated
 from tickwright.operators.market import newest_per_ticker
 from tickwright.operators.price_feed import (
     accepted_rows,
     delivery_precedence,
-    typed_prices,
+    newest_quotes,
     winning_prices,
 )
 from tickwright.plans.prices import quarantine, register_tickers
@@ -68,8 +68,7 @@ def follow_latest_quotes(
 
     def handle(batch: DataFrame) -> None:
         version = F.struct("price_date", delivery_precedence().alias("delivery"))
-        newest = first_per_key(accepted_rows(batch), ["ticker"], [version.desc()])
-        quotes = materialise(typed_prices(newest))
+        quotes = materialise(newest_quotes(accepted_rows(batch)))
         known = store.read(LATEST_QUOTES)
         store.patch(LATEST_QUOTES, not_outdated(quotes, known, LATEST_QUOTES.key, version))
 
