@@ -1,11 +1,18 @@
 """Building small tables, and comparing results without regard to row order."""
 
+import contextlib
+import io
+import json
 import math
+import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tickwright.schemas import PRICE_FEED, TICKER_PRICES, Table
 from tickwright.sources.tables import literal_rows
@@ -25,14 +32,61 @@ def frame(spark, table: Table, *rows: dict):
     return literal_rows(spark, table, [{"created_at": STORED_AT, **row} for row in rows])
 
 
-def price_frame(spark, **series):
+def price_rows(**series) -> list[dict]:
     """Stored prices from one list of adjusted closes per ticker, on consecutive days."""
-    rows = [
+    return [
         {"ticker": ticker, "price_date": day(number), "adjusted_close": close}
         for ticker, closes in series.items()
         for number, close in enumerate(closes)
     ]
-    return frame(spark, TICKER_PRICES, *rows)
+
+
+def price_frame(spark, **series):
+    return frame(spark, TICKER_PRICES, *price_rows(**series))
+
+
+def random_walk(seed: int, days: int, momentum: float = 0.0) -> list[float]:
+    """Made-up closes whose daily return repeats `momentum` times the day before's."""
+    draw = random.Random(seed)
+    closes, move = [draw.uniform(20, 200)], 0.0
+    for _ in range(days - 1):
+        move = momentum * move + draw.gauss(0, 0.01)
+        closes.append(round(closes[-1] * (1 + move), 4))
+    return closes
+
+
+def write_table(folder, table: Table, rows: list[dict], part: str = "part-0") -> None:
+    """Land rows as one Parquet file of an input table."""
+    schema = to_arrow_schema(StructType.fromDDL(table.ddl))
+    target = Path(folder) / f"{table.name}.parquet"
+    target.mkdir(parents=True, exist_ok=True)
+    filled = [{"created_at": STORED_AT, **row} for row in rows]
+    pq.write_table(pa.Table.from_pylist(filled, schema), target / f"{part}.parquet")
+
+
+def fact(val, filed="2021-02-01", fy=2020, fp="FY", form="10-K") -> dict:
+    return {"fy": fy, "fp": fp, "form": form, "filed": filed, "val": val}
+
+
+def document(doc_id: int, cik: int = 1, fetched_day: int = 1, body=..., **tags) -> dict:
+    """A company document. Each tag is a list of USD facts, or a mapping from unit to facts."""
+    if body is ...:
+        units = {tag: u if isinstance(u, dict) else {"USD": u} for tag, u in tags.items()}
+        body = json.dumps({"facts": {"us-gaap": {tag: {"units": u} for tag, u in units.items()}}})
+    fetched_at = datetime(2021, 6, fetched_day)
+    return {"doc_id": doc_id, "cik": f"{cik:010d}", "fetched_at": fetched_at, "body": body}
+
+
+def page(page_no: int, **ciks: int) -> dict:
+    """A directory page that lists tickers with their CIKs."""
+    entries = [{"cik_str": cik, "ticker": t, "title": f"{t} Inc"} for t, cik in ciks.items()]
+    return {"page_no": page_no, "body": json.dumps(dict(enumerate(entries)))}
+
+
+def physical_plan(rows) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
 
 
 def feed_row(ingest_seq, ticker="AAA", raw_date="2021-06-01", close="10", run_day=17, **raw):
