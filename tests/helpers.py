@@ -123,8 +123,12 @@ def tuples(rows, *columns: str) -> list[tuple]:
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run DuckDB SQL with every table of a data folder as a view."""
+    """Run DuckDB SQL with every table of a data folder as a view.
+
+    Spilling is off, so a runaway statement fails instead of filling the disk.
+    """
     with duckdb.connect() as connection:
+        connection.execute("SET temp_directory = ''; SET memory_limit = '4GB'")
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")

@@ -42,9 +42,15 @@ def test_batch_replaces_values_and_keeps_created_at(spark, store, write):
         ]
 
 
-@pytest.mark.parametrize("limit", [{"max_patches": 2}, {"max_patch_rows": 4}])
-def test_patches_are_folded_at_their_limit(spark, store, limit):
-    store = replace(store, **limit)
+@pytest.mark.parametrize(
+    "share, kinds",
+    [
+        (1.5, ["patch", "patch", "snapshot", "patch"]),
+        (100, ["patch", "patch", "rollup", "patch", "rollup", "patch"]),
+    ],
+)
+def test_patches_are_folded_by_weight_and_rolled_up_by_number(spark, store, share, kinds):
+    store = replace(store, max_patches=2, max_patch_share=share)
     store.replace(TICKER_PRICES, price_frame(spark, A=[0.0]))
     for number in (1, 2, 3, 4):
         batch = price_frame(spark, A=[float(number)], **{f"N{number}": [9.0]})
@@ -52,7 +58,12 @@ def test_patches_are_folded_at_their_limit(spark, store, limit):
         rows = keyed(store.read(TICKER_PRICES), "ticker")
         assert (len(rows), rows["A"].adjusted_close) == (number + 1, number)
         assert (rows["A"].created_at, rows["N1"].created_at) == (STORED_AT, RUN_AT)
-        assert bool(store.superseded(TICKER_PRICES)) == (number >= 3)
+
+    folders = sorted(Path(store.path("tables", TICKER_PRICES.name)).glob("0*"))
+    assert [folder.name.split("-")[1] for folder in folders[1:]] == kinds
+    assert len(store.superseded(TICKER_PRICES)) == (3 if "snapshot" in kinds else 0)
+    narrowed = store.read(TICKER_PRICES, only=batch.select("ticker"))
+    assert tuples(narrowed, "ticker", "adjusted_close") == [("A", 4), ("N4", 9)]
 
 
 @pytest.mark.parametrize("write", [Store.upsert, Store.patch])

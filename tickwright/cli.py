@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from tickwright import schemas
 from tickwright.functions.dates import utc_now
 from tickwright.models.tasks import DIRECTION, RETURN
-from tickwright.operators.portfolios import daily_returns, held_series, positions_of
 from tickwright.operators.price_feed import HISTORY_START
 from tickwright.operators.risk import RiskSettings
 from tickwright.plans import filings, forecasts, indicators, lookups, prices, reports, risk
@@ -215,9 +214,8 @@ def _risk(store: Store, arguments: Arguments) -> None:
 
 def _curves(store: Store, arguments: Arguments) -> None:
     """Store every portfolio's wealth and drawdown series."""
-    positions = positions_of(_landed(store, arguments, schemas.HOLDINGS))
-    series = held_series(positions, store.read(schemas.TICKER_PRICES))
-    risk.store_curves(store, daily_returns(positions, series))
+    holdings = _landed(store, arguments, schemas.HOLDINGS)
+    risk.store_curves(store, risk.read_returns(store, holdings))
 
 
 def _reports(store: Store, arguments: Arguments) -> None:
@@ -251,6 +249,8 @@ def _follow(store: Store, arguments: Arguments) -> None:
     match arguments.stream:
         case "prices":
             chosen = [views[name]() for name in arguments.views]
+            for view in chosen:
+                view.ensure_built(store, arguments.run_time)
             stream = follow_prices(store, arriving(schemas.PRICE_FEED), chosen, interval=interval)
         case "quotes":
             stream = follow_latest_quotes(store, arriving(schemas.PRICE_FEED), interval)

@@ -4,7 +4,6 @@ Labels are taken from the full price history first, and incomplete rows dropped
 so a label always refers to the very next price row.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -22,6 +21,9 @@ from tickwright.schemas import FEATURES, PRICE_KEY
 
 _QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 _PROFILE_QUANTILES = {"p01": 0.01, **_QUARTILES, "p99": 0.99}
+# Keeps an estimate within 0.02% of the ranks at 99% confidence, in some 400 kB per sketch.
+_SKETCH_SIZE = 16_384
+_MERGE_GROUPS = 256
 
 
 def feature_rows(prices: DataFrame) -> DataFrame:
@@ -77,21 +79,33 @@ def describe_returns(rows: DataFrame) -> DataFrame:
     )
 
 
-def sketched_profile(
-    rows: DataFrame, columns: Sequence[str], rank_error: float = 0.0002
-) -> DataFrame:
-    """One row per column: exact count and extremes, and quantiles from one pass of sketches."""
-    probabilities = ", ".join(map(str, _PROFILE_QUANTILES.values()))
-    accuracy = math.ceil(1 / rank_error)
-    profiles = ", ".join(
-        f"""struct('{name}' AS column_name, count({name}) AS row_count,
-            min({name}) AS min_value, max({name}) AS max_value,
-            percentile_approx({name}, array({probabilities}), {accuracy}) AS quantiles)"""
+def sketched_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per column: exact count and extremes, and quantiles from one pass of KLL sketches.
+
+    The tasks' sketches are merged in two steps, so that no task has to receive all of them.
+    """
+    sketches = [
+        F.expr(
+            f"struct(count({name}) AS rows, min({name}) AS low, max({name}) AS high, "
+            f"kll_sketch_agg_double({name}, {_SKETCH_SIZE}) AS sketch) AS {name}"
+        )
+        for name in columns
+    ]
+    merged = ", ".join(
+        f"""struct('{name}' AS column_name, nvl(sum({name}.rows), 0) AS row_count,
+            min({name}.low) AS min_value, max({name}.high) AS max_value,
+            kll_merge_agg_double({name}.sketch, {_SKETCH_SIZE}) AS sketch)"""
         for name in columns
     )
-    quantiles = [f"quantiles[{place}] AS {name}" for place, name in enumerate(_PROFILE_QUANTILES)]
+    quantiles = [
+        f"IF(row_count > 0, kll_sketch_get_quantile_double(sketch, {probability}), NULL) AS {name}"
+        for name, probability in _PROFILE_QUANTILES.items()
+    ]
     return (
-        rows.agg(F.expr(f"array({profiles}) AS profiles"))
+        rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(*sketches)
+        .agg(F.expr(f"array({merged}) AS profiles"))
         .select(F.inline("profiles"))
         .selectExpr("column_name", "row_count", "min_value", *quantiles, "max_value")
     )

@@ -1,6 +1,6 @@
-"""The candidate models: their settings, and fitting them with MLlib.
+"""The candidate models: their settings, and fitting them over all tickers' rows.
 
-Each `fit` makes several passes over its training rows, so give it materialised ones.
+MLlib's fits make several passes over the training rows, so give them materialised ones.
 """
 
 import math
@@ -13,18 +13,24 @@ import numpy as np
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.models.forecasters import ForestForecaster, LinearForecaster, with_feature_vector
-from tickwright.models.moments import NoTrainingRowsError, standardised, training_moments
+from tickwright.models.moments import Moments, NoTrainingRowsError, standardised, training_moments
 from tickwright.models.splits import SEED, balanced_weight
 from tickwright.models.tasks import DIRECTION, RETURN
 from tickwright.schemas import FEATURES
 from tickwright.session import run_together
 
+# Relative to the largest, a variance this small is only a rounding residue.
+_NO_VARIANCE = 1e-13
+
 _TREES_PER_GROVE = 25
+# Caching each row's node spares the walk from the root at every level. The memory limit is for
+# one task's split histograms.
+_GROVE_TUNING = {"cacheNodeIds": True, "checkpointInterval": -1, "maxMemoryInMB": 32}
 # Every task sends a full set of split histograms, which only pays from about this many rows.
 _MIN_ROWS_PER_FOREST_TASK = 50_000
 
@@ -46,7 +52,7 @@ class LogisticDirection:
         # passes. On their principal axes it needs about ten, and a rotation changes neither the
         # loss nor the penalty. An axis along which no row varies can't carry any weight.
         variances, axes = np.linalg.eigh(moments.scaled_covariance)
-        axes = axes[:, variances >= variances.max() * 1e-12]
+        axes = axes[:, variances >= variances.max() * _NO_VARIANCE]
         rotated = standardised(training, moments.mean, moments.scale).select(
             DIRECTION.label, array_to_vector(F.array(*map(_along, axes.T))).alias("features")
         )
@@ -75,17 +81,23 @@ class LinearReturn:
     alpha: float = 0.0
 
     def fit(self, training: DataFrame) -> LinearForecaster:
-        moments = training_moments(training, [*FEATURES, RETURN.label])
-        mean, scale, label_scale = moments.mean[:-1], moments.scale[:-1], moments.scale[-1]
-        # MLlib standardises the features itself, but penalises a mean loss on a scaled label.
-        fitted = LinearRegression(
-            labelCol=RETURN.label,
-            solver="normal",
-            regParam=float(self.alpha * label_scale / moments.rows),
-        ).fit(with_feature_vector(training))
-        slopes = fitted.coefficients.toArray()
-        intercept = float(fitted.intercept + slopes @ mean)
-        return LinearForecaster(mean.tolist(), scale.tolist(), (slopes * scale).tolist(), intercept)
+        return self.solve(training_moments(training, [*FEATURES, RETURN.label]))
+
+    def solve(self, moments: Moments) -> LinearForecaster:
+        """The exact fit from the moments of the features and, last, the label.
+
+        One aggregate over the rows gives those, and what remains is a 12 by 12 system. Among
+        equally good solutions for collinear features, this takes the smallest.
+        """
+        covariance, scale = moments.scaled_covariance, moments.scale
+        penalised = covariance[:-1, :-1] + self.alpha / moments.rows * np.eye(len(FEATURES))
+        weights, *_ = np.linalg.lstsq(penalised, covariance[:-1, -1] * scale[-1], _NO_VARIANCE)
+        return LinearForecaster(
+            moments.mean[:-1].tolist(),
+            scale[:-1].tolist(),
+            weights.tolist(),
+            intercept=float(moments.mean[-1]),
+        )
 
 
 @dataclass(frozen=True)
@@ -162,16 +174,17 @@ def _grow_forest(
     if not rows:
         raise NoTrainingRowsError()
     tasks = math.ceil(rows / _MIN_ROWS_PER_FOREST_TASK)
-    # Sorted rows follow similar paths through the trees, and are bagged alike on a retry.
-    vectors = with_feature_vector(training.coalesce(tasks).sortWithinPartitions(*FEATURES))
+    # A lost executor's share of this cache is rebuilt from the materialised training rows.
+    vectors = with_feature_vector(training.coalesce(tasks)).drop(*FEATURES).persist()
 
     seeds = random.Random(seed)
     fits = []
     for grown in range(0, trees, _TREES_PER_GROVE):
         size = min(_TREES_PER_GROVE, trees - grown)
-        estimator = grove(
-            numTrees=size, seed=seeds.getrandbits(31), cacheNodeIds=True, checkpointInterval=-1
-        )
+        estimator = grove(numTrees=size, seed=seeds.getrandbits(31), **_GROVE_TUNING)
         fits.append(partial(Pipeline(stages=[estimator]).fit, vectors))
     at_once = 1 + math.ceil(spark.sparkContext.defaultParallelism / tasks)
-    return ForestForecaster(run_together(spark, *fits, at_once=at_once))
+    try:
+        return ForestForecaster(run_together(spark, *fits, at_once=at_once))
+    finally:
+        vectors.unpersist()

@@ -59,3 +59,21 @@ def weekly_accuracy(outcomes: DataFrame) -> DataFrame:
         )
         .withColumn("accuracy", F.expr("correct_rows / scored_rows"))
     )
+
+
+def accuracy_by_confidence(outcomes: DataFrame, bands: int = 20) -> DataFrame:
+    """Each classifier's hit rate per band of stated confidence, beside that confidence.
+
+    The two agree for a model whose confidence means what it says. The range from 0 to 1 is cut
+    into equal `bands`, the last of which includes 1; other confidences are left out.
+    """
+    band = F.expr(f"least(floor(confidence * {bands}), {bands - 1}) / {bands} AS confidence_from")
+    return (
+        outcomes.where("predicted_direction IS NOT NULL AND confidence BETWEEN 0 AND 1")
+        .groupBy("model_name", band)
+        .agg(
+            F.count("*").alias("scored_rows"),
+            F.avg("confidence").alias("mean_confidence"),
+            F.expr("avg(int(predicted_direction = actual_direction)) AS accuracy"),
+        )
+    )

@@ -6,16 +6,16 @@ second scores every row with its week's model. What is collected and broadcast i
 calendar week, however many tickers there are.
 """
 
+from dataclasses import asdict
 from itertools import accumulate
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.dates import week_start
-from tickwright.models.estimators import RIDGE
+from tickwright.models.estimators import RIDGE, LinearReturn
 from tickwright.models.metrics import return_scores
-from tickwright.models.moments import Moments, moments_by
+from tickwright.models.moments import moments_by
 from tickwright.models.tasks import RETURN
 from tickwright.schemas import FEATURES, Table, typed
 from tickwright.sources.tables import literal_rows
@@ -26,19 +26,19 @@ _WEEKLY_MODELS = Table(
     types={
         **typed("date", ("trained_through", "used_through")),
         "train_rows": "bigint",
-        **typed("array<double>", ("mean", "slopes")),
+        **typed("array<double>", ("mean", "scale", "weights")),
         "intercept": "double",
     },
 )
 
 
-def walk_forward(rows: DataFrame, alpha: float = RIDGE.alpha) -> DataFrame:
+def walk_forward(rows: DataFrame, candidate: LinearReturn = RIDGE) -> DataFrame:
     """Each week's errors under a model fitted on the labels known before its Monday.
 
     `rows` come from `return_rows` and are read twice.
     """
-    models = _weekly_models(rows, alpha)
-    terms = [f"({name} - mean[{place}]) * slopes[{place}]" for place, name in enumerate(FEATURES)]
+    models = _weekly_models(rows, candidate)
+    terms = [f"({name} - mean[{i}]) / scale[{i}] * weights[{i}]" for i, name in enumerate(FEATURES)]
     scored = (
         rows.withColumn("week_start", week_start(F.col("price_date")))
         .join(F.broadcast(models), "week_start")
@@ -53,28 +53,20 @@ def walk_forward(rows: DataFrame, alpha: float = RIDGE.alpha) -> DataFrame:
     )
 
 
-def _weekly_models(rows: DataFrame, alpha: float) -> DataFrame:
+def _weekly_models(rows: DataFrame, candidate: LinearReturn) -> DataFrame:
     by_label_week = moments_by(rows, week_start(F.col("next_date")), [*FEATURES, RETURN.label])
     weeks = sorted(by_label_week)
     known_so_far = accumulate(by_label_week[week] for week in weeks)
     models = [
-        {"trained_through": week, "used_through": following, **_ridge(known, alpha)}
+        {
+            "trained_through": week,
+            "used_through": following,
+            "train_rows": known.rows,
+            **asdict(candidate.solve(known)),
+        }
         for week, following, known in zip(weeks, weeks[1:], known_so_far)
     ]
     # A model serves until a week brings new labels.
     served = F.expr("sequence(date_add(trained_through, 7), used_through, INTERVAL 7 DAYS)")
     table = literal_rows(rows.sparkSession, _WEEKLY_MODELS, models)
     return table.withColumn("week_start", F.explode(served))
-
-
-def _ridge(moments: Moments, alpha: float) -> dict:
-    """Solve the normal equations. The label is the moments' last column."""
-    scaled, scale = moments.scaled_covariance, moments.scale
-    penalised = scaled[:-1, :-1] + alpha / moments.rows * np.eye(len(FEATURES))
-    slopes = np.linalg.solve(penalised, scaled[:-1, -1]) * scale[-1] / scale[:-1]
-    return {
-        "train_rows": moments.rows,
-        "mean": moments.mean[:-1].tolist(),
-        "slopes": slopes.tolist(),
-        "intercept": float(moments.mean[-1]),
-    }

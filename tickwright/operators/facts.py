@@ -94,13 +94,9 @@ def pivot_figures(series: DataFrame, independent_fields: bool = False) -> DataFr
     default it is blanked when a figure before it in `FIGURES` was filed later, as a restatement
     has overtaken it. `independent_fields` keeps such figures, counted in `recovered_fields`.
     """
-    facts = (
-        _explode_facts(series, *_DOCUMENT, "field")
-        .where(_is_usable(F.col("fy"), F.col("fp"), F.col("form")))
-        .withColumnsRenamed(dict(zip(("fy", "fp", "form"), _PERIOD)))
-        # Filing day and place as one number, which keeps the aggregate hash-based.
-        .withColumn("recency", F.expr("nvl(unix_date(filed), -1000000) * 4294967296 + pos"))
-    )
+    # Filing day, unknown first, and place as one number, which keeps the aggregate hash-based.
+    recency = F.expr("shiftleft(bigint(unix_date(nvl(filed, DATE'0000-01-01'))), 32) + pos")
+    facts = _usable_facts(series).withColumn("recency", recency)
     candidates = facts.groupBy(*_DOCUMENT, *_PERIOD).agg(
         F.max("filed").alias("filed_date"),
         *(F.expr(f"max_by(val, recency) FILTER (WHERE field = '{f}') AS {f}") for f in FIGURES),
@@ -114,6 +110,28 @@ def pivot_figures(series: DataFrame, independent_fields: bool = False) -> DataFr
     return candidates.selectExpr(*_DOCUMENT, *_PERIOD, "filed_date", *figures)
 
 
+def restated_figures(series: DataFrame) -> DataFrame:
+    """The figures that a period's last filing gives differently from its first.
+
+    These are the values that `pivot_figures` overwrites. Within a filing day the later place
+    in the list counts, as it does there. Undated facts are left out.
+    """
+    return (
+        _usable_facts(series)
+        .where("filed IS NOT NULL")
+        .groupBy("cik", *_PERIOD, "field", "filed")
+        .agg(F.max_by("val", "pos").alias("val"))
+        .groupBy("cik", *_PERIOD, "field")
+        .agg(
+            F.min("filed").alias("first_filed"),
+            F.max("filed").alias("last_filed"),
+            F.min_by("val", "filed").alias("original_value"),
+            F.max_by("val", "filed").alias("restated_value"),
+        )
+        .where("original_value IS DISTINCT FROM restated_value")
+    )
+
+
 def figures_by_ticker(companies: DataFrame, figures: DataFrame) -> DataFrame:
     """Give every ticker its company's figures; share classes of one company each get them."""
     joined = _join_on_cik(companies.select("ticker", "cik", "company_name"), figures, "inner")
@@ -181,6 +199,14 @@ def _explode_facts(series: DataFrame, *kept: str) -> DataFrame:
     )
 
 
+def _usable_facts(series: DataFrame) -> DataFrame:
+    return (
+        _explode_facts(series, *_DOCUMENT, "field")
+        .where(_is_usable(F.col("fy"), F.col("fp"), F.col("form")))
+        .withColumnsRenamed(dict(zip(("fy", "fp", "form"), _PERIOD)))
+    )
+
+
 def _is_usable(year: Column, period: Column, form: Column) -> Column:
     return year.isNotNull() & period.isNotNull() & form.isin(*REPORT_FORMS)
 

@@ -20,6 +20,11 @@ def for_tickers(rows: DataFrame, tickers: Tickers) -> DataFrame:
     return rows.where(F.col("ticker").isin([name.upper() for name in names]))
 
 
+def matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """Keep the rows that agree with some row of `keys` in all its columns; all for None."""
+    return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
+
+
 def between_dates(rows: DataFrame, start: date | None, end: date | None) -> DataFrame:
     """Keep price dates from `start` up to but excluding `end`; None leaves a side open."""
     if start:
@@ -50,20 +55,6 @@ def top_overall(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     return rows.orderBy(*order).limit(limit).select(place.alias("row_no"), "*")
 
 
-def not_outdated(
-    batch: DataFrame, stored: DataFrame, key: Sequence[str], version: Column
-) -> DataFrame:
-    """The batch rows whose key isn't stored with a greater `version`.
-
-    An equal version passes, so a replayed batch repeats all of its work. The stored side is
-    first narrowed to the batch's keys, which spares it a shuffle when the batch is small.
-    """
-    known = stored.select(*key, version.alias("stored_version"))
-    known = known.join(batch.select(*key), list(key), "left_semi")
-    is_current = F.isnull("stored_version") | (version >= F.col("stored_version"))
-    return batch.join(known, list(key), "left").where(is_current).select(*batch.columns)
-
-
 def merge_rows(
     stored: DataFrame, batch: DataFrame, key: Sequence[str], run_time: datetime | None = None
 ) -> DataFrame:

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.numbers import finite
 from tickwright.functions.text import normalise_ticker
-from tickwright.operators.indicators import with_daily_return
+from tickwright.operators.indicators import closes, with_daily_return
 from tickwright.operators.keyed import first_per_key
 from tickwright.operators.skew import Salts, skew_join, spread
-from tickwright.schemas import PRICE_KEY
 
 # A year of returns takes 3 kB, so a salt carries some 15 MB for each year of history.
 _SERIES_PER_SALT = 5_000
@@ -67,15 +66,12 @@ def held_series(positions: DataFrame, prices: DataFrame) -> DataFrame:
     Slot `i` holds the return of day `i + 1` of the year, or null. Shipping at most 366 numbers
     in one row is far cheaper than a row per holder and day, and two series align by position.
     """
-    held_prices = prices.select(*PRICE_KEY, "adjusted_close").join(
-        positions.select("ticker").distinct(), "ticker", "left_semi"
-    )
     day = F.struct(F.dayofyear("price_date").alias("day"), "daily_return")
     padded_days = """transform(days, (this, i) -> array_append(
         array_repeat(double(NULL), this.day - nvl(get(days, i - 1).day, 0) - 1),
         this.daily_return))"""
     series = (
-        with_daily_return(spread(held_prices, "ticker"))
+        with_daily_return(closes(prices))
         .where("daily_return IS NOT NULL")
         .groupBy("ticker", F.trunc("price_date", "year").alias("year"))
         .agg(F.sort_array(F.collect_list(day)).alias("days"))
@@ -89,7 +85,7 @@ def daily_returns(positions: DataFrame, series: DataFrame) -> DataFrame:
     """Each portfolio's weighted return, rebalanced daily, on the days all its tickers have one.
 
     `series` comes from `held_series`. The arrays travel to their portfolio, or to a part of a
-    large one, and are summed there, so the per-day rows are never shuffled.
+    large one, and are summed there, so only the sums per day are shuffled as rows.
     """
     parts = Salts(positions, ["portfolio_name"], _SERIES_PER_SALT).assign(series, "ticker")
     sums = (

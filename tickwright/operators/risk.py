@@ -48,6 +48,8 @@ def current_risk(
     portfolios: DataFrame, returns: DataFrame, settings: RiskSettings = RiskSettings()
 ) -> DataFrame:
     """Add `last_return_date`, `observations` and the measures to one row per portfolio."""
+    # Exactly 0 for equal returns, and still null for a single one.
+    deviation = F.stddev_samp("portfolio_return") * varies("portfolio_return").cast("int")
     statistics = (
         with_wealth_curve(returns)
         .groupBy("portfolio_name")
@@ -55,9 +57,7 @@ def current_risk(
             F.max("price_date").alias("last_return_date"),
             F.count("*").alias("observations"),
             F.avg("portfolio_return").alias("mean"),
-            (F.stddev_samp("portfolio_return") * varies("portfolio_return").cast("int")).alias(
-                "deviation"
-            ),
+            deviation.alias("deviation"),
             F.min("drawdown").alias("max_drawdown"),
             F.sort_array(F.collect_list("portfolio_return")).alias("ascending"),
         )
@@ -127,6 +127,36 @@ def month_end_risk(returns: DataFrame, settings: RiskSettings = RiskSettings())
     )
 
 
+def value_at_risk_breaches(returns: DataFrame, min_observations: int = 60) -> DataFrame:
+    """How often each portfolio lost more than the value at risk of the month-end before.
+
+    A sound estimate is breached on about 5% and 1% of the days. Month-ends with fewer than
+    `min_observations` returns behind them aren't tested. Reads `returns` twice.
+    """
+    month = F.trunc("calculation_date", "month")
+    in_order = Window.partitionBy("portfolio_name").orderBy("calculation_date")
+    estimates = (
+        month_end_risk(returns)
+        .withColumn("tested_month", F.lead(month).over(in_order))
+        .where(F.col("observations") >= min_observations)
+    )
+    return (
+        returns.withColumn("tested_month", F.trunc("price_date", "month"))
+        .join(estimates, ["portfolio_name", "tested_month"])
+        .groupBy("portfolio_name")
+        .agg(
+            F.count("*").alias("tested_days"),
+            F.expr("count_if(portfolio_return < value_at_risk_95) AS breaches_95"),
+            F.expr("count_if(portfolio_return < value_at_risk_99) AS breaches_99"),
+        )
+        .selectExpr(
+            "*",
+            "breaches_95 / tested_days AS breach_rate_95",
+            "breaches_99 / tested_days AS breach_rate_99",
+        )
+    )
+
+
 def sketched_value_at_risk(returns: DataFrame, rank_error: float = 0.0001) -> DataFrame:
     """Value at risk from a fixed-size sketch, off by at most `rank_error` of the ranks."""
     tails = F.percentile_approx("portfolio_return", [0.05, 0.01], math.ceil(1 / rank_error))

@@ -13,10 +13,12 @@ MAX_HOT_KEYS = 10_000
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Partition by key ahead of work that is heavy per byte.
 
-    Adaptive execution sizes partitions by their bytes, and would merge these into too few.
+    Adaptive execution sizes partitions by their bytes, and would merge these into too few. This
+    uses the session's shuffle partitions where they are set, and else one per core.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *key)
+    spark = rows.sparkSession
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return rows.repartition(int(configured or spark.sparkContext.defaultParallelism), *key)
 
 
 class Salts:

@@ -46,12 +46,11 @@ def update_indicators(store: Store, changes: DataFrame | None, run_time: datetim
     prices. Those tickers are recomputed over their whole history, since the exponential
     averages never forget, but only the rows from that date on are written.
     """
-    prices = store.read(TICKER_PRICES)
     if changes is None:
-        store.upsert(TECHNICAL_FEATURES, _indicators(prices), run_time)
+        store.upsert(TECHNICAL_FEATURES, _indicators(store.read(TICKER_PRICES)), run_time)
         return
     changes = changes.select("ticker", "recompute_from").dropna()
-    recomputed = _indicators(prices.join(changes, "ticker", "left_semi"))
+    recomputed = _indicators(store.read(TICKER_PRICES, only=changes.select("ticker")))
     stale = recomputed.join(changes, "ticker").where("price_date >= recompute_from")
     store.patch(TECHNICAL_FEATURES, materialise(stale.select(*PRICE_KEY, *FEATURES)), run_time)
 
@@ -76,8 +75,9 @@ def read_recent_market(store: Store, rows: int, tickers: Tickers = None) -> Data
     if not has_indicators(store):
         recent = recent_indicators(closes(prices, *PRICE_VALUES), rows)
         return recent.select(*PRICE_KEY, *PRICE_VALUES, *FEATURES)
-    newest = top_per_key(read_market(store, tickers), ["ticker"], [F.desc("price_date")], rows)
-    return newest.drop("row_no")
+    features = for_tickers(store.read(TECHNICAL_FEATURES), tickers)
+    newest = top_per_key(features, ["ticker"], [F.desc("price_date")], rows)
+    return prices_beside_features(prices, newest)
 
 
 def read_newest_features(store: Store, tickers: Tickers = None) -> DataFrame:

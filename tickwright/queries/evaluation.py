@@ -9,6 +9,7 @@ from tickwright.models.metrics import (
     return_scores,
     with_direction_scores,
 )
+from tickwright.models.outcomes import accuracy_by_confidence
 from tickwright.models.runs import best_runs, candidate_scores
 from tickwright.models.tasks import DIRECTION, TASKS
 from tickwright.plans import lookups
@@ -39,6 +40,11 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_report(confusion_counts(prediction_outcomes(spark, data_dir)))
 
 
+def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the served confidence can be trusted: each model's hit rate per confidence band."""
+    return accuracy_by_confidence(prediction_outcomes(spark, data_dir))
+
+
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors, explained variance and hit rate of each model's stored return forecasts."""
     return return_scores(prediction_outcomes(spark, data_dir))

@@ -75,6 +75,13 @@ FROM (
 GROUP BY model_name, actual, predicted
 """
 
+ACCURACY_BY_CONFIDENCE = f"""
+SELECT model_name, least(floor(confidence * 20), 19) / 20 AS confidence_from,
+       count(*) AS scored_rows, avg(confidence) AS mean_confidence,
+       count(*) FILTER (predicted_direction = actual_direction) / count(*) AS accuracy
+FROM ({_DIRECTIONS}) WHERE confidence BETWEEN 0 AND 1 GROUP BY 1, 2
+"""
+
 RETURN_SCORES = f"""
 SELECT model_name, count(*) AS scored_rows, avg(abs(miss)) AS mae, avg(miss * miss) AS mse,
        sqrt(mse) AS rmse,

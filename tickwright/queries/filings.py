@@ -15,6 +15,7 @@ from tickwright.operators.facts import (
     flatten_facts,
     newest_documents,
     pivot_figures,
+    restated_figures,
     tickers_without_figures,
     unreadable,
 )
@@ -129,6 +130,12 @@ def pivot_fundamentals_independent(spark: SparkSession, data_dir: str) -> DataFr
     return _pivot(spark, data_dir, independent_fields=True)
 
 
+def filing_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's figures that a later filing changed, with the old and the new value."""
+    restated = restated_figures(_series(spark, data_dir))
+    return figures_by_ticker(resolve_cik(spark, data_dir), restated)
+
+
 def fundamental_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margin, leverage, return and equity ratios of every stored filing."""
     return with_ratios(_filings(spark, data_dir)).select("ticker", *FILING_IDENTITY, *RATIOS)

@@ -147,6 +147,16 @@ INDEPENDENT_FIGURES = f"""
 SELECT ticker, cik, {_DETAILS}, recovered_fields FROM ({figures_of(_NEWEST_DOCUMENTS, "val")})
 """
 
+RESTATED_FIGURES = f"""
+SELECT ticker, cik, company_name, fy AS fiscal_year, fp AS fiscal_period, form AS form_type, field,
+       min(filed) AS first_filed, max(filed) AS last_filed,
+       first(val ORDER BY filed, pos DESC) AS original_value,
+       last(val ORDER BY filed, pos) AS restated_value
+FROM ({_facts_of(_chosen_series_of(_NEWEST_DOCUMENTS))}) JOIN ({RESOLVED_COMPANIES}) USING (cik)
+WHERE fy IS NOT NULL AND fp IS NOT NULL AND form IN ('10-K', '10-Q') AND filed IS NOT NULL
+GROUP BY ALL HAVING original_value IS DISTINCT FROM restated_value
+"""
+
 MERGED_FILINGS = merged_with(PIVOTED_FIGURES)
 STORED_SUMMARY = _summary_of(_STORED_FILINGS)
 MERGED_SUMMARY = _summary_of(MERGED_FILINGS)

@@ -64,6 +64,19 @@ JOIN curves USING (portfolio_name) WHERE price_date <= calculation_date
 GROUP BY portfolio_name, calculation_date
 """
 
+VALUE_AT_RISK_BREACHES = f"""
+SELECT portfolio_name, count(*) AS tested_days,
+       count(*) FILTER (portfolio_return < value_at_risk_95) AS breaches_95,
+       count(*) FILTER (portfolio_return < value_at_risk_99) AS breaches_99,
+       breaches_95 / tested_days AS breach_rate_95, breaches_99 / tested_days AS breach_rate_99
+FROM (
+    SELECT * FROM ({DAILY_RETURNS}) JOIN ({MONTH_END_RISK}) USING (portfolio_name)
+    WHERE price_date > calculation_date
+    QUALIFY calculation_date = max(calculation_date) OVER (PARTITION BY portfolio_name, price_date)
+)
+WHERE observations >= 60 GROUP BY portfolio_name
+"""
+
 HOLDING_CORRELATIONS = f"""
 WITH held AS ({WEIGHTS}), returns AS ({_ticker_returns_of(STORED_PRICES)}),
 pairs AS (

@@ -8,7 +8,7 @@ from tickwright.models.tasks import RETURN
 from tickwright.plans.indicators import read_feature_rows
 from tickwright.plans.saved_models import served_model
 from tickwright.plans.training import fit_on_everything
-from tickwright.queries.workspace import RUN_TIME, fresh_store
+from tickwright.queries.workspace import EARLIER_RUN_TIME, RUN_TIME, fresh_store
 from tickwright.schemas import (
     COMPANY_FACTS,
     COMPANY_FUNDAMENTALS,
@@ -48,7 +48,9 @@ def stream_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored indicators, kept equal to a full rebuild as the feed arrives."""
     store = fresh_store(spark, data_dir)
-    _drain_feed(store, data_dir, indicator_view())
+    view = indicator_view()
+    view.ensure_built(store, EARLIER_RUN_TIME)
+    _drain_feed(store, data_dir, view)
     return store.read(TECHNICAL_FEATURES).drop("created_at")
 
 
@@ -101,3 +103,5 @@ def stream_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def _drain_feed(store: Store, data_dir: str, *views: PriceView) -> None:
     feed = stream_table(store.spark, data_dir, PRICE_FEED)
     follow_prices(store, feed, views, RUN_TIME).awaitTermination()
+    for view in views:
+        view.ensure_built(store, RUN_TIME)

@@ -19,6 +19,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, path = locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, or none if the folder is absent."""
     file_system, path = locate(spark, folder)

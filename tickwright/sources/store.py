@@ -5,6 +5,7 @@ write goes to a new numbered folder, and counts only once its marker exists:
 
     tables/ticker_prices/00000001-snapshot/        all rows
     tables/ticker_prices/00000002-patch/           rows that replace those with their key
+    tables/ticker_prices/00000018-rollup/          a patch that includes the patches before it
     tables/run_logs/00000001-append/               further rows
     tables/<table>/_committed/<folder name>        the markers
 
@@ -22,12 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.functions.numbers import with_finite_numbers
-from tickwright.operators.keyed import first_per_key, merge_rows
+from tickwright.operators.keyed import first_per_key, matching, merge_rows
 from tickwright.schemas import Table
 from tickwright.sources import files
 from tickwright.sources.tables import conform, literal_rows, table_path
 
-_SNAPSHOT, _APPEND, _PATCH = "snapshot", "append", "patch"
+_SNAPSHOT, _APPEND, _PATCH, _ROLLUP = "snapshot", "append", "patch", "rollup"
 _MARKERS = "_committed"
 
 
@@ -36,24 +37,18 @@ def folder_name(label: str) -> str:
     return re.sub(r"[^0-9A-Za-z]", "_", label)
 
 
-def _kind(commit: str) -> str:
-    return commit.split("-")[1]
-
-
 @dataclass(frozen=True)
 class Store:
     """Tables under `root`, optionally starting from the read-only tables in `seed`.
 
     A seed table, `<seed>/<name>.parquet`, is read where it lies and never copied or changed.
-    Pending patches are folded into a snapshot before they exceed `max_patches` folders or
-    `max_patch_rows` rows, which bounds the keys that a read broadcasts.
     """
 
     spark: SparkSession
     root: str
     seed: str | None = None
     max_patches: int = 16
-    max_patch_rows: int = 1_000_000
+    max_patch_share: float = 0.25
 
     def path(self, *parts: str) -> str:
         return "/".join((self.root.rstrip("/"), *parts))
@@ -62,21 +57,20 @@ class Store:
         return self.path("exports", name)
 
     def exists(self, table: Table) -> bool:
-        return bool(self._commits(table) or self._seed_paths(table))
+        return any(self._current_paths(table))
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as of now; later writes don't change the result. Absent means empty."""
+    def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
+        """The table as of now; later writes don't change the result. Absent means empty.
+
+        `only` holds values of some or all key columns. It narrows the rows before patches are
+        applied, so a small lookup scans the table without shuffling it.
+        """
         bases, patches = self._current_paths(table)
-        rows = self._scan(table, bases)
-        if not patches:
-            return rows
-        patched = self._scan(table, patches)
-        if len(patches) > 1:
-            newest_first = [F.col("_metadata.file_path").desc()]
-            patched = first_per_key(patched, table.key, newest_first)
-        replaced = F.broadcast(self._scan(table, patches).select(*table.key))
-        kept = rows.join(replaced, list(table.key), "left_anti")
-        return kept.unionByName(patched).select(*table.columns)
+        rows = matching(self._scan(table, bases), only)
+        if patches:
+            patched = self._patched_rows(table, patches, only)
+            rows = rows.join(patched, list(table.key), "left_anti").unionByName(patched)
+        return rows.select(*table.columns)
 
     def appended_for(self, table: Table, label: str) -> DataFrame:
         """The rows that were appended once for a label."""
@@ -84,15 +78,13 @@ class Store:
 
     def stored_types(self, table: Table) -> list[tuple[str, str]]:
         """Column names and types as the table's files have them, whatever is declared."""
-        bases, patches = self._current_paths(table)
-        return self.spark.read.parquet(*bases, *patches).dtypes
+        bases, _ = self._current_paths(table)
+        return self.spark.read.parquet(*bases).dtypes
 
     def row_counts(self, tables: Iterable[Table]) -> DataFrame:
         """One row of `table_name` and `row_count` per table."""
         counts = [
-            self.read(table).agg(
-                F.lit(table.name).alias("table_name"), F.count("*").alias("row_count")
-            )
+            self.read(table).selectExpr(f"'{table.name}' AS table_name", "count(*) AS row_count")
             for table in tables
         ]
         return reduce(DataFrame.union, counts)
@@ -103,14 +95,14 @@ class Store:
             self.replace(table, literal_rows(self.spark, table))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        self._commit(table, self._write(table, rows, _SNAPSHOT))
+        self._commit(table, rows, _SNAPSHOT)
 
     def append(self, table: Table, rows: DataFrame, once_for: str | None = None) -> None:
         """Add rows. With a label in `once_for`, a second append under it does nothing."""
-        if once_for and self._labelled_paths(table, once_for):
-            return
-        label = f"{_APPEND}-{folder_name(once_for)}" if once_for else _APPEND
-        self._commit(table, self._write(table, rows, label))
+        if once_for is None:
+            self._commit(table, rows, _APPEND)
+        elif not self._labelled_paths(table, once_for):
+            self._commit(table, rows, f"{_APPEND}-{folder_name(once_for)}")
 
     def append_numbered(self, table: Table, rows: DataFrame, once_for: str | None = None) -> None:
         """Append under new surrogate ids: unique and above all stored ones, with gaps."""
@@ -120,81 +112,94 @@ class Store:
         self.append(table, rows.withColumn(id_column, new_id), once_for)
 
     def upsert(self, table: Table, batch: DataFrame, run_time: datetime | None = None) -> None:
-        """Merge a batch by key, as `merge_rows` does, into a new snapshot."""
+        """Merge a batch by key, as `merge_rows` does, into a new snapshot.
+
+        This suits a large batch and a table that is then read many times.
+        """
         merged = merge_rows(self.read(table), batch, table.key, run_time)
         self.replace(table, with_finite_numbers(merged))
 
     def patch(self, table: Table, batch: DataFrame, run_time: datetime | None = None) -> None:
-        """Upsert a batch that is small beside the table, writing only the batch's rows.
+        """Upsert one of many small batches, writing only its own rows.
 
-        For a table with `created_at` the batch is read twice, so it should be cheap to read.
+        The table is rewritten only once its patches outweigh `max_patch_share` of it, so over
+        time the writing follows the size of the batches. Every `max_patches` patches are rolled
+        into one. For a table with `created_at`, the batch is read twice.
         """
-        if not self.exists(table):
+        bases, patches = self._current_paths(table)
+        if self._bytes(patches) >= self.max_patch_share * self._bytes(bases):
             self.upsert(table, batch, run_time)
             return
         if "created_at" in table.columns:
-            known = self.read(table).join(batch, list(table.key), "left_semi")
+            known = self.read(table, only=batch.select(*table.key))
             batch = merge_rows(known, batch, table.key, run_time)
-        commit = self._write(table, with_finite_numbers(batch), _PATCH)
-        pending = [*self._current_paths(table)[1], self._folder(table, commit)]
-        if (
-            len(pending) <= self.max_patches
-            and self._scan(table, pending).count() <= self.max_patch_rows
-        ):
-            self._commit(table, commit)
-        else:
-            self.upsert(table, self._scan(table, pending[-1:]), run_time)
+        rows = with_finite_numbers(conform(batch, table))
+        if len(patches) >= self.max_patches:
+            self._commit(table, self._patched_rows(table, patches), _ROLLUP)
+        self._commit(table, rows, _PATCH)
 
     def compact(self, table: Table) -> None:
         """Fold the table's appends and patches into one snapshot."""
         self.replace(table, self.read(table))
 
     def superseded(self, table: Table) -> list[str]:
-        """Folders that new reads no longer need, for a retention job to expire."""
-        live = self._live_commits(table)
-        names = files.list_names(self.spark, self._folder(table))
-        older = [name for name in names if live and name != _MARKERS and name < live[0]]
-        return [self._folder(table, name) for name in older]
+        """The folders from before the newest snapshot, for a retention job to expire."""
+        snapshot = _newest(self._commits(table), _SNAPSHOT)
+        return [self._folder(table, name) for name in self._written(table) if name < snapshot]
 
     def _folder(self, table: Table, *parts: str) -> str:
         return self.path("tables", table.name, *parts)
 
+    def _written(self, table: Table) -> list[str]:
+        return [n for n in files.list_names(self.spark, self._folder(table)) if n[0].isdigit()]
+
     def _commits(self, table: Table) -> list[str]:
         return files.list_names(self.spark, self._folder(table, _MARKERS))
 
-    def _live_commits(self, table: Table) -> list[str]:
-        commits = self._commits(table)
-        start = max((commit for commit in commits if _kind(commit) == _SNAPSHOT), default="")
-        return [commit for commit in commits if commit >= start]
-
-    def _seed_paths(self, table: Table) -> list[str]:
-        paths = [table_path(self.seed, table)] if self.seed else []
-        return [path for path in paths if files.exists(self.spark, path)]
-
     def _labelled_paths(self, table: Table, label: str) -> list[str]:
         ending = f"-{_APPEND}-{folder_name(label)}"
         return [self._folder(table, name) for name in self._commits(table) if name.endswith(ending)]
 
     def _current_paths(self, table: Table) -> tuple[list[str], list[str]]:
         """The folders that make up the table, and the patches over them."""
-        live = self._live_commits(table)
-        bases = [self._folder(table, commit) for commit in live if _kind(commit) != _PATCH]
-        patches = [self._folder(table, commit) for commit in live if _kind(commit) == _PATCH]
-        if not live or _kind(live[0]) != _SNAPSHOT:
-            bases = self._seed_paths(table) + bases
-        return bases, patches
+        commits = self._commits(table)
+
+        def since(start: str, *kinds: str) -> list[str]:
+            return [self._folder(table, c) for c in commits if c >= start and _kind(c) in kinds]
+
+        snapshot = _newest(commits, _SNAPSHOT)
+        bases = since(snapshot, _SNAPSHOT, _APPEND)
+        if not snapshot and self.seed and files.exists(self.spark, table_path(self.seed, table)):
+            bases.insert(0, table_path(self.seed, table))
+        return bases, since(max(snapshot, _newest(commits, _ROLLUP)), _PATCH, _ROLLUP)
+
+    def _bytes(self, paths: list[str]) -> int:
+        return sum(files.size(self.spark, path) for path in paths)
 
     def _scan(self, table: Table, paths: list[str]) -> DataFrame:
         if not paths:
             return literal_rows(self.spark, table)
         return self.spark.read.schema(table.ddl).parquet(*paths)
 
-    def _write(self, table: Table, rows: DataFrame, label: str) -> str:
-        names = files.list_names(self.spark, self._folder(table))
-        last = max((int(name.split("-")[0]) for name in names if name != _MARKERS), default=0)
+    def _patched_rows(
+        self, table: Table, patches: list[str], only: DataFrame | None = None
+    ) -> DataFrame:
+        if len(patches) == 1:
+            return matching(self._scan(table, patches), only)
+        rows = matching(self._scan(table, patches).select("*", "_metadata.file_path"), only)
+        return first_per_key(rows, table.key, [F.desc("file_path")]).drop("file_path")
+
+    def _commit(self, table: Table, rows: DataFrame, label: str) -> None:
+        last = max((int(name.split("-")[0]) for name in self._written(table)), default=0)
         commit = f"{last + 1:08d}-{label}"
         conform(rows, table).write.parquet(self._folder(table, commit))
-        return commit
-
-    def _commit(self, table: Table, commit: str) -> None:
         files.touch(self.spark, self._folder(table, _MARKERS, commit))
+
+
+def _kind(commit: str) -> str:
+    return commit.split("-")[1]
+
+
+def _newest(commits: list[str], kind: str) -> str:
+    """The last commit of a kind, or the empty name, which sorts before all others."""
+    return max((commit for commit in commits if _kind(commit) == kind), default="")

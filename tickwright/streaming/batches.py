@@ -7,9 +7,11 @@ What they must remember per key lives in stored tables, not in executor memory.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickwright.schemas import Table
 from tickwright.sources.scratch import scratch_scope
 from tickwright.sources.store import Store
 
@@ -39,3 +41,14 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
+
+
+def not_outdated(batch: DataFrame, store: Store, table: Table, version: Column) -> DataFrame:
+    """The batch rows whose key the table doesn't hold with a greater `version`.
+
+    An equal version passes, so a replayed batch repeats all of its work.
+    """
+    known = store.read(table, only=batch.select(*table.key))
+    versions = known.select(*table.key, version.alias("stored_version"))
+    is_current = F.isnull("stored_version") | (version >= F.col("stored_version"))
+    return batch.join(versions, list(table.key), "left").where(is_current).select(*batch.columns)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickwright.functions.dates import utc_now
 from tickwright.operators.directory import directory_entries, resolve_companies, universe
 from tickwright.operators.facts import choose_series, figures_by_ticker, pivot_figures
-from tickwright.operators.keyed import first_per_key, not_outdated
+from tickwright.operators.keyed import first_per_key
 from tickwright.operators.skew import spread
 from tickwright.schemas import (
     COMPANY_FUNDAMENTALS,
@@ -21,7 +21,7 @@ from tickwright.schemas import (
 from tickwright.session import run_together
 from tickwright.sources.scratch import materialise
 from tickwright.sources.store import Store
-from tickwright.streaming.batches import start_stream
+from tickwright.streaming.batches import not_outdated, start_stream
 
 
 def follow_filings(
@@ -46,8 +46,7 @@ def follow_filings(
         company_filing = ["cik", *FILING_KEY[1:]]
         newest = first_per_key(pivot_figures(series), company_filing, [version.desc()])
         figures = figures_by_ticker(companies, newest)
-        known = store.read(FILING_VERSIONS)
-        winners = materialise(not_outdated(figures, known, FILING_KEY, version))
+        winners = materialise(not_outdated(figures, store, FILING_VERSIONS, version))
         unreadable = batch.join(series.where("NOT is_readable"), "doc_id", "left_semi")
         run_together(
             store.spark,

@@ -4,19 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwright.models.outcomes import (
-    FORECAST_KEY,
-    standing_forecasts,
-    weekly_accuracy,
-    with_outcomes,
-    with_week,
-)
-from tickwright.operators.keyed import not_outdated
+from tickwright.models.outcomes import standing_forecasts, weekly_accuracy, with_outcomes, with_week
 from tickwright.operators.run_logs import job_status
 from tickwright.schemas import FORECAST_OUTCOMES, JOB_STATUS, TICKER_PRICES, WEEKLY_ACCURACY
 from tickwright.sources.scratch import materialise
 from tickwright.sources.store import Store
-from tickwright.streaming.batches import start_stream
+from tickwright.streaming.batches import not_outdated, start_stream
 
 
 def follow_accuracy(
@@ -30,11 +23,10 @@ def follow_accuracy(
     """
 
     def handle(batch: DataFrame) -> None:
-        tickers = batch.select("ticker").distinct()
-        prices = store.read(TICKER_PRICES).join(tickers, "ticker", "left_semi")
+        prices = store.read(TICKER_PRICES, only=batch.select("ticker").distinct())
         arrived = standing_forecasts(batch).withColumnRenamed("created_at", "forecast_at")
         version = F.struct("forecast_at", "prediction_id")
-        standing = not_outdated(arrived, store.read(FORECAST_OUTCOMES), FORECAST_KEY, version)
+        standing = not_outdated(arrived, store, FORECAST_OUTCOMES, version)
         outcomes = materialise(with_outcomes(standing, prices))
         store.patch(FORECAST_OUTCOMES, outcomes)
 

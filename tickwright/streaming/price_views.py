@@ -13,14 +13,10 @@ from pyspark.sql import DataFrame
 from tickwright.models.forecasters import Forecaster
 from tickwright.models.scoring import with_return_forecast
 from tickwright.operators.indicators import closes, recent_indicators
-from tickwright.operators.portfolios import (
-    daily_returns,
-    held_series,
-    portfolios_holding,
-    positions_of,
-)
+from tickwright.operators.portfolios import daily_returns, portfolios_holding, positions_of
 from tickwright.operators.risk import RiskSettings, current_risk
 from tickwright.plans.indicators import update_indicators
+from tickwright.plans.risk import read_held_series
 from tickwright.schemas import (
     CURRENT_RISK,
     LATEST_RETURN_FORECASTS,
@@ -34,11 +30,19 @@ from tickwright.sources.store import Store
 
 @dataclass(frozen=True)
 class PriceView:
-    """A table, and how to update it for `changes` as in `update_indicators`."""
+    """A table, and how to update it for `changes` as in `update_indicators`; None rebuilds."""
 
     table: Table
     update: Callable[[Store, DataFrame | None, datetime], None]
 
+    def is_built(self, store: Store) -> bool:
+        return not store.read(self.table).isEmpty()
+
+    def ensure_built(self, store: Store, run_time: datetime) -> None:
+        """Build the view now if it is empty, which otherwise waits for the next batch."""
+        if not self.is_built(store):
+            self.update(store, None, run_time)
+
 
 def indicator_view() -> PriceView:
     """The stored indicators."""
@@ -49,9 +53,7 @@ def return_forecast_view(model: Forecaster) -> PriceView:
     """Each ticker's next-day return under a fixed model, null while its newest row has gaps."""
 
     def update(store: Store, changes: DataFrame | None, _: datetime) -> None:
-        prices = store.read(TICKER_PRICES)
-        if changes is not None:
-            prices = prices.join(changes, "ticker", "left_semi")
+        prices = store.read(TICKER_PRICES, None if changes is None else changes.select("ticker"))
         forecasts = with_return_forecast(recent_indicators(closes(prices)), model)
         dated = forecasts.withColumnRenamed("price_date", "feature_date")
         store.patch(LATEST_RETURN_FORECASTS, dated)
@@ -67,7 +69,7 @@ def risk_view(holdings: DataFrame, settings: RiskSettings = RiskSettings()) -> P
         positions = all_positions
         if changes is not None:
             positions = materialise(portfolios_holding(all_positions, changes))
-        returns = daily_returns(positions, held_series(positions, store.read(TICKER_PRICES)))
+        returns = daily_returns(positions, read_held_series(store, positions))
         portfolios = positions.select("portfolio_name").distinct()
         store.patch(CURRENT_RISK, current_risk(portfolios, returns, settings))
 

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickwright.functions.dates import utc_now
 from tickwright.functions.numbers import with_finite_numbers
-from tickwright.operators.keyed import not_outdated
 from tickwright.operators.market import newest_per_ticker
 from tickwright.operators.price_feed import (
     accepted_rows,
@@ -18,11 +17,11 @@ from tickwright.operators.price_feed import (
     winning_prices,
 )
 from tickwright.plans.prices import quarantine, register_tickers
-from tickwright.schemas import LATEST_QUOTES, PRICE_KEY, PRICE_VERSIONS, TICKER_PRICES
+from tickwright.schemas import LATEST_QUOTES, PRICE_VERSIONS, TICKER_PRICES
 from tickwright.session import run_together
 from tickwright.sources.scratch import materialise
 from tickwright.sources.store import Store
-from tickwright.streaming.batches import start_stream
+from tickwright.streaming.batches import not_outdated, start_stream
 from tickwright.streaming.price_views import PriceView
 
 
@@ -36,19 +35,16 @@ def follow_prices(
     """Merge a streaming feed into `ticker_prices`, ending as one batch load of it would.
 
     `price_versions` remembers which delivery each price came from, so a late row of an older
-    run never replaces a newer one. Each view is built once if need be and then follows every
-    batch. New rows are stamped with `run_time`, or else the time of their batch.
+    run never replaces a newer one. The views follow every batch; give the same ones on every
+    start. New rows are stamped with `run_time`, or else the time of their batch.
     """
-    for view in views:
-        if store.read(view.table).isEmpty():
-            view.update(store, None, run_time or utc_now())
 
     def handle(batch: DataFrame) -> None:
         batch_time = run_time or utc_now()
         winners = _merge_batch(store, batch, batch_time)
         changes = winners.groupBy("ticker").agg(F.min("price_date").alias("recompute_from"))
         for view in views:
-            view.update(store, changes, batch_time)
+            view.update(store, changes if view.is_built(store) else None, batch_time)
 
     return start_stream(store, TICKER_PRICES.name, feed, handle, interval)
 
@@ -69,19 +65,17 @@ def follow_latest_quotes(
     def handle(batch: DataFrame) -> None:
         version = F.struct("price_date", delivery_precedence().alias("delivery"))
         quotes = materialise(newest_quotes(accepted_rows(batch)))
-        known = store.read(LATEST_QUOTES)
-        store.patch(LATEST_QUOTES, not_outdated(quotes, known, LATEST_QUOTES.key, version))
+        store.patch(LATEST_QUOTES, not_outdated(quotes, store, LATEST_QUOTES, version))
 
     return start_stream(store, LATEST_QUOTES.name, feed, handle, interval)
 
 
 def _merge_batch(store: Store, batch: DataFrame, run_time: datetime) -> DataFrame:
     """Store a batch's prices that no earlier batch outranks, and return them."""
-    known = store.read(PRICE_VERSIONS)
     best = winning_prices(accepted_rows(batch))
     winners, _ = run_together(
         store.spark,
-        lambda: materialise(not_outdated(best, known, PRICE_KEY, delivery_precedence())),
+        lambda: materialise(not_outdated(best, store, PRICE_VERSIONS, delivery_precedence())),
         lambda: quarantine(store, batch),
     )
     run_together(
