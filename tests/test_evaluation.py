@@ -99,7 +99,9 @@ def test_a_task_without_a_score_file_has_no_candidates(spark, store):
     assert status == [(DIRECTION.name, "", True, "2", None), (RETURN.name, None, False, None, None)]
 
 
-def test_starts_are_paired_with_what_follows(spark, many_slices):
+def test_starts_are_paired_with_what_follows(spark, many_slices, set_conf):
+    # The clocks of this zone skip an hour on the day of the lines, which carry no zone.
+    set_conf("spark.sql.session.timeZone", "America/New_York")
     statuses = ["FAILED", "STARTED", "STARTED", "success", "FAILED", "SUCCESS", "STARTED"]
     lines = [
         {

@@ -78,6 +78,15 @@ def test_a_failed_write_leaves_the_table_whole(spark, store, write):
     assert store.read(TICKER_PRICES).count() == 3
 
 
+def test_an_upsert_keeps_each_tickers_days_in_one_file(spark, store, many_slices):
+    series = {f"T{number}": [1.0] * 20 for number in range(10)}
+    store.replace(TICKER_PRICES, price_frame(spark, **series).repartition(4))
+    store.upsert(TICKER_PRICES, price_frame(spark, T0=[2.0] * 30), RUN_AT)
+    placed = store.read(TICKER_PRICES).select("ticker", F.input_file_name().alias("file"))
+    assert len(keyed(placed.distinct(), "ticker")) == 10
+    assert placed.select("file").distinct().count() > 1
+
+
 def test_files_without_a_commit_marker_are_not_read(spark, store):
     store.replace(TICKER_PRICES, price_frame(spark, A=[1.0]))
     orphan = store.path("tables", TICKER_PRICES.name, "00000002-snapshot")

@@ -1,13 +1,11 @@
 """Choosing and merging rows by key."""
 
 from collections.abc import Collection, Sequence
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwright.functions.dates import timestamp_literal
-
 Order = Sequence[Column | str]
 Tickers = Collection[str] | str | None
 
@@ -55,17 +53,25 @@ def top_overall(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     return rows.orderBy(*order).limit(limit).select(place.alias("row_no"), "*")
 
 
-def merge_rows(
-    stored: DataFrame, batch: DataFrame, key: Sequence[str], run_time: datetime | None = None
-) -> DataFrame:
-    """Upsert a batch that holds each key at most once.
+def merge_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Upsert a batch into rows of the same columns. Each side holds a non-null key at most once.
+
+    A batch row replaces the stored row whole, nulls included, apart from its `created_at`.
 
-    A batch row replaces all values of the stored row, with nulls too. Where the table has
-    `created_at`, a stored key keeps its own and a new key gets `run_time`.
+    Daily tables are merged along each ticker's timeline, where a join would scatter its days
+    over all files. A ticker's rows thus stay together and in order, which lets later jobs skip
+    files and find its newest rows before any shuffle.
     """
-    values = [name for name in stored.columns if name not in (*key, "created_at")]
-    joined = stored.join(batch.select(*key, F.struct(*values).alias("incoming")), list(key), "full")
-    merged = {name: F.expr(f"IF(incoming IS NULL, `{name}`, incoming.`{name}`)") for name in values}
+    together = ", ".join(name for name in key if name != "price_date")
+    in_order = f"OVER (PARTITION BY {together} ORDER BY {key[-1]}, is_incoming)"
+    merged = {"is_replaced": F.expr(f"lead({key[-1]}) {in_order} <=> {key[-1]}")}
     if "created_at" in stored.columns:
-        merged["created_at"] = F.coalesce("created_at", timestamp_literal(run_time))
-    return joined.withColumns(merged).select(*stored.columns)
+        replaces = f"lag({key[-1]}) {in_order} = {key[-1]}"
+        merged["created_at"] = F.expr(f"IF({replaces}, lag(created_at) {in_order}, created_at)")
+    return (
+        stored.withColumn("is_incoming", F.lit(False))
+        .unionByName(batch.withColumn("is_incoming", F.lit(True)))
+        .withColumns(merged)
+        .where("NOT is_replaced")
+        .select(*stored.columns)
+    )

@@ -76,9 +76,7 @@ def newest_quotes(accepted: DataFrame) -> DataFrame:
 def first_deliveries(accepted: DataFrame) -> DataFrame:
     """Each run's first delivery per ticker and day, with how many came and if they differ."""
     conflicts = [
-        F.coalesce(varies(name) | (F.count(name) < F.count("*")), F.lit(False))
-        & (F.count(name) > 0)
-        for name in PRICE_VALUES
+        F.coalesce(varies(name), F.lit(False)) | varies(F.isnull(name)) for name in PRICE_VALUES
     ]
     return (
         typed_prices(accepted)

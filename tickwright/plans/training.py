@@ -91,7 +91,7 @@ def train_models(
     runs = literal_rows(spark, MODEL_RUNS, records)
     store.append(MODEL_RUNS, runs, once_for=f"{task.name}-{run_time.isoformat()}")
     export_scores(store, task, candidate_scores(runs))
-    serve_model(store, task, best, paths[best])
+    serve_model(store, task, best, paths[best], _run_id(task, best, run_time))
     return scores.withColumn("is_best", F.col("model_name") == best)
 
 
@@ -153,6 +153,11 @@ def _with_sizes(scores: DataFrame, dataset_rows: int) -> DataFrame:
     )
 
 
+def _run_id(task: Task, model_name: str, run_time: datetime) -> str:
+    """The same for a repeat of the run, so that it finds the record of the first attempt."""
+    return uuid.uuid5(uuid.NAMESPACE_OID, f"{task.name}/{model_name}/{run_time.isoformat()}").hex
+
+
 def _run_record(
     task: Task, candidate: Candidate, scores: Row, model_path: str, run_time: datetime
 ) -> dict:
@@ -162,9 +167,8 @@ def _run_record(
         "target": task.name,
         "features": ",".join(FEATURES),
     }
-    identity = f"{task.name}/{candidate.name}/{run_time.isoformat()}"
     return {
-        "run_id": uuid.uuid5(uuid.NAMESPACE_OID, identity).hex,
+        "run_id": _run_id(task, candidate.name, run_time),
         "experiment": f"{task.name}_candidates",
         "task": task.name,
         "model_name": candidate.name,

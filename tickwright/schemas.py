@@ -221,7 +221,7 @@ MODEL_RUNS = Table(
 SAVED_MODELS = Table(
     "saved_models",
     key=("task",),
-    types=typed("string", ("task", "model_name", "model_path")),
+    types=typed("string", ("task", "model_name", "model_path", "run_id")),
 )
 TEST_CONFUSION = Table(
     "test_confusion",

@@ -22,6 +22,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwright.functions.dates import timestamp_literal, utc_now
 from tickwright.functions.numbers import with_finite_numbers
 from tickwright.operators.keyed import first_per_key, matching, merge_rows
 from tickwright.schemas import Table
@@ -114,10 +115,13 @@ class Store:
     def upsert(self, table: Table, batch: DataFrame, run_time: datetime | None = None) -> None:
         """Merge a batch by key, as `merge_rows` does, into a new snapshot.
 
-        This suits a large batch and a table that is then read many times.
+        New keys get `run_time` as their `created_at`, if the table has one. Rewriting suits a
+        large batch and a table that is then read many times.
         """
-        merged = merge_rows(self.read(table), batch, table.key, run_time)
-        self.replace(table, with_finite_numbers(merged))
+        stored, rows = self.read(table), _stamped(batch, table, run_time)
+        if not stored.isEmpty():
+            rows = merge_rows(stored, rows, table.key)
+        self.replace(table, with_finite_numbers(rows))
 
     def patch(self, table: Table, batch: DataFrame, run_time: datetime | None = None) -> None:
         """Upsert one of many small batches, writing only its own rows.
@@ -130,13 +134,12 @@ class Store:
         if self._bytes(patches) >= self.max_patch_share * self._bytes(bases):
             self.upsert(table, batch, run_time)
             return
+        rows = _stamped(batch, table, run_time)
         if "created_at" in table.columns:
-            known = self.read(table, only=batch.select(*table.key))
-            batch = merge_rows(known, batch, table.key, run_time)
-        rows = with_finite_numbers(conform(batch, table))
+            rows = merge_rows(self.read(table, only=rows.select(*table.key)), rows, table.key)
         if len(patches) >= self.max_patches:
             self._commit(table, self._patched_rows(table, patches), _ROLLUP)
-        self._commit(table, rows, _PATCH)
+        self._commit(table, with_finite_numbers(rows), _PATCH)
 
     def compact(self, table: Table) -> None:
         """Fold the table's appends and patches into one snapshot."""
@@ -196,6 +199,12 @@ class Store:
         files.touch(self.spark, self._folder(table, _MARKERS, commit))
 
 
+def _stamped(batch: DataFrame, table: Table, run_time: datetime | None) -> DataFrame:
+    if "created_at" in table.columns:
+        batch = batch.withColumn("created_at", timestamp_literal(run_time or utc_now()))
+    return conform(batch, table)
+
+
 def _kind(commit: str) -> str:
     return commit.split("-")[1]
 
