@@ -81,6 +81,7 @@ _OPTIONS = {
     "--retrain": {**_SWITCH, "help": "train new models before forecasting"},
     "--no-forecasts": {**_SWITCH, "help": "skip scoring"},
     "--no-reports": {**_SWITCH, "help": "skip the reports"},
+    "--no-ticker-files": {**_SWITCH, "help": "skip the export of one filings file per ticker"},
     "--views": {
         "nargs": "+",
         "choices": ("indicators", "forecasts", "risk"),
@@ -111,11 +112,11 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--seed", help="read-only folder of tables that the store starts from")
     commands = parser.add_subparsers(required=True, metavar="command")
     _add(commands, "init", _init)
-    price_options = ("--landing", "--files", "--tickers", "--start", "--end", "--run-time")
-    _add(commands, "load-prices", _load_prices, *price_options)
+    load_options = ("--landing", "--files", "--tickers", "--run-time")
+    _add(commands, "load-prices", _load_prices, *load_options, "--start", "--end")
     _add(commands, "build-indicators", _build_indicators, "--run-time")
-    filing_options = ("--landing", "--files", "--tickers", "--independent-fields", "--run-time")
-    _add(commands, "load-filings", _load_filings, *filing_options)
+    filing_options = ("--independent-fields", "--no-ticker-files")
+    _add(commands, "load-filings", _load_filings, *load_options, *filing_options)
     _add(commands, "summarise-filings", _summarise_filings)
     _add(commands, "train", _train, "task", "--run-time")
     _add(commands, "first-models", _first_models)
@@ -123,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     _add(commands, "risk", _risk, "--landing", "--run-time", *_RISK_OPTIONS)
     _add(commands, "curves", _curves, "--landing")
     _add(commands, "reports", _reports, "--tickers")
-    switches = ("--retrain", "--no-forecasts", "--no-reports")
+    switches = ("--retrain", "--no-forecasts", "--no-reports", "--no-ticker-files")
     _add(commands, "refresh", _refresh, "--landing", "--run-time", *switches, *_RISK_OPTIONS)
     stream_options = ("--landing", "--views", "--interval", "--files-per-batch")
     _add(commands, "follow", _follow, "stream", *stream_options)
@@ -182,7 +183,7 @@ def _load_filings(store: Store, arguments: Arguments) -> None:
     batch = filings.load_filings(
         store, pages, documents, arguments.run_time, arguments.tickers, arguments.independent_fields
     )
-    filings.export_filings(store, batch)
+    filings.export_filings(store, batch, ticker_files=not arguments.no_ticker_files)
 
 
 def _summarise_filings(store: Store, _: Arguments) -> None:
@@ -229,6 +230,7 @@ def _refresh(store: Store, arguments: Arguments) -> None:
         retrain=arguments.retrain,
         forecasts=not arguments.no_forecasts,
         reports=not arguments.no_reports,
+        ticker_files=not arguments.no_ticker_files,
         risk=_risk_settings(arguments),
     )
     refresh(store, arguments.landing, arguments.run_time, options)

@@ -46,7 +46,10 @@ def portfolios_holding(positions: DataFrame, tickers: DataFrame) -> DataFrame:
 
 
 def compositions(positions: DataFrame) -> DataFrame:
-    """Each portfolio's `tickers` and `weights` as comma-joined text, in ticker order."""
+    """Each portfolio's `tickers` and `weights` as comma-joined text, in ticker order.
+
+    The stored risk row lists them in one value, so here alone a portfolio's positions meet.
+    """
     held = F.sort_array(F.collect_list(F.struct("ticker", "amount"))).alias("held")
     weights = F.transform("held", lambda one: _weighted(one.amount, F.lit(1)).cast("string"))
     return (

@@ -91,9 +91,10 @@ def first_deliveries(accepted: DataFrame) -> DataFrame:
     )
 
 
-def unseen_tickers(rows: DataFrame, stocks: DataFrame) -> DataFrame:
-    """The distinct tickers of `rows` that aren't registered."""
-    return rows.select("ticker").distinct().join(stocks, "ticker", "left_anti")
+def new_stocks(rows: DataFrame, stocks: DataFrame) -> DataFrame:
+    """A register row without name, sector or industry for each unregistered ticker of `rows`."""
+    unseen = rows.select("ticker").distinct().join(stocks, "ticker", "left_anti")
+    return unseen.selectExpr("ticker", "NULL AS company_name", "NULL AS sector", "NULL AS industry")
 
 
 def tickers_without_prices(tickers: DataFrame, accepted: DataFrame) -> DataFrame:

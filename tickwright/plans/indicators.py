@@ -72,7 +72,7 @@ def read_recent_market(store: Store, rows: int, tickers: Tickers = None) -> Data
     A store whose indicators were never built has them computed on the fly.
     """
     prices = for_tickers(store.read(TICKER_PRICES), tickers)
-    if not has_indicators(store):
+    if store.is_empty(TECHNICAL_FEATURES):
         recent = recent_indicators(closes(prices, *PRICE_VALUES), rows)
         return recent.select(*PRICE_KEY, *PRICE_VALUES, *FEATURES)
     features = for_tickers(store.read(TECHNICAL_FEATURES), tickers)
@@ -82,25 +82,21 @@ def read_recent_market(store: Store, rows: int, tickers: Tickers = None) -> Data
 
 def read_newest_features(store: Store, tickers: Tickers = None) -> DataFrame:
     """Each ticker's newest row of model features, stored or else computed."""
-    if has_indicators(store):
-        newest = newest_per_ticker(for_tickers(store.read(TECHNICAL_FEATURES), tickers))
-    else:
+    if store.is_empty(TECHNICAL_FEATURES):
         newest = recent_indicators(closes(for_tickers(store.read(TICKER_PRICES), tickers)))
+    else:
+        newest = newest_per_ticker(for_tickers(store.read(TECHNICAL_FEATURES), tickers))
     return newest.select(*PRICE_KEY, *FEATURES)
 
 
 def read_feature_rows(store: Store) -> DataFrame:
     """The `feature_rows` of the stored prices, from the stored indicators once those exist."""
     prices = store.read(TICKER_PRICES)
-    if not has_indicators(store):
+    if store.is_empty(TECHNICAL_FEATURES):
         return feature_rows(prices)
     features = store.read(TECHNICAL_FEATURES).drop("created_at")
     return with_next_close(closes(prices)).join(features, list(PRICE_KEY))
 
 
-def has_indicators(store: Store) -> bool:
-    return not store.read(TECHNICAL_FEATURES).isEmpty()
-
-
 def _indicators(prices: DataFrame) -> DataFrame:
     return with_indicators(closes(prices)).select(*PRICE_KEY, *INDICATORS)

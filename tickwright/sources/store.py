@@ -60,6 +60,10 @@ class Store:
     def exists(self, table: Table) -> bool:
         return any(self._current_paths(table))
 
+    def is_empty(self, table: Table) -> bool:
+        bases, patches = self._current_paths(table)
+        return self._scan(table, bases + patches).isEmpty()
+
     def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
         """The table as of now; later writes don't change the result. Absent means empty.
 
@@ -118,9 +122,9 @@ class Store:
         New keys get `run_time` as their `created_at`, if the table has one. Rewriting suits a
         large batch and a table that is then read many times.
         """
-        stored, rows = self.read(table), _stamped(batch, table, run_time)
-        if not stored.isEmpty():
-            rows = merge_rows(stored, rows, table.key)
+        rows = _stamped(batch, table, run_time)
+        if not self.is_empty(table):
+            rows = merge_rows(self.read(table), rows, table.key)
         self.replace(table, with_finite_numbers(rows))
 
     def patch(self, table: Table, batch: DataFrame, run_time: datetime | None = None) -> None:

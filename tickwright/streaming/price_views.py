@@ -35,12 +35,9 @@ class PriceView:
     table: Table
     update: Callable[[Store, DataFrame | None, datetime], None]
 
-    def is_built(self, store: Store) -> bool:
-        return not store.read(self.table).isEmpty()
-
     def ensure_built(self, store: Store, run_time: datetime) -> None:
         """Build the view now if it is empty, which otherwise waits for the next batch."""
-        if not self.is_built(store):
+        if store.is_empty(self.table):
             self.update(store, None, run_time)
 
 

@@ -13,11 +13,12 @@ from tickwright.operators.market import newest_per_ticker
 from tickwright.operators.price_feed import (
     accepted_rows,
     delivery_precedence,
+    new_stocks,
     newest_quotes,
     winning_prices,
 )
-from tickwright.plans.prices import quarantine, register_tickers
-from tickwright.schemas import LATEST_QUOTES, PRICE_VERSIONS, TICKER_PRICES
+from tickwright.plans.prices import quarantine
+from tickwright.schemas import LATEST_QUOTES, PRICE_VERSIONS, STOCKS, TICKER_PRICES
 from tickwright.session import run_together
 from tickwright.sources.scratch import materialise
 from tickwright.sources.store import Store
@@ -44,7 +45,7 @@ def follow_prices(
         winners = _merge_batch(store, batch, batch_time)
         changes = winners.groupBy("ticker").agg(F.min("price_date").alias("recompute_from"))
         for view in views:
-            view.update(store, changes if view.is_built(store) else None, batch_time)
+            view.update(store, None if store.is_empty(view.table) else changes, batch_time)
 
     return start_stream(store, TICKER_PRICES.name, feed, handle, interval)
 
@@ -82,6 +83,6 @@ def _merge_batch(store: Store, batch: DataFrame, run_time: datetime) -> DataFram
         store.spark,
         lambda: store.patch(TICKER_PRICES, winners, run_time),
         lambda: store.patch(PRICE_VERSIONS, winners),
-        lambda: register_tickers(store, winners, run_time),
+        lambda: store.patch(STOCKS, new_stocks(winners, store.read(STOCKS)), run_time),
     )
     return winners
