@@ -116,6 +116,14 @@ def test_correlations_match_pandas_for_any_tiling(spark, tile_side):
         assert row.correlation == expected, (a, b)
 
 
+def test_a_correlation_needs_movement_on_the_shared_days(spark):
+    series = {"HALTED": [3.0, 7.0, 7.0, 7.0, 7.0], "LATE": [None, 1.0, 2.0, 5.0, 4.0]}
+    held = holdings(spark, P=[(t, 1.0) for t in series], UNPRICED=[("😀", 1.0), ("Ｚ", 1.0)])
+    positions = positions_of(held)
+    found = holding_correlations(positions, held_series(positions, price_frame(spark, **series)))
+    assert tuples(found) == [("P", "HALTED", "LATE", 3, None), ("UNPRICED", "Ｚ", "😀", 0, None)]
+
+
 def test_a_first_day_loss_counts_and_ruin_is_permanent(spark):
     curve = with_wealth_curve(return_frame(spark, [-0.5, 3.0, -1.5, -3.0]))
     assert column(curve, "wealth") == [0.5, 2.0, 0.0, 0.0]

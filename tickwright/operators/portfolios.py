@@ -64,21 +64,16 @@ def compositions(positions: DataFrame) -> DataFrame:
 
 
 def held_series(positions: DataFrame, prices: DataFrame) -> DataFrame:
-    """One row per priced position and `year`, with that year's daily `returns` as an array.
+    """One row per priced position and `year`, with that year's `days` and their `returns`.
 
-    Slot `i` holds the return of day `i + 1` of the year, or null. Shipping at most 366 numbers
-    in one row is far cheaper than a row per holder and day, and two series align by position.
+    Shipping two arrays of at most 366 values is far cheaper than a row per holder and day.
     """
-    day = F.struct(F.dayofyear("price_date").alias("day"), "daily_return")
-    padded_days = """transform(days, (this, i) -> array_append(
-        array_repeat(double(NULL), this.day - nvl(get(days, i - 1).day, 0) - 1),
-        this.daily_return))"""
     series = (
         with_daily_return(closes(prices))
         .where("daily_return IS NOT NULL")
-        .groupBy("ticker", F.trunc("price_date", "year").alias("year"))
-        .agg(F.sort_array(F.collect_list(day)).alias("days"))
-        .selectExpr("ticker", "year", f"flatten({padded_days}) AS returns")
+        .groupBy("ticker", F.year("price_date").alias("year"))
+        .agg(F.collect_list(F.struct("price_date", "daily_return")).alias("rows"))
+        .selectExpr("ticker", "year", "rows.price_date AS days", "rows.daily_return AS returns")
     )
     holders = positions.select("portfolio_name", "ticker", "amount")
     return skew_join(holders, series, ["ticker"], "portfolio_name", _SERIES_PER_SALT)
@@ -93,9 +88,8 @@ def daily_returns(positions: DataFrame, series: DataFrame) -> DataFrame:
     parts = Salts(positions, ["portfolio_name"], _SERIES_PER_SALT).assign(series, "ticker")
     sums = (
         spread(parts, "portfolio_name", "year", "salt")
-        .select("portfolio_name", "year", "amount", F.posexplode("returns").alias("slot", "value"))
-        .where("value IS NOT NULL")
-        .groupBy("portfolio_name", F.date_add("year", "slot").alias("price_date"))
+        .select("portfolio_name", "days", "amount", F.posexplode("returns").alias("slot", "value"))
+        .groupBy("portfolio_name", F.expr("days[slot] AS price_date"))
         .agg(
             F.count("*").alias("priced_count"),
             F.expr("sum(amount * value) AS by_amount"),
