@@ -1,4 +1,6 @@
 import json
+import os
+import time
 from pathlib import Path
 
 import pytest
@@ -49,12 +51,15 @@ def test_from_downloaded_files_to_a_report(store, command, tmp_path):
     assert not Path(store.export_path("loaded_filings_by_ticker")).exists()
 
 
-def test_following_the_feed_and_compacting(store, command, tmp_path):
-    for run_day, close in ((17, "10"), (18, "11")):
-        rows = [feed_row(run_day, close=close, run_day=run_day)]
-        write_table(tmp_path, schemas.PRICE_FEED, rows, part=f"run-{run_day}")
+@pytest.mark.parametrize("other_tickers, second_write", [(0, "snapshot"), (9, "patch")])
+def test_following_the_feed_and_compacting(store, command, tmp_path, other_tickers, second_write):
+    others = [feed_row(number, f"T{number}", close="5") for number in range(other_tickers)]
+    write_table(tmp_path, schemas.PRICE_FEED, [feed_row(17, close="10"), *others], part="run-17")
+    write_table(tmp_path, schemas.PRICE_FEED, [feed_row(18, close="11", run_day=18)], part="run-18")
+    os.utime(tmp_path / "price_feed.parquet" / "run-17.parquet", (0, time.time() - 60))
     command("follow", "prices", "--landing", tmp_path, "--files-per-batch", 1)
 
-    expirable = command("compact", "ticker_prices")
-    assert [Path(folder).name for folder in expirable] == ["00000001-snapshot", "00000002-patch"]
-    assert tuples(store.read(schemas.TICKER_PRICES), "adjusted_close") == [(11.0,)]
+    expirable = [Path(folder).name for folder in command("compact", "ticker_prices")]
+    assert expirable == ["00000001-snapshot", f"00000002-{second_write}"]
+    closes = tuples(store.read(schemas.TICKER_PRICES), "adjusted_close")
+    assert closes == [(11.0,)] + [(5.0,)] * other_tickers

@@ -5,12 +5,24 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.helpers import assert_same_rows, column, day, keyed, price_frame, random_walk
+from tests.helpers import (
+    RUN_AT,
+    STORED_AT,
+    assert_same_rows,
+    column,
+    day,
+    keyed,
+    price_frame,
+    random_walk,
+    tuples,
+)
 from tickwright.operators.indicators import closes, recent_indicators, with_indicators
 from tickwright.operators.keyed import top_per_key
 from tickwright.operators.macd import with_macd
 from tickwright.operators.market import newest_indicator_rows, snapshots
-from tickwright.schemas import INDICATORS
+from tickwright.plans.indicators import build_indicators
+from tickwright.schemas import INDICATORS, TECHNICAL_FEATURES, TICKER_PRICES
+from tickwright.sources.scratch import materialise
 
 
 def indicators(spark, **series):
@@ -126,6 +138,19 @@ def test_averages_bridge_a_gap_but_returns_do_not(spark):
     assert column(with_indicators(prices), "daily_return") == [None, None, None]
 
 
+def test_later_filters_and_joins_never_cut_the_history_short(spark):
+    series = {"A": spoiled_walk(1, 90), "B": random_walk(2, 90)}
+    lazy = with_macd(price_frame(spark, **series).repartition(3))
+    written = materialise(lazy)
+    days = price_frame(spark, ANY=[1.0] * 90).where("day(price_date) = 20").select("price_date")
+    for narrowed in (
+        lambda rows: rows.where("price_date > '2021-03-01' AND macd IS NOT NULL"),
+        lambda rows: rows.join(days, "price_date", "left_semi"),
+        lambda rows: rows.join(days, "price_date"),
+    ):
+        assert_same_rows(narrowed(lazy), narrowed(written))
+
+
 def test_an_overflow_stays_within_its_ticker(spark, set_conf):
     set_conf("spark.sql.shuffle.partitions", 1)
     calm = random_walk(1, 40)
@@ -155,3 +180,15 @@ def test_newest_rows_reach_back_over_several_days(spark):
     rows = keyed(newest_indicator_rows(prices, 3), "row_no")
     listed = [(rows[n].ticker, rows[n].price_date, rows[n].daily_return) for n in (1, 2, 3)]
     assert listed == [("B", day(2), 1.0), ("A", day(1), 2.0), ("B", day(1), 1.0)]
+
+
+def test_a_rebuild_renews_the_values_and_keeps_created_at(spark, store):
+    store.replace(TICKER_PRICES, price_frame(spark, A=[10.0, 11.0]))
+    build_indicators(store, STORED_AT)
+    store.upsert(TICKER_PRICES, price_frame(spark, A=[None, 11.0, 22.0]), RUN_AT)
+    build_indicators(store, RUN_AT)
+    assert tuples(store.read(TECHNICAL_FEATURES), "price_date", "daily_return", "created_at") == [
+        (day(0), None, STORED_AT),
+        (day(1), None, STORED_AT),
+        (day(2), 1.0, RUN_AT),
+    ]

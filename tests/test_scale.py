@@ -71,12 +71,12 @@ def test_only_hot_keys_are_split(skewed):
 
 def test_features_and_labels_share_one_shuffle_and_one_sort(spark, small_data):
     plan = operators(datasets.direction_training_set(spark, small_data))
-    assert (plan.count("Exchange"), plan.count("Sort"), plan.count("MapInArrow")) == (1, 1, 1)
+    assert (plan.count("Exchange"), plan.count("Sort"), plan.count("ArrowEvalPython")) == (1, 1, 1)
 
 
 @pytest.mark.parametrize("query", [datasets.random_split, market.feature_summary])
 def test_python_runs_only_where_macd_is_needed(spark, small_data, query):
-    assert "MapInArrow" not in operators(query(spark, small_data))
+    assert not [name for name in operators(query(spark, small_data)) if "Arrow" in name]
 
 
 def test_ticker_filter_and_columns_reach_the_scan(spark, small_data):

@@ -27,7 +27,7 @@ from tickwright.sources.scratch import materialise, scratch_scope
 from tickwright.sources.store import Store
 
 
-@pytest.mark.parametrize("write", [Store.upsert, Store.patch])
+@pytest.mark.parametrize("write", [Store.upsert, Store.rewrite, Store.patch])
 def test_batch_replaces_values_and_keeps_created_at(spark, store, write):
     store.replace(TICKER_PRICES, price_frame(spark, A=[10.0], B=[20.0]))
     batch = price_frame(spark, A=[None, math.inf, 12.0])
@@ -42,6 +42,15 @@ def test_batch_replaces_values_and_keeps_created_at(spark, store, write):
         ]
 
 
+@pytest.mark.parametrize("days, kind", [(1, "patch"), (8, "snapshot")])
+def test_an_upsert_rewrites_the_table_only_for_a_large_batch(spark, store, days, kind):
+    store.replace(TICKER_PRICES, price_frame(spark, A=[1.0] * 10, B=[math.nan]))
+    store.upsert(TICKER_PRICES, price_frame(spark, A=[2.0] * days), RUN_AT)
+    assert Path(store.path("tables", TICKER_PRICES.name, f"00000002-{kind}")).is_dir()
+    expected = price_frame(spark, A=[2.0] * days + [1.0] * (10 - days), B=[None])
+    assert_same_rows(store.read(TICKER_PRICES), expected)
+
+
 @pytest.mark.parametrize(
     "share, kinds",
     [
@@ -66,7 +75,7 @@ def test_patches_are_folded_by_weight_and_rolled_up_by_number(spark, store, shar
     assert tuples(narrowed, "ticker", "adjusted_close") == [("A", 4), ("N4", 9)]
 
 
-@pytest.mark.parametrize("write", [Store.upsert, Store.patch])
+@pytest.mark.parametrize("write", [Store.upsert, Store.rewrite, Store.patch])
 def test_a_failed_write_leaves_the_table_whole(spark, store, write):
     before = price_frame(spark, A=[1.0, 2.0])
     store.replace(TICKER_PRICES, before)
@@ -78,10 +87,16 @@ def test_a_failed_write_leaves_the_table_whole(spark, store, write):
     assert store.read(TICKER_PRICES).count() == 3
 
 
-def test_an_upsert_keeps_each_tickers_days_in_one_file(spark, store, many_slices):
+def patch_and_compact(store, table, batch, run_time):
+    store.patch(table, batch, run_time)
+    store.compact(table)
+
+
+@pytest.mark.parametrize("write", [Store.rewrite, patch_and_compact])
+def test_a_snapshot_keeps_each_tickers_days_in_one_file(spark, store, many_slices, write):
     series = {f"T{number}": [1.0] * 20 for number in range(10)}
     store.replace(TICKER_PRICES, price_frame(spark, **series).repartition(4))
-    store.upsert(TICKER_PRICES, price_frame(spark, T0=[2.0] * 30), RUN_AT)
+    write(store, TICKER_PRICES, price_frame(spark, T0=[2.0] * 30), RUN_AT)
     placed = store.read(TICKER_PRICES).select("ticker", F.input_file_name().alias("file"))
     assert len(keyed(placed.distinct(), "ticker")) == 10
     assert placed.select("file").distinct().count() > 1

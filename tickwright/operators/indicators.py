@@ -98,8 +98,7 @@ def with_rolling_indicators(prices: DataFrame) -> DataFrame:
 def with_indicators(prices: DataFrame) -> DataFrame:
     """Add all 14 indicators to every price row. Warm-up rows stay, with nulls.
 
-    Every given column crosses to Python and back, and no filter is pushed through that step.
-    So choose columns and tickers before it, and dates after it.
+    No filter is pushed through this step, so choose tickers before it and dates after it.
     """
     return with_macd(with_rolling_indicators(prices)).drop("ema_12", "ema_26")
 
@@ -111,7 +110,7 @@ def recent_indicators(prices: DataFrame, rows: int = 1) -> DataFrame:
     more, run over just the rows that can reach the result.
     """
     marked = prices.withColumn("is_recent", _among_newest(rows + LOOKBACK_ROWS))
-    tails = spread(with_macd(marked, only_where="is_recent"), "ticker")
+    tails = spread(with_macd(marked).where("is_recent"), "ticker")
     return (
         with_rolling_indicators(tails.withColumn("is_recent", _among_newest(rows)))
         .where("is_recent")

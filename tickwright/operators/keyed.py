@@ -62,6 +62,17 @@ def merge_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataF
     over all files. A ticker's rows thus stay together and in order, which lets later jobs skip
     files and find its newest rows before any shuffle.
     """
+    return _interleaved(stored, batch, key).where("NOT is_replaced").select(*stored.columns)
+
+
+def keep_created_at(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Just the batch's rows of `merge_rows`, for which no stored value has to be read."""
+    known = stored.select(*key, "created_at")
+    return _interleaved(known, batch, key).where("is_incoming").select(*batch.columns)
+
+
+def _interleaved(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Both sides in key order, each batch row with the `created_at` of the row it replaces."""
     together = ", ".join(name for name in key if name != "price_date")
     in_order = f"OVER (PARTITION BY {together} ORDER BY {key[-1]}, is_incoming)"
     merged = {"is_replaced": F.expr(f"lead({key[-1]}) {in_order} <=> {key[-1]}")}
@@ -70,8 +81,6 @@ def merge_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataF
         merged["created_at"] = F.expr(f"IF({replaces}, lag(created_at) {in_order}, created_at)")
     return (
         stored.withColumn("is_incoming", F.lit(False))
-        .unionByName(batch.withColumn("is_incoming", F.lit(True)))
+        .unionByName(batch.withColumn("is_incoming", F.lit(True)), allowMissingColumns=True)
         .withColumns(merged)
-        .where("NOT is_replaced")
-        .select(*stored.columns)
     )

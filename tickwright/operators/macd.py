@@ -2,7 +2,8 @@
 
 Each average depends on its own previous value, which no Spark window can express. Spark
 partitions and sorts the rows by ticker and date, and one Arrow pass then runs the recursion.
-Only five numbers are carried from batch to batch, so no history is ever held in memory.
+Only two columns cross to Python, and only five numbers are carried from batch to batch, so no
+history is ever held in memory.
 """
 
 import sys
@@ -24,42 +25,37 @@ MACD_COLUMNS = ("ema_12", "ema_26", "macd", "signal_line")
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def with_macd(prices: DataFrame, only_where: str | None = None) -> DataFrame:
+def with_macd(prices: DataFrame) -> DataFrame:
     """Add `ema_12`, `ema_26`, `macd` and `signal_line`, from the whole of `adjusted_close`.
 
     An average starts at the ticker's first price and stands still where one is missing. A
     price `v` after `g` missing ones gives `(d*y + a*v) / (d + a)`, with `a = 2 / (span + 1)`
     and `d = (1 - a) ** (g + 1)`.
-
-    `only_where` names a boolean column that picks the rows to return. The other rows still
-    feed the averages, but aren't sent back to the JVM.
     """
     close = finite(F.col("adjusted_close"))
     so_far = Window.partitionBy("ticker").orderBy("price_date")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ordered = prices.withColumns(
-        {"adjusted_close": close, "prices_seen": F.count(close).over(so_far)}
-    ).sortWithinPartitions("ticker", "price_date")
-
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _append_averages(batches):
-            yield batch.filter(batch[only_where]) if only_where else batch
-
-    added = [StructField(name, DoubleType()) for name in MACD_COLUMNS]
-    return ordered.mapInArrow(extend, StructType([*prices.schema, *added]))
+    result = StructType([StructField(name, DoubleType()) for name in MACD_COLUMNS])
+    # The function must see every row in the order in which the window leaves them. Spark moves
+    # no filter or join below a function that is marked as nondeterministic.
+    averages = F.arrow_udf(_running_averages, result).asNondeterministic()
+    return (
+        prices.withColumn("prices_seen", F.count(close).over(so_far))
+        .withColumn("averages", averages(close, "prices_seen"))
+        .select(*prices.columns, "averages.*")
+    )
 
 
-def _append_averages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Run the averages through a partition that is sorted by ticker and date.
+def _running_averages(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Run the averages through a partition's closes and each ticker's running count of them.
 
     The price averages are tracked as their distance from the newest price. That keeps MACD
     exact for a flat series, and spares it the cancellation of two nearly equal numbers.
     """
     last_price = last_fast = last_slow = last_signal = 0.0
     last_priced_row = -1
-    for batch in batches:
-        price = batch["adjusted_close"].to_numpy(zero_copy_only=False)
-        seen = batch["prices_seen"].to_numpy()
+    for closes, prices_seen in batches:
+        price, seen = closes.to_numpy(zero_copy_only=False), prices_seen.to_numpy()
         present = ~np.isnan(price)
         continues = seen > present
         level = np.append(last_price, price[present])[np.cumsum(present)]
@@ -77,13 +73,10 @@ def _append_averages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             results = (level + fast, level + slow, macd, signal)
 
         last_price, last_fast, last_slow, last_signal = level[-1], fast[-1], slow[-1], signal[-1]
-        last_priced_row = priced_rows[-1] - len(batch)
+        last_priced_row = priced_rows[-1] - len(price)
 
-        batch = batch.drop_columns("prices_seen")
-        for name, values in zip(MACD_COLUMNS, results):
-            missing = (seen == 0) | ~np.isfinite(values)
-            batch = batch.append_column(name, pa.array(values + 0.0, mask=missing))
-        yield batch
+        columns = [pa.array(one + 0.0, mask=(seen == 0) | ~np.isfinite(one)) for one in results]
+        yield pa.StructArray.from_arrays(columns, MACD_COLUMNS)
 
 
 def _smoothing(span: int) -> float:

@@ -1,5 +1,6 @@
 """Building the stored indicators, and reading them beside the prices."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -29,11 +30,16 @@ from tickwright.sources.store import Store
 
 
 def build_indicators(store: Store, run_time: datetime) -> DataFrame:
-    """Compute all 14 indicators, export them and store all but momentum. Returns all 14."""
-    indicators = materialise(_indicators(store.read(TICKER_PRICES)))
+    """Compute all 14 indicators, export them and store all but momentum. Returns all 14.
+
+    Stored rows get their new values and keep their `created_at`. Prices are never deleted, so
+    the new rows cover every stored one and the old values need not be read.
+    """
+    stamped = materialise(_indicators(store, store.read(TICKER_PRICES), run_time))
+    indicators = stamped.select(*PRICE_KEY, *INDICATORS)
     run_together(
         store.spark,
-        lambda: store.upsert(TECHNICAL_FEATURES, indicators, run_time),
+        lambda: store.replace(TECHNICAL_FEATURES, stamped),
         lambda: write_csv(indicators, store.export_path(TECHNICAL_FEATURES.name)),
     )
     return indicators
@@ -47,12 +53,13 @@ def update_indicators(store: Store, changes: DataFrame | None, run_time: datetim
     averages never forget, but only the rows from that date on are written.
     """
     if changes is None:
-        store.upsert(TECHNICAL_FEATURES, _indicators(store.read(TICKER_PRICES)), run_time)
+        store.replace(TECHNICAL_FEATURES, _indicators(store, store.read(TICKER_PRICES), run_time))
         return
     changes = changes.select("ticker", "recompute_from").dropna()
-    recomputed = _indicators(store.read(TICKER_PRICES, only=changes.select("ticker")))
-    stale = recomputed.join(changes, "ticker").where("price_date >= recompute_from")
-    store.patch(TECHNICAL_FEATURES, materialise(stale.select(*PRICE_KEY, *FEATURES)), run_time)
+    tickers = changes.select("ticker")
+    histories = store.read(TICKER_PRICES, only=tickers).join(changes, "ticker")
+    recomputed = _indicators(store, histories, run_time, tickers, extra=["recompute_from"])
+    store.patch(TECHNICAL_FEATURES, recomputed.where("price_date >= recompute_from"))
 
 
 def read_market(
@@ -98,5 +105,13 @@ def read_feature_rows(store: Store) -> DataFrame:
     return with_next_close(closes(prices)).join(features, list(PRICE_KEY))
 
 
-def _indicators(prices: DataFrame) -> DataFrame:
-    return with_indicators(closes(prices)).select(*PRICE_KEY, *INDICATORS)
+def _indicators(
+    store: Store,
+    prices: DataFrame,
+    run_time: datetime,
+    tickers: DataFrame | None = None,
+    extra: Sequence[str] = (),
+) -> DataFrame:
+    # `created_at` is looked up while the rows are still narrow, so no indicator is shuffled.
+    stamped = store.with_created_at(TECHNICAL_FEATURES, prices, run_time, only=tickers)
+    return with_indicators(closes(stamped, "created_at", *extra)).drop("adjusted_close")

@@ -102,7 +102,7 @@ def upsert_company_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the registered tickers' stored CIK and official name, and return that table."""
     store = fresh_store(spark, data_dir)
     listed = current_metadata(universe(store.read(STOCKS)), _entries(spark, data_dir))
-    store.upsert(SEC_COMPANY_METADATA, listed, RUN_TIME)
+    store.rewrite(SEC_COMPANY_METADATA, listed, RUN_TIME)
     return store.read(SEC_COMPANY_METADATA)
 
 

@@ -12,6 +12,7 @@ from tickwright.functions.numbers import with_finite_numbers
 from tickwright.operators.skew import spread
 from tickwright.schemas import Table
 from tickwright.sources import files
+from tickwright.sources.scratch import materialise
 from tickwright.sources.tables import literal_rows
 
 # RFC 4180 quoting, with padding and line breaks inside values preserved.
@@ -50,7 +51,7 @@ def with_line_numbers(exported: DataFrame) -> DataFrame:
     """Number the rows that `read_csv` returns from 1, through the files in name order.
 
     One task reads a whole file and gives its rows consecutive ids. A first scan finds each
-    file's first id and size, so only one row per file is sorted and no data row is shuffled.
+    file's last id and size, so only one row per file is sorted.
     """
     placed = exported.select(
         "*", F.col("_metadata.file_name").alias("file"), F.monotonically_increasing_id().alias("id")
@@ -61,7 +62,7 @@ def with_line_numbers(exported: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("rows"), F.max("id").alias("last_id"))
         .select("file", (rows_through_file - F.col("last_id")).alias("shift"))
     )
-    numbered = placed.join(shifts, "file", "left")
+    numbered = placed.join(materialise(shifts), "file", "left")
     return numbered.select(F.expr("id + shift AS line_no"), *exported.columns)
 
 

@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.sources import files
+from tickwright.sources.tables import write_parquet
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -28,7 +29,7 @@ def materialise(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
+    write_parquet(rows, folder, compression="lz4_raw")
     _made_in_scope.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

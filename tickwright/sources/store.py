@@ -22,12 +22,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.functions.dates import timestamp_literal, utc_now
+from tickwright.functions.dates import timestamp_literal
 from tickwright.functions.numbers import with_finite_numbers
-from tickwright.operators.keyed import first_per_key, matching, merge_rows
+from tickwright.operators.keyed import first_per_key, keep_created_at, matching, merge_rows
 from tickwright.schemas import Table
 from tickwright.sources import files
-from tickwright.sources.tables import conform, literal_rows, table_path
+from tickwright.sources.tables import conform, literal_rows, table_path, write_parquet
 
 _SNAPSHOT, _APPEND, _PATCH, _ROLLUP = "snapshot", "append", "patch", "rollup"
 _MARKERS = "_committed"
@@ -62,7 +62,7 @@ class Store:
 
     def is_empty(self, table: Table) -> bool:
         bases, patches = self._current_paths(table)
-        return self._scan(table, bases + patches).isEmpty()
+        return not bases or self._scan(table, bases + patches).isEmpty()
 
     def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
         """The table as of now; later writes don't change the result. Absent means empty.
@@ -74,7 +74,8 @@ class Store:
         rows = matching(self._scan(table, bases), only)
         if patches:
             patched = self._patched_rows(table, patches, only)
-            rows = rows.join(patched, list(table.key), "left_anti").unionByName(patched)
+            kept = with_finite_numbers(rows.join(patched, list(table.key), "left_anti"))
+            rows = kept.unionByName(patched)
         return rows.select(*table.columns)
 
     def appended_for(self, table: Table, label: str) -> DataFrame:
@@ -117,37 +118,62 @@ class Store:
         self.append(table, rows.withColumn(id_column, new_id), once_for)
 
     def upsert(self, table: Table, batch: DataFrame, run_time: datetime | None = None) -> None:
-        """Merge a batch by key, as `merge_rows` does, into a new snapshot.
+        """Merge a batch by key, as `merge_rows` does, leaving only finite numbers in the table.
 
-        New keys get `run_time` as their `created_at`, if the table has one. Rewriting suits a
-        large batch and a table that is then read many times.
+        New keys get `run_time` as their `created_at`; without one, the batch brings its own.
+        A batch that is small beside the table becomes a `patch` and any other a `rewrite`. It
+        is counted first, so give a costly one materialised, or call one of the two directly.
         """
-        rows = _stamped(batch, table, run_time)
+        bases, _ = self._current_paths(table)
+        if bases and batch.count() < self.max_patch_share * self._scan(table, bases).count():
+            self.patch(table, batch, run_time)
+        else:
+            self.rewrite(table, batch, run_time)
+
+    def rewrite(self, table: Table, batch: DataFrame, run_time: datetime | None = None) -> None:
+        """Upsert into a new snapshot, which costs most to write and least to read."""
+        rows = conform(_stamped(batch, run_time), table)
         if not self.is_empty(table):
             rows = merge_rows(self.read(table), rows, table.key)
         self.replace(table, with_finite_numbers(rows))
 
     def patch(self, table: Table, batch: DataFrame, run_time: datetime | None = None) -> None:
-        """Upsert one of many small batches, writing only its own rows.
+        """Upsert by writing only the batch's own rows. With a `run_time`, it is read twice.
 
         The table is rewritten only once its patches outweigh `max_patch_share` of it, so over
         time the writing follows the size of the batches. Every `max_patches` patches are rolled
-        into one. For a table with `created_at`, the batch is read twice.
+        into one.
         """
         bases, patches = self._current_paths(table)
         if self._bytes(patches) >= self.max_patch_share * self._bytes(bases):
-            self.upsert(table, batch, run_time)
+            self.rewrite(table, batch, run_time)
             return
-        rows = _stamped(batch, table, run_time)
-        if "created_at" in table.columns:
-            rows = merge_rows(self.read(table, only=rows.select(*table.key)), rows, table.key)
+        if run_time:
+            batch = self.with_created_at(table, batch, run_time, only=batch.select(*table.key))
         if len(patches) >= self.max_patches:
             self._commit(table, self._patched_rows(table, patches), _ROLLUP)
-        self._commit(table, with_finite_numbers(rows), _PATCH)
+        self._commit(table, with_finite_numbers(batch), _PATCH)
+
+    def with_created_at(
+        self, table: Table, rows: DataFrame, run_time: datetime, only: DataFrame | None = None
+    ) -> DataFrame:
+        """Add the `created_at` that the table holds for each row's key, or else `run_time`.
+
+        `only` narrows the lookup as in `read`, and must cover the rows.
+        """
+        stamped = _stamped(rows, run_time)
+        if self.is_empty(table):
+            return stamped
+        return keep_created_at(self.read(table, only), stamped, table.key)
 
     def compact(self, table: Table) -> None:
         """Fold the table's appends and patches into one snapshot."""
-        self.replace(table, self.read(table))
+        bases, patches = self._current_paths(table)
+        rows = self._scan(table, bases)
+        if patches:
+            merged = merge_rows(rows, self._patched_rows(table, patches), table.key)
+            rows = with_finite_numbers(merged)
+        self.replace(table, rows)
 
     def superseded(self, table: Table) -> list[str]:
         """The folders from before the newest snapshot, for a retention job to expire."""
@@ -199,14 +225,12 @@ class Store:
     def _commit(self, table: Table, rows: DataFrame, label: str) -> None:
         last = max((int(name.split("-")[0]) for name in self._written(table)), default=0)
         commit = f"{last + 1:08d}-{label}"
-        conform(rows, table).write.parquet(self._folder(table, commit))
+        write_parquet(conform(rows, table), self._folder(table, commit))
         files.touch(self.spark, self._folder(table, _MARKERS, commit))
 
 
-def _stamped(batch: DataFrame, table: Table, run_time: datetime | None) -> DataFrame:
-    if "created_at" in table.columns:
-        batch = batch.withColumn("created_at", timestamp_literal(run_time or utc_now()))
-    return conform(batch, table)
+def _stamped(batch: DataFrame, run_time: datetime | None) -> DataFrame:
+    return batch.withColumn("created_at", timestamp_literal(run_time)) if run_time else batch
 
 
 def _kind(commit: str) -> str:

@@ -1,4 +1,4 @@
-"""Reading Parquet tables by their declared schemas."""
+"""Reading Parquet tables by their declared schemas, and writing them."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
@@ -6,7 +6,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwright.schemas import Table
+from tickwright.schemas import PRICE_VALUES, Table
 from tickwright.sources import files
 
 
@@ -51,6 +51,17 @@ def stream_table(
     return reader.parquet(path)
 
 
+def write_parquet(rows: DataFrame, folder: str, compression: str | None = None) -> None:
+    """Write rows to a new folder, by default with the session's codec."""
+    # Unlike prices, computed numbers hardly repeat, so trying a dictionary on them is wasted.
+    plain = {
+        f"parquet.enable.dictionary#{name}": False
+        for name, sql_type in rows.dtypes
+        if sql_type == "double" and name not in PRICE_VALUES
+    }
+    rows.write.options(**plain).parquet(folder, compression=compression)
+
+
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Keep the table's columns, in its order and with its types."""
     return rows.selectExpr(

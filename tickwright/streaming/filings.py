@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickwright.functions.dates import utc_now
 from tickwright.operators.directory import directory_entries, resolve_companies, universe
 from tickwright.operators.facts import choose_series, figures_by_ticker, pivot_figures
 from tickwright.operators.keyed import first_per_key
@@ -49,7 +50,7 @@ def follow_filings(
         unreadable = batch.join(series.where("NOT is_readable"), "doc_id", "left_semi")
         run_together(
             store.spark,
-            lambda: store.patch(COMPANY_FUNDAMENTALS, winners, run_time),
+            lambda: store.upsert(COMPANY_FUNDAMENTALS, winners, run_time or utc_now()),
             lambda: store.patch(FILING_VERSIONS, winners),
             lambda: store.patch(UNREADABLE_DOCUMENTS, unreadable),
         )

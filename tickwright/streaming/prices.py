@@ -13,12 +13,11 @@ from tickwright.operators.market import newest_per_ticker
 from tickwright.operators.price_feed import (
     accepted_rows,
     delivery_precedence,
-    new_stocks,
     newest_quotes,
     winning_prices,
 )
-from tickwright.plans.prices import quarantine
-from tickwright.schemas import LATEST_QUOTES, PRICE_VERSIONS, STOCKS, TICKER_PRICES
+from tickwright.plans.prices import quarantine, register_tickers
+from tickwright.schemas import LATEST_QUOTES, PRICE_VERSIONS, TICKER_PRICES
 from tickwright.session import run_together
 from tickwright.sources.scratch import materialise
 from tickwright.sources.store import Store
@@ -43,7 +42,10 @@ def follow_prices(
     def handle(batch: DataFrame) -> None:
         batch_time = run_time or utc_now()
         winners = _merge_batch(store, batch, batch_time)
-        changes = winners.groupBy("ticker").agg(F.min("price_date").alias("recompute_from"))
+        if not views:
+            return
+        first_change = F.min("price_date").alias("recompute_from")
+        changes = materialise(winners.groupBy("ticker").agg(first_change))
         for view in views:
             view.update(store, None if store.is_empty(view.table) else changes, batch_time)
 
@@ -81,8 +83,8 @@ def _merge_batch(store: Store, batch: DataFrame, run_time: datetime) -> DataFram
     )
     run_together(
         store.spark,
-        lambda: store.patch(TICKER_PRICES, winners, run_time),
+        lambda: store.upsert(TICKER_PRICES, winners, run_time),
         lambda: store.patch(PRICE_VERSIONS, winners),
-        lambda: store.patch(STOCKS, new_stocks(winners, store.read(STOCKS)), run_time),
+        lambda: register_tickers(store, winners, run_time),
     )
     return winners
