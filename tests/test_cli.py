@@ -47,6 +47,16 @@ def test_from_downloaded_files_to_a_report(store, command, tmp_path):
     stock = {"ticker": "ACME", "company_name": "ACME Inc", "sector": None, "industry": None}
     assert json.loads(*command("show", "stocks")) == stock
     assert len(command("show", "history", "--limit", 3)) == 3
+    checks = {
+        ("indicator-checks",): ("total_rows", 50),
+        ("newest-indicators", "--limit", 1): ("price_date", str(day(49))),
+        ("snapshot", "--tickers", "acme"): ("recent_rows", 30),
+        ("filings",): ("revenue", 200),
+        ("ratios",): ("net_margin", 0.25),
+        ("table", "sec_company_metadata"): ("cik", "0000000007"),
+    }
+    for words, (name, value) in checks.items():
+        assert json.loads(*command("show", *words))[name] == value
     assert store.read(schemas.PORTFOLIO_CURVES).count() == 49
     assert not Path(store.export_path("loaded_filings_by_ticker")).exists()
 

@@ -168,6 +168,21 @@ def test_a_newer_forecast_can_empty_a_week(seeded):
         assert_matches(seeded, seeded.read(schemas.WEEKLY_ACCURACY), streams_sql.WEEKLY_ACCURACY)
 
 
+def test_a_forecast_is_judged_once_its_next_price_has_come(seeded):
+    def deliver(number: int, on: int, said: str) -> list[tuple]:
+        made = {"prediction_id": number, "prediction_date": day(on), "predicted_direction": said}
+        rows = [{"ticker": "AAA", "model_name": "m", **made}]
+        follow_accuracy(seeded, land(seeded, schemas.MODEL_PREDICTIONS, rows)).awaitTermination()
+        return tuples(seeded.read(schemas.WEEKLY_ACCURACY), "scored_rows", "correct_rows")
+
+    assert deliver(2, on=39, said="UP") == []
+    assert deliver(1, on=39, said="DOWN") == []
+    next_day = {"ticker": "AAA", "price_date": day(40), "adjusted_close": 1e4}
+    write_table(seeded.seed, schemas.TICKER_PRICES, [next_day], part="next-day")
+    assert deliver(3, on=40, said="UP") == [(1, 1)]
+    assert tuples(seeded.read(schemas.PENDING_FORECASTS), "prediction_id") == [(3,)]
+
+
 def test_job_counts_survive_a_replayed_batch(seeded, monkeypatch):
     def line(number, job, status, hour):
         at = datetime(2021, 6, 1, hour)

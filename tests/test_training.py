@@ -2,7 +2,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import RUN_AT, keyed, price_frame, random_walk, tuples
+from tests.helpers import RUN_AT, day, keyed, price_frame, random_walk, tuples
 from tickwright.models.estimators import RIDGE, ForestDirection, LinearReturn, LogisticDirection
 from tickwright.models.tasks import DIRECTION, RETURN
 from tickwright.plans.forecasts import append_forecasts, forecast_direction, forecast_return
@@ -70,6 +70,16 @@ def test_runs_are_recorded_with_settings_metrics_and_model(trained):
     assert tuples(model_status(store), "model_saved") == [(True,)] * 4
 
 
+@pytest.mark.parametrize("task", CANDIDATES, ids=lambda task: task.name)
+def test_a_cutoff_tests_the_candidates_on_later_days_only(spark, store, task):
+    store.replace(TICKER_PRICES, price_frame(spark, A=random_walk(1, 100)))
+    features, first = read_feature_rows(store), CANDIDATES[task][:1]
+    scores = train_models(store, task, features, RUN_AT, first, cutoff=day(80))
+    # Days 30 to 78 have their label before the cutoff, and days 80 to 98 have one at all.
+    assert tuples(scores, "train_rows", "test_rows") == [(49, 19)]
+    assert dict(store.read(MODEL_RUNS).first().params)["split"] == f"tested from {day(80)}"
+
+
 def test_a_failed_training_leaves_the_served_model(trained, monkeypatch):
     store, _ = trained
     before = served_model(store, RETURN)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from tickwright import schemas
 from tickwright.functions.dates import utc_now
+from tickwright.functions.numbers import with_finite_numbers
 from tickwright.models.tasks import DIRECTION, RETURN
 from tickwright.operators.price_feed import HISTORY_START
 from tickwright.operators.risk import RiskSettings
@@ -42,13 +43,21 @@ _EXPORTS = {
 _LOOKUPS = {
     "stocks": lookups.stock_directory,
     "market": lookups.latest_market,
+    "snapshot": lookups.market_snapshot,
     "history": lookups.price_history,
     "price-checks": lookups.check_prices,
+    "indicator-checks": lookups.check_indicators,
+    "newest-indicators": lookups.newest_indicators,
+    "filings": lookups.fundamentals_listing,
     "fundamentals": lookups.recent_fundamentals,
+    "ratios": lookups.newest_ratios,
     "direction": forecasts.forecast_direction,
     "return": forecasts.forecast_return,
     "outcomes": lookups.prediction_outcomes,
+    "direction-scores": lookups.classification_metrics,
+    "return-scores": lookups.regression_metrics,
     "models": lookups.model_status,
+    "best-models": lookups.best_models,
     "leaderboard": lookups.run_leaderboard,
     "risk": lookups.latest_portfolio_risk,
     "report": reports.read_reports,
@@ -78,6 +87,8 @@ _OPTIONS = {
     "--end": {"type": date.fromisoformat, "help": "first price date to leave out"},
     "--run-time": {"type": datetime.fromisoformat, "help": "identifies the run (default: now)"},
     "--independent-fields": {**_SWITCH, "help": "keep figures that a restatement left out"},
+    "--cutoff": {"type": date.fromisoformat, "help": "test from this day on, not on shuffled rows"},
+    "--changed-only": {**_SWITCH, "help": "store just the indicators that the feed made stale"},
     "--retrain": {**_SWITCH, "help": "train new models before forecasting"},
     "--no-forecasts": {**_SWITCH, "help": "skip scoring"},
     "--no-reports": {**_SWITCH, "help": "skip the reports"},
@@ -118,13 +129,14 @@ def _parser() -> argparse.ArgumentParser:
     filing_options = ("--independent-fields", "--no-ticker-files")
     _add(commands, "load-filings", _load_filings, *load_options, *filing_options)
     _add(commands, "summarise-filings", _summarise_filings)
-    _add(commands, "train", _train, "task", "--run-time")
+    _add(commands, "train", _train, "task", "--run-time", "--cutoff")
     _add(commands, "first-models", _first_models)
     _add(commands, "forecast", _forecast, "--run-time")
     _add(commands, "risk", _risk, "--landing", "--run-time", *_RISK_OPTIONS)
     _add(commands, "curves", _curves, "--landing")
     _add(commands, "reports", _reports, "--tickers")
-    switches = ("--retrain", "--no-forecasts", "--no-reports", "--no-ticker-files")
+    skips = ("--no-forecasts", "--no-reports", "--no-ticker-files")
+    switches = ("--retrain", "--changed-only", *skips)
     _add(commands, "refresh", _refresh, "--landing", "--run-time", *switches, *_RISK_OPTIONS)
     stream_options = ("--landing", "--views", "--interval", "--files-per-batch")
     _add(commands, "follow", _follow, "stream", *stream_options)
@@ -136,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, lookup in _LOOKUPS.items():
         options = [f"--{option}" for option in list(inspect.signature(lookup).parameters)[1:]]
         _add(subjects, name, lookup, *options, "--rows").set_defaults(run=_show, lookup=lookup)
+    _add(subjects, "table", _show_table, "table", "--rows")
     return parser
 
 
@@ -194,7 +207,9 @@ def _summarise_filings(store: Store, _: Arguments) -> None:
 def _train(store: Store, arguments: Arguments) -> None:
     """Train a task's candidates, record the runs and serve the best."""
     features = indicators.read_feature_rows(store)
-    train_models(store, _TASKS[arguments.task], features, arguments.run_time).show(truncate=False)
+    task = _TASKS[arguments.task]
+    scores = train_models(store, task, features, arguments.run_time, cutoff=arguments.cutoff)
+    scores.show(truncate=False)
 
 
 def _first_models(store: Store, _: Arguments) -> None:
@@ -228,6 +243,7 @@ def _refresh(store: Store, arguments: Arguments) -> None:
     """Run all jobs in order. Give a failed run's run time to resume it."""
     options = RefreshOptions(
         retrain=arguments.retrain,
+        changed_only=arguments.changed_only,
         forecasts=not arguments.no_forecasts,
         reports=not arguments.no_reports,
         ticker_files=not arguments.no_ticker_files,
@@ -282,8 +298,18 @@ def _compact(store: Store, arguments: Arguments) -> None:
 
 def _show(store: Store, arguments: Arguments) -> None:
     given = {name: value for name, value in vars(arguments).items() if name in ("tickers", "limit")}
+    _print(arguments.lookup(store, **given).limit(arguments.rows))
+
+
+def _show_table(store: Store, arguments: Arguments) -> None:
+    """The first rows by key of any stored table, such as price_quarantine or current_risk."""
+    table = _TABLES[arguments.table]
+    _print(store.read(table).orderBy(*(table.key or table.columns)).limit(arguments.rows))
+
+
+def _print(rows: DataFrame) -> None:
     record = "to_json(struct(*), map('ignoreNullFields', 'false'))"
-    for (line,) in arguments.lookup(store, **given).selectExpr(record).take(arguments.rows):
+    for (line,) in with_finite_numbers(rows).selectExpr(record).collect():
         print(line)
 
 

@@ -18,10 +18,11 @@ def standing_forecasts(predictions: DataFrame) -> DataFrame:
     return first_per_key(predictions.dropna(subset=list(FORECAST_KEY)), FORECAST_KEY, newest_first)
 
 
-def with_outcomes(forecasts: DataFrame, prices: DataFrame) -> DataFrame:
+def with_outcomes(forecasts: DataFrame, prices: DataFrame, keep_unknown: bool = False) -> DataFrame:
     """Add the `outcome_date`, `actual_direction` and `actual_return` of the next price row.
 
-    Forecasts whose move isn't known are dropped, and unusable forecast values become null.
+    Forecasts whose move isn't known are dropped, or with `keep_unknown` get nulls. Unusable
+    forecast values become null.
     """
     moves = (
         with_next_close(closes(prices))
@@ -35,7 +36,8 @@ def with_outcomes(forecasts: DataFrame, prices: DataFrame) -> DataFrame:
         )
     )
     predicted = F.col("predicted_direction")
-    return forecasts.join(moves, ["ticker", "prediction_date"]).withColumns(
+    how = "left" if keep_unknown else "inner"
+    return forecasts.join(moves, ["ticker", "prediction_date"], how).withColumns(
         {
             "predicted_direction": F.when(predicted.isin(UP, DOWN), predicted),
             "confidence": finite(F.col("confidence")),

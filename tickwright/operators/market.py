@@ -57,13 +57,21 @@ def snapshots(recent: DataFrame) -> DataFrame:
     )
 
 
+def newest_across_tickers(indicators: DataFrame, limit: int) -> DataFrame:
+    """The `limit` newest indicator rows across all tickers, numbered in `row_no`."""
+    shown = indicators.select(*PRICE_KEY, *HEADLINE_INDICATORS)
+    return top_overall(shown, _newest_day_first(), limit)
+
+
 def newest_indicator_rows(prices: DataFrame, limit: int) -> DataFrame:
-    """The `limit` newest indicator rows across all tickers.
+    """`newest_across_tickers`, straight from the prices.
 
     The price keys already decide which rows those are, so only their tickers are computed.
     """
-    order = [F.desc("price_date"), "ticker"]
-    listed = prices.select(*PRICE_KEY).orderBy(*order).limit(limit)
+    listed = prices.select(*PRICE_KEY).orderBy(*_newest_day_first()).limit(limit)
     histories = prices.select(*PRICE_KEY, "adjusted_close").join(listed, "ticker", "left_semi")
-    indicators = with_indicators(histories).select(*PRICE_KEY, *HEADLINE_INDICATORS)
-    return top_overall(indicators, order, limit)
+    return newest_across_tickers(with_indicators(histories), limit)
+
+
+def _newest_day_first() -> list[Column]:
+    return [F.desc("price_date"), F.asc("ticker")]

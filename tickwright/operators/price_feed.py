@@ -122,6 +122,11 @@ def corrections_by_ticker(winners: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def earliest_days(loaded: DataFrame) -> DataFrame:
+    """Each ticker's first loaded day, `recompute_from`, before which no indicator changes."""
+    return loaded.groupBy("ticker").agg(F.min("price_date").alias("recompute_from"))
+
+
 def coverage_by_run(feed: DataFrame, start: date = HISTORY_START) -> DataFrame:
     """Row counts and sketched distinct counts per refresh run; only sketches are shuffled."""
     accepted = F.col("is_accepted")

@@ -7,14 +7,21 @@ unknown ticker gives no rows.
 from pyspark.sql import DataFrame
 
 from tickwright.functions.numbers import with_finite_numbers
+from tickwright.models.metrics import confusion_counts, return_scores, with_direction_scores
 from tickwright.models.outcomes import FORECAST_KEY, standing_forecasts, with_outcomes
-from tickwright.models.runs import leaderboard, task_status
+from tickwright.models.runs import best_runs, leaderboard, task_status
 from tickwright.models.tasks import DIRECTION
 from tickwright.operators.directory import named_stocks
-from tickwright.operators.fundamentals import recent_filings
+from tickwright.operators.fundamentals import first_filings, newest_report_ratios, recent_filings
 from tickwright.operators.keyed import Tickers, for_tickers
-from tickwright.operators.market import HEADLINE_INDICATORS, recent_prices
-from tickwright.operators.price_checks import price_quality
+from tickwright.operators.market import (
+    HEADLINE_INDICATORS,
+    SNAPSHOT_ROWS,
+    newest_across_tickers,
+    recent_prices,
+    snapshots,
+)
+from tickwright.operators.price_checks import indicator_summary, price_quality
 from tickwright.operators.risk import newest_risk_row
 from tickwright.operators.run_logs import newest_lines, paired_runs
 from tickwright.plans.indicators import read_recent_market
@@ -29,6 +36,7 @@ from tickwright.schemas import (
     RUN_LOGS,
     SEC_COMPANY_METADATA,
     STOCKS,
+    TECHNICAL_FEATURES,
     TICKER_PRICES,
 )
 from tickwright.sources.store import Store
@@ -55,6 +63,31 @@ def check_prices(store: Store, tickers: Tickers = None) -> DataFrame:
     return for_tickers(price_quality(store.read(TICKER_PRICES), store.read(STOCKS)), tickers)
 
 
+def check_indicators(store: Store, tickers: Tickers = None) -> DataFrame:
+    """Rows, date span and mean return, volatility and RSI of each ticker's stored indicators."""
+    return indicator_summary(for_tickers(store.read(TECHNICAL_FEATURES), tickers))
+
+
+def newest_indicators(store: Store, limit: int = 20) -> DataFrame:
+    """The newest stored indicator rows across all tickers."""
+    return newest_across_tickers(store.read(TECHNICAL_FEATURES), limit)
+
+
+def market_snapshot(store: Store, tickers: Tickers = None) -> DataFrame:
+    """Each ticker's newest day, with its mean return and volatility over the last 30 rows."""
+    return snapshots(read_recent_market(store, SNAPSHOT_ROWS, tickers))
+
+
+def fundamentals_listing(store: Store, limit: int = 40) -> DataFrame:
+    """The first stored filings by ticker and falling period."""
+    return first_filings(store.read(COMPANY_FUNDAMENTALS), limit)
+
+
+def newest_ratios(store: Store, tickers: Tickers = None) -> DataFrame:
+    """Each ticker's newest annual or quarterly report, with its ratios."""
+    return newest_report_ratios(for_tickers(store.read(COMPANY_FUNDAMENTALS), tickers))
+
+
 def recent_fundamentals(store: Store, tickers: Tickers = None, limit: int = 5) -> DataFrame:
     """Each ticker's newest stored filings."""
     return recent_filings(for_tickers(store.read(COMPANY_FUNDAMENTALS), tickers), limit)
@@ -74,6 +107,22 @@ def prediction_outcomes(store: Store, tickers: Tickers = None) -> DataFrame:
     )
 
 
+def classification_metrics(store: Store, tickers: Tickers = None) -> DataFrame:
+    """Accuracy, precision, recall and F1 of each model's stored direction forecasts."""
+    scores = with_direction_scores(confusion_counts(prediction_outcomes(store, tickers)))
+    return scores.select("model_name", "scored_rows", *DIRECTION.metrics)
+
+
+def regression_metrics(store: Store, tickers: Tickers = None) -> DataFrame:
+    """Errors, explained variance and hit rate of each model's stored return forecasts."""
+    return return_scores(prediction_outcomes(store, tickers))
+
+
+def best_models(store: Store) -> DataFrame:
+    """Each experiment's classifier with the highest F1 and regressor with the lowest RMSE."""
+    return best_runs(store.read(MODEL_RUNS)).drop("metrics")
+
+
 def model_status(store: Store) -> DataFrame:
     """Per task, the candidates in its score file and whether a model is saved."""
     return task_status(store.read(MODEL_RUNS), exported_scores(store))

@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row
@@ -27,6 +27,7 @@ from tickwright.models.splits import (
     training_part,
     with_random_split,
     with_stratified_split,
+    with_time_split,
 )
 from tickwright.models.tasks import DIRECTION, RETURN, Task
 from tickwright.plans.indicators import read_feature_rows
@@ -46,8 +47,15 @@ from tickwright.sources.store import Store
 from tickwright.sources.tables import literal_rows
 
 
-def split_dataset(features: DataFrame, task: Task) -> DataFrame:
-    """A task's labelled `feature_rows` with their `split`, materialised for fitting."""
+def split_dataset(features: DataFrame, task: Task, cutoff: date | None = None) -> DataFrame:
+    """A task's labelled `feature_rows` with their `split`, materialised for fitting.
+
+    The split is shuffled, or with a `cutoff` by time. A split by time leaves out the rows whose
+    next close is unknown, which the direction task otherwise counts as falls.
+    """
+    if cutoff:
+        known = with_time_split(features.dropna(subset=["next_adjusted_close"]), cutoff)
+        return materialise(_labelled(known, task, "split"))
     rows = materialise(_labelled(features, task))
     return with_stratified_split(rows) if task == DIRECTION else with_random_split(rows)
 
@@ -58,15 +66,17 @@ def train_models(
     features: DataFrame,
     run_time: datetime,
     candidates: Sequence[Candidate] | None = None,
+    cutoff: date | None = None,
 ) -> DataFrame:
     """Fit every candidate on one split of `features` and serve the best without refitting.
 
     Each run goes to `model_runs` with its settings, sizes, metrics and saved model. The winner
     is served last, once all else is stored. Returns one row of sizes and scores per candidate.
+    With a `cutoff`, the candidates learn from the days before it and compete on the rest.
     """
     spark = store.spark
     candidates = candidates or CANDIDATES[task]
-    dataset = split_dataset(features, task)
+    dataset = split_dataset(features, task, cutoff)
     training, held_out = training_part(dataset), held_out_part(dataset)
 
     def fit_and_save(candidate: Candidate) -> tuple[Forecaster, str]:
@@ -85,8 +95,8 @@ def train_models(
     best = min(by_name, key=lambda name: (task.loss(by_name[name][task.deciding_metric]), name))
 
     records = [
-        _run_record(task, candidate, by_name[candidate.name], paths[candidate.name], run_time)
-        for candidate in candidates
+        _run_record(task, one, by_name[one.name], paths[one.name], run_time, cutoff)
+        for one in candidates
     ]
     runs = literal_rows(spark, MODEL_RUNS, records)
     store.append(MODEL_RUNS, runs, once_for=f"{task.name}-{run_time.isoformat()}")
@@ -110,9 +120,9 @@ def serve_linear_models(store: Store) -> None:
         serve_model(store, task, candidate.name, save_model(store, task, candidate.name, model))
 
 
-def _labelled(features: DataFrame, task: Task) -> DataFrame:
+def _labelled(features: DataFrame, task: Task, *extra: str) -> DataFrame:
     rows = direction_rows(features) if task == DIRECTION else return_rows(features)
-    return rows.select(*PRICE_KEY, *FEATURES, task.label)
+    return rows.select(*PRICE_KEY, *FEATURES, task.label, *extra)
 
 
 def _evaluate_direction(store: Store, rows: DataFrame, models: dict[str, Forecaster]) -> DataFrame:
@@ -159,11 +169,17 @@ def _run_id(task: Task, model_name: str, run_time: datetime) -> str:
 
 
 def _run_record(
-    task: Task, candidate: Candidate, scores: Row, model_path: str, run_time: datetime
+    task: Task,
+    candidate: Candidate,
+    scores: Row,
+    model_path: str,
+    run_time: datetime,
+    cutoff: date | None,
 ) -> dict:
     params = {
         **asdict(candidate),
         **{size: scores[size] for size in ("dataset_rows", "train_rows", "test_rows")},
+        "split": f"tested from {cutoff}" if cutoff else "shuffled",
         "target": task.name,
         "features": ",".join(FEATURES),
     }

@@ -2,21 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwright.models.metrics import (
-    class_report,
-    confusion_cells,
-    confusion_counts,
-    return_scores,
-    with_direction_scores,
-)
+from tickwright.models.metrics import class_report, confusion_cells, confusion_counts
 from tickwright.models.outcomes import accuracy_by_confidence
-from tickwright.models.runs import best_runs, candidate_scores
-from tickwright.models.tasks import DIRECTION, TASKS
+from tickwright.models.runs import candidate_scores
+from tickwright.models.tasks import TASKS
 from tickwright.plans import lookups
 from tickwright.plans.saved_models import export_scores
 from tickwright.queries.workspace import fresh_store
 from tickwright.schemas import MODEL_RUNS
-from tickwright.sources.tables import read_table
 
 
 def prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +19,7 @@ def prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, precision, recall and F1 of each model's stored direction forecasts."""
-    scores = with_direction_scores(confusion_counts(prediction_outcomes(spark, data_dir)))
-    return scores.select("model_name", "scored_rows", *DIRECTION.metrics)
+    return lookups.classification_metrics(fresh_store(spark, data_dir))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,12 +39,12 @@ def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors, explained variance and hit rate of each model's stored return forecasts."""
-    return return_scores(prediction_outcomes(spark, data_dir))
+    return lookups.regression_metrics(fresh_store(spark, data_dir))
 
 
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each experiment's classifier with the highest F1 and regressor with the lowest RMSE."""
-    return best_runs(read_table(spark, data_dir, MODEL_RUNS)).drop("metrics")
+    return lookups.best_models(fresh_store(spark, data_dir))
 
 
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,13 +19,7 @@ from tickwright.operators.facts import (
     tickers_without_figures,
     unreadable,
 )
-from tickwright.operators.fundamentals import (
-    FILING_IDENTITY,
-    RATIOS,
-    filings_as_of,
-    first_filings,
-    with_ratios,
-)
+from tickwright.operators.fundamentals import FILING_IDENTITY, RATIOS, filings_as_of, with_ratios
 from tickwright.operators.keyed import Tickers
 from tickwright.operators.price_feed import accepted_rows, tickers_without_prices
 from tickwright.plans import lookups
@@ -158,7 +152,7 @@ def fundamentals_listing(spark: SparkSession, data_dir: str, limit: int = 40) ->
     store = fresh_store(spark, data_dir)
     folder = store.export_path(SEC_COMPANY_METADATA.name)
     write_csv(store.read(SEC_COMPANY_METADATA), folder, order=["ticker"])
-    return first_filings(store.read(COMPANY_FUNDAMENTALS), limit)
+    return lookups.fundamentals_listing(store, limit)
 
 
 def export_json_records(spark: SparkSession, data_dir: str) -> DataFrame:

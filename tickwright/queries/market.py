@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwright.operators.indicators import closes, recent_indicators, with_rolling_indicators
 from tickwright.operators.keyed import Tickers, for_tickers
 from tickwright.operators.macd import MACD_COLUMNS, with_macd
-from tickwright.operators.market import SNAPSHOT_ROWS, is_complete, newest_indicator_rows, snapshots
+from tickwright.operators.market import is_complete, newest_indicator_rows
 from tickwright.operators.price_checks import indicator_summary
 from tickwright.operators.price_feed import (
     HISTORY_START,
@@ -65,8 +65,7 @@ def latest_features(spark: SparkSession, data_dir: str, tickers: Tickers = None)
 
 def market_snapshot(spark: SparkSession, data_dir: str, tickers: Tickers = None) -> DataFrame:
     """Each ticker's newest day, with its mean return and volatility over the last 30 rows."""
-    prices = closes(_prices(spark, data_dir, tickers), "volume")
-    return snapshots(recent_indicators(prices, SNAPSHOT_ROWS))
+    return lookups.market_snapshot(fresh_store(spark, data_dir), tickers)
 
 
 def price_history(

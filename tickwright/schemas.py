@@ -332,10 +332,13 @@ FORECAST_OUTCOMES = Table(
         "ticker": "string",
         "prediction_date": "date",
         **typed("string", ("model_name", "predicted_direction", "actual_direction")),
-        "forecast_at": "timestamp_ntz",
         "prediction_id": "bigint",
+        **_CREATED_AT,
     },
 )
+PENDING_FORECASTS = Table(
+    "pending_forecasts", key=FORECAST_OUTCOMES.key, types=MODEL_PREDICTIONS.types
+)
 WEEKLY_ACCURACY = Table(
     "weekly_accuracy",
     key=("model_name", "week_start"),

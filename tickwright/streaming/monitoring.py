@@ -6,7 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickwright.models.outcomes import standing_forecasts, weekly_accuracy, with_outcomes, with_week
 from tickwright.operators.run_logs import job_status
-from tickwright.schemas import FORECAST_OUTCOMES, JOB_STATUS, TICKER_PRICES, WEEKLY_ACCURACY
+from tickwright.schemas import (
+    FORECAST_OUTCOMES,
+    JOB_STATUS,
+    PENDING_FORECASTS,
+    TICKER_PRICES,
+    WEEKLY_ACCURACY,
+)
 from tickwright.sources.scratch import materialise
 from tickwright.sources.store import Store
 from tickwright.streaming.batches import not_outdated, start_stream
@@ -19,22 +25,21 @@ def follow_accuracy(
 
     A newer forecast displaces an older one, so counts can fall as well as rise. The standing
     forecasts are therefore kept in `forecast_outcomes`, and the weeks that a batch touches are
-    counted afresh. A forecast is judged by the prices stored when it arrives.
+    counted afresh. A forecast whose next price isn't stored yet waits in `pending_forecasts`,
+    and is judged with the first batch after that price has come.
     """
 
     def handle(batch: DataFrame) -> None:
-        prices = store.read(TICKER_PRICES, only=batch.select("ticker").distinct())
-        arrived = standing_forecasts(batch).withColumnRenamed("created_at", "forecast_at")
-        version = F.struct("forecast_at", "prediction_id")
-        standing = not_outdated(arrived, store, FORECAST_OUTCOMES, version)
-        outcomes = materialise(with_outcomes(standing, prices))
+        unjudged = batch.unionByName(store.read(PENDING_FORECASTS))
+        prices = store.read(TICKER_PRICES, only=unjudged.select("ticker").distinct())
+        version = F.struct("created_at", "prediction_id")
+        standing = not_outdated(standing_forecasts(unjudged), store, FORECAST_OUTCOMES, version)
+        checked = materialise(with_outcomes(standing, prices, keep_unknown=True))
+        outcomes = checked.where("outcome_date IS NOT NULL")
         store.patch(FORECAST_OUTCOMES, outcomes)
-
-        week = list(WEEKLY_ACCURACY.key)
-        touched = with_week(outcomes).select(*week).distinct()
-        recounted = with_week(store.read(FORECAST_OUTCOMES)).join(touched, week, "left_semi")
-        untouched = store.read(WEEKLY_ACCURACY).join(touched, week, "left_anti")
-        store.replace(WEEKLY_ACCURACY, untouched.unionByName(weekly_accuracy(recounted)))
+        _recount_weeks(store, outcomes)
+        # Last, so that a replayed batch still finds the forecasts that it was judging.
+        store.replace(PENDING_FORECASTS, checked.where("outcome_date IS NULL"))
 
     return start_stream(store, WEEKLY_ACCURACY.name, predictions, handle, interval)
 
@@ -49,3 +54,14 @@ def follow_job_status(store: Store, logs: DataFrame, interval: str | None = None
         store.patch(JOB_STATUS, changed_jobs)
 
     return start_stream(store, JOB_STATUS.name, job_status(logs), handle, interval)
+
+
+def _recount_weeks(store: Store, outcomes: DataFrame) -> None:
+    week = list(WEEKLY_ACCURACY.key)
+    touched = materialise(with_week(outcomes).select(*week).distinct())
+    # Counting before the join keeps a busy week's forecasts from meeting in one task.
+    earliest = touched.agg(F.min("week_start")).scalar()
+    recent = store.read(FORECAST_OUTCOMES).where(F.col("prediction_date") >= earliest)
+    recounted = weekly_accuracy(recent).join(touched, week)
+    untouched = store.read(WEEKLY_ACCURACY).join(touched, week, "left_anti")
+    store.replace(WEEKLY_ACCURACY, untouched.unionByName(recounted))

@@ -13,6 +13,7 @@ from tickwright.operators.market import newest_per_ticker
 from tickwright.operators.price_feed import (
     accepted_rows,
     delivery_precedence,
+    earliest_days,
     newest_quotes,
     winning_prices,
 )
@@ -44,8 +45,7 @@ def follow_prices(
         winners = _merge_batch(store, batch, batch_time)
         if not views:
             return
-        first_change = F.min("price_date").alias("recompute_from")
-        changes = materialise(winners.groupBy("ticker").agg(first_change))
+        changes = materialise(earliest_days(winners))
         for view in views:
             view.update(store, None if store.is_empty(view.table) else changes, batch_time)
 
