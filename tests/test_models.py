@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from tests.helpers import assert_same_rows, column, keyed, price_frame, random_walk, run_sql, tuples
+from tests.plain_forest import forest_scores
 from tickwright.models.datasets import (
     class_shares,
     describe_returns,
@@ -55,6 +56,10 @@ def trending(spark):
     return materialise(feature_rows(price_frame(spark, **series)))
 
 
+def matrix(rows) -> np.ndarray:
+    return rows[list(FEATURES)].to_numpy()
+
+
 def exact_fit(training, label: str, penalty: float = 1.0):
     """The optimal linear model, or logistic one for `rises`, as a function of rows."""
     features = training[list(FEATURES)]
@@ -225,13 +230,28 @@ def test_forests_learn_a_planted_signal_and_reload_alike(spark, trending, tmp_pa
     assert_same_rows(reloaded.score(held_out_part(rows)), scored, tolerance=1e-12)
 
 
-def test_full_size_forests_fit_their_training_rows(spark, small_data, sample):
-    directions = forecasting.forest_direction(spark, small_data).toPandas()
-    assert len(directions) == len(sample) and directions.probability_up.between(0, 1).all()
-    training = directions[directions.split == "train"]
+def test_direction_forest_fits_and_does_as_well_as_brute_force(spark, small_data, sample):
+    rows = forecasting.forest_direction(spark, small_data).toPandas()
+    assert len(rows) == len(sample) and rows.probability_up.between(0, 1).all()
+    (_, test), (_, training) = rows.merge(sample, on=KEY).groupby("split")
     assert (training.prediction == training.target).groupby(training.target).mean().mean() > 0.7
 
-    training = training_part(forecasting.forest_return(spark, small_data)).toPandas()
-    labels, predicted = training.next_day_return, training.predicted_return
+    labels = training.target.to_numpy()
+    weights = 1 / np.bincount(labels)[labels]
+    plain = forest_scores(matrix(training), labels, weights, matrix(test), 100, features_per_node=4)
+    accuracy = ((plain > 0.5) == test.target).mean()
+    chance = 0.02 + 1 / math.sqrt(len(test))
+    assert (test.prediction == test.target).mean() == pytest.approx(accuracy, abs=chance)
+
+
+def test_return_forest_fits_and_does_as_well_as_brute_force(spark, small_data, sample):
+    rows = forecasting.forest_return(spark, small_data).toPandas()
+    (_, test), (_, training) = rows.merge(sample, on=KEY).groupby("split")
+    labels, predicted = training.next_day_return.to_numpy(), training.predicted_return
     assert predicted.between(labels.min(), labels.max()).all()
-    assert ((predicted - labels) ** 2).mean() < labels.var(ddof=0)
+    assert ((predicted - labels) ** 2).mean() < labels.var()
+
+    weights = np.ones(len(labels))
+    plain = forest_scores(matrix(training), labels, weights, matrix(test), 100, len(FEATURES), 5)
+    error = np.linalg.norm(test.predicted_return - test.change)
+    assert error < 1.05 * np.linalg.norm(plain - test.change)

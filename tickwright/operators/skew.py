@@ -5,20 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.session import is_local
+
 # Bounds the broadcast list of hot keys. A key that misses the list is processed whole, and
 # holds at most one in this many of the rows.
 MAX_HOT_KEYS = 10_000
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Partition by key ahead of work that is heavy per byte.
 
     Adaptive execution sizes partitions by their bytes, and would merge these into too few. This
-    uses the session's shuffle partitions where they are set, and else one per core.
+    uses the session's shuffle partitions, or one per core on a single machine that sets none.
     """
     spark = rows.sparkSession
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return rows.repartition(int(configured or spark.sparkContext.defaultParallelism), *key)
+    if is_local(spark) and not spark.conf.get(_SHUFFLE_PARTITIONS, None):
+        return rows.repartition(spark.sparkContext.defaultParallelism, *key)
+    return rows.repartition(int(spark.conf.get(_SHUFFLE_PARTITIONS)), *key)
 
 
 class Salts:

@@ -15,6 +15,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording the Python call site of every expression dominates building the wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One refresh or micro-batch generates more classes than Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -28,6 +30,11 @@ def start_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's executors are on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def run_together(
     spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None
 ) -> list[Any]:

@@ -25,6 +25,11 @@ CSV_DIALECT = {
 }
 # An empty field still reads as null; naming another null marker lets "" stay empty text.
 _UNUSED_NULL_MARKER = "\0null\0"
+# On a mounted disk, Hadoop would put a hidden checksum file beside each ticker's small file.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 
 
 def write_csv(rows: DataFrame, folder: str, order: Sequence[str] = ()) -> None:
@@ -36,7 +41,7 @@ def write_csv(rows: DataFrame, folder: str, order: Sequence[str] = ()) -> None:
 def write_csv_per_ticker(rows: DataFrame, folder: str) -> None:
     """Write one headed CSV per ticker, under `symbol=<ticker>/`."""
     writer = _by_symbol(with_finite_numbers(rows)).write.partitionBy("symbol")
-    writer.options(**CSV_DIALECT).csv(folder, mode="overwrite")
+    writer.options(**CSV_DIALECT, **_NO_CHECKSUM_FILES).csv(folder, mode="overwrite")
 
 
 def read_csv(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -79,7 +84,8 @@ def read_json_lines(spark: SparkSession, folder: str, table: Table) -> DataFrame
 
 def write_text(rows: DataFrame, text: str, folder: str, name: str) -> None:
     """Write the `text` column as plain files, under `<name>=<its value>/`."""
-    rows.select(name, text).write.partitionBy(name).mode("overwrite").text(folder)
+    writer = rows.select(name, text).write.partitionBy(name).options(**_NO_CHECKSUM_FILES)
+    writer.mode("overwrite").text(folder)
 
 
 def write_text_per_ticker(rows: DataFrame, text: str, folder: str) -> None:
