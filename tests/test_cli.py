@@ -57,6 +57,9 @@ def test_from_downloaded_files_to_a_report(store, command, tmp_path):
     }
     for words, (name, value) in checks.items():
         assert json.loads(*command("show", *words))[name] == value
+    assert command("show", "price-gaps") == []
+    deepest = json.loads(*command("show", "drawdowns", "--rows", 1))["depth"]
+    assert deepest == pytest.approx(json.loads(*command("show", "risk"))["max_drawdown"])
     assert store.read(schemas.PORTFOLIO_CURVES).count() == 49
     assert not Path(store.export_path("loaded_filings_by_ticker")).exists()
 

@@ -1,6 +1,6 @@
 import math
 from datetime import date
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, pairwise
 
 import pandas as pd
 import pytest
@@ -30,6 +30,7 @@ from tickwright.operators.risk import (
     RiskSettings,
     month_end_risk,
     sketched_value_at_risk,
+    spells_below_peak,
     with_wealth_curve,
 )
 from tickwright.plans.risk import measure_risk
@@ -97,8 +98,9 @@ def test_salting_hot_tickers_and_portfolios_changes_nothing(spark, monkeypatch):
     assert_same_rows(returns_of(held, prices), unsalted)
 
 
-@pytest.mark.parametrize("tile_side", [2, 64])
-def test_correlations_match_pandas_for_any_tiling(spark, tile_side):
+@pytest.mark.parametrize("tile_side, batch_rows", [(2, 10_000), (64, 10_000), (64, 3)])
+def test_correlations_match_pandas_for_any_tiling(spark, set_conf, tile_side, batch_rows):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
     series = {f"T{n}": random_walk(n, 400 - 40 * n) for n in range(6)}
     series["T1"][100:200] = [None] * 100
     series |= {"DOUBLING": [2.0**n for n in range(400)], "SHORT": [1.0, 2.0], "NONE": []}
@@ -130,6 +132,15 @@ def test_a_first_day_loss_counts_and_ruin_is_permanent(spark):
     assert column(curve, "drawdown") == [-0.5, 0.0, -1.0, -1.0]
 
 
+def test_a_spell_ends_on_the_day_that_regains_the_peak(spark):
+    closes = [3.0, 2.9, 2.3, 2.3, 3.0, 3.3, 3.1]
+    returns = return_frame(spark, [after / before - 1 for before, after in pairwise(closes)])
+    assert tuples(spells_below_peak(with_wealth_curve(returns))) == [
+        ("P", day(0), day(1), day(3), pytest.approx(2.3 / 3 - 1), 3),
+        ("P", day(5), day(5), None, pytest.approx(3.1 / 3.3 - 1), 1),
+    ]
+
+
 def test_risk_is_measured_graded_and_appended_once(spark, store):
     closes = list(accumulate([-0.10, 0.05, -0.05, 0.20], lambda x, r: x * (1 + r), initial=1.0))
     store.replace(TICKER_PRICES, price_frame(spark, A=closes, FLAT=[5.0] * 3, ONE=[1.0, 2.0]))

@@ -46,6 +46,7 @@ _LOOKUPS = {
     "snapshot": lookups.market_snapshot,
     "history": lookups.price_history,
     "price-checks": lookups.check_prices,
+    "price-gaps": lookups.price_gaps,
     "indicator-checks": lookups.check_indicators,
     "newest-indicators": lookups.newest_indicators,
     "filings": lookups.fundamentals_listing,
@@ -60,6 +61,7 @@ _LOOKUPS = {
     "best-models": lookups.best_models,
     "leaderboard": lookups.run_leaderboard,
     "risk": lookups.latest_portfolio_risk,
+    "drawdowns": lookups.drawdown_episodes,
     "report": reports.read_reports,
     "log": lookups.recent_run_logs,
     "runs": lookups.run_outcomes,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwright.functions.numbers import with_finite_numbers
+from tickwright.schemas import PRICE_KEY
 
 _FAULTS = {
     "missing_close_rows": "adjusted_close IS NULL",
@@ -28,9 +29,7 @@ def price_quality(prices: DataFrame, stocks: DataFrame) -> DataFrame:
             *(F.expr(f"count_if({fault}) AS {name}") for name, fault in _FAULTS.items()),
         )
     )
-    # One row per trading day, so the calendar bounds both the window and the broadcast.
-    calendar = prices.select("price_date").distinct()
-    calendar = calendar.withColumn("day_no", F.row_number().over(Window.orderBy("price_date")))
+    calendar = _trading_days(prices).select("price_date", "day_no")
     spanned = per_ticker.join(
         F.broadcast(calendar.toDF("first_date", "first_no")), "first_date", "left"
     ).join(F.broadcast(calendar.toDF("latest_date", "latest_no")), "latest_date", "left")
@@ -46,6 +45,26 @@ def price_quality(prices: DataFrame, stocks: DataFrame) -> DataFrame:
     )
 
 
+def gaps_in(prices: DataFrame) -> DataFrame:
+    """Each run of a ticker's missing days, from `gap_start` up to but excluding `resumed_on`.
+
+    These are the days that `price_quality` counts, as date ranges to download again.
+    """
+    history = Window.partitionBy("ticker").orderBy("price_date")
+    skipped = F.col("day_no") - F.lag("day_no").over(history) - 1
+    return (
+        prices.select(*PRICE_KEY)
+        .join(F.broadcast(_trading_days(prices)), "price_date")
+        .select(
+            "ticker",
+            F.lag("next_day").over(history).alias("gap_start"),
+            F.col("price_date").alias("resumed_on"),
+            skipped.alias("missing_days"),
+        )
+        .where("missing_days > 0")
+    )
+
+
 def indicator_summary(indicators: DataFrame) -> DataFrame:
     """Rows, date span and mean return, volatility and RSI per ticker."""
     return indicators.groupBy("ticker").agg(
@@ -56,3 +75,14 @@ def indicator_summary(indicators: DataFrame) -> DataFrame:
         F.round(F.avg("volatility_30"), 6).alias("avg_volatility_30"),
         F.round(F.avg("rsi_14"), 2).alias("avg_rsi_14"),
     )
+
+
+def _trading_days(prices: DataFrame) -> DataFrame:
+    """The days with any price. The calendar bounds them, so they can be sorted and broadcast."""
+    in_order = Window.orderBy("price_date")
+    return (
+        prices.select("price_date")
+        .distinct()
+        .withColumn("day_no", F.row_number().over(in_order))
+        .withColumn("next_day", F.lead("price_date").over(in_order))
+    )

@@ -44,6 +44,29 @@ def with_wealth_curve(returns: DataFrame) -> DataFrame:
     )
 
 
+def spells_below_peak(curves: DataFrame) -> DataFrame:
+    """One row per unbroken spell of `with_wealth_curve` rows below their peak.
+
+    `recovered_on` is the day that regained the peak, null while the spell lasts. Wealth is a
+    long product, so differences under 1e-12 count as rounding, not as a loss.
+    """
+    marked = curves.withColumn("level", F.round("drawdown", 12))
+    before = _so_far().rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        marked.withColumn("spell", F.count_if(F.col("level") == 0).over(before))
+        .groupBy("portfolio_name", "spell")
+        .agg(
+            F.min("price_date").alias("started_on"),
+            F.min(F.struct("level", "price_date")).price_date.alias("trough_date"),
+            F.expr("max(price_date) FILTER (WHERE level = 0) AS recovered_on"),
+            F.min("drawdown").alias("depth"),
+            F.expr("count_if(level < 0) AS days_below_peak"),
+        )
+        .where("days_below_peak > 0")
+        .drop("spell")
+    )
+
+
 def current_risk(
     portfolios: DataFrame, returns: DataFrame, settings: RiskSettings = RiskSettings()
 ) -> DataFrame:

@@ -21,8 +21,8 @@ from tickwright.operators.market import (
     recent_prices,
     snapshots,
 )
-from tickwright.operators.price_checks import indicator_summary, price_quality
-from tickwright.operators.risk import newest_risk_row
+from tickwright.operators.price_checks import gaps_in, indicator_summary, price_quality
+from tickwright.operators.risk import newest_risk_row, spells_below_peak
 from tickwright.operators.run_logs import newest_lines, paired_runs
 from tickwright.plans.indicators import read_recent_market
 from tickwright.plans.saved_models import exported_scores
@@ -30,6 +30,7 @@ from tickwright.schemas import (
     COMPANY_FUNDAMENTALS,
     MODEL_PREDICTIONS,
     MODEL_RUNS,
+    PORTFOLIO_CURVES,
     PRICE_KEY,
     PRICE_VALUES,
     RISK_HISTORY,
@@ -63,6 +64,11 @@ def check_prices(store: Store, tickers: Tickers = None) -> DataFrame:
     return for_tickers(price_quality(store.read(TICKER_PRICES), store.read(STOCKS)), tickers)
 
 
+def price_gaps(store: Store, tickers: Tickers = None) -> DataFrame:
+    """The date ranges that each ticker's stored prices lack."""
+    return for_tickers(gaps_in(store.read(TICKER_PRICES)), tickers)
+
+
 def check_indicators(store: Store, tickers: Tickers = None) -> DataFrame:
     """Rows, date span and mean return, volatility and RSI of each ticker's stored indicators."""
     return indicator_summary(for_tickers(store.read(TECHNICAL_FEATURES), tickers))
@@ -138,6 +144,11 @@ def latest_portfolio_risk(store: Store) -> DataFrame:
     return with_finite_numbers(newest_risk_row(store.read(RISK_HISTORY)))
 
 
+def drawdown_episodes(store: Store) -> DataFrame:
+    """The spells that the stored wealth curves spent below their peak, deepest first."""
+    return spells_below_peak(store.read(PORTFOLIO_CURVES)).orderBy("depth")
+
+
 def recent_run_logs(store: Store, limit: int = 20) -> DataFrame:
     """The newest status lines of the scheduled jobs."""
     return newest_lines(store.read(RUN_LOGS), limit)

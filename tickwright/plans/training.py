@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.text import direction
 from tickwright.models.datasets import direction_rows, return_rows
-from tickwright.models.estimators import CANDIDATES, RIDGE, Candidate, LogisticDirection
+from tickwright.models.estimators import (
+    CANDIDATES,
+    RIDGE,
+    Candidate,
+    LinearReturn,
+    LogisticDirection,
+)
 from tickwright.models.forecasters import Forecaster
 from tickwright.models.metrics import (
     class_report,
@@ -107,7 +113,9 @@ def train_models(
 
 def fit_on_everything(store: Store, task: Task, features: DataFrame, candidate: Candidate) -> None:
     """Fit one chosen model on all labelled rows, with no test, and serve it."""
-    model = candidate.fit(materialise(_labelled(features, task)))
+    rows = _labelled(features, task)
+    # A least-squares fit reads its rows only once, so they need not be written down.
+    model = candidate.fit(rows if isinstance(candidate, LinearReturn) else materialise(rows))
     serve_model(store, task, candidate.name, save_model(store, task, candidate.name, model))
 
 

@@ -53,6 +53,18 @@ def curves_of(prices: str) -> str:
 DAILY_RETURNS = _returns_of(STORED_PRICES)
 WEALTH_CURVES = curves_of(STORED_PRICES)
 
+DRAWDOWN_EPISODES = f"""
+SELECT portfolio_name, min(price_date) AS started_on,
+       first(price_date ORDER BY round(drawdown, 12), price_date) AS trough_date, recovered_on,
+       min(drawdown) AS depth, count(*) AS days_below_peak
+FROM (
+    SELECT *, min(if(round(drawdown, 12) = 0, price_date, NULL))
+              OVER (PARTITION BY portfolio_name ORDER BY price_date DESC) AS recovered_on
+    FROM ({WEALTH_CURVES})
+)
+WHERE round(drawdown, 12) < 0 GROUP BY portfolio_name, recovered_on
+"""
+
 MONTH_END_RISK = f"""
 WITH curves AS ({WEALTH_CURVES})
 SELECT portfolio_name, calculation_date, {MEASURES}

@@ -61,6 +61,11 @@ def check_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.check_prices(fresh_store(spark, data_dir))
 
 
+def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date ranges that each ticker's stored prices lack, to download again."""
+    return lookups.price_gaps(fresh_store(spark, data_dir))
+
+
 def export_prices_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored prices as sorted CSV, and return them as read back, with `line_no`."""
     return with_line_numbers(export_prices(fresh_store(spark, data_dir)))

@@ -112,6 +112,17 @@ SELECT ticker, is_registered, total_rows, first_date, latest_date,
 FROM counted
 """
 
+PRICE_GAPS = """
+SELECT ticker, min(day) AS gap_start, resumed_on, count(*)::INT AS missing_days
+FROM (
+    SELECT ticker, price_date AS resumed_on,
+           lag(price_date) OVER (PARTITION BY ticker ORDER BY price_date) AS stopped_on
+    FROM ticker_prices
+)
+JOIN (SELECT DISTINCT price_date AS day FROM ticker_prices) ON day > stopped_on AND day < resumed_on
+GROUP BY ticker, resumed_on
+"""
+
 NUMBERED_PRICES = f"""
 SELECT row_number() OVER (ORDER BY ticker, price_date) AS line_no, * EXCLUDE (created_at)
 FROM ({STORED_PRICES})

@@ -13,9 +13,7 @@ def report_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_context(fresh_store(spark, data_dir)).drop(*PART_FLAGS)
 
 
-def ticker_reports(
-    spark: SparkSession, data_dir: str, tickers: Tickers = None
-) -> DataFrame:
+def ticker_reports(spark: SparkSession, data_dir: str, tickers: Tickers = None) -> DataFrame:
     """Store a Markdown report for every registered ticker, and read them back."""
     store = fresh_store(spark, data_dir)
     write_reports(store, tickers)
