@@ -19,6 +19,7 @@ from tickwright.operators.indicators import (
 from tickwright.operators.ordering import exact_quantiles
 from tickwright.schemas import FEATURES, PRICE_KEY
 
+_DECIDING_FEATURES = ("log_return", "volatility_30", "rsi_14")
 _QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 _PROFILE_QUANTILES = {"p01": 0.01, **_QUARTILES, "p99": 0.99}
 # Keeps an estimate within 0.02% of the ranks at 99% confidence, in some 400 kB per sketch.
@@ -31,13 +32,14 @@ def feature_rows(prices: DataFrame) -> DataFrame:
     return _narrowed(with_indicators(with_next_close(closes(prices))))
 
 
-def rolling_feature_rows(prices: DataFrame) -> DataFrame:
-    """`feature_rows` without the two MACD features, for work that needs only labels.
+def deciding_feature_rows(prices: DataFrame) -> DataFrame:
+    """`feature_rows` with only three features, for work that needs just the labels.
 
-    MACD exists wherever a moving average does, so the same rows prove complete, and the plan
-    needs no Python.
+    The other nine exist wherever the longest volatility does, so the same rows prove complete.
+    The plan then needs half the windows and no Python.
     """
-    return _narrowed(with_rolling_indicators(with_next_close(closes(prices))))
+    rolled = with_rolling_indicators(with_next_close(closes(prices)))
+    return _narrowed(rolled.drop(*(name for name in FEATURES if name not in _DECIDING_FEATURES)))
 
 
 def direction_rows(features: DataFrame, drop_unlabelled: bool = False) -> DataFrame:

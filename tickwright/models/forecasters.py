@@ -49,10 +49,15 @@ class LinearForecaster:
     intercept: float
     logistic: bool = False
 
+    @property
+    def slopes(self) -> list[float]:
+        """The weights per unit of the unscaled features."""
+        return [weight / scale for weight, scale in zip(self.weights, self.scale)]
+
     def score(self, rows: DataFrame) -> DataFrame:
         terms = [
-            f"({name} - double('{mean}')) * double('{weight / scale}')"
-            for name, mean, scale, weight in zip(FEATURES, self.mean, self.scale, self.weights)
+            f"({name} - double('{mean}')) * double('{slope}')"
+            for name, mean, slope in zip(FEATURES, self.mean, self.slopes)
         ]
         value = " + ".join([f"double('{self.intercept}')", *terms])
         score = f"1 / (1 + exp(-({value})))" if self.logistic else value

@@ -6,7 +6,6 @@ second scores every row with its week's model. What is collected and broadcast i
 calendar week, however many tickers there are.
 """
 
-from dataclasses import asdict
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -26,7 +25,7 @@ _WEEKLY_MODELS = Table(
     types={
         **typed("date", ("trained_through", "used_through")),
         "train_rows": "bigint",
-        **typed("array<double>", ("mean", "scale", "weights")),
+        **typed("array<double>", ("mean", "slopes")),
         "intercept": "double",
     },
 )
@@ -38,14 +37,15 @@ def walk_forward(rows: DataFrame, candidate: LinearReturn = RIDGE) -> DataFrame:
     `rows` come from `return_rows` and are read twice.
     """
     models = _weekly_models(rows, candidate)
-    terms = [f"({name} - mean[{i}]) / scale[{i}] * weights[{i}]" for i, name in enumerate(FEATURES)]
+    terms = [f"({name} - get(mean, {i})) * get(slopes, {i})" for i, name in enumerate(FEATURES)]
     scored = (
         rows.withColumn("week_start", week_start(F.col("price_date")))
         .join(F.broadcast(models), "week_start")
         .selectExpr(
             "struct(week_start, train_rows) AS week",
             f"{RETURN.label} AS actual_return",
-            f"intercept + {' + '.join(terms)} AS predicted_return",
+            # The `nvl` never applies. It spares Spark a second evaluation to test for null.
+            f"nvl(intercept + {' + '.join(terms)}, 0) AS predicted_return",
         )
     )
     return return_scores(scored, by="week").selectExpr(
@@ -57,15 +57,11 @@ def _weekly_models(rows: DataFrame, candidate: LinearReturn) -> DataFrame:
     by_label_week = moments_by(rows, week_start(F.col("next_date")), [*FEATURES, RETURN.label])
     weeks = sorted(by_label_week)
     known_so_far = accumulate(by_label_week[week] for week in weeks)
-    models = [
-        {
-            "trained_through": week,
-            "used_through": following,
-            "train_rows": known.rows,
-            **asdict(candidate.solve(known)),
-        }
-        for week, following, known in zip(weeks, weeks[1:], known_so_far)
-    ]
+    models = []
+    for week, following, known in zip(weeks, weeks[1:], known_so_far):
+        fitted = candidate.solve(known)
+        values = (week, following, known.rows, fitted.mean, fitted.slopes, fitted.intercept)
+        models.append(dict(zip(_WEEKLY_MODELS.columns, values)))
     # A model serves until a week brings new labels.
     served = F.expr("sequence(date_add(trained_through, 7), used_through, INTERVAL 7 DAYS)")
     table = literal_rows(rows.sparkSession, _WEEKLY_MODELS, models)

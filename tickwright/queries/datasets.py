@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.models.datasets import (
     class_shares,
+    deciding_feature_rows,
     describe_returns,
     direction_rows,
     feature_rows,
     return_rows,
-    rolling_feature_rows,
     sketched_profile,
 )
 from tickwright.models.moments import standardised, training_moments
@@ -78,10 +78,10 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _direction_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = rolling_feature_rows(read_table(spark, data_dir, TICKER_PRICES))
+    features = deciding_feature_rows(read_table(spark, data_dir, TICKER_PRICES))
     return direction_rows(features).select(*PRICE_KEY, DIRECTION.label)
 
 
 def _return_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = rolling_feature_rows(read_table(spark, data_dir, TICKER_PRICES))
+    features = deciding_feature_rows(read_table(spark, data_dir, TICKER_PRICES))
     return return_rows(features).select(*PRICE_KEY, RETURN.label)
