@@ -168,6 +168,15 @@ def test_a_newer_forecast_can_empty_a_week(seeded):
         assert_matches(seeded, seeded.read(schemas.WEEKLY_ACCURACY), streams_sql.WEEKLY_ACCURACY)
 
 
+def test_a_late_forecast_never_displaces_one_that_replaced_another(seeded):
+    store = replace(seeded, max_patch_share=0)
+    for number, hour in enumerate([1, 5, 3]):
+        key = {"ticker": "AAA", "prediction_date": day(3), "model_name": "m"}
+        rows = [{"prediction_id": number, **key, "created_at": datetime(2021, 6, 1, hour)}]
+        follow_accuracy(store, land(store, schemas.MODEL_PREDICTIONS, rows)).awaitTermination()
+    assert tuples(store.read(schemas.FORECAST_OUTCOMES), "prediction_id") == [(1,)]
+
+
 def test_a_forecast_is_judged_once_its_next_price_has_come(seeded):
     def deliver(number: int, on: int, said: str) -> list[tuple]:
         made = {"prediction_id": number, "prediction_date": day(on), "predicted_direction": said}

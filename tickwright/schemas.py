@@ -332,8 +332,9 @@ FORECAST_OUTCOMES = Table(
         "ticker": "string",
         "prediction_date": "date",
         **typed("string", ("model_name", "predicted_direction", "actual_direction")),
+        # The forecast's `created_at`, under a name that an upsert replaces.
+        "forecast_at": "timestamp_ntz",
         "prediction_id": "bigint",
-        **_CREATED_AT,
     },
 )
 PENDING_FORECASTS = Table(

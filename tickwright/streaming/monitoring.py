@@ -32,8 +32,9 @@ def follow_accuracy(
     def handle(batch: DataFrame) -> None:
         unjudged = batch.unionByName(store.read(PENDING_FORECASTS))
         prices = store.read(TICKER_PRICES, only=unjudged.select("ticker").distinct())
-        version = F.struct("created_at", "prediction_id")
-        standing = not_outdated(standing_forecasts(unjudged), store, FORECAST_OUTCOMES, version)
+        newest = standing_forecasts(unjudged).withColumn("forecast_at", F.col("created_at"))
+        version = F.struct("forecast_at", "prediction_id")
+        standing = not_outdated(newest, store, FORECAST_OUTCOMES, version)
         checked = materialise(with_outcomes(standing, prices, keep_unknown=True))
         outcomes = checked.where("outcome_date IS NOT NULL")
         store.patch(FORECAST_OUTCOMES, outcomes)
