@@ -2,6 +2,7 @@
 
 import random
 import re
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -9,10 +10,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, physical_plan
+from tests.helpers import assert_same_rows, physical_plan, price_frame
+from tickwright.operators.indicators import closes, with_indicators
 from tickwright.operators.ordering import exact_quantiles, with_next_row, with_rank
 from tickwright.operators.skew import Salts, skew_join
 from tickwright.queries import datasets, evaluation, filings, market, portfolios, prices, reports
+from tickwright.schemas import TICKER_PRICES
 
 
 @pytest.fixture
@@ -74,6 +77,15 @@ def test_features_and_labels_share_one_shuffle_and_one_sort(spark, small_data):
     assert (plan.count("Exchange"), plan.count("Sort"), plan.count("ArrowEvalPython")) == (1, 1, 1)
 
 
+@pytest.mark.parametrize("limit", [0, 2**20], ids=["merged", "broadcast"])
+def test_a_patch_costs_the_indicators_no_further_shuffle(spark, store, limit):
+    store = replace(store, max_broadcast_bytes=limit)
+    store.replace(TICKER_PRICES, price_frame(spark, A=[1.0] * 9))
+    store.patch(TICKER_PRICES, price_frame(spark, A=[2.0]))
+    plan = operators(with_indicators(closes(store.read(TICKER_PRICES))))
+    assert (plan.count("Union"), plan.count("Exchange")) == (1, 1)
+
+
 @pytest.mark.parametrize("query", [datasets.random_split, market.feature_summary])
 def test_python_runs_only_where_macd_is_needed(spark, small_data, query):
     assert not [name for name in operators(query(spark, small_data)) if "Arrow" in name]

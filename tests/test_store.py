@@ -58,8 +58,9 @@ def test_an_upsert_rewrites_the_table_only_for_a_large_batch(spark, store, days,
         (100, ["patch", "patch", "rollup", "patch", "rollup", "patch"]),
     ],
 )
-def test_patches_are_folded_by_weight_and_rolled_up_by_number(spark, store, share, kinds):
-    store = replace(store, max_patches=2, max_patch_share=share)
+@pytest.mark.parametrize("limit", [0, 2**20], ids=["merged", "broadcast"])
+def test_patches_are_folded_by_weight_and_rolled_up_by_number(spark, store, share, kinds, limit):
+    store = replace(store, max_patches=2, max_patch_share=share, max_broadcast_bytes=limit)
     store.replace(TICKER_PRICES, price_frame(spark, A=[0.0]))
     for number in (1, 2, 3, 4):
         batch = price_frame(spark, A=[float(number)], **{f"N{number}": [9.0]})

@@ -19,6 +19,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def is_mounted(spark: SparkSession, location: str) -> bool:
+    """Whether a location is an ordinary path, as opposed to one in HDFS or an object store."""
+    file_system, _ = locate(spark, location)
+    return file_system.getUri().getScheme() == "file"
+
+
 def size(spark: SparkSession, location: str) -> int:
     """The bytes in a file, or in all files below a folder."""
     file_system, path = locate(spark, location)

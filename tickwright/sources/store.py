@@ -13,9 +13,9 @@ A write that stops halfway is therefore invisible, and readers are never disturb
 takes one writer at a time. Nothing is deleted here; `superseded` lists what may go.
 """
 
+import dataclasses
 import re
 from collections.abc import Iterable
-from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
@@ -38,7 +38,7 @@ def folder_name(label: str) -> str:
     return re.sub(r"[^0-9A-Za-z]", "_", label)
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Store:
     """Tables under `root`, optionally starting from the read-only tables in `seed`.
 
@@ -50,6 +50,7 @@ class Store:
     seed: str | None = None
     max_patches: int = 16
     max_patch_share: float = 0.25
+    max_broadcast_bytes: int = 16 * 2**20
 
     def path(self, *parts: str) -> str:
         return "/".join((self.root.rstrip("/"), *parts))
@@ -69,14 +70,21 @@ class Store:
 
         `only` holds values of some or all key columns. It narrows the rows before patches are
         applied, so a small lookup scans the table without shuffling it.
+
+        Patches of up to `max_broadcast_bytes` are applied by an anti-join on their keys, which
+        Spark can broadcast. Larger ones are merged in, by a shuffle that the daily tables then
+        share with their readers' windows.
         """
         bases, patches = self._current_paths(table)
         rows = matching(self._scan(table, bases), only)
-        if patches:
-            patched = self._patched_rows(table, patches, only)
-            kept = with_finite_numbers(rows.join(patched, list(table.key), "left_anti"))
-            rows = kept.unionByName(patched)
-        return rows.select(*table.columns)
+        if not patches:
+            return rows.select(*table.columns)
+        patched = self._patched_rows(table, patches, only)
+        if self._bytes(patches) <= self.max_broadcast_bytes:
+            rows = rows.join(patched, list(table.key), "left_anti").unionByName(patched)
+        else:
+            rows = merge_rows(rows, patched, table.key)
+        return with_finite_numbers(rows.select(*table.columns))
 
     def appended_for(self, table: Table, label: str) -> DataFrame:
         """The rows that were appended once for a label."""
@@ -167,13 +175,8 @@ class Store:
         return keep_created_at(self.read(table, only), stamped, table.key)
 
     def compact(self, table: Table) -> None:
-        """Fold the table's appends and patches into one snapshot."""
-        bases, patches = self._current_paths(table)
-        rows = self._scan(table, bases)
-        if patches:
-            merged = merge_rows(rows, self._patched_rows(table, patches), table.key)
-            rows = with_finite_numbers(merged)
-        self.replace(table, rows)
+        """Fold the table's appends and patches into one snapshot, each ticker's days together."""
+        self.replace(table, dataclasses.replace(self, max_broadcast_bytes=0).read(table))
 
     def superseded(self, table: Table) -> list[str]:
         """The folders from before the newest snapshot, for a retention job to expire."""
