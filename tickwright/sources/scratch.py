@@ -6,13 +6,18 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwright.session import is_local
 from tickwright.sources import files
 from tickwright.sources.tables import write_parquet
 
+MAX_BROADCAST_BYTES = 64 << 20
+
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# What a row of a few numbers takes in a broadcast hash table.
+_ROW_BYTES = 64
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("folders made by materialise")
 
@@ -35,6 +40,18 @@ def materialise(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def broadcast_if_small(rows: DataFrame, extra_bytes: Column | None = None) -> DataFrame:
+    """Materialise one side of a join, and mark it for broadcast only if it measures small.
+
+    `extra_bytes` is the size of a row's texts and lists. A larger side is shuffled, and being a
+    plain scan, it leaves adaptive execution free to split the join's hot keys.
+    """
+    rows = materialise(rows)
+    extra = F.lit(0) if extra_bytes is None else F.coalesce(F.sum(extra_bytes), F.lit(0))
+    size = rows.agg(F.count("*") * _ROW_BYTES + extra).first()[0]
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove the folders that `materialise` made inside, and nothing else.
