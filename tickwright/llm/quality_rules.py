@@ -79,8 +79,8 @@ def with_rule_verdicts(
     others = documents.drop(*COUNTS)
     # Spark copies a projected expression into each later filter, but evaluates a generator once.
     counted = documents.select(others["*"], F.inline(F.array(counts)))
-    failed = F.array(*(F.when(_breaks(rule), rule.name) for rule in rules))
-    failed = F.array_compact(failed.cast("array<string>"))
+    verdicts = F.array(*(F.when(_breaks(rule), rule.name) for rule in rules))
+    failed = F.array_compact(verdicts).cast("array<string>")
     return counted.withColumns({"failed_rules": failed, "kept": F.size(failed) == 0})
 
 

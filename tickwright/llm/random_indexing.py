@@ -25,7 +25,7 @@ from tickwright.llm.batches import (
 
 CONTEXT_SIZE = 32
 FORM_SIZE = 64
-POOLED_SIZE = CONTEXT_SIZE + FORM_SIZE + 2
+POOLED_SIZE = CONTEXT_SIZE + FORM_SIZE + 3
 
 _NONZEROS = 4
 _WORDS_AT_ONCE = 4096
@@ -49,11 +49,16 @@ class WordVectors:
         self._contexts = np.vstack([contexts / lengths, np.zeros(CONTEXT_SIZE)]).astype(np.float32)
 
     def pool(self, texts: pa.Array) -> np.ndarray:
-        """Per text, the mean vector of all its words, then how many and how varied they were."""
+        """Per text, the mean vector of all its words, followed by what a mean hides.
+
+        That is the share of distinct words, the share that repeat the word before, and the
+        logarithm of their number.
+        """
         words = split_words(texts)
         vectors = self._vectors(words)
         owners = np.repeat(np.arange(len(texts)), words.counts)
-        pairs, times = np.unique(owners << 32 | words.codes, return_counts=True)
+        occurrences = owners << 32 | words.codes
+        pairs, times = np.unique(occurrences, return_counts=True)
         varieties = np.bincount(pairs >> 32, minlength=len(texts))
         codes, times, starts = pairs & 0xFFFFFFFF, times.astype(float), offsets_of(varieties)
 
@@ -62,7 +67,8 @@ class WordVectors:
             for start in range(first, end, _WORDS_AT_ONCE):
                 part = slice(start, min(start + _WORDS_AT_ONCE, end))
                 total += times[part] @ vectors[codes[part]]
-        means = np.column_stack([sums, varieties]) / np.maximum(words.counts, 1)[:, None]
+        echoes = np.bincount(owners[1:][np.diff(occurrences) == 0], minlength=len(texts))
+        means = np.column_stack([sums, varieties, echoes]) / np.maximum(words.counts, 1)[:, None]
         return np.column_stack([means, np.log1p(words.counts) / 10])
 
     def _vectors(self, words: Words) -> np.ndarray:
