@@ -39,7 +39,7 @@ def test_held_out_languages_are_recognised(spark, sample):
 def test_held_out_quality_is_recognised(spark, sample):
     found = keyed(quality_scores(spark, sample), "doc_id")
     assert all(row.held_out == (fold(key, 5) == 0) for key, row in found.items())
-    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in found.values())
+    assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.3) for r in found.values())
     labels = stored(sample, "labels", "doc_id")
     for quality in (0, 1):
         rows = [found[k] for k, label in labels.items() if label["quality"] == quality]
@@ -79,7 +79,9 @@ def test_quality_rests_on_the_whole_text(spark, sample, tiny_batches):
     assert found[2:6] == pytest.approx([found[2]] * 4) and all(0 <= value <= 1 for value in found)
 
 
-@pytest.mark.parametrize("taught, expected", [([], ("und", 0)), ([(1, "abc", "xx")] * 2, ("xx", 1))])
+@pytest.mark.parametrize(
+    "taught, expected", [([], ("und", 0)), ([(1, "abc", "xx")] * 2, ("xx", 1))]
+)
 def test_language_model_from_next_to_nothing(spark, taught, expected):
     useless = [(None, "abc", "yy"), (2, None, "yy"), (3, "123", "yy"), (4, "abc", None)]
     ddl = "doc_id bigint, text string, lang string, id int, bytes int"

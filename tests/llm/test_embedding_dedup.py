@@ -47,7 +47,8 @@ def test_groups_wider_than_the_window_are_counted_whole(spark, many_slices):
 
 def test_lone_pairs_at_the_threshold_are_found_as_often_as_promised(spark):
     random = np.random.default_rng(1)
-    vectors = [v for one in random.normal(size=(1000, 64)) for v in (one, turned(one, 0.931, random))]
+    firsts = random.normal(size=(1000, 64))
+    vectors = [vector for first in firsts for vector in (first, turned(first, 0.931, random))]
     rows = table(spark, VECTORS, [(key, list(vector), 0) for key, vector in enumerate(vectors)])
     found = classes_of(embedding_components(rows, PassSettings(recall=0.9, window=16)))
     assert all(value in ((key, 0), (key - key % 2, 1)) for key, value in found.items())

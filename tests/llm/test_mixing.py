@@ -56,7 +56,7 @@ def test_words_are_counted_in_whole_texts(spark):
 
 
 def test_copies_follow_the_rate_however_the_join_runs(spark, monkeypatch):
-    rows = spark.range(9000).selectExpr("id AS doc_id", "elt(int(id % 3 + 1), 'up', NULL, 'x') source")
+    rows = spark.range(9000).selectExpr("id AS doc_id", "array('up', NULL, 'x')[id % 3] AS source")
     rates = table(spark, RATES, [("up", 2.25), (None, 0.5)])
     copies = Counter(tuples(mix(rows, rates)))
     repeated = [times for (_, source), times in copies.items() if source == "up"]

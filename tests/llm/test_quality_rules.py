@@ -14,7 +14,8 @@ def plain_counts(text: str) -> tuple:
     lines = [line for line in text.split("\n") if line.strip(" \t\x0b\x0c\r")]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     times = Counter(windows)
-    covered = {n + step for n, window in enumerate(windows) if times[window] > 1 for step in range(5)}
+    starts = [start for start, window in enumerate(windows) if times[window] > 1]
+    covered = {start + step for start in starts for step in range(5)}
     symbols = sum(map(text.count, "#*$%&|<>"))
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(covered)
 

@@ -87,9 +87,11 @@ def test_equal_large_payloads_are_stored_once(spark, tmp_path, monkeypatch, by_r
     found = keyed(stored.withColumn("rank", rank), "rank")
     original = 6 if by_rank else 0
     for n, payload in enumerate(payloads):
-        revisits = n in {0, 3, 6} - {original}
-        expected = ("revisit", found[original].record_id, b"") if revisits else ("response", None, payload)
-        assert (found[n].record_type, found[n].refers_to, found[n].payload) == expected
+        read_back = (found[n].record_type, found[n].refers_to, found[n].payload)
+        if n in {0, 3, 6} - {original}:
+            assert read_back == ("revisit", found[original].record_id, b"")
+        else:
+            assert read_back == ("response", None, payload)
         assert found[n].payload_digest == hashlib.sha1(payload).hexdigest()
 
     for file in (tmp_path / "warc").glob("part-*"):

@@ -50,7 +50,7 @@ _EXAMPLE = pa.struct(
 
 
 def best_region(scores: np.ndarray) -> slice:
-    """The run of greatest sum: among equals the first and shortest, and empty if none is positive."""
+    """The run of greatest sum: the first and shortest of equals, empty if none is positive."""
     totals = np.concatenate([[0], np.cumsum(scores)])
     stop = int(np.argmax(totals - np.minimum.accumulate(totals)))
     return slice(stop - int(np.argmin(totals[stop::-1])), stop)

@@ -130,7 +130,7 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
 def _place_in_blocks(
     postings: DataFrame, originals: DataFrame, settings: JoinSettings
 ) -> DataFrame:
-    """Give each candidate a `block`: that of the least id it shares a bucket with, split by size."""
+    """Give each candidate a `block`: that of the least id in its buckets, split by size."""
     homes = postings.groupBy("id").agg(F.min("first").alias("home"))
     homed = materialise(originals.drop("buckets").join(homes, "id"))
     room = F.greatest("n_grams", F.lit(settings.block_grams // settings.block_texts))
@@ -144,7 +144,7 @@ def _place_in_blocks(
 
 
 def _pack_blocks(candidates: DataFrame, settings: JoinSettings) -> DataFrame:
-    """One row per block. Near copies' sorted sets compress to little more than their differences."""
+    """One row per block. Near copies' sorted sets compress to about their differences."""
 
     def pack(rows: pa.Table) -> pa.Table:
         parts = text_slices(rows["text"].combine_chunks())
