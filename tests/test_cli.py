@@ -5,7 +5,18 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import day, document, fact, feed_row, page, random_walk, tuples, write_table
+from tests.helpers import (
+    day,
+    document,
+    fact,
+    feed_row,
+    frame,
+    page,
+    price_frame,
+    random_walk,
+    tuples,
+    write_table,
+)
 from tickwright import schemas
 from tickwright.cli import main
 
@@ -21,20 +32,20 @@ def command(store, capsys):
 
 def test_from_downloaded_files_to_a_report(store, command, tmp_path):
     # Made-up downloads for one company.
-    lines = [f"{n},2021-06-17,acme,{day(n)},,,,,{x},100" for n, x in enumerate(random_walk(1, 60))]
-    header = "ingest_seq,run_date,ticker,Date,Open,High,Low,Close,Adj Close,Volume"
+    lines = [f"{day(n)},,,,,{close},100" for n, close in enumerate(random_walk(1, 60))]
+    header = "Date,Open,High,Low,Close,Adj Close,Volume"
     downloads = {
-        "prices/acme.csv": "\n".join([header, *lines]),
+        "prices/ticker=acme/history.csv": "\n".join([header, *lines]),
         "directory/tickers.json": page(0, ACME=7)["body"],
         "documents/CIK7.json": document(0, Revenues=[fact(200)], NetIncomeLoss=[fact(50)])["body"],
     }
     for name, text in downloads.items():
-        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).parent.mkdir(parents=True)
         (tmp_path / name).write_text(text)
     write_table(tmp_path, schemas.HOLDINGS, [{"portfolio_name": "Solo", "ticker": "ACME"}])
 
     command("init")
-    command("load-prices", "--files", "--landing", tmp_path / "prices", "--end", day(50))
+    command("load-prices", "--files", "--landing", tmp_path, "--end", day(50))
     command("build-indicators")
     command("load-filings", "--files", "--landing", tmp_path, "--no-ticker-files")
     command("risk", "--landing", tmp_path, "--medium-from", 0, "--high-from", 0)
@@ -64,15 +75,40 @@ def test_from_downloaded_files_to_a_report(store, command, tmp_path):
     assert not Path(store.export_path("loaded_filings_by_ticker")).exists()
 
 
-@pytest.mark.parametrize("other_tickers, second_write", [(0, "snapshot"), (9, "patch")])
-def test_following_the_feed_and_compacting(store, command, tmp_path, other_tickers, second_write):
-    others = [feed_row(number, f"T{number}", close="5") for number in range(other_tickers)]
+def test_show_prints_all_rows_in_order(spark, store, command, many_slices):
+    tickers = [f"T{number * 37 % 150:03d}" for number in range(150)]
+    store.replace(schemas.STOCKS, frame(spark, schemas.STOCKS, *({"ticker": t} for t in tickers)))
+    store.replace(schemas.TICKER_PRICES, price_frame(spark, B=[1.0] * 250, A=[1.0] * 2))
+
+    def shown(name: str, *words) -> list:
+        return [json.loads(line)[name] for line in command("show", *words)]
+
+    assert shown("ticker", "stocks") == sorted(tickers)
+    assert shown("ticker", "stocks", "--rows", 2) == ["T000", "T001"]
+    newest_first = [str(day(number)) for number in (1, 0, *range(249, 49, -1))]
+    assert shown("price_date", "history", "--limit", 200) == newest_first
+
+
+def test_first_models_show_as_served(spark, store, command):
+    store.replace(schemas.TICKER_PRICES, price_frame(spark, A=random_walk(1, 100)))
+    assert [json.loads(line)["model_exists"] for line in command("show", "served")] == [False] * 2
+    command("first-models")
+    served = [json.loads(line) for line in command("show", "served")]
+    named = [(row["model_name"], row["train_rows"]) for row in served]
+    assert named == [("logistic_regression", 70), ("ridge_regression", 69)]
+    assert all(Path(row["model_path"]).is_dir() for row in served)
+    assert [json.loads(line)["model_saved"] for line in command("show", "models")] == [True] * 2
+
+
+def test_following_the_feed_and_compacting(store, command, tmp_path):
+    others = [feed_row(number, f"T{number}", close="5") for number in range(9)]
     write_table(tmp_path, schemas.PRICE_FEED, [feed_row(17, close="10"), *others], part="run-17")
     write_table(tmp_path, schemas.PRICE_FEED, [feed_row(18, close="11", run_day=18)], part="run-18")
     os.utime(tmp_path / "price_feed.parquet" / "run-17.parquet", (0, time.time() - 60))
     command("follow", "prices", "--landing", tmp_path, "--files-per-batch", 1)
 
-    expirable = [Path(folder).name for folder in command("compact", "ticker_prices")]
-    assert expirable == ["00000001-snapshot", f"00000002-{second_write}"]
+    expirable = {Path(folder) for folder in command("--buckets", 1, "compact", "ticker_prices")}
+    (live,) = set(Path(store.path("tables", "ticker_prices")).glob("*/*/year=*")) - expirable
+    assert "commit=00000003" in str(live)
     closes = tuples(store.read(schemas.TICKER_PRICES), "adjusted_close")
-    assert closes == [(11.0,)] + [(5.0,)] * other_tickers
+    assert closes == [(11.0,)] + [(5.0,)] * 9

@@ -11,7 +11,7 @@ from tickwright.models.metrics import (
     return_scores,
     with_direction_scores,
 )
-from tickwright.models.outcomes import standing_forecasts, with_outcomes
+from tickwright.models.outcomes import accuracy_by_confidence, standing_forecasts, with_outcomes
 from tickwright.models.runs import best_runs, candidate_scores, leaderboard
 from tickwright.models.tasks import DIRECTION, RETURN
 from tickwright.operators.run_logs import paired_runs
@@ -119,3 +119,11 @@ def test_starts_are_paired_with_what_follows(spark, many_slices, set_conf):
         (2, "FAILED", "line 4", 3600.25, False),
         (6, "RUNNING", None, None, True),
     ]
+
+
+def test_confidence_bands_hold_their_lower_edge_and_the_last_holds_one(spark):
+    said = [("UP", 0.5), ("DOWN", 0.625), ("UP", 0.75), ("UP", 1.0), ("UP", 1.5), (None, 0.5)]
+    outcomes = spark.createDataFrame(said, "predicted_direction string, confidence double")
+    outcomes = outcomes.selectExpr("*", "'m' AS model_name", "'UP' AS actual_direction")
+    bands = tuples(accuracy_by_confidence(outcomes, bands=4))
+    assert bands == [("m", 0.5, 2, 0.5625, 0.5), ("m", 0.75, 2, 0.875, 1.0)]

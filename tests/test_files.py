@@ -5,17 +5,32 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import assert_same_rows, column, day, frame, keyed, price_frame, tuples
+from tests.helpers import (
+    RUN_AT,
+    assert_same_rows,
+    column,
+    day,
+    frame,
+    keyed,
+    physical_plan,
+    price_frame,
+    run_sql,
+    tuples,
+)
 from tickwright.functions.numbers import with_finite_numbers
 from tickwright.operators.price_feed import typed_prices, with_price_key
 from tickwright.plans.filings import export_filing_records
-from tickwright.plans.prices import export_prices
+from tickwright.plans.prices import export_prices, load_prices
+from tickwright.plans.publishing import publish_lookups
+from tickwright.queries import filings_sql, market_sql
 from tickwright.queries.filings import export_json_records
-from tickwright.schemas import COMPANY_FUNDAMENTALS, STOCKS, TICKER_PRICES
+from tickwright.queries.market import publish_ticker_lookups
+from tickwright.schemas import COMPANY_FUNDAMENTALS, PRICE_QUARANTINE, STOCKS, TICKER_PRICES
+from tickwright.sources import exports
 from tickwright.sources.exports import read_csv, with_line_numbers, write_csv, write_csv_per_ticker
 from tickwright.sources.filing_files import read_directory_files, read_document_files
 from tickwright.sources.tables import MissingColumnsError, read_table
-from tickwright.sources.vendor_files import read_vendor_files
+from tickwright.sources.vendor_files import read_downloads, read_vendor_files
 
 AWKWARD_TEXTS = [
     "",
@@ -58,6 +73,60 @@ def test_price_export_is_sorted_numbered_and_replaces_the_last(spark, store, man
     assert len(list(Path(store.export_path("ticker_prices")).glob("*.csv"))) > 1
 
 
+def test_line_numbers_survive_a_change_of_parallelism(spark, store, many_slices, set_conf):
+    store.replace(TICKER_PRICES, price_frame(spark, A=[1.0] * 200))
+    numbered = with_line_numbers(export_prices(store))
+    set_conf("spark.sql.files.maxPartitionBytes", 2**30)
+    set_conf("spark.sql.files.openCostInBytes", 0)
+    assert column(numbered, "line_no") == list(range(1, 201))
+
+
+def test_an_ordered_export_has_no_more_files_than_names_can_order(
+    spark, tmp_path, many_slices, monkeypatch
+):
+    monkeypatch.setattr(exports, "_MAX_ORDERED_FILES", 3)
+    write_csv(spark.range(99, -1, -1), str(tmp_path / "export"), order=["id"])
+    written = sorted(tmp_path.glob("export/*.csv"))
+    ids = [int(line) for file in written for line in file.read_text().split()[1:]]
+    assert (len(written), ids) == (3, list(range(100)))
+
+
+def test_published_lookups_hold_every_stocks_answers_in_order(spark, data_root, many_slices):
+    data_dir = str(data_root / "sf0.01")
+
+    def by_ticker(sql: str, order: str) -> dict[str, list]:
+        grouped = {}
+        for row in run_sql(f"SELECT * FROM ({sql}) ORDER BY {order}", data_dir).to_pylist():
+            row.pop("row_no", None)
+            listed = grouped.setdefault(row.pop("ticker"), [])
+            listed.append(json.loads(json.dumps(row, default=str)))
+        return grouped
+
+    stocks = by_ticker(filings_sql.NAMED_STOCKS, "ticker")
+    market = by_ticker(market_sql.LATEST_MARKET, "ticker")
+    histories = by_ticker(market_sql.PRICE_HISTORY, "row_no")
+    filings = by_ticker(filings_sql.RECENT_FILINGS, "row_no")
+    lines = keyed(publish_ticker_lookups(spark, data_dir), "line_no")
+    assert [lines[number + 1].ticker for number in range(len(lines))] == list(stocks)
+    for line in lines.values():
+        history, filed = histories.get(line.ticker, []), filings.get(line.ticker, [])
+        newest = pytest.approx(*market[line.ticker]) if history else None
+        answers = {"market": newest, "history": history, "fundamentals": filed}
+        entry = {"ticker": line.ticker, **stocks[line.ticker][0]}
+        assert json.loads(line.document) == entry | answers
+        assert (line.history_count, line.fundamentals_count) == (len(history), len(filed))
+        assert str(line.latest_date) == (history[0]["price_date"] if history else "None")
+
+
+def test_publishing_leaves_no_line_of_an_earlier_run(spark, store):
+    store.replace(TICKER_PRICES, price_frame(spark, A=[1.0] * 3))
+    for tickers in (AWKWARD_TEXTS, ["A"]):
+        store.replace(STOCKS, frame(spark, STOCKS, *({"ticker": text} for text in tickers)))
+        published = publish_lookups(store, limit=2)
+        assert column(published, "ticker", "line_no") == sorted(tickers)
+    assert tuples(published, "history_count", "latest_date") == [(2, day(2))]
+
+
 def test_every_ticker_gets_a_file_of_its_own(spark, tmp_path):
     rows = frame(spark, STOCKS, *({"ticker": text} for text in AWKWARD_TEXTS * 2))
     write_csv_per_ticker(rows, str(tmp_path / "export"))
@@ -101,6 +170,42 @@ def test_vendor_files_may_differ_in_layout(spark, tmp_path):
     ]
 
 
+def test_any_number_of_layouts_takes_one_scan_of_the_rows(spark, tmp_path):
+    for number in range(40):
+        names, values = HEADER.split(","), f"{number},2021-06-17,A,,,,,,{number},".split(",")
+        names.insert(number % 11, f'"Extra, no. {number}"')
+        values.insert(number % 11, "x")
+        (tmp_path / f"{number}.csv").write_text(f"\ufeff{','.join(names)}\n{','.join(values)}\n")
+    feed = read_vendor_files(spark, str(tmp_path))
+    assert sorted(tuples(feed, "ingest_seq", "raw_adj_close")) == [(n, str(n)) for n in range(40)]
+    assert physical_plan(feed.alias("unrun")).count(") Scan csv") == 1
+
+
+def test_downloads_load_by_folder_file_name_and_line(spark, store, tmp_path):
+    # Made-up downloads. The first row of a day counts, by file name and then by line.
+    downloads = {
+        "ticker=007/b.csv": ["2021-06-01,,,,,3,", "2021-06-02,,,,,4,", "junk,,,,,,"],
+        "ticker=007/a b.csv": ["2021-06-01,,,,,N/A,", "2021-06-01,,,,,2,"],
+        "ticker=a%2Fb +/1.csv": ["2021-06-30,,,,,5,", "2021-07-01,,,,,6,"],
+    }
+    for name, lines in downloads.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text("\n".join([HEADER.split(",", 3)[3], *lines]))
+    for _ in range(2):
+        load_prices(store, read_downloads(spark, str(tmp_path / "in"), RUN_AT), RUN_AT)
+    assert tuples(store.read(TICKER_PRICES), "ticker", "price_date", "adjusted_close") == [
+        ("007", date(2021, 6, 1), None),
+        ("007", date(2021, 6, 2), 4),
+        ("A/B +", date(2021, 6, 30), 5),
+    ]
+    rejected = tuples(store.read(PRICE_QUARANTINE), "ticker", "ingest_seq", "reason")
+    assert rejected == [("007", 5, "bad_date"), ("A/B +", 2, "not_before_run")]
+
+    (tmp_path / "in" / "ticker=007" / "c.csv").write_text("Date,Close\n2021-06-03,1")
+    with pytest.raises(MissingColumnsError, match=r"ticker=007.* lacks \['Open'.*has \['Date'"):
+        read_downloads(spark, str(tmp_path / "in"), RUN_AT)
+
+
 def test_one_vendor_file_without_a_column_fails_the_read(spark, tmp_path):
     (tmp_path / "good.csv").write_text(f"{HEADER}\n1,2021-06-17,A,,,,,,,\n")
     (tmp_path / "short.csv").write_text(f"{HEADER.replace(',Adj Close', '')}\n2,,,,,,,,\n")

@@ -24,7 +24,13 @@ from tickwright.operators.directory import (
     resolve_companies,
     universe,
 )
-from tickwright.operators.facts import choose_series, flatten_facts, newest_documents, pivot_figures
+from tickwright.operators.facts import (
+    choose_series,
+    flatten_facts,
+    newest_documents,
+    pivot_figures,
+    restated_figures,
+)
 from tickwright.operators.fundamentals import filings_as_of, recent_filings, with_ratios
 from tickwright.plans.filings import export_filings, load_filings, summarise_filings
 from tickwright.plans.tables import NoUsableInputError
@@ -166,6 +172,23 @@ def test_a_day_knows_only_what_was_filed_by_then(spark):
     assert column(known, "fiscal_period") == [None, "Q3", "Q3", "FY", "FY"]
 
 
+def test_restatements_compare_like_spans_of_successive_filings(spark):
+    def reported(value, filed_day: int, start: str) -> dict:
+        return fact(value, str(day(filed_day))) | {"start": start, "end": "2020-12-31"}
+
+    quarter = [reported(value, n, "2020-10-01") for n, value in enumerate([10, 11, None, 10])]
+    year = [reported(40, n, "2020-01-01") for n in range(4)]
+    # The two spans take turns at the end of a filing, and the quarter returns to its first value.
+    shuffled = [year[0], quarter[1], quarter[3], quarter[0], *year[1:], quarter[2]]
+    documents = frame(spark, COMPANY_FACTS, document(1, Revenues=shuffled))
+    restated = restated_figures(choose_series(documents, with_spans=True))
+    shown = ("previous_filed", "restated_filed", "previous_value", "restated_value", "period_start")
+    assert tuples(restated, *shown) == [
+        (day(0), day(1), 10, 11, date(2020, 10, 1)),
+        (day(1), day(3), 11, 10, date(2020, 10, 1)),
+    ]
+
+
 def test_loading_skips_failing_tickers_and_can_be_repeated(spark, store):
     store.replace(STOCKS, stocks(spark, "A", "A2", "UNLISTED", "UNFETCHED", "BROKEN", "BARE"))
     drafts = [filing(2020, revenue=1.0, assets=1.0), filing(2019, revenue=math.nan)]
@@ -196,6 +219,7 @@ def test_loading_skips_failing_tickers_and_can_be_repeated(spark, store):
     }
     assert store.read(SEC_COMPANY_METADATA).count() == 5
     assert tuples(store.read(DOCUMENT_ARCHIVE), "doc_id") == [(1,), (4,)]
+    assert store.version(DOCUMENT_ARCHIVE) == 1
     per_ticker = Path(store.export_path("loaded_filings_by_ticker")).glob("*/*.csv")
     assert sorted(path.parent.name for path in per_ticker) == ["symbol=A", "symbol=A2"]
 

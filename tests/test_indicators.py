@@ -1,5 +1,6 @@
 import math
 import random
+import re
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,9 @@ from tests.helpers import (
     assert_same_rows,
     column,
     day,
+    frame,
     keyed,
+    physical_plan,
     price_frame,
     random_walk,
     tuples,
@@ -19,8 +22,8 @@ from tests.helpers import (
 from tickwright.operators.indicators import closes, recent_indicators, with_indicators
 from tickwright.operators.keyed import top_per_key
 from tickwright.operators.macd import with_macd
-from tickwright.operators.market import newest_indicator_rows, snapshots
-from tickwright.plans.indicators import build_indicators
+from tickwright.operators.market import newest_days_paired, newest_indicator_rows, snapshots
+from tickwright.plans.indicators import build_indicators, read_recent_market
 from tickwright.schemas import INDICATORS, TECHNICAL_FEATURES, TICKER_PRICES
 from tickwright.sources.scratch import materialise
 
@@ -192,3 +195,33 @@ def test_a_rebuild_renews_the_values_and_keeps_created_at(spark, store):
         (day(1), None, STORED_AT),
         (day(2), 1.0, RUN_AT),
     ]
+
+
+def test_a_rebuild_keeps_unmatched_rows_and_writes_only_differences(spark, store):
+    orphan = {"ticker": "GONE", "price_date": day(0), "macd": 1.5}
+    store.replace(TECHNICAL_FEATURES, frame(spark, TECHNICAL_FEATURES, orphan))
+    store.replace(TICKER_PRICES, price_frame(spark, A=random_walk(1, 40)))
+    for _ in range(2):
+        build_indicators(store, RUN_AT)
+        stored = keyed(store.read(TECHNICAL_FEATURES), "ticker", "price_date")
+        assert (len(stored), stored["GONE", day(0)].macd) == (41, 1.5)
+        assert store.version(TECHNICAL_FEATURES) == 2
+
+
+def test_lookups_use_the_newest_days_that_both_tables_have(spark, store):
+    store.replace(TICKER_PRICES, price_frame(spark, EVEN=[1.0] * 3, LAGS=[1.0] * 3, FAR=[1.0] * 3))
+    build_indicators(store, RUN_AT)
+    store.upsert(TICKER_PRICES, price_frame(spark, LAGS=[1.0] * 4, FAR=[1.0] * 9, NEW=[1.0]))
+    found = tuples(read_recent_market(store, 2), "ticker", "price_date", "adjusted_close", "macd")
+    assert found == [(name, day(n), 1.0, 0.0) for name in ("EVEN", "FAR", "LAGS") for n in (1, 2)]
+
+
+def test_lookups_cut_both_tables_before_shuffling_them(spark, store, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    store.replace(TICKER_PRICES, price_frame(spark, A=[1.0]))
+    build_indicators(store, RUN_AT)
+    paired = newest_days_paired(store.read(TICKER_PRICES), store.read(TECHNICAL_FEATURES), 30)
+    steps = re.findall(r"^\(\d+\) (Scan|WindowGroupLimit|Exchange)", physical_plan(paired), re.M)
+    assert [after for step, after in zip(steps, steps[1:]) if step == "Scan"] == [
+        "WindowGroupLimit"
+    ] * 2

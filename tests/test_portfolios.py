@@ -23,6 +23,7 @@ from tickwright.operators.portfolios import (
     compositions,
     daily_returns,
     held_series,
+    holding_contributions,
     positions_of,
     rolled_up_forecasts,
 )
@@ -31,6 +32,7 @@ from tickwright.operators.risk import (
     month_end_risk,
     sketched_value_at_risk,
     spells_below_peak,
+    value_at_risk_breaches,
     with_wealth_curve,
 )
 from tickwright.plans.risk import measure_risk
@@ -201,3 +203,25 @@ def test_forecasts_roll_up_without_rescaling(spark):
     held = holdings(spark, HALF=[("A", 1.0), ("B", 3.0)], NONE=[("B", 1.0)])
     rolled = rolled_up_forecasts(positions_of(held), frame(spark, MODEL_PREDICTIONS, *forecasts))
     assert tuples(rolled) == [("HALF", 2, 1, 0.25, 0.05, day(2)), ("NONE", 1, 0, 0.0, None, None)]
+
+
+def test_a_month_is_tested_against_the_value_at_risk_before_it(spark):
+    # January's 21 returns run from -0.10 to 0.10, so its tails are -0.09 and -0.098.
+    by_day = {n: (n - 10) / 100 for n in range(21)} | {31: -0.085, 32: -0.095, 33: -0.2, 34: 0.3}
+    rows = [dict(zip(PORTFOLIO_RETURNS.columns, ("P", day(n), r))) for n, r in by_day.items()]
+    returns = frame(spark, PORTFOLIO_RETURNS, *rows)
+    assert tuples(value_at_risk_breaches(returns, 21)) == [("P", 4, 2, 1, 0.5, 0.25)]
+    assert value_at_risk_breaches(returns, 22).isEmpty()
+
+
+def test_a_hedge_takes_volatility_away(spark):
+    lots = [("P", "A", 3.0), ("P", "B", 1.0), ("STILL", "FLAT", 1.0), ("UNPRICED", "X", None)]
+    positions = positions_of(spark.createDataFrame(lots, HOLDINGS.ddl))
+    prices = price_frame(spark, A=[100.0, 120.0, 108.0, 5.0], B=[100.0, 80.0, 88.0], FLAT=[1.0] * 3)
+    series = held_series(positions, prices)
+    found = tuples(holding_contributions(positions, series, daily_returns(positions, series), 2))
+    # P returns 0.1 and -0.05, half of A's moves, which over two periods is a volatility of 0.15.
+    assert found[0] == pytest.approx(("P", "A", 0.75, 2, 0.075, 0.225, 1.5))
+    assert found[1] == pytest.approx(("P", "B", 0.25, 2, -0.025, -0.075, -0.5))
+    assert found[2] == ("STILL", "FLAT", 1, 2, 0, None, None)
+    assert found[3] == ("UNPRICED", "X", 1, 0, None, None, None)

@@ -16,7 +16,7 @@ from tests.helpers import (
     run_sql,
     tuples,
 )
-from tickwright.operators.price_checks import price_quality
+from tickwright.operators.price_checks import gaps_in, price_quality
 from tickwright.operators.price_feed import (
     accepted_rows,
     corrections_by_ticker,
@@ -118,10 +118,12 @@ def test_loading_stores_everything_and_can_be_repeated(spark, store):
 
 def test_loading_honours_tickers_and_dates(spark, store):
     days = [feed_row(number, raw_date=str(day(number))) for number in range(4)]
-    feed = feed_frame(spark, *days, feed_row(9, "BBB", raw_date=str(day(1))))
+    others = [feed_row(8, raw_date="2019-12-31"), feed_row(9, "BBB", raw_date=str(day(1)))]
+    feed = feed_frame(spark, *days, *others)
     load_prices(store, feed, RUN_AT, tickers=["aaa"], start=day(1), end=day(3))
     stored = tuples(store.read(TICKER_PRICES), "ticker", "price_date")
     assert stored == [("AAA", day(1)), ("AAA", day(2))]
+    assert tuples(store.read(PRICE_QUARANTINE), "ingest_seq", "reason") == [(8, "before_start")]
 
 
 def test_loading_fails_on_unusable_input(spark, store):
@@ -145,6 +147,13 @@ def test_quality_counts_gaps_against_other_tickers_days(spark):
     ]
 
 
+def test_gaps_lie_between_a_tickers_own_days(spark):
+    closes = {"FULL": [1.0, 1.0, 1.0, 9.0, 1.0, 1.0, 1.0], "GAPPY": [9.0, 1.0, 9.0, 9.0, 9.0, 1.0]}
+    prices = price_frame(spark, **closes).where("adjusted_close = 1")
+    # No ticker trades on day 3, and GAPPY's first and last days are outside its span.
+    assert tuples(gaps_in(prices)) == [("GAPPY", day(2), day(5), 2)]
+
+
 def test_coverage_estimates_are_close(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     exact = f"""

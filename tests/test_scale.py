@@ -2,7 +2,6 @@
 
 import random
 import re
-from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -11,9 +10,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, physical_plan, price_frame
+from tickwright.operators import skew
 from tickwright.operators.indicators import closes, with_indicators
 from tickwright.operators.ordering import exact_quantiles, with_next_row, with_rank
-from tickwright.operators.skew import Salts, skew_join
+from tickwright.operators.skew import Salts, skew_join, spread
 from tickwright.queries import datasets, evaluation, filings, market, portfolios, prices, reports
 from tickwright.schemas import TICKER_PRICES
 
@@ -66,29 +66,35 @@ def test_skew_join_equals_a_plain_join(spark, skewed, how):
     assert_same_rows(skew_join(skewed, few, ["key"], "id", 20, how), skewed.join(few, "key", how))
 
 
-def test_only_hot_keys_are_split(skewed):
+@pytest.mark.parametrize("broadcast_keys", [10, 0], ids=["broadcast", "in_lanes"])
+def test_all_hot_keys_and_no_others_are_split(skewed, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", broadcast_keys)
     parts = Salts(skewed, ["key"], 30).assign(skewed, "id").groupBy("key", "salt").count().collect()
     assert max(part["count"] for part in parts) < 60
+    assert sum(part["count"] for part in parts) == 600
     assert {part.key for part in parts if part.salt} == {"hot"}
 
 
+def test_spreading_follows_the_initial_partitions_of_adaptive_execution(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", 37)
+    assert ", 37), REPARTITION_BY_NUM" in physical_plan(spread(session.range(9), "id"))
+
+
 def test_features_and_labels_share_one_shuffle_and_one_sort(spark, small_data):
     plan = operators(datasets.direction_training_set(spark, small_data))
     assert (plan.count("Exchange"), plan.count("Sort"), plan.count("ArrowEvalPython")) == (1, 1, 1)
 
 
-@pytest.mark.parametrize("limit", [0, 2**20], ids=["merged", "broadcast"])
-def test_a_patch_costs_the_indicators_no_further_shuffle(spark, store, limit):
-    store = replace(store, max_broadcast_bytes=limit)
-    store.replace(TICKER_PRICES, price_frame(spark, A=[1.0] * 9))
-    store.patch(TICKER_PRICES, price_frame(spark, A=[2.0]))
+def test_an_upsert_costs_the_indicators_no_further_shuffle(spark, store):
+    store.replace(TICKER_PRICES, price_frame(spark, A=[1.0] * 9, B=[1.0]))
+    store.upsert(TICKER_PRICES, price_frame(spark, A=[2.0]))
     plan = operators(with_indicators(closes(store.read(TICKER_PRICES))))
-    assert (plan.count("Union"), plan.count("Exchange")) == (1, 1)
+    assert (plan.count("Scan"), plan.count("Exchange")) == (1, 1)
 
 
-@pytest.mark.parametrize("query", [datasets.random_split, market.feature_summary])
-def test_python_runs_only_where_macd_is_needed(spark, small_data, query):
-    assert not [name for name in operators(query(spark, small_data)) if "Arrow" in name]
+def test_python_runs_only_where_macd_is_needed(spark, small_data):
+    assert "ArrowEvalPython" not in operators(market.feature_summary(spark, small_data))
 
 
 def test_ticker_filter_and_columns_reach_the_scan(spark, small_data):
@@ -97,9 +103,13 @@ def test_ticker_filter_and_columns_reach_the_scan(spark, small_data):
     assert "ReadSchema: struct<ticker:string,price_date:date,adjusted_close:double>" in plan
 
 
-@pytest.mark.parametrize(
-    "query", [prices.price_corrections, filings.select_fact_series, evaluation.prediction_outcomes]
-)
+def test_document_bodies_are_parsed_where_they_are_read(spark, small_data, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", 1024)
+    plan = operators(filings.select_fact_series(spark, small_data))
+    assert "Exchange" not in plan and "BroadcastHashJoin" in plan
+
+
+@pytest.mark.parametrize("query", [prices.price_corrections, evaluation.prediction_outcomes])
 def test_repeats_of_a_key_are_dropped_before_the_shuffle(spark, small_data, query):
     assert re.search(r"row_number\(\), 1, Partial", physical_plan(query(spark, small_data)))
 

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.helpers import (
     RUN_AT,
-    STORED_AT,
     assert_same_rows,
-    day,
     frame,
     keyed,
+    physical_plan,
     price_frame,
     price_rows,
     tuples,
@@ -23,89 +22,98 @@ from tickwright.plans.tables import create_core_tables, describe_tables
 from tickwright.queries.operations import init_tables
 from tickwright.schemas import CORE_TABLES, RUN_LOGS, TICKER_PRICES
 from tickwright.session import run_together
-from tickwright.sources.scratch import materialise, scratch_scope
+from tickwright.sources import files, scratch
+from tickwright.sources.scratch import broadcast_if_small, materialise, scratch_scope
 from tickwright.sources.store import Store
 
 
-@pytest.mark.parametrize("write", [Store.upsert, Store.rewrite, Store.patch])
-def test_batch_replaces_values_and_keeps_created_at(spark, store, write):
-    store.replace(TICKER_PRICES, price_frame(spark, A=[10.0], B=[20.0]))
-    batch = price_frame(spark, A=[None, math.inf, 12.0])
-    for _ in range(2):
-        write(store, TICKER_PRICES, batch, RUN_AT)
-        stored = store.read(TICKER_PRICES)
-        assert tuples(stored, "ticker", "price_date", "adjusted_close", "created_at") == [
-            ("A", day(0), None, STORED_AT),
-            ("A", day(1), None, RUN_AT),
-            ("A", day(2), 12.0, RUN_AT),
-            ("B", day(0), 20.0, STORED_AT),
-        ]
-
-
-@pytest.mark.parametrize("days, kind", [(1, "patch"), (8, "snapshot")])
-def test_an_upsert_rewrites_the_table_only_for_a_large_batch(spark, store, days, kind):
-    store.replace(TICKER_PRICES, price_frame(spark, A=[1.0] * 10, B=[math.nan]))
-    store.upsert(TICKER_PRICES, price_frame(spark, A=[2.0] * days), RUN_AT)
-    assert Path(store.path("tables", TICKER_PRICES.name, f"00000002-{kind}")).is_dir()
-    expected = price_frame(spark, A=[2.0] * days + [1.0] * (10 - days), B=[None])
-    assert_same_rows(store.read(TICKER_PRICES), expected)
-
-
-@pytest.mark.parametrize(
-    "share, kinds",
-    [
-        (1.5, ["patch", "patch", "snapshot", "patch"]),
-        (100, ["patch", "patch", "rollup", "patch", "rollup", "patch"]),
-    ],
-)
-@pytest.mark.parametrize("limit", [0, 2**20], ids=["merged", "broadcast"])
-def test_patches_are_folded_by_weight_and_rolled_up_by_number(spark, store, share, kinds, limit):
-    store = replace(store, max_patches=2, max_patch_share=share, max_broadcast_bytes=limit)
-    store.replace(TICKER_PRICES, price_frame(spark, A=[0.0]))
-    for number in (1, 2, 3, 4):
-        batch = price_frame(spark, A=[float(number)], **{f"N{number}": [9.0]})
-        store.patch(TICKER_PRICES, batch, RUN_AT)
-        rows = keyed(store.read(TICKER_PRICES), "ticker")
-        assert (len(rows), rows["A"].adjusted_close) == (number + 1, number)
-        assert (rows["A"].created_at, rows["N1"].created_at) == (STORED_AT, RUN_AT)
-
-    folders = sorted(Path(store.path("tables", TICKER_PRICES.name)).glob("0*"))
-    assert [folder.name.split("-")[1] for folder in folders[1:]] == kinds
-    assert len(store.superseded(TICKER_PRICES)) == (3 if "snapshot" in kinds else 0)
+@pytest.mark.parametrize("run_time", [RUN_AT, None], ids=["run_time", "own_stamps"])
+@pytest.mark.parametrize("start", ["seeded", "whole", "one_bucket", "many_buckets"])
+def test_every_write_and_read_path_gives_the_same_rows(spark, tmp_path, start, run_time):
+    table = replace(TICKER_PRICES, bucketed=start != "whole")
+    stored = price_rows(A=[10.0], B=[math.nan] + [20.0] * 400)
+    store = Store(spark, str(tmp_path / "store"), str(tmp_path), 1 if start == "one_bucket" else 8)
+    if start == "seeded":
+        write_table(tmp_path, table, stored)
+    else:
+        store.replace(table, frame(spark, table, *stored))
+
+    own_stamp = RUN_AT.replace(day=9)
+    for closes in ([None], [None, math.inf] + [12.0] * 500):
+        batch = [row | {"created_at": own_stamp} for row in price_rows(A=closes)]
+        store.upsert(table, frame(spark, table, *batch), run_time)
+        merged = price_rows(A=[None, None, *closes[2:]][: len(closes)], B=[None] + [20.0] * 400)
+        for row in merged[1 : len(closes)]:
+            row["created_at"] = run_time or own_stamp
+        expected = frame(spark, table, *merged)
+        assert_same_rows(store.read(table), expected)
+        assert_same_rows(store.read(table, only=expected.select("ticker")), expected)
+    replace(store, buckets=3).compact(table)
+    assert_same_rows(store.read(table, only=expected.select("ticker")), expected)
+
+
+def test_a_one_ticker_batch_reads_and_rewrites_only_its_partitions(spark, store):
+    series = {f"T{number}": [1.0] * 400 for number in range(30)}
+    store.replace(TICKER_PRICES, price_frame(spark, **series).repartition("ticker"))
+    before = set(store.read(TICKER_PRICES).inputFiles())
+    batch = price_frame(spark, T0=[2.0])
+    store.upsert(TICKER_PRICES, batch, RUN_AT)
+
+    (outdated,) = before - set(store.read(TICKER_PRICES).inputFiles())
+    assert store.superseded(TICKER_PRICES) == [str(Path(urlparse(outdated).path).parent)]
+    assert ("T0",) in tuples(store.written_since(TICKER_PRICES, 1), "ticker")
+    assert store.written_since(TICKER_PRICES, 2).isEmpty()
     narrowed = store.read(TICKER_PRICES, only=batch.select("ticker"))
-    assert tuples(narrowed, "ticker", "adjusted_close") == [("A", 4), ("N4", 9)]
+    assert (narrowed.count(), len(narrowed.inputFiles()), len(before)) == (400, 2, 16)
+    assert "PartitionFilters: [isnotnull(bucket" in physical_plan(narrowed)
+
+    store.upsert(TICKER_PRICES, batch.limit(0), RUN_AT)
+    assert store.version(TICKER_PRICES) == 2
+
+
+def test_a_long_history_of_commits_is_probed_and_not_listed(spark, store, monkeypatch):
+    store.replace(RUN_LOGS, frame(spark, RUN_LOGS, {"log_id": 1}))
+    markers = Path(store.path("tables", RUN_LOGS.name, "_committed"))
+    for version in range(2, 10_001):
+        (markers / f"{version:08d}").hardlink_to(markers / "00000001")
+    probes = []
+
+    def counting(spark, location, exists=files.exists):
+        probes.append(location)
+        return exists(spark, location)
+
+    monkeypatch.setattr(files, "exists", counting)
+    monkeypatch.delattr(files, "list_names")
+    assert store.read(RUN_LOGS).count() == 1 and len(probes) < 30
+    assert store.version(RUN_LOGS) == 10_000
 
 
-@pytest.mark.parametrize("write", [Store.upsert, Store.rewrite, Store.patch])
+@pytest.mark.parametrize("write", [Store.upsert, Store.replace, Store.append])
 def test_a_failed_write_leaves_the_table_whole(spark, store, write):
     before = price_frame(spark, A=[1.0, 2.0])
     store.replace(TICKER_PRICES, before)
     failing = store.read(TICKER_PRICES).withColumn("volume", F.raise_error(F.lit("disk full")))
     with pytest.raises(PySparkException, match="disk full"):
-        write(store, TICKER_PRICES, failing, RUN_AT)
+        write(store, TICKER_PRICES, failing)
     assert_same_rows(store.read(TICKER_PRICES), before)
-    write(store, TICKER_PRICES, price_frame(spark, B=[3.0]), RUN_AT)
+    store.upsert(TICKER_PRICES, price_frame(spark, B=[3.0]), RUN_AT)
     assert store.read(TICKER_PRICES).count() == 3
 
 
-def patch_and_compact(store, table, batch, run_time):
-    store.patch(table, batch, run_time)
-    store.compact(table)
-
-
-@pytest.mark.parametrize("write", [Store.rewrite, patch_and_compact])
-def test_a_snapshot_keeps_each_tickers_days_in_one_file(spark, store, many_slices, write):
-    series = {f"T{number}": [1.0] * 20 for number in range(10)}
-    store.replace(TICKER_PRICES, price_frame(spark, **series).repartition(4))
-    write(store, TICKER_PRICES, price_frame(spark, T0=[2.0] * 30), RUN_AT)
+def test_a_merge_keeps_each_tickers_year_in_one_file(spark, tmp_path, many_slices):
+    rows = price_rows(**{f"T{number}": [1.0] * 20 for number in range(10)})
+    for part in range(4):
+        write_table(tmp_path, TICKER_PRICES, rows[part::4], part=f"part-{part}")
+    store = Store(spark, str(tmp_path / "store"), str(tmp_path), buckets=2)
+    store.upsert(TICKER_PRICES, price_frame(spark, T0=[2.0] * 30), RUN_AT)
     placed = store.read(TICKER_PRICES).select("ticker", F.input_file_name().alias("file"))
     assert len(keyed(placed.distinct(), "ticker")) == 10
-    assert placed.select("file").distinct().count() > 1
+    assert placed.select("file").distinct().count() > 2
 
 
 def test_files_without_a_commit_marker_are_not_read(spark, store):
     store.replace(TICKER_PRICES, price_frame(spark, A=[1.0]))
-    orphan = store.path("tables", TICKER_PRICES.name, "00000002-snapshot")
+    orphan = store.path("tables", TICKER_PRICES.name, "commit=00000002-x/bucket=0/year=2021")
     price_frame(spark, B=[2.0]).write.parquet(orphan)
     assert tuples(store.read(TICKER_PRICES), "ticker") == [("A",)]
 
@@ -139,7 +147,8 @@ def test_creating_tables_twice_changes_nothing(spark, store):
     assert set(Path(store.root).rglob("*")) == written
     sizes = dict(tuples(describe_tables(store), "table_name", "row_count"))
     assert sizes == {table.name: int(table is TICKER_PRICES) for table in CORE_TABLES}
-    assert math.isnan(store.read(TICKER_PRICES).first().adjusted_close)
+    as_written = spark.read.parquet(*store.read(TICKER_PRICES).inputFiles())
+    assert math.isnan(as_written.first().adjusted_close)
 
 
 def test_sample_tables_have_their_declared_columns(spark, small_data):
@@ -156,3 +165,14 @@ def test_a_scratch_scope_removes_only_what_was_made_inside(spark):
         (inside,) = run_together(spark, lambda: file_of(materialise(spark.range(3))))
         assert inside.exists()
     assert outside.exists() and not inside.exists()
+
+
+def test_only_a_side_that_measures_small_is_broadcast(spark, monkeypatch, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 1000)
+
+    def is_broadcast(rows: int, extra_bytes=None) -> bool:
+        side = broadcast_if_small(spark.range(rows), extra_bytes)
+        return "BroadcastHashJoin" in physical_plan(spark.range(9).join(side, "id"))
+
+    assert is_broadcast(5) and not is_broadcast(50) and not is_broadcast(5, F.lit(500))

@@ -14,6 +14,7 @@ from tests.helpers import (
     document,
     fact,
     feed_row,
+    frame,
     page,
     price_rows,
     random_walk,
@@ -118,6 +119,18 @@ def test_a_batch_that_failed_halfway_is_finished_on_restart(seeded):
     assert seeded.read(schemas.STOCKS).count() == 4
 
 
+def test_an_unchanged_redelivery_writes_no_price_or_indicator(seeded):
+    def deliver(number: int, run_day: int, close: str) -> list[int]:
+        rows = [feed_row(number, "AAA", str(day(3)), close, run_day)]
+        feed = land(seeded, schemas.PRICE_FEED, rows)
+        follow_prices(seeded, feed, [indicator_view()], RUN_AT).awaitTermination()
+        return [seeded.version(t) for t in (schemas.TICKER_PRICES, schemas.TECHNICAL_FEATURES)]
+
+    assert deliver(1, 17, "60") == deliver(3, 19, "60.0") == [1, 1]
+    # The redelivery still outranks a run that comes in after it.
+    assert deliver(2, 18, "61") == [1, 1]
+
+
 def test_streamed_forecasts_use_the_model_fitted_beforehand(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     quiet = f"SELECT ticker FROM stocks ANTI JOIN ({prices_sql.ACCEPTED_FEED}) USING (ticker)"
@@ -169,12 +182,11 @@ def test_a_newer_forecast_can_empty_a_week(seeded):
 
 
 def test_a_late_forecast_never_displaces_one_that_replaced_another(seeded):
-    store = replace(seeded, max_patch_share=0)
     for number, hour in enumerate([1, 5, 3]):
         key = {"ticker": "AAA", "prediction_date": day(3), "model_name": "m"}
         rows = [{"prediction_id": number, **key, "created_at": datetime(2021, 6, 1, hour)}]
-        follow_accuracy(store, land(store, schemas.MODEL_PREDICTIONS, rows)).awaitTermination()
-    assert tuples(store.read(schemas.FORECAST_OUTCOMES), "prediction_id") == [(1,)]
+        follow_accuracy(seeded, land(seeded, schemas.MODEL_PREDICTIONS, rows)).awaitTermination()
+    assert tuples(seeded.read(schemas.FORECAST_OUTCOMES), "prediction_id") == [(1,)]
 
 
 def test_a_forecast_is_judged_once_its_next_price_has_come(seeded):
@@ -187,9 +199,15 @@ def test_a_forecast_is_judged_once_its_next_price_has_come(seeded):
     assert deliver(2, on=39, said="UP") == []
     assert deliver(1, on=39, said="DOWN") == []
     next_day = {"ticker": "AAA", "price_date": day(40), "adjusted_close": 1e4}
-    write_table(seeded.seed, schemas.TICKER_PRICES, [next_day], part="next-day")
+    seeded.upsert(schemas.TICKER_PRICES, frame(seeded.spark, schemas.TICKER_PRICES, next_day))
     assert deliver(3, on=40, said="UP") == [(1, 1)]
-    assert tuples(seeded.read(schemas.PENDING_FORECASTS), "prediction_id") == [(3,)]
+    waiting = seeded.read(schemas.FORECAST_OUTCOMES).where("actual_direction IS NULL")
+    assert tuples(waiting, "prediction_id") == [(3,)]
+
+    # An outdated forecast changes nothing, and without new prices none that waits is rewritten.
+    writes = seeded.version(schemas.FORECAST_OUTCOMES)
+    assert deliver(0, on=39, said="DOWN") == [(1, 1)]
+    assert seeded.version(schemas.FORECAST_OUTCOMES) == writes
 
 
 def test_job_counts_survive_a_replayed_batch(seeded, monkeypatch):
@@ -197,15 +215,15 @@ def test_job_counts_survive_a_replayed_batch(seeded, monkeypatch):
         at = datetime(2021, 6, 1, hour)
         return {"log_id": number, "job_name": job, "status": status, "created_at": at}
 
-    def patch_then_fail(store, table, batch, patch=Store.patch):
-        patch(store, table, batch)
+    def upsert_then_fail(store, table, batch, upsert=Store.upsert):
+        upsert(store, table, batch)
         raise OSError("stopped before the checkpoint")
 
     first = [line(1, "a", "STARTED", 5), line(2, "a", "SUCCESS", 5), line(3, "b", "STARTED", 1)]
     follow_job_status(seeded, land(seeded, schemas.RUN_LOGS, first)).awaitTermination()
     late = land(seeded, schemas.RUN_LOGS, [line(4, "a", "FAILED", 2), line(5, "c", "done", 9)])
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(Store, "patch", patch_then_fail)
+        patched.setattr(Store, "upsert", upsert_then_fail)
         follow_job_status(seeded, late).awaitTermination()
     follow_job_status(seeded, late).awaitTermination()
     assert_matches(seeded, seeded.read(schemas.JOB_STATUS), streams_sql.JOB_STATUS)

@@ -2,14 +2,18 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import RUN_AT, day, keyed, price_frame, random_walk, tuples
+from tests.helpers import RUN_AT, day, keyed, price_frame, random_walk, run_sql, tuples
 from tickwright.models.estimators import RIDGE, ForestDirection, LinearReturn, LogisticDirection
 from tickwright.models.tasks import DIRECTION, RETURN
 from tickwright.plans.forecasts import append_forecasts, forecast_direction, forecast_return
 from tickwright.plans.indicators import read_feature_rows
 from tickwright.plans.lookups import model_status
-from tickwright.plans.saved_models import NoSavedModelError, served_model
+from tickwright.plans.saved_models import NoSavedModelError, served_model, serving_status
 from tickwright.plans.training import train_models
+from tickwright.queries import forecasting
+from tickwright.queries.datasets_sql import DIRECTION_ROWS, RETURN_ROWS
+from tickwright.queries.market_sql import LATEST_FEATURES
+from tickwright.queries.workspace import EARLIER_RUN_TIME
 from tickwright.schemas import (
     MODEL_PREDICTIONS,
     MODEL_RUNS,
@@ -80,6 +84,61 @@ def test_a_cutoff_tests_the_candidates_on_later_days_only(spark, store, task):
     assert dict(store.read(MODEL_RUNS).first().params)["split"] == f"tested from {day(80)}"
 
 
+def test_after_a_repeat_the_served_model_is_the_recorded_one(spark, store):
+    store.replace(TICKER_PRICES, price_frame(spark, A=random_walk(1, 100)))
+    for cutoff in (None, day(80)):
+        scores = train_models(store, RETURN, read_feature_rows(store), RUN_AT, [RIDGE], cutoff)
+    (record,), (score,) = store.read(MODEL_RUNS).collect(), scores.collect()
+    served = keyed(serving_status(store), "task")[RETURN.name]
+    assert (served.model_path, served.train_rows) == (record.model_path, 49)
+    assert dict(record.metrics)["rmse"] == score.rmse
+
+
+@pytest.mark.parametrize(
+    "query, task, sql, names",
+    [
+        (forecasting.train_direction_models, DIRECTION, DIRECTION_ROWS, 2),
+        (forecasting.train_return_models, RETURN, RETURN_ROWS, 3),
+    ],
+    ids=["direction", "return"],
+)
+def test_the_real_candidates_compete_on_one_split(spark, small_data, query, task, sql, names):
+    scores = list(keyed(query(spark, small_data), "model_name").values())
+    size = run_sql(sql, small_data).num_rows
+    assert len(scores) == names and any("forest" in row.model_name for row in scores)
+    for row in scores:
+        assert row.dataset_rows == row.train_rows + row.test_rows == size
+        assert row.test_rows == scores[0].test_rows == pytest.approx(size / 5, rel=0.15)
+    best = min(scores, key=lambda row: task.loss(row[task.deciding_metric]))
+    assert [row for row in scores if row.is_best] == [best]
+
+
+def test_the_winners_score_every_tickers_newest_row(spark, small_data):
+    found = keyed(forecasting.score_latest_predictions(spark, small_data), "ticker", "task")
+    newest = run_sql(LATEST_FEATURES, small_data).to_pylist()
+    assert len(found) == 2 * len(newest)
+    for row in newest:
+        direction, change = (found[row["ticker"], task.name] for task in (DIRECTION, RETURN))
+        assert direction.prediction_date == change.prediction_date == row["price_date"]
+        is_scored = (direction.confidence is not None, change.predicted_return is not None)
+        assert is_scored == (row["is_complete"],) * 2
+
+
+def test_the_serving_status_follows_each_save(spark, small_data):
+    rows = keyed(forecasting.served_model_status(spark, small_data), "moment", "task")
+    up, moves = (run_sql(sql, small_data).num_rows for sql in (DIRECTION_ROWS, RETURN_ROWS))
+    classifier = (True, "logistic_regression", EARLIER_RUN_TIME, up)
+    shown = {k: (r.model_exists, r.model_name, r.saved_at, r.train_rows) for k, r in rows.items()}
+    assert shown == {
+        ("empty", DIRECTION.name): (False, None, None, None),
+        ("empty", RETURN.name): (False, None, None, None),
+        ("first", DIRECTION.name): classifier,
+        ("first", RETURN.name): (True, "ridge_regression", EARLIER_RUN_TIME, moves),
+        ("replaced", DIRECTION.name): classifier,
+        ("replaced", RETURN.name): (True, "linear_regression", RUN_AT, moves),
+    }
+
+
 def test_a_failed_training_leaves_the_served_model(trained, monkeypatch):
     store, _ = trained
     before = served_model(store, RETURN)
@@ -87,7 +146,7 @@ def test_a_failed_training_leaves_the_served_model(trained, monkeypatch):
     def fail(*_, **__):
         raise OSError("storage went away")
 
-    monkeypatch.setattr(Store, "append", fail)
+    monkeypatch.setattr(Store, "upsert", fail)
     with pytest.raises(OSError):
         later = RUN_AT.replace(day=8)
         train_models(store, RETURN, read_feature_rows(store), later, CANDIDATES[RETURN][::-1])

@@ -12,19 +12,19 @@ from pyspark.sql import DataFrame
 from tickwright import schemas
 from tickwright.functions.dates import utc_now
 from tickwright.functions.numbers import with_finite_numbers
+from tickwright.models.estimators import ForestTuning, tuned_candidates
 from tickwright.models.tasks import DIRECTION, RETURN
-from tickwright.operators.price_feed import HISTORY_START
 from tickwright.operators.risk import RiskSettings
 from tickwright.plans import filings, forecasts, indicators, lookups, prices, reports, risk
 from tickwright.plans.refresh import RefreshOptions, refresh
-from tickwright.plans.saved_models import served_model
+from tickwright.plans.saved_models import served_model, serving_status
 from tickwright.plans.tables import create_core_tables
 from tickwright.plans.training import serve_linear_models, train_models
 from tickwright.session import start_session
-from tickwright.sources.filing_files import read_directory_files, read_document_files
+from tickwright.sources.landing import Downloads, Landing, read_landed
 from tickwright.sources.scratch import scratch_scope
 from tickwright.sources.store import Store
-from tickwright.sources.tables import read_checked, stream_table
+from tickwright.sources.tables import stream_table
 from tickwright.sources.vendor_files import read_vendor_files
 from tickwright.streaming.filings import follow_filings
 from tickwright.streaming.monitoring import follow_accuracy, follow_job_status
@@ -58,6 +58,7 @@ _LOOKUPS = {
     "direction-scores": lookups.classification_metrics,
     "return-scores": lookups.regression_metrics,
     "models": lookups.model_status,
+    "served": serving_status,
     "best-models": lookups.best_models,
     "leaderboard": lookups.run_leaderboard,
     "risk": lookups.latest_portfolio_risk,
@@ -66,6 +67,12 @@ _LOOKUPS = {
     "log": lookups.recent_run_logs,
     "runs": lookups.run_outcomes,
 }
+# Lookups are printed in the order of those of these columns that they have.
+_PRINT_ORDER = (
+    "depth experiment ticker row_no task model_name job_name prediction_date gap_start started_at"
+).split()
+# These number their rows across all tickers.
+_LISTINGS = (lookups.newest_indicators, lookups.fundamentals_listing, lookups.recent_run_logs)
 
 _SWITCH = {"action": "store_true"}
 _RISK_OPTIONS = {
@@ -77,20 +84,30 @@ _RISK_OPTIONS = {
     }
     for setting in fields(RiskSettings)
 }
+_FOREST_OPTIONS = {
+    f"--{setting.name.replace('_', '-')}": {
+        "type": int,
+        "default": setting.default,
+        "metavar": "N",
+        "help": "divides the forests' work (default: %(default)s)",
+    }
+    for setting in fields(ForestTuning)
+}
 _OPTIONS = {
     "task": {"choices": _TASKS},
     "table": {"choices": _TABLES, "metavar": "table", "help": "name of a stored table"},
     "export": {"choices": _EXPORTS},
     "stream": {"choices": ("prices", "quotes", "filings", "accuracy", "job-status")},
     "--landing": {"required": True, "help": "folder of input tables, each as <name>.parquet"},
-    "--files": {**_SWITCH, "help": "the landing folder holds downloaded files, not tables"},
+    "--files": {**_SWITCH, "help": "read downloads in prices/, directory/ and documents/"},
+    "--feed-files": {**_SWITCH, "help": "read CSV files with ticker, run_date and ingest_seq"},
     "--tickers": {"nargs": "+", "help": "only these tickers (default: all)"},
-    "--start": {"type": date.fromisoformat, "default": HISTORY_START, "help": "first price date"},
+    "--start": {"type": date.fromisoformat, "help": "first price date"},
     "--end": {"type": date.fromisoformat, "help": "first price date to leave out"},
     "--run-time": {"type": datetime.fromisoformat, "help": "identifies the run (default: now)"},
     "--independent-fields": {**_SWITCH, "help": "keep figures that a restatement left out"},
     "--cutoff": {"type": date.fromisoformat, "help": "test from this day on, not on shuffled rows"},
-    "--changed-only": {**_SWITCH, "help": "store just the indicators that the feed made stale"},
+    "--changed-only": {**_SWITCH, "help": "store just the rows that the feed made stale"},
     "--retrain": {**_SWITCH, "help": "train new models before forecasting"},
     "--no-forecasts": {**_SWITCH, "help": "skip scoring"},
     "--no-reports": {**_SWITCH, "help": "skip the reports"},
@@ -104,7 +121,8 @@ _OPTIONS = {
     "--interval": {"help": "keep running, e.g. '1 minute' (default: drain the input and end)"},
     "--files-per-batch": {"type": int, "help": "most input files in one micro-batch"},
     "--limit": {"type": int, "default": argparse.SUPPRESS, "help": "rows to look back over"},
-    "--rows": {"type": int, "default": 100, "help": "rows to print (default: %(default)s)"},
+    "--rows": {"type": int, "help": "most rows to print (default: all)"},
+    **_FOREST_OPTIONS,
     **_RISK_OPTIONS,
 }
 
@@ -114,7 +132,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments.run_time = getattr(arguments, "run_time", None) or utc_now()
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tickwright").setLevel(logging.INFO)
-    store = Store(start_session(), arguments.store, arguments.seed)
+    store = Store(start_session(), arguments.store, arguments.seed, arguments.buckets)
     with scratch_scope(store.spark):
         arguments.run(store, arguments)
 
@@ -123,22 +141,23 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickwright", description=__doc__)
     parser.add_argument("--store", required=True, help="folder of the tables, exports and models")
     parser.add_argument("--seed", help="read-only folder of tables that the store starts from")
+    parser.add_argument("--buckets", type=int, default=Store.buckets, help="of each large table")
     commands = parser.add_subparsers(required=True, metavar="command")
     _add(commands, "init", _init)
     load_options = ("--landing", "--files", "--tickers", "--run-time")
-    _add(commands, "load-prices", _load_prices, *load_options, "--start", "--end")
+    _add(commands, "load-prices", _load_prices, *load_options, "--feed-files", "--start", "--end")
     _add(commands, "build-indicators", _build_indicators, "--run-time")
     filing_options = ("--independent-fields", "--no-ticker-files")
     _add(commands, "load-filings", _load_filings, *load_options, *filing_options)
     _add(commands, "summarise-filings", _summarise_filings)
-    _add(commands, "train", _train, "task", "--run-time", "--cutoff")
-    _add(commands, "first-models", _first_models)
+    _add(commands, "train", _train, "task", "--run-time", "--cutoff", *_FOREST_OPTIONS)
+    _add(commands, "first-models", _first_models, "--run-time")
     _add(commands, "forecast", _forecast, "--run-time")
     _add(commands, "risk", _risk, "--landing", "--run-time", *_RISK_OPTIONS)
     _add(commands, "curves", _curves, "--landing")
     _add(commands, "reports", _reports, "--tickers")
     skips = ("--no-forecasts", "--no-reports", "--no-ticker-files")
-    switches = ("--retrain", "--changed-only", *skips)
+    switches = ("--files", "--retrain", "--changed-only", *skips, *_FOREST_OPTIONS)
     _add(commands, "refresh", _refresh, "--landing", "--run-time", *switches, *_RISK_OPTIONS)
     stream_options = ("--landing", "--views", "--interval", "--files-per-batch")
     _add(commands, "follow", _follow, "stream", *stream_options)
@@ -169,8 +188,8 @@ def _init(store: Store, _: Arguments) -> None:
 
 
 def _load_prices(store: Store, arguments: Arguments) -> None:
-    """Load the raw price feed, or with --files the vendor's CSV files."""
-    if arguments.files:
+    """Load the raw price feed, or with --files the vendor's CSV files in prices/ticker=<name>/."""
+    if arguments.feed_files:
         feed = read_vendor_files(store.spark, arguments.landing)
     else:
         feed = _landed(store, arguments, schemas.PRICE_FEED)
@@ -185,16 +204,9 @@ def _build_indicators(store: Store, arguments: Arguments) -> None:
 
 
 def _load_filings(store: Store, arguments: Arguments) -> None:
-    """Load the ticker directory and the companies' documents.
-
-    With --files, the JSON files lie in directory/ and documents/ under the landing folder.
-    """
-    if arguments.files:
-        pages = read_directory_files(store.spark, f"{arguments.landing}/directory")
-        documents = read_document_files(store.spark, f"{arguments.landing}/documents")
-    else:
-        pages = _landed(store, arguments, schemas.TICKER_DIRECTORY)
-        documents = _landed(store, arguments, schemas.COMPANY_FACTS)
+    """Load the ticker directory and the companies' documents."""
+    pages = _landed(store, arguments, schemas.TICKER_DIRECTORY)
+    documents = _landed(store, arguments, schemas.COMPANY_FACTS)
     batch = filings.load_filings(
         store, pages, documents, arguments.run_time, arguments.tickers, arguments.independent_fields
     )
@@ -210,13 +222,14 @@ def _train(store: Store, arguments: Arguments) -> None:
     """Train a task's candidates, record the runs and serve the best."""
     features = indicators.read_feature_rows(store)
     task = _TASKS[arguments.task]
-    scores = train_models(store, task, features, arguments.run_time, cutoff=arguments.cutoff)
+    candidates = tuned_candidates(task, _settings(ForestTuning, arguments))
+    scores = train_models(store, task, features, arguments.run_time, candidates, arguments.cutoff)
     scores.show(truncate=False)
 
 
-def _first_models(store: Store, _: Arguments) -> None:
+def _first_models(store: Store, arguments: Arguments) -> None:
     """Serve a logistic and a ridge model, fitted on all rows, so that forecasts can start."""
-    serve_linear_models(store)
+    serve_linear_models(store, arguments.run_time)
 
 
 def _forecast(store: Store, arguments: Arguments) -> None:
@@ -227,7 +240,7 @@ def _forecast(store: Store, arguments: Arguments) -> None:
 def _risk(store: Store, arguments: Arguments) -> None:
     """Measure, grade and store the risk of every portfolio."""
     holdings = _landed(store, arguments, schemas.HOLDINGS)
-    risk.measure_risk(store, holdings, arguments.run_time, _risk_settings(arguments))
+    risk.measure_risk(store, holdings, arguments.run_time, _settings(RiskSettings, arguments))
 
 
 def _curves(store: Store, arguments: Arguments) -> None:
@@ -249,9 +262,10 @@ def _refresh(store: Store, arguments: Arguments) -> None:
         forecasts=not arguments.no_forecasts,
         reports=not arguments.no_reports,
         ticker_files=not arguments.no_ticker_files,
-        risk=_risk_settings(arguments),
+        risk=_settings(RiskSettings, arguments),
+        forests=_settings(ForestTuning, arguments),
     )
-    refresh(store, arguments.landing, arguments.run_time, options)
+    refresh(store, _landing(arguments), arguments.run_time, options)
 
 
 def _follow(store: Store, arguments: Arguments) -> None:
@@ -291,7 +305,7 @@ def _export(store: Store, arguments: Arguments) -> None:
 
 
 def _compact(store: Store, arguments: Arguments) -> None:
-    """Fold a table into one snapshot, and print the folders that it no longer needs."""
+    """Write a table anew, and print the folders that it no longer needs."""
     table = _TABLES[arguments.table]
     store.compact(table)
     for folder in store.superseded(table):
@@ -300,24 +314,34 @@ def _compact(store: Store, arguments: Arguments) -> None:
 
 def _show(store: Store, arguments: Arguments) -> None:
     given = {name: value for name, value in vars(arguments).items() if name in ("tickers", "limit")}
-    _print(arguments.lookup(store, **given).limit(arguments.rows))
+    rows = arguments.lookup(store, **given)
+    order = ["row_no"] if arguments.lookup in _LISTINGS else _PRINT_ORDER
+    _print(rows, [name for name in order if name in rows.columns], arguments.rows)
 
 
 def _show_table(store: Store, arguments: Arguments) -> None:
-    """The first rows by key of any stored table, such as price_quarantine or current_risk."""
+    """The rows of any stored table by key, such as price_quarantine or current_risk."""
     table = _TABLES[arguments.table]
-    _print(store.read(table).orderBy(*(table.key or table.columns)).limit(arguments.rows))
+    _print(store.read(table), table.key, arguments.rows)
 
 
-def _print(rows: DataFrame) -> None:
+def _print(rows: DataFrame, order: Sequence[str], limit: int | None) -> None:
+    """Print rows in order, fetching one partition at a time. The other columns break ties."""
+    ordered = rows.orderBy(*dict.fromkeys([*order, *rows.columns]))
+    shown = with_finite_numbers(ordered if limit is None else ordered.limit(limit))
     record = "to_json(struct(*), map('ignoreNullFields', 'false'))"
-    for (line,) in with_finite_numbers(rows).selectExpr(record).collect():
+    for (line,) in shown.selectExpr(record).toLocalIterator():
         print(line)
 
 
+def _landing(arguments: Arguments) -> Landing:
+    is_downloaded = getattr(arguments, "files", False)
+    return Downloads.under(arguments.landing) if is_downloaded else arguments.landing
+
+
 def _landed(store: Store, arguments: Arguments, table: schemas.Table) -> DataFrame:
-    return read_checked(store.spark, arguments.landing, table)
+    return read_landed(store, _landing(arguments), table, arguments.run_time)
 
 
-def _risk_settings(arguments: Arguments) -> RiskSettings:
-    return RiskSettings(**{s.name: getattr(arguments, s.name) for s in fields(RiskSettings)})
+def _settings(kind: type, arguments: Arguments):
+    return kind(**{setting.name: getattr(arguments, setting.name) for setting in fields(kind)})

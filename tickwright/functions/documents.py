@@ -31,6 +31,11 @@ def parse_json_object(text: Column, sql_type: str, if_misshapen: Column | None =
     return F.transform(F.array(envelope), unwrapped)[0]
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether a text is one complete JSON object; false for null."""
+    return parse_json_object(text, "struct<cik: string>").isNotNull()
+
+
 def json_members(text: Column) -> Column:
     """A JSON object's members as a map to their unparsed text, or null for any other value."""
     return F.from_json(text, "map<string, string>")

@@ -10,16 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwright.functions.numbers import ratio
-from tickwright.operators.indicators import (
-    closes,
-    with_indicators,
-    with_next_close,
-    with_rolling_indicators,
-)
+from tickwright.operators.indicators import closes, with_indicators, with_next_close
 from tickwright.operators.ordering import exact_quantiles
 from tickwright.schemas import FEATURES, PRICE_KEY
 
-_DECIDING_FEATURES = ("log_return", "volatility_30", "rsi_14")
 _QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 _PROFILE_QUANTILES = {"p01": 0.01, **_QUARTILES, "p99": 0.99}
 # Keeps an estimate within 0.02% of the ranks at 99% confidence, in some 400 kB per sketch.
@@ -29,17 +23,8 @@ _MERGE_GROUPS = 256
 
 def feature_rows(prices: DataFrame) -> DataFrame:
     """Every price row's twelve features, with the date and close of the ticker's next row."""
-    return _narrowed(with_indicators(with_next_close(closes(prices))))
-
-
-def deciding_feature_rows(prices: DataFrame) -> DataFrame:
-    """`feature_rows` with only three features, for work that needs just the labels.
-
-    The other nine exist wherever the longest volatility does, so the same rows prove complete.
-    The plan then needs half the windows and no Python.
-    """
-    rolled = with_rolling_indicators(with_next_close(closes(prices)))
-    return _narrowed(rolled.drop(*(name for name in FEATURES if name not in _DECIDING_FEATURES)))
+    rows = with_indicators(with_next_close(closes(prices)))
+    return rows.select(*PRICE_KEY, "adjusted_close", *FEATURES, "next_date", "next_adjusted_close")
 
 
 def direction_rows(features: DataFrame, drop_unlabelled: bool = False) -> DataFrame:
@@ -113,15 +98,5 @@ def sketched_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _features_in(rows: DataFrame) -> list[str]:
-    return [name for name in FEATURES if name in rows.columns]
-
-
-def _narrowed(rows: DataFrame) -> DataFrame:
-    return rows.select(
-        *PRICE_KEY, "adjusted_close", *_features_in(rows), "next_date", "next_adjusted_close"
-    )
-
-
 def _complete(rows: DataFrame, also_required: Sequence[str]) -> DataFrame:
-    return rows.dropna(subset=[*_features_in(rows), *also_required])
+    return rows.dropna(subset=[*FEATURES, *also_required])

@@ -20,19 +20,31 @@ from pyspark.sql import functions as F
 from tickwright.models.forecasters import ForestForecaster, LinearForecaster, with_feature_vector
 from tickwright.models.moments import Moments, NoTrainingRowsError, standardised, training_moments
 from tickwright.models.splits import SEED, balanced_weight
-from tickwright.models.tasks import DIRECTION, RETURN
-from tickwright.schemas import FEATURES
+from tickwright.models.tasks import DIRECTION, RETURN, Task
+from tickwright.schemas import FEATURES, PRICE_KEY
 from tickwright.session import run_together
 
 # Relative to the largest, a variance this small is only a rounding residue.
 _NO_VARIANCE = 1e-13
 
-_TREES_PER_GROVE = 25
-# Caching each row's node spares the walk from the root at every level. The memory limit is for
-# one task's split histograms.
-_GROVE_TUNING = {"cacheNodeIds": True, "checkpointInterval": -1, "maxMemoryInMB": 32}
-# Every task sends a full set of split histograms, which only pays from about this many rows.
-_MIN_ROWS_PER_FOREST_TASK = 50_000
+
+@dataclass(frozen=True)
+class ForestTuning:
+    """How a forest's work is divided. Every tree sees all rows, whatever is set here.
+
+    A forest grows as concurrent MLlib fits ("groves") of `trees_per_grove` trees. Small groves keep
+    their split histograms in the processor's cache, but each passes over the rows once per level.
+    Where the rows outgrow the cluster's memory, use one grove and a large `histogram_mb`.
+
+    The rows are hashed by key into `partitions`, by default enough for the groves together to fill
+    the cluster. Bootstrap samples are drawn per partition, so set it for the same trees anywhere.
+    Each row's place in the trees is checkpointed every `checkpoint_interval` passes.
+    """
+
+    trees_per_grove: int = 25
+    histogram_mb: int = 32
+    partitions: int | None = None
+    checkpoint_interval: int = 8
 
 
 @dataclass(frozen=True)
@@ -70,6 +82,7 @@ class LogisticDirection:
             weights.tolist(),
             fitted.intercept,
             logistic=True,
+            train_rows=int(moments.rows),
         )
 
 
@@ -97,6 +110,7 @@ class LinearReturn:
             scale[:-1].tolist(),
             weights.tolist(),
             intercept=float(moments.mean[-1]),
+            train_rows=int(moments.rows),
         )
 
 
@@ -108,6 +122,7 @@ class ForestDirection:
     trees: int = 200
     max_depth: int = 10
     seed: int = SEED
+    tuning: ForestTuning = ForestTuning()
 
     def fit(self, training: DataFrame) -> ForestForecaster:
         classes = training.groupBy(DIRECTION.label).count()
@@ -124,7 +139,7 @@ class ForestDirection:
             maxDepth=self.max_depth,
             featureSubsetStrategy="sqrt",
         )
-        return _grow_forest(weighted, grove, self.trees, self.seed)
+        return _grow_forest(weighted, grove, self.trees, self.seed, self.tuning)
 
 
 @dataclass(frozen=True)
@@ -136,6 +151,7 @@ class ForestReturn:
     max_depth: int = 10
     min_rows_per_leaf: int = 5
     seed: int = SEED
+    tuning: ForestTuning = ForestTuning()
 
     def fit(self, training: DataFrame) -> ForestForecaster:
         grove = partial(
@@ -145,16 +161,19 @@ class ForestReturn:
             minInstancesPerNode=self.min_rows_per_leaf,
             featureSubsetStrategy="all",
         )
-        return _grow_forest(training, grove, self.trees, self.seed)
+        return _grow_forest(training, grove, self.trees, self.seed, self.tuning)
 
 
 Candidate = LogisticDirection | LinearReturn | ForestDirection | ForestReturn
 
 RIDGE = LinearReturn("ridge_regression", alpha=1.0)
-CANDIDATES = {
-    DIRECTION: (LogisticDirection(), ForestDirection()),
-    RETURN: (LinearReturn(), RIDGE, ForestReturn()),
-}
+
+
+def tuned_candidates(task: Task, tuning: ForestTuning = ForestTuning()) -> tuple[Candidate, ...]:
+    """The models that compete for a task."""
+    if task == DIRECTION:
+        return LogisticDirection(), ForestDirection(tuning=tuning)
+    return LinearReturn(), RIDGE, ForestReturn(tuning=tuning)
 
 
 def _along(axis: np.ndarray) -> Column:
@@ -162,29 +181,35 @@ def _along(axis: np.ndarray) -> Column:
 
 
 def _grow_forest(
-    training: DataFrame, grove: Callable[..., Estimator], trees: int, seed: int
+    training: DataFrame,
+    grove: Callable[..., Estimator],
+    trees: int,
+    seed: int,
+    tuning: ForestTuning,
 ) -> ForestForecaster:
-    """Grow a forest a few trees at a time, every tree on a bootstrap sample of all rows.
-
-    Trees are independent, so this is the same model as one large fit. But a grove's split
-    histograms stay in the processor's cache, which makes it two to three times as fast.
-    """
+    """Grow a forest in groves. Trees are independent, so this is the model of one large fit."""
     spark = training.sparkSession
-    rows = training.count()
-    if not rows:
-        raise NoTrainingRowsError()
-    tasks = math.ceil(rows / _MIN_ROWS_PER_FOREST_TASK)
+    step = tuning.trees_per_grove
+    sizes = [min(step, trees - grown) for grown in range(0, trees, step)]
+    partitions = tuning.partitions or math.ceil(spark.sparkContext.defaultParallelism / len(sizes))
+    # Sorted rows follow similar paths through the trees, and a retried task draws the same samples.
+    placed = training.repartition(partitions, *PRICE_KEY)
+    ordered = placed.sortWithinPartitions(*FEATURES, *PRICE_KEY)
     # A lost executor's share of this cache is rebuilt from the materialised training rows.
-    vectors = with_feature_vector(training.coalesce(tasks)).drop(*FEATURES).persist()
+    vectors = with_feature_vector(ordered).drop(*PRICE_KEY, *FEATURES).persist()
 
     seeds = random.Random(seed)
-    fits = []
-    for grown in range(0, trees, _TREES_PER_GROVE):
-        size = min(_TREES_PER_GROVE, trees - grown)
-        estimator = grove(numTrees=size, seed=seeds.getrandbits(31), **_GROVE_TUNING)
-        fits.append(partial(Pipeline(stages=[estimator]).fit, vectors))
-    at_once = 1 + math.ceil(spark.sparkContext.defaultParallelism / tasks)
+    tuned = partial(
+        grove,
+        cacheNodeIds=True,
+        checkpointInterval=tuning.checkpoint_interval,
+        maxMemoryInMB=tuning.histogram_mb,
+    )
+    estimators = [tuned(numTrees=size, seed=seeds.getrandbits(31)) for size in sizes]
+    fits = [partial(Pipeline(stages=[estimator]).fit, vectors) for estimator in estimators]
     try:
-        return ForestForecaster(run_together(spark, *fits, at_once=at_once))
+        if not vectors.count():
+            raise NoTrainingRowsError()
+        return ForestForecaster(run_together(spark, *fits))
     finally:
         vectors.unpersist()

@@ -24,19 +24,15 @@ _COEFFICIENTS = Table(
         **typed("array<double>", ("mean", "scale", "weights")),
         "intercept": "double",
         "logistic": "boolean",
+        "train_rows": "bigint",
     },
 )
 _GROVES = "groves"
 
 
 def with_feature_vector(rows: DataFrame) -> DataFrame:
-    """Add the `features` vector that the forests take.
-
-    Each partition is sorted first. Neighbouring rows then follow similar paths through the
-    trees, which is faster, and a retried task draws the same bootstrap samples.
-    """
-    ordered = rows.sortWithinPartitions(*FEATURES)
-    return ordered.withColumn("features", array_to_vector(F.array(*FEATURES)))
+    """Add the `features` vector that the forests take."""
+    return rows.withColumn("features", array_to_vector(F.array(*FEATURES)))
 
 
 @dataclass(frozen=True)
@@ -48,6 +44,7 @@ class LinearForecaster:
     weights: list[float]
     intercept: float
     logistic: bool = False
+    train_rows: int | None = None
 
     @property
     def slopes(self) -> list[float]:

@@ -18,13 +18,9 @@ def standing_forecasts(predictions: DataFrame) -> DataFrame:
     return first_per_key(predictions.dropna(subset=list(FORECAST_KEY)), FORECAST_KEY, newest_first)
 
 
-def with_outcomes(forecasts: DataFrame, prices: DataFrame, keep_unknown: bool = False) -> DataFrame:
-    """Add the `outcome_date`, `actual_direction` and `actual_return` of the next price row.
-
-    Forecasts whose move isn't known are dropped, or with `keep_unknown` get nulls. Unusable
-    forecast values become null.
-    """
-    moves = (
+def next_moves(prices: DataFrame) -> DataFrame:
+    """The known moves from each ticker and `prediction_date` to the next price row."""
+    return (
         with_next_close(closes(prices))
         .where("adjusted_close != 0 AND next_adjusted_close IS NOT NULL")
         .select(
@@ -35,9 +31,15 @@ def with_outcomes(forecasts: DataFrame, prices: DataFrame, keep_unknown: bool =
             F.expr("(next_adjusted_close - adjusted_close) / adjusted_close AS actual_return"),
         )
     )
+
+
+def with_outcomes(forecasts: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add the `outcome_date`, `actual_direction` and `actual_return` of the next price row.
+
+    Forecasts whose move isn't known are dropped. Unusable forecast values become null.
+    """
     predicted = F.col("predicted_direction")
-    how = "left" if keep_unknown else "inner"
-    return forecasts.join(moves, ["ticker", "prediction_date"], how).withColumns(
+    return forecasts.join(next_moves(prices), ["ticker", "prediction_date"]).withColumns(
         {
             "predicted_direction": F.when(predicted.isin(UP, DOWN), predicted),
             "confidence": finite(F.col("confidence")),
@@ -53,7 +55,7 @@ def with_week(forecasts: DataFrame) -> DataFrame:
 def weekly_accuracy(outcomes: DataFrame) -> DataFrame:
     """Each model's hit rate per week, over the outcomes that have a predicted direction."""
     return (
-        with_week(outcomes.where("predicted_direction IS NOT NULL"))
+        with_week(outcomes.where(F.col("predicted_direction").isin(UP, DOWN)))
         .groupBy("model_name", "week_start")
         .agg(
             F.count("*").alias("scored_rows"),

@@ -4,15 +4,16 @@ A document nests `facts -> taxonomy -> tag -> units -> unit -> [fact]`. Only the
 taxonomy is read.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwright.functions.dates import parse_date
-from tickwright.functions.documents import json_members, parse_json_object
+from tickwright.functions.documents import is_json_object, json_members, parse_json_object
 from tickwright.functions.numbers import finite
-from tickwright.operators.keyed import first_per_key
-from tickwright.operators.skew import skew_join
+from tickwright.operators.keyed import first_per_key, matching
+from tickwright.operators.skew import skew_join, spread
 from tickwright.schemas import FIGURES
+from tickwright.sources.scratch import broadcast_if_small
 
 # The us-gaap tags that can supply each figure, and the units, both best first.
 FIGURE_TAGS = {
@@ -42,43 +43,56 @@ REPORT_FORMS = ("10-K", "10-Q")
 
 _DOCUMENT = ("cik", "fetched_at", "doc_id")
 _PERIOD = ("fiscal_year", "fiscal_period", "form_type")
-_FACT_TYPE = "struct<fy: int, fp: string, form: string, filed: string, val: double>"
-_TAG_TYPE = f"struct<units: map<string, array<{_FACT_TYPE}>>>"
+_FACT_MEMBERS = "fy: int, fp: string, form: string, filed: string, val: double"
+_SPANNED_FACT_MEMBERS = f"{_FACT_MEMBERS}, start: string, end: string"
 _TICKERS_PER_SALT = 10_000
 
 
-def newest_documents(documents: DataFrame) -> DataFrame:
-    """Each company's most recently fetched document, readable or not."""
-    return first_per_key(documents, ["cik"], [F.desc("fetched_at"), F.desc("doc_id")])
+def newest_documents(documents: DataFrame, companies: DataFrame | None = None) -> DataFrame:
+    """The most recently fetched document, readable or not, of all or the given companies.
 
-
-def documents_of(companies: DataFrame, documents: DataFrame) -> DataFrame:
-    """The documents whose CIK some ticker resolves to."""
-    return documents.join(companies.select("cik").distinct(), "cik", "left_semi")
+    They are chosen on their three key columns, and their bodies are parsed where they are read.
+    Only a scan that is too small to occupy the cluster is spread out first.
+    """
+    newest_first = [F.desc("fetched_at"), F.desc("doc_id")]
+    newest = first_per_key(documents.select(*_DOCUMENT), ["cik"], newest_first)
+    if companies is not None:
+        newest = matching(newest, companies.select("cik").distinct())
+    chosen = matching(documents, broadcast_if_small(newest.select("doc_id")))
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    return chosen if documents.rdd.getNumPartitions() >= cores else spread(chosen, "doc_id")
 
 
 def unreadable(documents: DataFrame) -> DataFrame:
     """The documents whose body isn't one complete JSON object."""
-    return documents.where(parse_json_object(F.col("body"), "struct<cik: string>").isNull())
+    return documents.where(~is_json_object(F.col("body")))
 
 
 def flatten_facts(documents: DataFrame) -> DataFrame:
     """One row per fact of every tag and unit, with its place `pos` in its list."""
-    tags = _parse(F.col("body"), f"map<string, {_TAG_TYPE}>")["facts"]["us-gaap"]
-    series = documents.select("cik", F.explode(tags).alias("tag", "reported")).select(
+    series = documents.select("cik", F.explode(_all_tags()).alias("tag", "reported")).select(
         "cik", "tag", F.explode("reported.units").alias("unit", "facts")
     )
     return _explode_facts(series, "cik", "tag", "unit")
 
 
-def choose_series(documents: DataFrame) -> DataFrame:
+def fact_count() -> Column:
+    """How many rows `flatten_facts` gives for a document's `body`."""
+    lists = F.transform(F.map_values(_all_tags()), lambda tag: F.map_values(tag.units))
+    facts = F.flatten(F.array_compact(F.flatten(F.array_compact(lists))))
+    return F.coalesce(F.array_size(facts), F.lit(0)).cast("bigint")
+
+
+def choose_series(documents: DataFrame, with_spans: bool = False) -> DataFrame:
     """Per document and figure (`field`), the one list of `facts` that supplies it.
 
     The best tag with a known unit wins, even if that list is empty or holds no usable fact.
     A document without any choice keeps one row with a null field, which shows whether it
-    `is_readable`. Tags that supply no figure are skipped by the parser.
+    `is_readable`. Tags that supply no figure are skipped by the parser, and so are each fact's
+    `start` and `end`, unless `with_spans` asks for them.
     """
-    wanted = ", ".join(f"{tag}: {_TAG_TYPE}" for tags in FIGURE_TAGS.values() for tag in tags)
+    tag_type = _tag_type(_SPANNED_FACT_MEMBERS if with_spans else _FACT_MEMBERS)
+    wanted = ", ".join(f"{tag}: {tag_type}" for tags in FIGURE_TAGS.values() for tag in tags)
     choices = F.array_compact(F.array(*(_best_series(field) for field in FIGURE_TAGS)))
     return (
         documents.select(*_DOCUMENT, _parse(F.col("body"), f"struct<{wanted}>").alias("content"))
@@ -111,24 +125,28 @@ def pivot_figures(series: DataFrame, independent_fields: bool = False) -> DataFr
 
 
 def restated_figures(series: DataFrame) -> DataFrame:
-    """The figures that a period's last filing gives differently from its first.
+    """Each figure that a filing gives differently from the one before, for the same span of days.
 
-    These are the values that `pivot_figures` overwrites. Within a filing day the later place
-    in the list counts, as it does there. Undated facts are left out.
+    `series` must have been chosen `with_spans`, since one filing reports the quarter, the year to
+    date and last year's figures under one fiscal period. Within a filing day the later place in
+    the list counts. Facts without a filing date or a value are left out.
     """
+    figure = ("cik", *_PERIOD, "field", "period_start", "period_end")
+    spans = {f"period_{edge}": parse_date(F.col(f"fact.{edge}")) for edge in ("start", "end")}
+    by_filing = Window.partitionBy(*figure).orderBy("filed")
     return (
-        _usable_facts(series)
-        .where("filed IS NOT NULL")
-        .groupBy("cik", *_PERIOD, "field", "filed")
+        _usable_facts(series, **spans)
+        .where("filed IS NOT NULL AND val IS NOT NULL")
+        .groupBy(*figure, "filed")
         .agg(F.max_by("val", "pos").alias("val"))
-        .groupBy("cik", *_PERIOD, "field")
-        .agg(
-            F.min("filed").alias("first_filed"),
-            F.max("filed").alias("last_filed"),
-            F.min_by("val", "filed").alias("original_value"),
-            F.max_by("val", "filed").alias("restated_value"),
+        .select(
+            *figure,
+            F.lag("filed").over(by_filing).alias("previous_filed"),
+            F.col("filed").alias("restated_filed"),
+            F.lag("val").over(by_filing).alias("previous_value"),
+            F.col("val").alias("restated_value"),
         )
-        .where("original_value IS DISTINCT FROM restated_value")
+        .where("previous_value != restated_value")
     )
 
 
@@ -154,6 +172,14 @@ def tickers_without_figures(companies: DataFrame, series: DataFrame) -> DataFram
     return listed.select("ticker", reason).where("reason IS NOT NULL").union(unlisted)
 
 
+def _tag_type(fact_members: str) -> str:
+    return f"struct<units: map<string, array<struct<{fact_members}>>>>"
+
+
+def _all_tags() -> Column:
+    return _parse(F.col("body"), f"map<string, {_tag_type(_FACT_MEMBERS)}>")["facts"]["us-gaap"]
+
+
 def _parse(body: Column, tags_type: str) -> Column:
     document_type = f"struct<facts: struct<`us-gaap`: {tags_type}>>"
     return parse_json_object(body, document_type, F.from_json(_tidied(body), document_type))
@@ -164,7 +190,8 @@ def _tidied(body: Column) -> Column:
 
     def facts(_: Column, listed: Column) -> Column:
         elements = F.from_json(listed, "array<string>")
-        return F.transform(elements, lambda element: F.from_json(element, _FACT_TYPE))
+        fact_type = f"struct<{_SPANNED_FACT_MEMBERS}>"
+        return F.transform(elements, lambda element: F.from_json(element, fact_type))
 
     def units(_: Column, tag: Column) -> Column:
         by_unit = F.transform_values(json_members(json_members(tag)["units"]), facts)
@@ -187,7 +214,7 @@ def _best_series(field: str) -> Column:
     return F.expr(f"CASE {' '.join(branches)} END")
 
 
-def _explode_facts(series: DataFrame, *kept: str) -> DataFrame:
+def _explode_facts(series: DataFrame, *kept: str, **more: Column) -> DataFrame:
     return series.select(*kept, F.posexplode("facts").alias("pos", "fact")).select(
         *kept,
         "pos",
@@ -196,12 +223,13 @@ def _explode_facts(series: DataFrame, *kept: str) -> DataFrame:
         "fact.form",
         parse_date(F.col("fact.filed")).alias("filed"),
         finite(F.col("fact.val")).alias("val"),
+        *(value.alias(name) for name, value in more.items()),
     )
 
 
-def _usable_facts(series: DataFrame) -> DataFrame:
+def _usable_facts(series: DataFrame, **more: Column) -> DataFrame:
     return (
-        _explode_facts(series, *_DOCUMENT, "field")
+        _explode_facts(series, *_DOCUMENT, "field", **more)
         .where(_is_usable(F.col("fy"), F.col("fp"), F.col("form")))
         .withColumnsRenamed(dict(zip(("fy", "fp", "form"), _PERIOD)))
     )

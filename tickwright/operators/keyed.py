@@ -54,33 +54,43 @@ def top_overall(rows: DataFrame, order: Order, limit: int) -> DataFrame:
 
 
 def merge_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Upsert a batch into rows of the same columns. Each side holds a non-null key at most once.
+    """Upsert a batch into rows of the same columns. Each side holds a key at most once.
 
     A batch row replaces the stored row whole, nulls included, apart from its `created_at`.
 
-    Daily tables are merged along each ticker's timeline, where a join would scatter its days
-    over all files. A ticker's rows thus stay together and in order, which lets later jobs skip
-    files and find its newest rows before any shuffle.
+    The rows are merged in order under each value of the first key column, such as along a ticker's
+    timeline, where a join would scatter its days over all files.
     """
-    return _interleaved(stored, batch, key).where("NOT is_replaced").select(*stored.columns)
-
-
-def keep_created_at(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Just the batch's rows of `merge_rows`, for which no stored value has to be read."""
-    known = stored.select(*key, "created_at")
-    return _interleaved(known, batch, key).where("is_incoming").select(*batch.columns)
-
-
-def _interleaved(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Both sides in key order, each batch row with the `created_at` of the row it replaces."""
-    together = ", ".join(name for name in key if name != "price_date")
-    in_order = f"OVER (PARTITION BY {together} ORDER BY {key[-1]}, is_incoming)"
-    merged = {"is_replaced": F.expr(f"lead({key[-1]}) {in_order} <=> {key[-1]}")}
+    whole_key = f"struct({', '.join(key)})"
+    in_order = f"OVER (PARTITION BY {key[0]} ORDER BY {', '.join([*key[1:], 'is_incoming'])})"
+    merged = {"is_replaced": F.expr(f"lead({whole_key}) {in_order} <=> {whole_key}")}
     if "created_at" in stored.columns:
-        replaces = f"lag({key[-1]}) {in_order} = {key[-1]}"
+        replaces = f"lag({whole_key}) {in_order} <=> {whole_key}"
         merged["created_at"] = F.expr(f"IF({replaces}, lag(created_at) {in_order}, created_at)")
     return (
         stored.withColumn("is_incoming", F.lit(False))
-        .unionByName(batch.withColumn("is_incoming", F.lit(True)), allowMissingColumns=True)
+        .unionByName(batch.withColumn("is_incoming", F.lit(True)))
         .withColumns(merged)
+        .where("NOT is_replaced")
+        .select(*stored.columns)
     )
+
+
+def changed_rows(
+    batch: DataFrame,
+    stored: DataFrame,
+    key: Sequence[str],
+    values: Sequence[str],
+    tolerance: float = 0.0,
+) -> DataFrame:
+    """The batch rows that are new or differ in a value, beside the `stored` values or null.
+
+    Numbers are alike if they differ by at most `tolerance`, times their size where that is over 1.
+    """
+    alike = [f"{name} <=> stored.{name}" for name in values]
+    if tolerance:
+        near = "abs({0} - stored.{0}) <= {1} * greatest(abs({0}), 1)"
+        alike = [f"({same} OR {near.format(name, tolerance)})" for same, name in zip(alike, values)]
+    known = stored.select(*key, F.struct(*values).alias("stored"))
+    differs = f"stored IS NULL OR ({' AND '.join(alike)}) IS NOT TRUE"
+    return batch.join(known, list(key), "left").where(differs)

@@ -1,5 +1,7 @@
 """Views of each ticker's newest prices and indicators."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +47,21 @@ def prices_beside_features(prices: DataFrame, features: DataFrame) -> DataFrame:
     return with_finite_numbers(joined.select(*PRICE_KEY, *PRICE_VALUES, *FEATURES))
 
 
+def newest_days_paired(prices: DataFrame, features: DataFrame, rows: int) -> DataFrame:
+    """Each ticker's newest `rows` days of either table, and whether a day is `in_both` of those."""
+
+    def newest(table: DataFrame, values: Sequence[str], place: str) -> DataFrame:
+        cut = top_per_key(table, ["ticker"], [F.desc("price_date")], rows)
+        return cut.select(*PRICE_KEY, *values, F.col("row_no").alias(place))
+
+    return (
+        newest(prices, PRICE_VALUES, "price_no")
+        .join(newest(features, FEATURES, "feature_no"), list(PRICE_KEY), "full")
+        .withColumn("in_both", F.expr("price_no IS NOT NULL AND feature_no IS NOT NULL"))
+        .drop("price_no", "feature_no")
+    )
+
+
 def snapshots(recent: DataFrame) -> DataFrame:
     """Reduce each ticker's recent rows to the newest one and their mean return and volatility."""
     shown = ("adjusted_close", "volume", *HEADLINE_INDICATORS)

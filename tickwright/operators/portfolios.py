@@ -5,10 +5,10 @@ hold most tickers. Joins on the ticker are salted. Weights are never normalised
 which would need a window over the portfolio; the weighted sums are divided instead.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwright.functions.numbers import finite
+from tickwright.functions.numbers import finite, varies
 from tickwright.functions.text import normalise_ticker
 from tickwright.operators.indicators import closes, with_daily_return
 from tickwright.operators.keyed import first_per_key
@@ -105,6 +105,58 @@ def daily_returns(positions: DataFrame, series: DataFrame) -> DataFrame:
     )
 
 
+def holding_contributions(
+    positions: DataFrame, series: DataFrame, returns: DataFrame, periods_per_year: int = 252
+) -> DataFrame:
+    """Each holding's part in its portfolio's annualised return and volatility.
+
+    `series` comes from `held_series` and `returns` from `daily_returns`, whose days alone count.
+    A holding's `volatility_share` is its weight times its covariance with the portfolio, over the
+    portfolio's variance, so the shares add up to 1. It is null if the portfolio never varies.
+    """
+    whole = Window.partitionBy("portfolio_name")
+    deviation = F.col("portfolio_return") - F.avg("portfolio_return").over(whole)
+    centred = returns.withColumn("deviation", deviation)
+    squares = F.when(varies("portfolio_return"), F.expr("sum(deviation * deviation)"))
+    measured = centred.groupBy("portfolio_name").agg(
+        F.count("*").alias("observations"), squares.alias("squares")
+    )
+    portfolios = positions.groupBy("portfolio_name").agg(*_totals())
+    portfolios = portfolios.join(measured, "portfolio_name", "left")
+
+    # A year of the portfolio's deviations travels to each holding as one map, not as daily rows.
+    years = centred.groupBy("portfolio_name", F.year("price_date").alias("year")).agg(
+        F.expr("map_from_entries(collect_list(struct(price_date, deviation))) AS deviations")
+    )
+    paired = """filter(map_values(map_zip_with(map_from_arrays(days, returns), deviations,
+        (day, own, deviation) -> struct(own, deviation))), pair -> pair.deviation IS NOT NULL)"""
+    sums = (
+        skew_join(series, years, ["portfolio_name", "year"], "ticker", _SERIES_PER_SALT)
+        .withColumn("pairs", F.expr(paired))
+        .groupBy("portfolio_name", "ticker")
+        .agg(
+            F.expr("sum(reduce(pairs, 0D, (sum, pair) -> sum + pair.own)) AS own_sum"),
+            F.expr("sum(reduce(pairs, 0D, (sum, p) -> sum + p.own * p.deviation)) AS products"),
+        )
+    )
+    held = positions.join(sums, ["portfolio_name", "ticker"], "left")
+    volatility = f"sqrt({periods_per_year} * try_divide(squares, observations - 1))"
+    return (
+        skew_join(held, portfolios, ["portfolio_name"], "ticker", _POSITIONS_PER_SALT)
+        .withColumn("weight", _weighted(F.col("amount"), F.lit(1)))
+        .withColumn("volatility_share", F.expr("weight * try_divide(products, squares)"))
+        .selectExpr(
+            "portfolio_name",
+            "ticker",
+            "weight",
+            "coalesce(observations, 0) AS observations",
+            f"{periods_per_year} * weight * own_sum / observations AS return_contribution",
+            f"volatility_share * {volatility} AS volatility_contribution",
+            "volatility_share",
+        )
+    )
+
+
 def rolled_up_forecasts(positions: DataFrame, predictions: DataFrame) -> DataFrame:
     """Weigh each holding's newest return forecast into one per portfolio, without rescaling."""
     usable = predictions.where(

@@ -48,7 +48,8 @@ def price_quality(prices: DataFrame, stocks: DataFrame) -> DataFrame:
 def gaps_in(prices: DataFrame) -> DataFrame:
     """Each run of a ticker's missing days, from `gap_start` up to but excluding `resumed_on`.
 
-    These are the days that `price_quality` counts, as date ranges to download again.
+    These are the days that `price_quality` counts, as date ranges to download again. Days after
+    a ticker's last price are no gap, since it may have been delisted; see its `latest_date`.
     """
     history = Window.partitionBy("ticker").orderBy("price_date")
     skipped = F.col("day_no") - F.lag("day_no").over(history) - 1

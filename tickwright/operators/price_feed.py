@@ -15,7 +15,7 @@ from tickwright.functions.numbers import (
     with_finite_numbers,
 )
 from tickwright.functions.text import normalise_ticker
-from tickwright.operators.keyed import first_per_key
+from tickwright.operators.keyed import changed_rows, first_per_key
 from tickwright.schemas import PRICE_KEY, PRICE_VALUES
 
 # The first day of the price history.
@@ -47,14 +47,14 @@ def typed_prices(keyed_feed: DataFrame) -> DataFrame:
     return keyed_feed.select(*_DELIVERY, *prices, volume)
 
 
-def accepted_rows(feed: DataFrame, start: date = HISTORY_START) -> DataFrame:
+def accepted_rows(feed: DataFrame) -> DataFrame:
     """The rows that can be loaded, with their price key and their values still as text."""
-    return with_price_key(feed.where(_reject_reason(start).isNull()))
+    return with_price_key(feed.where(_reject_reason().isNull()))
 
 
-def rejected_rows(feed: DataFrame, start: date = HISTORY_START) -> DataFrame:
+def rejected_rows(feed: DataFrame) -> DataFrame:
     """The rows that can't be loaded, once each and unchanged, with a `reason`."""
-    return feed.withColumn("reason", _reject_reason(start)).where("reason IS NOT NULL").distinct()
+    return feed.withColumn("reason", _reject_reason()).where("reason IS NOT NULL").distinct()
 
 
 def delivery_precedence() -> Column:
@@ -122,12 +122,22 @@ def corrections_by_ticker(winners: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def earliest_days(loaded: DataFrame) -> DataFrame:
-    """Each ticker's first loaded day, `recompute_from`, before which no indicator changes."""
-    return loaded.groupBy("ticker").agg(F.min("price_date").alias("recompute_from"))
+def stale_prices(winners: DataFrame, prices: DataFrame) -> DataFrame:
+    """The winners that would insert or change a row, and whether each `moves_close`."""
+    changed = changed_rows(winners, prices, PRICE_KEY, PRICE_VALUES)
+    moves_close = F.expr("stored IS NULL OR adjusted_close IS DISTINCT FROM stored.adjusted_close")
+    return changed.withColumn("moves_close", moves_close).drop("stored")
 
 
-def coverage_by_run(feed: DataFrame, start: date = HISTORY_START) -> DataFrame:
+def changes_by_ticker(stale: DataFrame) -> DataFrame:
+    """Per ticker, the number of `stale_prices` and the day before which no indicator changes."""
+    return stale.groupBy("ticker").agg(
+        F.count("*").alias("stale_price_rows"),
+        F.expr("min(price_date) FILTER (WHERE moves_close) AS recompute_from"),
+    )
+
+
+def coverage_by_run(feed: DataFrame) -> DataFrame:
     """Row counts and sketched distinct counts per refresh run; only sketches are shuffled."""
     accepted = F.col("is_accepted")
 
@@ -136,7 +146,7 @@ def coverage_by_run(feed: DataFrame, start: date = HISTORY_START) -> DataFrame:
         return F.hll_sketch_estimate(sketch)
 
     return (
-        with_price_key(feed.withColumn("is_accepted", _reject_reason(start).isNull()))
+        with_price_key(feed.withColumn("is_accepted", _reject_reason().isNull()))
         .groupBy("run_date")
         .agg(
             F.count("*").alias("feed_rows"),
@@ -156,13 +166,13 @@ def _price_date() -> Column:
     return parse_date(F.substring("raw_date", 1, 10))
 
 
-def _reject_reason(start: date) -> Column:
+def _reject_reason() -> Column:
     # Past the `bad_date` test, a cheap cast gives the same day as the strict parse.
     day = F.substring("raw_date", 1, 10).try_cast("date")
     return (
         F.when(F.expr("ticker IS NULL OR ticker = ''"), "no_ticker")
         .when(_price_date().isNull(), "bad_date")
-        .when(day < start, "before_start")
+        .when(day < HISTORY_START, "before_start")
         # The run's own day hasn't closed yet.
         .when(day >= F.col("run_date"), "not_before_run")
     )

@@ -2,42 +2,46 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.session import is_local
+from tickwright.sources.scratch import materialise
 
-# Bounds the broadcast list of hot keys. A key that misses the list is processed whole, and
-# holds at most one in this many of the rows.
-MAX_HOT_KEYS = 10_000
+# A list of up to this many hot keys is broadcast. A longer one is joined in lanes.
+MAX_BROADCAST_KEYS = 10_000
+_LANES = 64
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The partitions that the session's shuffles start with, before any are merged."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Partition by key ahead of work that is heavy per byte.
 
-    Adaptive execution sizes partitions by their bytes, and would merge these into too few. This
-    uses the session's shuffle partitions, or one per core on a single machine that sets none.
+    Adaptive execution sizes partitions by their bytes, and would merge these into too few.
     """
-    spark = rows.sparkSession
-    if is_local(spark) and not spark.conf.get(_SHUFFLE_PARTITIONS, None):
-        return rows.repartition(spark.sparkContext.defaultParallelism, *key)
-    return rows.repartition(int(spark.conf.get(_SHUFFLE_PARTITIONS)), *key)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
 
 
 class Salts:
-    """How many parts each key of a table is split into, by its number of rows."""
+    """How many parts each key of a table is split into, by its number of rows.
+
+    The rows are counted at once. Every key with more than `rows_per_salt` of them is split.
+    """
 
     def __init__(self, rows: DataFrame, key: Sequence[str], rows_per_salt: int):
         self._key = list(key)
-        self._hot_keys = (
-            rows.groupBy(*key)
-            .agg(F.expr(f"ceil(count(*) / {rows_per_salt}) AS salts"))
-            .where("salts > 1")
-            .orderBy(F.desc("salts"), *key)
-            .limit(MAX_HOT_KEYS)
-        )
+        salts = F.expr(f"ceil(count(*) / {rows_per_salt}) AS salts")
+        hot_keys = rows.groupBy(*key).agg(salts).where("salts > 1")
+        first = hot_keys.limit(MAX_BROADCAST_KEYS + 1).toArrow()
+        self._found = len(first)
+        if self._found > MAX_BROADCAST_KEYS:
+            self._hot_keys = materialise(hot_keys)
+        else:
+            self._hot_keys = rows.sparkSession.createDataFrame(first, hot_keys.schema)
 
     def assign(self, rows: DataFrame, by: str, name: str = "salt") -> DataFrame:
         """Give each row one of its key's salts, from a hash so that retried tasks agree."""
@@ -50,7 +54,14 @@ class Salts:
         return self._with_counts(rows).withColumn(name, salt).drop("salts")
 
     def _with_counts(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self._hot_keys), self._key, "left")
+        if not self._found:
+            return rows.withColumn("salts", F.lit(1).cast("bigint"))
+        if self._found <= MAX_BROADCAST_KEYS:
+            return rows.join(F.broadcast(self._hot_keys), self._key, "left")
+        # This join is on the hot keys itself, so their rows are dealt over a fixed set of lanes.
+        dealt = rows.withColumn("lane", F.pmod(F.hash(*rows.columns), F.lit(_LANES)))
+        lanes = self._hot_keys.withColumn("lane", F.explode(F.lit(list(range(_LANES)))))
+        return dealt.join(lanes, [*self._key, "lane"], "left").drop("lane")
 
 
 def skew_join(

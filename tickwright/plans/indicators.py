@@ -1,6 +1,5 @@
 """Building the stored indicators, and reading them beside the prices."""
 
-from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -13,8 +12,18 @@ from tickwright.operators.indicators import (
     with_indicators,
     with_next_close,
 )
-from tickwright.operators.keyed import Tickers, between_dates, for_tickers, top_per_key
-from tickwright.operators.market import newest_per_ticker, prices_beside_features
+from tickwright.operators.keyed import (
+    Tickers,
+    between_dates,
+    changed_rows,
+    for_tickers,
+    top_per_key,
+)
+from tickwright.operators.market import (
+    newest_days_paired,
+    newest_per_ticker,
+    prices_beside_features,
+)
 from tickwright.schemas import (
     FEATURES,
     INDICATORS,
@@ -25,24 +34,30 @@ from tickwright.schemas import (
 )
 from tickwright.session import run_together
 from tickwright.sources.exports import write_csv
-from tickwright.sources.scratch import materialise
+from tickwright.sources.scratch import broadcast_if_small, materialise
 from tickwright.sources.store import Store
 
+# The last digits of the exponential averages depend on where their batches were cut.
+_ROUNDING = 1e-13
+
+
+def compute_indicators(store: Store) -> DataFrame:
+    """All 14 indicators of every stored price row."""
+    return with_indicators(closes(store.read(TICKER_PRICES))).select(*PRICE_KEY, *INDICATORS)
 
-def build_indicators(store: Store, run_time: datetime) -> DataFrame:
-    """Compute all 14 indicators, export them and store all but momentum. Returns all 14.
 
-    Stored rows get their new values and keep their `created_at`. Prices are never deleted, so
-    the new rows cover every stored one and the old values need not be read.
+def build_indicators(store: Store, run_time: datetime, indicators: DataFrame | None = None) -> None:
+    """Export all 14 indicators, and upsert all but momentum where the stored ones differ.
+
+    The export and the comparison each compute them from three price columns, which spares a
+    scratch copy of the whole history. A caller that has `indicators` at hand can give them.
     """
-    stamped = materialise(_indicators(store, store.read(TICKER_PRICES), run_time))
-    indicators = stamped.select(*PRICE_KEY, *INDICATORS)
+    indicators = compute_indicators(store) if indicators is None else indicators
     run_together(
         store.spark,
-        lambda: store.replace(TECHNICAL_FEATURES, stamped),
+        lambda: _upsert_differing(store, indicators, run_time),
         lambda: write_csv(indicators, store.export_path(TECHNICAL_FEATURES.name)),
     )
-    return indicators
 
 
 def update_indicators(store: Store, changes: DataFrame | None, run_time: datetime) -> None:
@@ -53,13 +68,13 @@ def update_indicators(store: Store, changes: DataFrame | None, run_time: datetim
     averages never forget, but only the rows from that date on are written.
     """
     if changes is None:
-        store.replace(TECHNICAL_FEATURES, _indicators(store, store.read(TICKER_PRICES), run_time))
+        _upsert_differing(store, compute_indicators(store), run_time)
         return
     changes = changes.select("ticker", "recompute_from").dropna()
-    tickers = changes.select("ticker")
-    histories = store.read(TICKER_PRICES, only=tickers).join(changes, "ticker")
-    recomputed = _indicators(store, histories, run_time, tickers, extra=["recompute_from"])
-    store.patch(TECHNICAL_FEATURES, recomputed.where("price_date >= recompute_from"))
+    histories = store.read(TICKER_PRICES, only=changes.select("ticker")).join(changes, "ticker")
+    recomputed = with_indicators(closes(histories, "recompute_from"))
+    stale = recomputed.where("price_date >= recompute_from").select(*PRICE_KEY, *FEATURES)
+    store.upsert(TECHNICAL_FEATURES, materialise(stale), run_time)
 
 
 def read_market(
@@ -74,17 +89,27 @@ def read_market(
 
 
 def read_recent_market(store: Store, rows: int, tickers: Tickers = None) -> DataFrame:
-    """Each ticker's newest `rows` days of prices and indicators.
+    """Each ticker's newest `rows` days of those that both prices and indicators have.
 
-    A store whose indicators were never built has them computed on the fly.
+    Both tables are cut to their newest rows before any shuffle. Only the tickers on whose newest
+    days the two disagree, as when indicators lag, have their whole histories joined. A store whose
+    indicators were never built has them computed on the fly.
     """
+    columns = (*PRICE_KEY, *PRICE_VALUES, *FEATURES)
     prices = for_tickers(store.read(TICKER_PRICES), tickers)
     if store.is_empty(TECHNICAL_FEATURES):
-        recent = recent_indicators(closes(prices, *PRICE_VALUES), rows)
-        return recent.select(*PRICE_KEY, *PRICE_VALUES, *FEATURES)
+        return recent_indicators(closes(prices, *PRICE_VALUES), rows).select(*columns)
+
     features = for_tickers(store.read(TECHNICAL_FEATURES), tickers)
-    newest = top_per_key(features, ["ticker"], [F.desc("price_date")], rows)
-    return prices_beside_features(prices, newest)
+    paired = materialise(newest_days_paired(prices, features, rows))
+    unpaired = paired.where("NOT in_both").select("ticker")
+    if unpaired.isEmpty():
+        return paired.select(*columns)
+    lagging = broadcast_if_small(unpaired.distinct())
+    histories = (store.read(table, only=lagging) for table in (TICKER_PRICES, TECHNICAL_FEATURES))
+    both = prices_beside_features(*histories)
+    shared = top_per_key(both, ["ticker"], [F.desc("price_date")], rows).select(*columns)
+    return paired.join(lagging, "ticker", "left_anti").select(*columns).union(shared)
 
 
 def read_newest_features(store: Store, tickers: Tickers = None) -> DataFrame:
@@ -105,13 +130,10 @@ def read_feature_rows(store: Store) -> DataFrame:
     return with_next_close(closes(prices)).join(features, list(PRICE_KEY))
 
 
-def _indicators(
-    store: Store,
-    prices: DataFrame,
-    run_time: datetime,
-    tickers: DataFrame | None = None,
-    extra: Sequence[str] = (),
-) -> DataFrame:
-    # `created_at` is looked up while the rows are still narrow, so no indicator is shuffled.
-    stamped = store.with_created_at(TECHNICAL_FEATURES, prices, run_time, only=tickers)
-    return with_indicators(closes(stamped, "created_at", *extra)).drop("adjusted_close")
+def _upsert_differing(store: Store, indicators: DataFrame, run_time: datetime) -> None:
+    rows = indicators.select(*PRICE_KEY, *FEATURES)
+    if not store.is_empty(TECHNICAL_FEATURES):
+        stored = store.read(TECHNICAL_FEATURES)
+        differing = changed_rows(rows, stored, PRICE_KEY, FEATURES, _ROUNDING)
+        rows = materialise(differing.drop("stored"))
+    store.upsert(TECHNICAL_FEATURES, rows, run_time)

@@ -6,7 +6,6 @@ unknown ticker gives no rows.
 
 from pyspark.sql import DataFrame
 
-from tickwright.functions.numbers import with_finite_numbers
 from tickwright.models.metrics import confusion_counts, return_scores, with_direction_scores
 from tickwright.models.outcomes import FORECAST_KEY, standing_forecasts, with_outcomes
 from tickwright.models.runs import best_runs, leaderboard, task_status
@@ -35,6 +34,7 @@ from tickwright.schemas import (
     PRICE_VALUES,
     RISK_HISTORY,
     RUN_LOGS,
+    SAVED_MODELS,
     SEC_COMPANY_METADATA,
     STOCKS,
     TECHNICAL_FEATURES,
@@ -44,8 +44,9 @@ from tickwright.sources.store import Store
 
 
 def stock_directory(store: Store, tickers: Tickers = None) -> DataFrame:
-    """The registered stocks with their best-known names, sectors and industries."""
-    return named_stocks(for_tickers(store.read(STOCKS), tickers), store.read(SEC_COMPANY_METADATA))
+    """The registered stocks with their best-known names, sectors and industries, by ticker."""
+    stocks = for_tickers(store.read(STOCKS), tickers)
+    return named_stocks(stocks, store.read(SEC_COMPANY_METADATA)).orderBy("ticker")
 
 
 def latest_market(store: Store, tickers: Tickers = None) -> DataFrame:
@@ -55,8 +56,9 @@ def latest_market(store: Store, tickers: Tickers = None) -> DataFrame:
 
 
 def price_history(store: Store, tickers: Tickers = None, limit: int = 100) -> DataFrame:
-    """Each ticker's newest price rows."""
-    return recent_prices(for_tickers(store.read(TICKER_PRICES), tickers), limit)
+    """Each ticker's newest price rows, by ticker and newest first."""
+    prices = for_tickers(store.read(TICKER_PRICES), tickers)
+    return recent_prices(prices, limit).orderBy("ticker", "row_no")
 
 
 def check_prices(store: Store, tickers: Tickers = None) -> DataFrame:
@@ -131,7 +133,8 @@ def best_models(store: Store) -> DataFrame:
 
 def model_status(store: Store) -> DataFrame:
     """Per task, the candidates in its score file and whether a model is saved."""
-    return task_status(store.read(MODEL_RUNS), exported_scores(store))
+    saved = store.read(MODEL_RUNS).unionByName(store.read(SAVED_MODELS), allowMissingColumns=True)
+    return task_status(saved, exported_scores(store))
 
 
 def run_leaderboard(store: Store) -> DataFrame:
@@ -141,7 +144,7 @@ def run_leaderboard(store: Store) -> DataFrame:
 
 def latest_portfolio_risk(store: Store) -> DataFrame:
     """The one most recently stored risk row."""
-    return with_finite_numbers(newest_risk_row(store.read(RISK_HISTORY)))
+    return newest_risk_row(store.read(RISK_HISTORY))
 
 
 def drawdown_episodes(store: Store) -> DataFrame:

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from tickwright.functions.text import direction
 from tickwright.models.datasets import direction_rows, return_rows
 from tickwright.models.estimators import (
-    CANDIDATES,
     RIDGE,
     Candidate,
     LinearReturn,
     LogisticDirection,
+    tuned_candidates,
 )
-from tickwright.models.forecasters import Forecaster
+from tickwright.models.forecasters import Forecaster, LinearForecaster
 from tickwright.models.metrics import (
     class_report,
     confusion_cells,
@@ -77,11 +77,12 @@ def train_models(
     """Fit every candidate on one split of `features` and serve the best without refitting.
 
     Each run goes to `model_runs` with its settings, sizes, metrics and saved model. The winner
-    is served last, once all else is stored. Returns one row of sizes and scores per candidate.
-    With a `cutoff`, the candidates learn from the days before it and compete on the rest.
+    is served last, once all else is stored, and a repeat under one run time replaces the records.
+    With a `cutoff`, the candidates learn from the days before it and compete on the rest. Returns
+    one row of sizes and scores per candidate.
     """
     spark = store.spark
-    candidates = candidates or CANDIDATES[task]
+    candidates = candidates or tuned_candidates(task)
     dataset = split_dataset(features, task, cutoff)
     training, held_out = training_part(dataset), held_out_part(dataset)
 
@@ -105,27 +106,34 @@ def train_models(
         for one in candidates
     ]
     runs = literal_rows(spark, MODEL_RUNS, records)
-    store.append(MODEL_RUNS, runs, once_for=f"{task.name}-{run_time.isoformat()}")
+    store.upsert(MODEL_RUNS, runs)
     export_scores(store, task, candidate_scores(runs))
-    serve_model(store, task, best, paths[best], _run_id(task, best, run_time))
+    run_id = _run_id(task, best, run_time)
+    serve_model(store, task, best, paths[best], run_time, by_name[best].train_rows, run_id)
     return scores.withColumn("is_best", F.col("model_name") == best)
 
 
-def fit_on_everything(store: Store, task: Task, features: DataFrame, candidate: Candidate) -> None:
+def fit_on_everything(
+    store: Store, task: Task, features: DataFrame, candidate: Candidate, run_time: datetime
+) -> None:
     """Fit one chosen model on all labelled rows, with no test, and serve it."""
     rows = _labelled(features, task)
     # A least-squares fit reads its rows only once, so they need not be written down.
-    model = candidate.fit(rows if isinstance(candidate, LinearReturn) else materialise(rows))
-    serve_model(store, task, candidate.name, save_model(store, task, candidate.name, model))
+    rows = rows if isinstance(candidate, LinearReturn) else materialise(rows)
+    model = candidate.fit(rows)
+    train_rows = model.train_rows if isinstance(model, LinearForecaster) else rows.count()
+    path = save_model(store, task, candidate.name, model)
+    serve_model(store, task, candidate.name, path, run_time, train_rows)
 
 
-def serve_linear_models(store: Store) -> None:
+def serve_linear_models(store: Store, run_time: datetime) -> None:
     """Give a store its first models, logistic and ridge, without waiting for the forests."""
     features = materialise(read_feature_rows(store))
     chosen = {DIRECTION: LogisticDirection(), RETURN: RIDGE}
     fits = [partial(chosen[task].fit, _labelled(features, task)) for task in chosen]
     for (task, candidate), model in zip(chosen.items(), run_together(store.spark, *fits)):
-        serve_model(store, task, candidate.name, save_model(store, task, candidate.name, model))
+        path = save_model(store, task, candidate.name, model)
+        serve_model(store, task, candidate.name, path, run_time, model.train_rows)
 
 
 def _labelled(features: DataFrame, task: Task, *extra: str) -> DataFrame:
@@ -172,7 +180,7 @@ def _with_sizes(scores: DataFrame, dataset_rows: int) -> DataFrame:
 
 
 def _run_id(task: Task, model_name: str, run_time: datetime) -> str:
-    """The same for a repeat of the run, so that it finds the record of the first attempt."""
+    """The same for a repeat of the run, so that it replaces the record of the first attempt."""
     return uuid.uuid5(uuid.NAMESPACE_OID, f"{task.name}/{model_name}/{run_time.isoformat()}").hex
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.models.datasets import (
     class_shares,
-    deciding_feature_rows,
     describe_returns,
     direction_rows,
     feature_rows,
@@ -78,10 +77,8 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _direction_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = deciding_feature_rows(read_table(spark, data_dir, TICKER_PRICES))
-    return direction_rows(features).select(*PRICE_KEY, DIRECTION.label)
+    return direction_rows(_features(spark, data_dir)).select(*PRICE_KEY, DIRECTION.label)
 
 
 def _return_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = deciding_feature_rows(read_table(spark, data_dir, TICKER_PRICES))
-    return return_rows(features).select(*PRICE_KEY, RETURN.label)
+    return return_rows(_features(spark, data_dir)).select(*PRICE_KEY, RETURN.label)

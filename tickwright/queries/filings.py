@@ -96,7 +96,7 @@ def upsert_company_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the registered tickers' stored CIK and official name, and return that table."""
     store = fresh_store(spark, data_dir)
     listed = current_metadata(universe(store.read(STOCKS)), _entries(spark, data_dir))
-    store.rewrite(SEC_COMPANY_METADATA, listed, RUN_TIME)
+    store.upsert(SEC_COMPANY_METADATA, listed, RUN_TIME)
     return store.read(SEC_COMPANY_METADATA)
 
 
@@ -126,7 +126,7 @@ def pivot_fundamentals_independent(spark: SparkSession, data_dir: str) -> DataFr
 
 def filing_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's figures that a later filing changed, with the old and the new value."""
-    restated = restated_figures(_series(spark, data_dir))
+    restated = restated_figures(choose_series(_documents(spark, data_dir), with_spans=True))
     return figures_by_ticker(resolve_cik(spark, data_dir), restated)
 
 

@@ -14,7 +14,7 @@ RATIOS = """net_income / nullif(revenue, 0) AS net_margin,
 _FIGURES = ", ".join(FIGURES)
 _DETAILS = f"company_name, fiscal_year, fiscal_period, form_type, filed_date, {_FIGURES}"
 _NEWEST_FIRST = "fiscal_year DESC, filed_date DESC NULLS FIRST, fiscal_period DESC, form_type"
-_AS_OBJECT = "CASE WHEN json_valid(body) THEN if(json_type(body) = 'OBJECT', body, NULL) END"
+AS_OBJECT = "CASE WHEN json_valid(body) THEN if(json_type(body) = 'OBJECT', body, NULL) END"
 _CHOICES = ", ".join(
     f"({place}, '{field}', {tag_rank}, '{tag}', {unit_rank}, '{unit}')"
     for place, (field, tags) in enumerate(FIGURE_TAGS.items())
@@ -34,7 +34,7 @@ SELECT page_no, (place - 1)::INT AS entry_pos, upper(entry->>'ticker') AS ticker
        printf('%010d', (entry->>'cik_str')::BIGINT) AS cik, entry->>'title' AS company_name
 FROM (
     SELECT page_no, unnest(entries) AS entry, generate_subscripts(entries, 1) AS place
-    FROM (SELECT page_no, json_extract({_AS_OBJECT}, '$.*') AS entries FROM ticker_directory)
+    FROM (SELECT page_no, json_extract({AS_OBJECT}, '$.*') AS entries FROM ticker_directory)
 )
 WHERE (entry->>'ticker') IS NOT NULL AND (entry->>'cik_str') IS NOT NULL
 """
@@ -57,32 +57,38 @@ FROM listed LEFT JOIN sec_company_metadata USING (ticker)
 """
 
 
-def _series_of(documents: str) -> str:
+def series_of(documents: str) -> str:
     return f"""
     SELECT cik, fetched_at, doc_id, tag,
            unnest(json_keys(units)) AS unit, unnest(json_extract(units, '$.*')) AS facts
     FROM (
         SELECT cik, fetched_at, doc_id, unnest(json_keys(tags)) AS tag,
                unnest(json_extract(tags, '$.*'))->'units' AS units
-        FROM (SELECT *, json_extract({_AS_OBJECT}, '$.facts."us-gaap"') AS tags FROM ({documents}))
+        FROM (SELECT *, json_extract({AS_OBJECT}, '$.facts."us-gaap"') AS tags FROM ({documents}))
     )"""
 
 
 def _chosen_series_of(documents: str) -> str:
     return f"""
-    SELECT * FROM ({_series_of(documents)})
+    SELECT * FROM ({series_of(documents)})
     JOIN (VALUES {_CHOICES}) choices (place, field, tag_rank, tag, unit_rank, unit)
     USING (tag, unit)
     QUALIFY row_number() OVER (PARTITION BY doc_id, field ORDER BY tag_rank, unit_rank) = 1"""
 
 
-def _facts_of(series: str) -> str:
+def _date(member: str) -> str:
+    text = f"fact->>'{member}'"
+    is_iso = f"regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')"
+    return f"if({is_iso}, try_cast({text} AS DATE), NULL)"
+
+
+def facts_of(series: str) -> str:
     return f"""
     SELECT * EXCLUDE (fact),
            if(json_type(fact, 'fy') LIKE '%BIGINT', try_cast(fact->>'fy' AS INT), NULL) AS fy,
            fact->>'fp' AS fp, fact->>'form' AS form,
-           if(regexp_full_match(fact->>'filed', '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'),
-              try_cast(fact->>'filed' AS DATE), NULL) AS filed,
+           {_date("filed")} AS filed,
+           {_date("start")} AS period_start, {_date("end")} AS period_end,
            if(json_type(fact, 'val') IN ('BIGINT', 'UBIGINT', 'DOUBLE'),
               try_cast(fact->>'val' AS DOUBLE), NULL) AS val
     FROM (
@@ -98,7 +104,7 @@ def figures_of(documents: str, value: str = "kept") -> str:
     return f"""
     WITH candidates AS (
         SELECT *, coalesce(filed, DATE '-infinity') AS day
-        FROM ({_facts_of(_chosen_series_of(documents))})
+        FROM ({facts_of(_chosen_series_of(documents))})
         WHERE fy IS NOT NULL AND fp IS NOT NULL AND form IN ('10-K', '10-Q')
         QUALIFY row_number() OVER (
             PARTITION BY doc_id, fy, fp, form, field ORDER BY filed DESC NULLS LAST, pos DESC) = 1
@@ -133,7 +139,7 @@ def _summary_of(filings: str) -> str:
 
 FLAT_FACTS = f"""
 SELECT cik, tag, unit, pos, fy, fp, form, filed, val
-FROM ({_facts_of(_series_of(_NEWEST_DOCUMENTS))})
+FROM ({facts_of(series_of(_NEWEST_DOCUMENTS))})
 """
 
 CHOSEN_SERIES = f"""
@@ -148,13 +154,22 @@ SELECT ticker, cik, {_DETAILS}, recovered_fields FROM ({figures_of(_NEWEST_DOCUM
 """
 
 RESTATED_FIGURES = f"""
-SELECT ticker, cik, company_name, fy AS fiscal_year, fp AS fiscal_period, form AS form_type, field,
-       min(filed) AS first_filed, max(filed) AS last_filed,
-       first(val ORDER BY filed, pos DESC) AS original_value,
-       last(val ORDER BY filed, pos) AS restated_value
-FROM ({_facts_of(_chosen_series_of(_NEWEST_DOCUMENTS))}) JOIN ({RESOLVED_COMPANIES}) USING (cik)
-WHERE fy IS NOT NULL AND fp IS NOT NULL AND form IN ('10-K', '10-Q') AND filed IS NOT NULL
-GROUP BY ALL HAVING original_value IS DISTINCT FROM restated_value
+WITH reported AS (
+    SELECT cik, fy AS fiscal_year, fp AS fiscal_period, form AS form_type, field,
+           period_start, period_end, filed, last(val ORDER BY pos) AS val
+    FROM ({facts_of(_chosen_series_of(_NEWEST_DOCUMENTS))})
+    WHERE fy IS NOT NULL AND fp IS NOT NULL AND form IN ('10-K', '10-Q')
+          AND filed IS NOT NULL AND isfinite(val)
+    GROUP BY ALL
+)
+SELECT ticker, cik, company_name, fiscal_year, fiscal_period, form_type, field,
+       period_start, period_end, lag(filed) OVER figure AS previous_filed, filed AS restated_filed,
+       lag(val) OVER figure AS previous_value, val AS restated_value
+FROM reported JOIN ({RESOLVED_COMPANIES}) USING (cik)
+WINDOW figure AS (
+    PARTITION BY ticker, fiscal_year, fiscal_period, form_type, field, period_start, period_end
+    ORDER BY filed)
+QUALIFY previous_value <> restated_value
 """
 
 MERGED_FILINGS = merged_with(PIVOTED_FIGURES)
@@ -167,7 +182,7 @@ FROM ({_UNIVERSE}) ANTI JOIN ({ACCEPTED_FEED}) USING (ticker)
 UNION ALL
 SELECT ticker, 'filings',
        CASE WHEN cik IS NULL THEN 'no_cik' WHEN doc_id IS NULL THEN 'no_document'
-            WHEN {_AS_OBJECT} IS NULL THEN 'bad_document' ELSE 'no_usable_facts' END
+            WHEN {AS_OBJECT} IS NULL THEN 'bad_document' ELSE 'no_usable_facts' END
 FROM ({RESOLVED_COMPANIES}) LEFT JOIN ({_NEWEST_DOCUMENTS}) USING (cik)
 WHERE ticker NOT IN (SELECT ticker FROM ({PIVOTED_FIGURES}))
 """

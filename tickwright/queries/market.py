@@ -16,7 +16,13 @@ from tickwright.operators.price_feed import (
     winning_prices,
 )
 from tickwright.plans import lookups
-from tickwright.plans.indicators import build_indicators, read_market, update_indicators
+from tickwright.plans.indicators import (
+    build_indicators,
+    compute_indicators,
+    read_market,
+    update_indicators,
+)
+from tickwright.plans.publishing import publish_lookups
 from tickwright.queries.workspace import EARLIER_RUN_TIME, RUN_TIME, fresh_store
 from tickwright.schemas import FEATURES, PRICE_FEED, PRICE_KEY, TECHNICAL_FEATURES, TICKER_PRICES
 from tickwright.session import run_together
@@ -26,7 +32,10 @@ from tickwright.sources.tables import read_table
 
 def build_technical_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute, export and store the indicators of every ticker and day, and return all 14."""
-    return build_indicators(fresh_store(spark, data_dir), RUN_TIME)
+    store = fresh_store(spark, data_dir)
+    indicators = materialise(compute_indicators(store))
+    build_indicators(store, RUN_TIME, indicators)
+    return indicators
 
 
 def upsert_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +84,11 @@ def price_history(
     return lookups.price_history(fresh_store(spark, data_dir), tickers, limit)
 
 
+def publish_ticker_lookups(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
+    """Publish each stock's lookup answers as a JSON line, in ticker order, and read them back."""
+    return publish_lookups(fresh_store(spark, data_dir), limit)
+
+
 def price_features(
     spark: SparkSession,
     data_dir: str,

@@ -107,6 +107,23 @@ SELECT pairs.*, coalesce(days, 0) AS shared_days, correlation
 FROM pairs LEFT JOIN measured USING (ticker_a, ticker_b)
 """
 
+HOLDING_CONTRIBUTIONS = f"""
+WITH measured AS (
+    SELECT portfolio_name, ticker, weight, count(portfolio_return) AS observations,
+           252 * weight * avg(r) AS return_contribution,
+           if(min(portfolio_return) < max(portfolio_return),
+              weight * covar_samp(r, portfolio_return) / var_samp(portfolio_return), NULL) AS share,
+           sqrt(252) * stddev_samp(portfolio_return) AS volatility
+    FROM ({WEIGHTS})
+    LEFT JOIN ({DAILY_RETURNS}) USING (portfolio_name)
+    LEFT JOIN ({_ticker_returns_of(STORED_PRICES)}) USING (ticker, price_date)
+    GROUP BY portfolio_name, ticker, weight
+)
+SELECT * EXCLUDE (share, volatility),
+       share * volatility AS volatility_contribution, share AS volatility_share
+FROM measured
+"""
+
 NEWEST_RISK_ROW = f"""
 SELECT * REPLACE ({finite(*RISK_MEASURES, "risk_score")}) FROM risk_history
 ORDER BY created_at DESC, risk_id DESC LIMIT 1

@@ -48,14 +48,19 @@ SELECT * FROM ({ACCEPTED_FEED})
 QUALIFY row_number() OVER (PARTITION BY ticker, price_date ORDER BY run_date DESC, ingest_seq) = 1
 """
 
-MERGED_PRICES = f"""
-WITH winners AS ({WINNING_PRICES})
-SELECT * FROM ({STORED_PRICES}) ANTI JOIN winners USING (ticker, price_date)
-UNION ALL
-SELECT ticker, price_date, {VALUES}, coalesce(created_at, TIMESTAMP '{RUN_TIME}')
-FROM winners
-LEFT JOIN (SELECT ticker, price_date, created_at FROM ticker_prices) USING (ticker, price_date)
-"""
+
+def merged_with(winners: str) -> str:
+    return f"""
+    WITH winners AS ({winners})
+    SELECT * FROM ({STORED_PRICES}) ANTI JOIN winners USING (ticker, price_date)
+    UNION ALL
+    SELECT ticker, price_date, {VALUES}, coalesce(created_at, TIMESTAMP '{RUN_TIME}')
+    FROM winners
+    LEFT JOIN (SELECT ticker, price_date, created_at FROM ticker_prices)
+    USING (ticker, price_date)"""
+
+
+MERGED_PRICES = merged_with(WINNING_PRICES)
 
 FIRST_DELIVERIES = f"""
 SELECT run_date, ticker, price_date, ingest_seq, {VALUES},

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwright.functions.numbers import with_finite_numbers
 from tickwright.models.estimators import RIDGE
 from tickwright.models.tasks import RETURN
 from tickwright.plans.indicators import read_feature_rows
@@ -42,7 +41,7 @@ def stream_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored prices, kept current from the arriving feed."""
     store = fresh_store(spark, data_dir)
     _drain_feed(store, data_dir)
-    return with_finite_numbers(store.read(TICKER_PRICES))
+    return store.read(TICKER_PRICES)
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +56,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_return_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's return forecast, rescored by a saved ridge model when its prices change."""
     store = fresh_store(spark, data_dir)
-    fit_on_everything(store, RETURN, read_feature_rows(store), RIDGE)
+    fit_on_everything(store, RETURN, read_feature_rows(store), RIDGE, EARLIER_RUN_TIME)
     _, model = served_model(store, RETURN)
     _drain_feed(store, data_dir, return_forecast_view(model))
     return store.read(LATEST_RETURN_FORECASTS)
@@ -83,7 +82,7 @@ def stream_fundamentals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, TICKER_DIRECTORY)
     documents = stream_table(spark, data_dir, COMPANY_FACTS)
     follow_filings(store, pages, documents, RUN_TIME).awaitTermination()
-    return with_finite_numbers(store.read(COMPANY_FUNDAMENTALS))
+    return store.read(COMPANY_FUNDAMENTALS)
 
 
 def stream_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,11 +47,15 @@ RISK_MEASURES = (
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, the columns that identify a row, and each column's SQL type."""
+    """A table's name, the columns that identify a row, and each column's SQL type.
+
+    A store partitions a `bucketed` table by a hash of its first key column.
+    """
 
     name: str
     key: tuple[str, ...]
     types: Mapping[str, str]
+    bucketed: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -121,11 +125,13 @@ TICKER_PRICES = Table(
     "ticker_prices",
     key=PRICE_KEY,
     types={**_PRICE_DAY, **_PRICE_TYPES, **_CREATED_AT},
+    bucketed=True,
 )
 TECHNICAL_FEATURES = Table(
     "technical_features",
     key=PRICE_KEY,
     types={**_PRICE_DAY, **typed("double", FEATURES), **_CREATED_AT},
+    bucketed=True,
 )
 SEC_COMPANY_METADATA = Table(
     "sec_company_metadata",
@@ -144,6 +150,7 @@ COMPANY_FUNDAMENTALS = Table(
         **typed("double", FIGURES),
         **_CREATED_AT,
     },
+    bucketed=True,
 )
 MODEL_PREDICTIONS = Table(
     "model_predictions",
@@ -194,15 +201,28 @@ CORE_TABLES = (
 
 PRICE_QUARANTINE = Table(
     "price_quarantine",
-    key=PRICE_FEED.key,
+    # Downloaded files number their rows per ticker and run.
+    key=("ingest_seq", "run_date", "ticker"),
     types={**PRICE_FEED.types, "reason": "string"},
+    bucketed=True,
 )
 SKIPPED_TICKERS = Table(
     "skipped_tickers",
     key=("ticker", "stage"),
     types=typed("string", ("ticker", "stage", "reason")),
 )
-DOCUMENT_ARCHIVE = Table("document_archive", key=("cik",), types=COMPANY_FACTS.types)
+# What the latest load changed, and whether the tables that derive from the prices have followed.
+PRICE_CHANGES = Table(
+    "price_changes",
+    key=("ticker",),
+    types={
+        "ticker": "string",
+        "stale_price_rows": "bigint",
+        "recompute_from": "date",
+        "is_applied": "boolean",
+    },
+)
+DOCUMENT_ARCHIVE = Table("document_archive", key=("cik",), types=COMPANY_FACTS.types, bucketed=True)
 UNREADABLE_DOCUMENTS = Table("unreadable_documents", key=("doc_id",), types=COMPANY_FACTS.types)
 
 # Training records.
@@ -221,7 +241,11 @@ MODEL_RUNS = Table(
 SAVED_MODELS = Table(
     "saved_models",
     key=("task",),
-    types=typed("string", ("task", "model_name", "model_path", "run_id")),
+    types={
+        **typed("string", ("task", "model_name", "model_path", "run_id")),
+        "saved_at": "timestamp_ntz",
+        "train_rows": "bigint",
+    },
 )
 TEST_CONFUSION = Table(
     "test_confusion",
@@ -289,7 +313,10 @@ TICKER_REPORTS = Table(
 
 _DELIVERY = {"run_date": "date", "ingest_seq": "bigint"}
 
-PRICE_VERSIONS = Table("price_versions", key=PRICE_KEY, types={**_PRICE_DAY, **_DELIVERY})
+PRICE_VERSIONS = Table(
+    "price_versions", key=PRICE_KEY, types={**_PRICE_DAY, **_DELIVERY}, bucketed=True
+)
+STREAMED_CHANGES = Table("streamed_changes", key=PRICE_CHANGES.key, types=PRICE_CHANGES.types)
 LATEST_QUOTES = Table(
     "latest_quotes",
     key=("ticker",),
@@ -303,6 +330,7 @@ FILING_VERSIONS = Table(
         "fetched_at": "timestamp_ntz",
         "doc_id": "bigint",
     },
+    bucketed=True,
 )
 LATEST_RETURN_FORECASTS = Table(
     "latest_return_forecasts",
@@ -336,10 +364,10 @@ FORECAST_OUTCOMES = Table(
         "forecast_at": "timestamp_ntz",
         "prediction_id": "bigint",
     },
+    bucketed=True,
 )
-PENDING_FORECASTS = Table(
-    "pending_forecasts", key=FORECAST_OUTCOMES.key, types=MODEL_PREDICTIONS.types
-)
+# The version of `ticker_prices` that the forecasts without an outcome were last held against.
+JUDGED_PRICES = Table("judged_prices", key=(), types={"version": "bigint"})
 WEEKLY_ACCURACY = Table(
     "weekly_accuracy",
     key=("model_name", "week_start"),

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwright.functions.numbers import with_finite_numbers
-from tickwright.operators.skew import spread
+from tickwright.operators.skew import shuffle_partitions, spread
 from tickwright.schemas import Table
 from tickwright.sources import files
-from tickwright.sources.scratch import materialise
+from tickwright.sources.scratch import broadcast_if_small, materialise
 from tickwright.sources.tables import literal_rows
 
 # RFC 4180 quoting, with padding and line breaks inside values preserved.
@@ -26,10 +26,20 @@ CSV_DIALECT = {
 # An empty field still reads as null; naming another null marker lets "" stay empty text.
 _UNUSED_NULL_MARKER = "\0null\0"
 
+# Spark pads a file's number to five digits, so more files than this would sort wrongly by name.
+_MAX_ORDERED_FILES = 100_000
+
+
+def in_name_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort rows so that the files they are written to, taken by name, hold them in order."""
+    if shuffle_partitions(rows.sparkSession) <= _MAX_ORDERED_FILES:
+        return rows.orderBy(*order)
+    return rows.repartitionByRange(_MAX_ORDERED_FILES, *order).sortWithinPartitions(*order)
+
 
 def write_csv(rows: DataFrame, folder: str, order: Sequence[str] = ()) -> None:
     """Write headed CSV. With `order`, the files in name order hold the rows sorted."""
-    ordered = rows.orderBy(*order) if order else rows
+    ordered = in_name_order(rows, order) if order else rows
     with_finite_numbers(ordered).write.options(**CSV_DIALECT).csv(folder, mode="overwrite")
 
 
@@ -48,22 +58,36 @@ def read_csv(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 
 def with_line_numbers(exported: DataFrame) -> DataFrame:
-    """Number the rows that `read_csv` returns from 1, through the files in name order.
+    """Number the rows of a file scan from 1, through the files in name order."""
+    return number_lines(with_place_in_file(exported)).select("line_no", *exported.columns)
+
+
+def with_place_in_file(scanned: DataFrame) -> DataFrame:
+    """Add each row's `file`, the `split` of it that one task read, and a `place` in that split."""
+    return scanned.withColumns(
+        {
+            "file": files.scanned_path(),
+            "split": F.col("_metadata.file_block_start"),
+            "place": F.monotonically_increasing_id(),
+        }
+    )
 
-    One task reads a whole file and gives its rows consecutive ids. A first scan finds each
-    file's last id and size, so only one row per file is sorted.
+
+def number_lines(placed: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Add `line_no` to the rows of `with_place_in_file`, from 1 for each value of `per`.
+
+    A split's places are consecutive, but where they start depends on how a scan packs files into
+    tasks. So the scan is written down once. Then only one row per split has to be sorted.
     """
-    placed = exported.select(
-        "*", F.col("_metadata.file_name").alias("file"), F.monotonically_increasing_id().alias("id")
-    )
-    rows_through_file = F.sum("rows").over(Window.orderBy("file"))
+    placed = materialise(placed)
+    by_name = Window.partitionBy(*per).orderBy(F.substring_index("file", "/", -1), "file", "split")
     shifts = (
-        placed.groupBy("file")
-        .agg(F.count("*").alias("rows"), F.max("id").alias("last_id"))
-        .select("file", (rows_through_file - F.col("last_id")).alias("shift"))
+        placed.groupBy(*per, "file", "split")
+        .agg(F.count("*").alias("rows"), F.max("place").alias("last_place"))
+        .select("file", "split", (F.sum("rows").over(by_name) - F.col("last_place")).alias("shift"))
     )
-    numbered = placed.join(materialise(shifts), "file", "left")
-    return numbered.select(F.expr("id + shift AS line_no"), *exported.columns)
+    numbered = placed.join(broadcast_if_small(shifts, F.octet_length("file")), ["file", "split"])
+    return numbered.withColumn("line_no", F.col("place") + F.col("shift")).drop("shift")
 
 
 def write_json_lines(rows: DataFrame, folder: str) -> None:

@@ -1,6 +1,9 @@
 """Folder operations on whatever file system the session's Hadoop configuration reaches."""
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def locate(spark: SparkSession, location: str):
@@ -25,12 +28,6 @@ def is_mounted(spark: SparkSession, location: str) -> bool:
     return file_system.getUri().getScheme() == "file"
 
 
-def size(spark: SparkSession, location: str) -> int:
-    """The bytes in a file, or in all files below a folder."""
-    file_system, path = locate(spark, location)
-    return file_system.getContentSummary(path).getLength()
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, or none if the folder is absent."""
     file_system, path = locate(spark, folder)
@@ -39,7 +36,54 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths below a folder that match a pattern such as `a=*/b=*`, relative to it."""
+    file_system, path = locate(spark, f"{folder}/{pattern}")
+    found = (status.getPath().toString() for status in file_system.globStatus(path) or ())
+    return sorted("/".join(full.split("/")[-1 - pattern.count("/") :]) for full in found)
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file, and the folders above it."""
     file_system, path = locate(spark, location)
     file_system.createNewFile(path)
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    file_system, path = locate(spark, location)
+    stream = file_system.open(path)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file that appears whole or not at all. It must not exist yet."""
+    file_system, path = locate(spark, location)
+    _, draft = locate(spark, f"{location}.draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if file_system.exists(path) or not file_system.rename(draft, path):
+        raise FileExistsError(f"Another writer has created {location}")
+
+
+def scanned_path() -> Column:
+    """The path of the file that a row was read from, without the escapes of its URL."""
+    return _unescaped(F.col("_metadata.file_path"))
+
+
+def folder_value(path: Column, name: str) -> Column:
+    """The text of the last `<name>=<value>` folder in a path, or null without one."""
+    pattern = rf"(?s).*/{name}=([^/]*)/"
+    value = F.regexp_extract(path, pattern, 1)
+    # This is what Spark and Hive call the folder of an empty value.
+    named = F.when(value == "__HIVE_DEFAULT_PARTITION__", "").otherwise(_unescaped(value))
+    return F.when(path.rlike(pattern), named)
+
+
+def _unescaped(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

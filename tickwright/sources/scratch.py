@@ -31,12 +31,17 @@ def materialise(rows: DataFrame) -> DataFrame:
     """Compute rows once for several readers.
 
     They are written as Parquet to the shared folder, so losing an executor loses nothing,
-    each reader scans only its columns, and later joins are planned from real sizes.
+    each reader scans only its columns, and later joins are planned from real sizes. The copy goes
+    when the enclosing `scratch_scope` ends, or else with the application.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
     write_parquet(rows, folder, compression="lz4_raw")
-    _made_in_scope.get([]).append(folder)
+    if (made := _made_in_scope.get(None)) is not None:
+        made.append(folder)
+    else:
+        file_system, path = files.locate(spark, folder)
+        file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

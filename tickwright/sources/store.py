@@ -1,36 +1,36 @@
 """The folder in which the jobs keep their Parquet tables, exports and models.
 
 Parquet can't be updated in place, and a Spark job must not overwrite its own input. So every
-write goes to a new numbered folder, and counts only once its marker exists:
+write goes to a new folder, and counts only once a numbered marker lists it among the live ones:
 
-    tables/ticker_prices/00000001-snapshot/        all rows
-    tables/ticker_prices/00000002-patch/           rows that replace those with their key
-    tables/ticker_prices/00000018-rollup/          a patch that includes the patches before it
-    tables/run_logs/00000001-append/               further rows
-    tables/<table>/_committed/<folder name>        the markers
+    tables/ticker_prices/commit=00000002-<id>/bucket=7/year=2021/
+    tables/ticker_prices/_committed/00000002
 
-A write that stops halfway is therefore invisible, and readers are never disturbed. A table
-takes one writer at a time. Nothing is deleted here; `superseded` lists what may go.
+A write that stops halfway is therefore invisible, and readers are never disturbed. Large tables
+are partitioned, and an upsert rewrites just the partitions that its batch touches. A table takes
+one writer at a time. Nothing is deleted here; `superseded` lists what may go.
 """
 
-import dataclasses
+import json
 import re
-from collections.abc import Iterable
+import uuid
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.functions.dates import timestamp_literal
 from tickwright.functions.numbers import with_finite_numbers
-from tickwright.operators.keyed import first_per_key, keep_created_at, matching, merge_rows
+from tickwright.operators.keyed import matching, merge_rows
 from tickwright.schemas import Table
 from tickwright.sources import files
 from tickwright.sources.tables import conform, literal_rows, table_path, write_parquet
 
-_SNAPSHOT, _APPEND, _PATCH, _ROLLUP = "snapshot", "append", "patch", "rollup"
-_MARKERS = "_committed"
+_SEED = "(seed)"
 
 
 def folder_name(label: str) -> str:
@@ -38,19 +38,29 @@ def folder_name(label: str) -> str:
     return re.sub(r"[^0-9A-Za-z]", "_", label)
 
 
-@dataclasses.dataclass(frozen=True)
+@dataclass(frozen=True)
+class _Marker:
+    """A table's live folders, its buckets (0: unpartitioned) and its labelled appends."""
+
+    version: int
+    folders: list[str]
+    buckets: int = 0
+    labels: dict[str, list[str]] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
 class Store:
     """Tables under `root`, optionally starting from the read-only tables in `seed`.
 
-    A seed table, `<seed>/<name>.parquet`, is read where it lies and never copied or changed.
+    A seed table, `<seed>/<name>.parquet`, is read where it lies and never changed. `buckets`
+    applies when a bucketed table is written whole. Allow one per gigabyte or so, and make it divide
+    the number of shuffle partitions, so that each task writes to a single bucket.
     """
 
     spark: SparkSession
     root: str
     seed: str | None = None
-    max_patches: int = 16
-    max_patch_share: float = 0.25
-    max_broadcast_bytes: int = 16 * 2**20
+    buckets: int = 8
 
     def path(self, *parts: str) -> str:
         return "/".join((self.root.rstrip("/"), *parts))
@@ -58,42 +68,55 @@ class Store:
     def export_path(self, name: str) -> str:
         return self.path("exports", name)
 
+    def version(self, table: Table) -> int:
+        """How many writes the table has had. Markers are probed, since listing them would slow."""
+
+        def is_absent(version: int) -> bool:
+            return not files.exists(self.spark, self._marker_path(table, version))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_absent) - 1
+
     def exists(self, table: Table) -> bool:
-        return any(self._current_paths(table))
+        marker = self._marker(table)
+        return bool(marker.version or marker.folders)
 
     def is_empty(self, table: Table) -> bool:
-        bases, patches = self._current_paths(table)
-        return not bases or self._scan(table, bases + patches).isEmpty()
+        folders = self._marker(table).folders
+        return not folders or self._scan(table, folders).isEmpty()
 
     def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
         """The table as of now; later writes don't change the result. Absent means empty.
 
-        `only` holds values of some or all key columns. It narrows the rows before patches are
-        applied, so a small lookup scans the table without shuffling it.
-
-        Patches of up to `max_broadcast_bytes` are applied by an anti-join on their keys, which
-        Spark can broadcast. Larger ones are merged in, by a shuffle that the daily tables then
-        share with their readers' windows.
+        NaN and infinities read as null. `only` holds the wanted values of the first key column and
+        any others, and is read twice. Just their buckets are listed and scanned.
         """
-        bases, patches = self._current_paths(table)
-        rows = matching(self._scan(table, bases), only)
-        if not patches:
-            return rows.select(*table.columns)
-        patched = self._patched_rows(table, patches, only)
-        if self._bytes(patches) <= self.max_broadcast_bytes:
-            rows = rows.join(patched, list(table.key), "left_anti").unionByName(patched)
+        marker = self._marker(table)
+        if only is None or not marker.buckets:
+            rows = self._scan(table, marker.folders)
         else:
-            rows = merge_rows(rows, patched, table.key)
-        return with_finite_numbers(rows.select(*table.columns))
+            bucket = _partition_columns(table, marker.buckets)["bucket"]
+            wanted = [value for (value,) in only.select(bucket).distinct().collect()]
+            folders = _below(marker.folders, {f"bucket={value}" for value in wanted}, depth=1)
+            rows = self._scan(table, folders)
+            rows = rows.where(F.col("bucket").isin(wanted)) if folders else rows
+        return with_finite_numbers(matching(rows, only).select(*table.columns))
+
+    def written_since(self, table: Table, version: int) -> DataFrame:
+        """The rows of the folders written after a `version`, which include all that changed."""
+        newer = [f for f in self._marker(table).folders if f >= _commit_prefix(version + 1)]
+        return with_finite_numbers(self._scan(table, newer).select(*table.columns))
 
     def appended_for(self, table: Table, label: str) -> DataFrame:
         """The rows that were appended once for a label."""
-        return self._scan(table, self._labelled_paths(table, label))
+        return with_finite_numbers(self._scan(table, self._marker(table).labels.get(label, [])))
 
     def stored_types(self, table: Table) -> list[tuple[str, str]]:
         """Column names and types as the table's files have them, whatever is declared."""
-        bases, _ = self._current_paths(table)
-        return self.spark.read.parquet(*bases).dtypes
+        paths = self._paths(table, self._marker(table).folders)
+        return self.spark.read.parquet(paths[0]).dtypes if paths else self.read(table).dtypes
 
     def row_counts(self, tables: Iterable[Table]) -> DataFrame:
         """One row of `table_name` and `row_count` per table."""
@@ -106,17 +129,17 @@ class Store:
     def create(self, table: Table) -> None:
         """Create the table empty unless it exists."""
         if not self.exists(table):
-            self.replace(table, literal_rows(self.spark, table))
+            self._commit(table, literal_rows(self.spark, table), self._marker(table))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        self._commit(table, rows, _SNAPSHOT)
+        buckets = self.buckets if table.bucketed else 0
+        self._commit(table, rows, replace(self._marker(table), folders=[], buckets=buckets))
 
     def append(self, table: Table, rows: DataFrame, once_for: str | None = None) -> None:
         """Add rows. With a label in `once_for`, a second append under it does nothing."""
-        if once_for is None:
-            self._commit(table, rows, _APPEND)
-        elif not self._labelled_paths(table, once_for):
-            self._commit(table, rows, f"{_APPEND}-{folder_name(once_for)}")
+        marker = self._marker(table)
+        if once_for not in marker.labels:
+            self._commit(table, rows, marker, once_for)
 
     def append_numbered(self, table: Table, rows: DataFrame, once_for: str | None = None) -> None:
         """Append under new surrogate ids: unique and above all stored ones, with gaps."""
@@ -126,120 +149,98 @@ class Store:
         self.append(table, rows.withColumn(id_column, new_id), once_for)
 
     def upsert(self, table: Table, batch: DataFrame, run_time: datetime | None = None) -> None:
-        """Merge a batch by key, as `merge_rows` does, leaving only finite numbers in the table.
+        """Merge a batch by key, as `merge_rows` does. A stored key keeps its `created_at`.
 
-        New keys get `run_time` as their `created_at`; without one, the batch brings its own.
-        A batch that is small beside the table becomes a `patch` and any other a `rewrite`. It
-        is counted first, so give a costly one materialised, or call one of the two directly.
+        New keys get `run_time` as theirs; without one, the batch brings its own. A partitioned
+        table reads the batch twice, so give it a costly one materialised.
         """
-        bases, _ = self._current_paths(table)
-        if bases and batch.count() < self.max_patch_share * self._scan(table, bases).count():
-            self.patch(table, batch, run_time)
-        else:
-            self.rewrite(table, batch, run_time)
-
-    def rewrite(self, table: Table, batch: DataFrame, run_time: datetime | None = None) -> None:
-        """Upsert into a new snapshot, which costs most to write and least to read."""
-        rows = conform(_stamped(batch, run_time), table)
-        if not self.is_empty(table):
-            rows = merge_rows(self.read(table), rows, table.key)
-        self.replace(table, with_finite_numbers(rows))
-
-    def patch(self, table: Table, batch: DataFrame, run_time: datetime | None = None) -> None:
-        """Upsert by writing only the batch's own rows. With a `run_time`, it is read twice.
-
-        The table is rewritten only once its patches outweigh `max_patch_share` of it, so over
-        time the writing follows the size of the batches. Every `max_patches` patches are rolled
-        into one.
-        """
-        bases, patches = self._current_paths(table)
-        if self._bytes(patches) >= self.max_patch_share * self._bytes(bases):
-            self.rewrite(table, batch, run_time)
-            return
         if run_time:
-            batch = self.with_created_at(table, batch, run_time, only=batch.select(*table.key))
-        if len(patches) >= self.max_patches:
-            self._commit(table, self._patched_rows(table, patches), _ROLLUP)
-        self._commit(table, with_finite_numbers(batch), _PATCH)
+            batch = batch.withColumn("created_at", timestamp_literal(run_time))
+        batch, marker = conform(batch, table), self._marker(table)
 
-    def with_created_at(
-        self, table: Table, rows: DataFrame, run_time: datetime, only: DataFrame | None = None
-    ) -> DataFrame:
-        """Add the `created_at` that the table holds for each row's key, or else `run_time`.
+        def merged_with(folders: Sequence[str]) -> DataFrame:
+            return merge_rows(self._scan(table, folders).select(*table.columns), batch, table.key)
 
-        `only` narrows the lookup as in `read`, and must cover the rows.
-        """
-        stamped = _stamped(rows, run_time)
-        if self.is_empty(table):
-            return stamped
-        return keep_created_at(self.read(table, only), stamped, table.key)
+        if not marker.buckets:
+            self.replace(table, batch if self.is_empty(table) else merged_with(marker.folders))
+            return
+        columns = _partition_columns(table, marker.buckets)
+        path = F.format_string("/".join(f"{name}=%d" for name in columns), *columns.values())
+        if touched := {value for (value,) in batch.select(path).distinct().collect()}:
+            outdated = _below(marker.folders, touched, depth=len(columns))
+            kept = sorted(set(marker.folders).difference(outdated))
+            self._commit(table, merged_with(outdated), replace(marker, folders=kept))
 
     def compact(self, table: Table) -> None:
-        """Fold the table's appends and patches into one snapshot, each ticker's days together."""
-        self.replace(table, dataclasses.replace(self, max_broadcast_bytes=0).read(table))
+        """Write the table anew: its appends as one folder, its partitions by today's `buckets`."""
+        rows = self.read(table)
+        self.replace(table, rows.repartition(table.key[0]) if table.bucketed else rows)
 
     def superseded(self, table: Table) -> list[str]:
-        """The folders from before the newest snapshot, for a retention job to expire."""
-        snapshot = _newest(self._commits(table), _SNAPSHOT)
-        return [self._folder(table, name) for name in self._written(table) if name < snapshot]
+        """The folders that are no longer live, for a retention job to expire."""
+        marker = self._marker(table)
+        commits = files.list_names(self.spark, self._folder(table))
+        past = [c for c in commits if _commit_prefix(1) <= c < _commit_prefix(marker.version + 1)]
+        written = {folder for commit in past for folder in self._leaves(table, commit) or [commit]}
+        return self._paths(table, sorted(written.difference(marker.folders)))
 
     def _folder(self, table: Table, *parts: str) -> str:
         return self.path("tables", table.name, *parts)
 
-    def _written(self, table: Table) -> list[str]:
-        return [n for n in files.list_names(self.spark, self._folder(table)) if n[0].isdigit()]
-
-    def _commits(self, table: Table) -> list[str]:
-        return files.list_names(self.spark, self._folder(table, _MARKERS))
-
-    def _labelled_paths(self, table: Table, label: str) -> list[str]:
-        ending = f"-{_APPEND}-{folder_name(label)}"
-        return [self._folder(table, name) for name in self._commits(table) if name.endswith(ending)]
+    def _marker_path(self, table: Table, version: int) -> str:
+        return self._folder(table, "_committed", f"{version:08d}")
 
-    def _current_paths(self, table: Table) -> tuple[list[str], list[str]]:
-        """The folders that make up the table, and the patches over them."""
-        commits = self._commits(table)
+    def _marker(self, table: Table) -> _Marker:
+        if version := self.version(table):
+            text = files.read_text(self.spark, self._marker_path(table, version))
+            return _Marker(**json.loads(text))
+        is_seeded = self.seed and files.exists(self.spark, table_path(self.seed, table))
+        return _Marker(0, [_SEED] if is_seeded else [])
 
-        def since(start: str, *kinds: str) -> list[str]:
-            return [self._folder(table, c) for c in commits if c >= start and _kind(c) in kinds]
+    def _paths(self, table: Table, folders: Sequence[str]) -> list[str]:
+        seeded = [table_path(self.seed, table)] if self.seed and _SEED in folders else []
+        return seeded + [self._folder(table, folder) for folder in folders if folder != _SEED]
 
-        snapshot = _newest(commits, _SNAPSHOT)
-        bases = since(snapshot, _SNAPSHOT, _APPEND)
-        if not snapshot and self.seed and files.exists(self.spark, table_path(self.seed, table)):
-            bases.insert(0, table_path(self.seed, table))
-        return bases, since(max(snapshot, _newest(commits, _ROLLUP)), _PATCH, _ROLLUP)
+    def _leaves(self, table: Table, commit: str) -> list[str]:
+        levels = [f"{name}=*" for name in _partition_columns(table, self.buckets)]
+        return files.find(self.spark, self._folder(table), "/".join([commit, *levels]))
 
-    def _bytes(self, paths: list[str]) -> int:
-        return sum(files.size(self.spark, path) for path in paths)
-
-    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
-        if not paths:
+    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        if not (paths := self._paths(table, folders)):
             return literal_rows(self.spark, table)
-        return self.spark.read.schema(table.ddl).parquet(*paths)
-
-    def _patched_rows(
-        self, table: Table, patches: list[str], only: DataFrame | None = None
-    ) -> DataFrame:
-        if len(patches) == 1:
-            return matching(self._scan(table, patches), only)
-        rows = matching(self._scan(table, patches).select("*", "_metadata.file_path"), only)
-        return first_per_key(rows, table.key, [F.desc("file_path")]).drop("file_path")
-
-    def _commit(self, table: Table, rows: DataFrame, label: str) -> None:
-        last = max((int(name.split("-")[0]) for name in self._written(table)), default=0)
-        commit = f"{last + 1:08d}-{label}"
-        write_parquet(conform(rows, table), self._folder(table, commit))
-        files.touch(self.spark, self._folder(table, _MARKERS, commit))
-
-
-def _stamped(batch: DataFrame, run_time: datetime | None) -> DataFrame:
-    return batch.withColumn("created_at", timestamp_literal(run_time)) if run_time else batch
-
-
-def _kind(commit: str) -> str:
-    return commit.split("-")[1]
-
-
-def _newest(commits: list[str], kind: str) -> str:
-    """The last commit of a kind, or the empty name, which sorts before all others."""
-    return max((commit for commit in commits if _kind(commit) == kind), default="")
+        partitioned = {"basePath": self._folder(table)} if "/" in folders[0] else {}
+        return self.spark.read.schema(table.ddl).options(**partitioned).parquet(*paths)
+
+    def _commit(
+        self, table: Table, rows: DataFrame, base: _Marker, label: str | None = None
+    ) -> None:
+        """Write rows to a new folder, and make it live beside the folders of `base`."""
+        commit = f"{_commit_prefix(base.version + 1)}-{uuid.uuid4().hex}"
+        columns = _partition_columns(table, base.buckets)
+        rows = conform(rows, table)
+        if columns:
+            rows = rows.withColumns(columns).sortWithinPartitions(*columns, *table.key)
+        write_parquet(rows, self._folder(table, commit), partition_by=list(columns))
+
+        written = self._leaves(table, commit) if columns else [commit]
+        labels = base.labels if label is None else base.labels | {label: written}
+        marker = _Marker(base.version + 1, base.folders + written, base.buckets, labels)
+        text = json.dumps(asdict(marker))
+        files.publish_text(self.spark, self._marker_path(table, marker.version), text)
+
+
+def _commit_prefix(version: int) -> str:
+    return f"commit={version:08d}"
+
+
+def _partition_columns(table: Table, buckets: int) -> dict[str, Column]:
+    """The bucket, by the hash that Spark shuffles with, and for a daily table also the year."""
+    if not buckets:
+        return {}
+    bucket = {"bucket": F.pmod(F.hash(table.key[0]), F.lit(buckets))}
+    return bucket | {"year": F.year("price_date")} if "price_date" in table.key else bucket
+
+
+def _below(folders: Sequence[str], partitions: set[str], depth: int) -> list[str]:
+    """The folders whose first `depth` partition levels are among `partitions`."""
+    return [f for f in folders if "/".join(f.split("/")[1 : depth + 1]) in partitions]

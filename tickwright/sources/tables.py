@@ -51,7 +51,9 @@ def stream_table(
     return reader.parquet(path)
 
 
-def write_parquet(rows: DataFrame, folder: str, compression: str | None = None) -> None:
+def write_parquet(
+    rows: DataFrame, folder: str, compression: str | None = None, partition_by: Sequence[str] = ()
+) -> None:
     """Write rows to a new folder, by default with the session's codec."""
     # Unlike prices, computed numbers hardly repeat, so trying a dictionary on them is wasted.
     plain = {
@@ -59,7 +61,7 @@ def write_parquet(rows: DataFrame, folder: str, compression: str | None = None)
         for name, sql_type in rows.dtypes
         if sql_type == "double" and name not in PRICE_VALUES
     }
-    rows.write.options(**plain).parquet(folder, compression=compression)
+    rows.write.options(**plain).partitionBy(*partition_by).parquet(folder, compression=compression)
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:

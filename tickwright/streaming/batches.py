@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwright.schemas import Table
-from tickwright.sources.scratch import scratch_scope
+from tickwright.sources.scratch import materialise, scratch_scope
 from tickwright.sources.store import Store
 
 
@@ -44,11 +44,14 @@ def start_stream(
 
 
 def not_outdated(batch: DataFrame, store: Store, table: Table, version: Column) -> DataFrame:
-    """The batch rows whose key the table doesn't hold with a greater `version`.
+    """The rows of a materialised batch whose key the table doesn't hold with a greater `version`.
 
     An equal version passes, so a replayed batch repeats all of its work.
     """
+    if not store.exists(table):
+        return batch
     known = store.read(table, only=batch.select(*table.key))
     versions = known.select(*table.key, version.alias("stored_version"))
     is_current = F.isnull("stored_version") | (version >= F.col("stored_version"))
-    return batch.join(versions, list(table.key), "left").where(is_current).select(*batch.columns)
+    current = batch.join(versions, list(table.key), "left").where(is_current)
+    return materialise(current.select(*batch.columns))

@@ -45,14 +45,14 @@ def follow_filings(
         series = materialise(choose_series(spread(batch, "doc_id")))
         company_filing = ["cik", *FILING_KEY[1:]]
         newest = first_per_key(pivot_figures(series), company_filing, [version.desc()])
-        figures = figures_by_ticker(companies, newest)
-        winners = materialise(not_outdated(figures, store, FILING_VERSIONS, version))
+        figures = materialise(figures_by_ticker(companies, newest))
+        winners = not_outdated(figures, store, FILING_VERSIONS, version)
         unreadable = batch.join(series.where("NOT is_readable"), "doc_id", "left_semi")
         run_together(
             store.spark,
             lambda: store.upsert(COMPANY_FUNDAMENTALS, winners, run_time or utc_now()),
-            lambda: store.patch(FILING_VERSIONS, winners),
-            lambda: store.patch(UNREADABLE_DOCUMENTS, unreadable),
+            lambda: store.upsert(FILING_VERSIONS, winners),
+            lambda: store.upsert(UNREADABLE_DOCUMENTS, unreadable),
         )
 
     return start_stream(store, COMPANY_FUNDAMENTALS.name, documents, handle, interval)

@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwright.models.outcomes import standing_forecasts, weekly_accuracy, with_outcomes, with_week
+from tickwright.models.outcomes import next_moves, standing_forecasts, weekly_accuracy, with_week
+from tickwright.operators.keyed import merge_rows
 from tickwright.operators.run_logs import job_status
 from tickwright.schemas import (
     FORECAST_OUTCOMES,
     JOB_STATUS,
-    PENDING_FORECASTS,
+    JUDGED_PRICES,
     TICKER_PRICES,
     WEEKLY_ACCURACY,
 )
 from tickwright.sources.scratch import materialise
 from tickwright.sources.store import Store
+from tickwright.sources.tables import literal_rows
 from tickwright.streaming.batches import not_outdated, start_stream
 
 
@@ -25,22 +27,30 @@ def follow_accuracy(
 
     A newer forecast displaces an older one, so counts can fall as well as rise. The standing
     forecasts are therefore kept in `forecast_outcomes`, and the weeks that a batch touches are
-    counted afresh. A forecast whose next price isn't stored yet waits in `pending_forecasts`,
-    and is judged with the first batch after that price has come.
+    counted afresh. A forecast whose next price isn't stored yet waits there without an outcome. It
+    is looked at again only once its ticker's part of the price table has been written to.
     """
+    key = list(FORECAST_OUTCOMES.key)
+    columns = FORECAST_OUTCOMES.without("actual_direction").columns
 
     def handle(batch: DataFrame) -> None:
-        unjudged = batch.unionByName(store.read(PENDING_FORECASTS))
-        prices = store.read(TICKER_PRICES, only=unjudged.select("ticker").distinct())
-        newest = standing_forecasts(unjudged).withColumn("forecast_at", F.col("created_at"))
+        price_version = store.version(TICKER_PRICES)
+        newest = standing_forecasts(batch).withColumnRenamed("created_at", "forecast_at")
         version = F.struct("forecast_at", "prediction_id")
-        standing = not_outdated(newest, store, FORECAST_OUTCOMES, version)
-        checked = materialise(with_outcomes(standing, prices, keep_unknown=True))
-        outcomes = checked.where("outcome_date IS NOT NULL")
-        store.patch(FORECAST_OUTCOMES, outcomes)
+        arrived = not_outdated(materialise(newest), store, FORECAST_OUTCOMES, version)
+        waiting = _waiting_and_repriced(store).join(arrived, key, "left_anti")
+        unjudged = arrived.selectExpr(*columns, "true AS is_new").union(
+            waiting.selectExpr(*columns, "false AS is_new")
+        )
+        moves = next_moves(store.read(TICKER_PRICES, only=unjudged.select("ticker").distinct()))
+        checked = unjudged.join(moves, ["ticker", "prediction_date"], "left")
+        changed = checked.where("is_new OR actual_direction IS NOT NULL")
+        outcomes = materialise(changed.select(*FORECAST_OUTCOMES.columns))
+        # In this order, a replayed batch still finds the forecasts whose weeks it has to count.
         _recount_weeks(store, outcomes)
-        # Last, so that a replayed batch still finds the forecasts that it was judging.
-        store.replace(PENDING_FORECASTS, checked.where("outcome_date IS NULL"))
+        store.upsert(FORECAST_OUTCOMES, outcomes)
+        judged = literal_rows(store.spark, JUDGED_PRICES, [{"version": price_version}])
+        store.replace(JUDGED_PRICES, judged)
 
     return start_stream(store, WEEKLY_ACCURACY.name, predictions, handle, interval)
 
@@ -52,17 +62,25 @@ def follow_job_status(store: Store, logs: DataFrame, interval: str | None = None
     """
 
     def handle(changed_jobs: DataFrame) -> None:
-        store.patch(JOB_STATUS, changed_jobs)
+        store.upsert(JOB_STATUS, changed_jobs)
 
     return start_stream(store, JOB_STATUS.name, job_status(logs), handle, interval)
 
 
+def _waiting_and_repriced(store: Store) -> DataFrame:
+    judged = store.read(JUDGED_PRICES).first()
+    written = store.written_since(TICKER_PRICES, judged.version if judged else 0)
+    repriced = materialise(written.select("ticker").distinct())
+    return store.read(FORECAST_OUTCOMES, only=repriced).where("actual_direction IS NULL")
+
+
 def _recount_weeks(store: Store, outcomes: DataFrame) -> None:
     week = list(WEEKLY_ACCURACY.key)
     touched = materialise(with_week(outcomes).select(*week).distinct())
     # Counting before the join keeps a busy week's forecasts from meeting in one task.
     earliest = touched.agg(F.min("week_start")).scalar()
     recent = store.read(FORECAST_OUTCOMES).where(F.col("prediction_date") >= earliest)
-    recounted = weekly_accuracy(recent).join(touched, week)
+    judged = merge_rows(recent, outcomes, FORECAST_OUTCOMES.key).dropna(subset="actual_direction")
+    recounted = weekly_accuracy(judged).join(touched, week)
     untouched = store.read(WEEKLY_ACCURACY).join(touched, week, "left_anti")
     store.replace(WEEKLY_ACCURACY, untouched.unionByName(recounted))

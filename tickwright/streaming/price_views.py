@@ -53,7 +53,7 @@ def return_forecast_view(model: Forecaster) -> PriceView:
         prices = store.read(TICKER_PRICES, None if changes is None else changes.select("ticker"))
         forecasts = with_return_forecast(recent_indicators(closes(prices)), model)
         dated = forecasts.withColumnRenamed("price_date", "feature_date")
-        store.patch(LATEST_RETURN_FORECASTS, dated)
+        store.upsert(LATEST_RETURN_FORECASTS, dated)
 
     return PriceView(LATEST_RETURN_FORECASTS, update)
 
@@ -68,6 +68,6 @@ def risk_view(holdings: DataFrame, settings: RiskSettings = RiskSettings()) -> P
             positions = materialise(portfolios_holding(all_positions, changes))
         returns = daily_returns(positions, read_held_series(store, positions))
         portfolios = positions.select("portfolio_name").distinct()
-        store.patch(CURRENT_RISK, current_risk(portfolios, returns, settings))
+        store.upsert(CURRENT_RISK, current_risk(portfolios, returns, settings))
 
     return PriceView(CURRENT_RISK, update)

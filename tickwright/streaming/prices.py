@@ -8,17 +8,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwright.functions.dates import utc_now
-from tickwright.functions.numbers import with_finite_numbers
 from tickwright.operators.market import newest_per_ticker
 from tickwright.operators.price_feed import (
     accepted_rows,
     delivery_precedence,
-    earliest_days,
     newest_quotes,
     winning_prices,
 )
-from tickwright.plans.prices import quarantine, register_tickers
-from tickwright.schemas import LATEST_QUOTES, PRICE_VERSIONS, TICKER_PRICES
+from tickwright.plans.prices import (
+    mark_applied,
+    merge_changed_prices,
+    pending_changes,
+    quarantine,
+    register_tickers,
+)
+from tickwright.schemas import LATEST_QUOTES, PRICE_VERSIONS, STREAMED_CHANGES, TICKER_PRICES
 from tickwright.session import run_together
 from tickwright.sources.scratch import materialise
 from tickwright.sources.store import Store
@@ -36,18 +40,24 @@ def follow_prices(
     """Merge a streaming feed into `ticker_prices`, ending as one batch load of it would.
 
     `price_versions` remembers which delivery each price came from, so a late row of an older
-    run never replaces a newer one. The views follow every batch; give the same ones on every
-    start. New rows are stamped with `run_time`, or else the time of their batch.
+    run never replaces a newer one. A redelivery of stored values writes no price and wakes no
+    view. The views follow every change; give the same ones on every start. New rows are stamped
+    with `run_time`, or else the time of their batch.
     """
 
     def handle(batch: DataFrame) -> None:
         batch_time = run_time or utc_now()
-        winners = _merge_batch(store, batch, batch_time)
+        _merge_batch(store, batch, batch_time)
         if not views:
             return
-        changes = materialise(earliest_days(winners))
+        changes = pending_changes(store, STREAMED_CHANGES).where("recompute_from IS NOT NULL")
+        has_changes = not changes.isEmpty()
         for view in views:
-            view.update(store, None if store.is_empty(view.table) else changes, batch_time)
+            if store.is_empty(view.table):
+                view.update(store, None, batch_time)
+            elif has_changes:
+                view.update(store, changes, batch_time)
+        mark_applied(store, STREAMED_CHANGES)
 
     return start_stream(store, TICKER_PRICES.name, feed, handle, interval)
 
@@ -60,7 +70,7 @@ def follow_latest_quotes(
     It never reads the price history again, so it can run at a much shorter interval.
     """
     if not store.exists(LATEST_QUOTES):
-        stored = with_finite_numbers(newest_per_ticker(store.read(TICKER_PRICES)))
+        stored = newest_per_ticker(store.read(TICKER_PRICES))
         # Without a delivery, a stored row ranks below any feed row of its day.
         undelivered = stored.withColumns({"run_date": F.lit(None), "ingest_seq": F.lit(None)})
         store.replace(LATEST_QUOTES, undelivered)
@@ -68,23 +78,22 @@ def follow_latest_quotes(
     def handle(batch: DataFrame) -> None:
         version = F.struct("price_date", delivery_precedence().alias("delivery"))
         quotes = materialise(newest_quotes(accepted_rows(batch)))
-        store.patch(LATEST_QUOTES, not_outdated(quotes, store, LATEST_QUOTES, version))
+        store.upsert(LATEST_QUOTES, not_outdated(quotes, store, LATEST_QUOTES, version))
 
     return start_stream(store, LATEST_QUOTES.name, feed, handle, interval)
 
 
-def _merge_batch(store: Store, batch: DataFrame, run_time: datetime) -> DataFrame:
-    """Store a batch's prices that no earlier batch outranks, and return them."""
-    best = winning_prices(accepted_rows(batch))
-    winners, _ = run_together(
-        store.spark,
-        lambda: materialise(not_outdated(best, store, PRICE_VERSIONS, delivery_precedence())),
-        lambda: quarantine(store, batch),
-    )
+def _merge_batch(store: Store, batch: DataFrame, run_time: datetime) -> None:
+    """Store a batch's prices that no earlier batch outranks."""
+
+    def choose_winners() -> DataFrame:
+        best = materialise(winning_prices(accepted_rows(batch)))
+        return not_outdated(best, store, PRICE_VERSIONS, delivery_precedence())
+
+    winners, _ = run_together(store.spark, choose_winners, lambda: quarantine(store, batch))
     run_together(
         store.spark,
-        lambda: store.upsert(TICKER_PRICES, winners, run_time),
-        lambda: store.patch(PRICE_VERSIONS, winners),
+        lambda: merge_changed_prices(store, winners, run_time, STREAMED_CHANGES),
+        lambda: store.upsert(PRICE_VERSIONS, winners),
         lambda: register_tickers(store, winners, run_time),
     )
-    return winners
