@@ -16,6 +16,7 @@ from tickwright.models.estimators import ForestTuning, tuned_candidates
 from tickwright.models.tasks import DIRECTION, RETURN
 from tickwright.operators.risk import RiskSettings
 from tickwright.plans import filings, forecasts, indicators, lookups, prices, reports, risk
+from tickwright.plans.publishing import publish_lookups
 from tickwright.plans.refresh import RefreshOptions, refresh
 from tickwright.plans.saved_models import served_model, serving_status
 from tickwright.plans.tables import create_core_tables
@@ -38,6 +39,7 @@ _TABLES = {t.name: t for t in vars(schemas).values() if isinstance(t, schemas.Ta
 _EXPORTS = {
     "prices": prices.export_prices,
     "filings": filings.export_filing_records,
+    "lookups": publish_lookups,
     "reports": reports.export_reports,
 }
 _LOOKUPS = {
@@ -300,7 +302,7 @@ def _follow(store: Store, arguments: Arguments) -> None:
 
 
 def _export(store: Store, arguments: Arguments) -> None:
-    """Publish the prices as CSV, the filings as JSON lines, or the reports as text files."""
+    """Publish the prices as CSV, the filings or lookups as JSON lines, or the reports as text."""
     _EXPORTS[arguments.export](store)
 
 
