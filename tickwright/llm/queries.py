@@ -75,14 +75,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document, beside its source's size and target."""
     documents = read_corpus(spark, data_dir, DOCUMENTS)
     size = mixing.word_count("text").alias("size")
-    sized = materialise(documents.select("doc_id", "source", size))
+    row = F.monotonically_increasing_id().alias("row")
+    sized = materialise(documents.select(row, "doc_id", "source", size))
     sources = mixing.with_weights_in_turn(mixing.source_sizes(sized, "size"), SOURCE_WEIGHTS)
     rates = materialise(mixing.with_rates(sources))
     # A row that takes nothing lets the documents that the mix left out appear too.
     emitted = mixing.mix(sized, rates).withColumn("taken", F.col("size"))
     taken = (
         emitted.unionByName(sized.withColumn("taken", F.lit(0)))
-        .groupBy("doc_id", "source", "size")
+        .groupBy(*sized.columns)
         .agg(F.sum("taken").alias("taken"))
     )
     return taken.join(rates, taken["source"].eqNullSafe(rates["source"])).select(
