@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.sources.scratch import materialise
+from tickwright.sources.scratch import broadcast_if_small, materialise
 
 
 class Copies(NamedTuple):
@@ -47,6 +47,16 @@ def collapse_copies(rows: DataFrame) -> Copies:
     return Copies(members, materialise(originals))
 
 
+def core_links(members: DataFrame, core: str) -> DataFrame:
+    """`id`, `other` and `links` within sets of originals that are known to be all linked.
+
+    Each member links with the `copies` of all the others, and `other` is the set's least id.
+    """
+    totals = members.groupBy(core).agg(F.min("id").alias("other"), F.sum("copies").alias("total"))
+    joined = members.join(broadcast_if_small(totals), core)
+    return joined.select("id", "other", (F.col("total") - F.col("copies")).alias("links"))
+
+
 def least_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each node of a graph that fits in one task, the least node of its component."""
     roots = np.arange(size)

@@ -7,8 +7,10 @@
    pairs on their full n-gram sets and reports one row per text, never one per pair.
 5. The links are joined into classes.
 
-No bucket is capped. A large group of near copies spans many blocks, so its comparisons spread over
-the cluster.
+No bucket is capped. A group of near copies that overflows a block is first held against its own
+centre. Jaccard distance is a metric, so the texts within half the allowed distance of the centre,
+its core, are all linked with each other. Their links are counted without comparing them, which
+keeps the work on such a group linear. Only the texts outside the core are compared with the rest.
 """
 
 from collections.abc import Iterator
@@ -24,6 +26,7 @@ from tickwright.llm.batches import as_lists, map_texts, matrix_rows, text_slices
 from tickwright.llm.duplicate_classes import (
     collapse_copies,
     connected_components,
+    core_links,
     label_members,
     least_reachable,
 )
@@ -94,9 +97,19 @@ def _classify(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     texts = texts.withColumn("id", F.col("id").cast("bigint"))
     copies = collapse_copies(materialise(_sketches(texts, settings)))
     postings = _shared_buckets(copies.originals)
-    placed = _place_in_blocks(postings, copies.originals, settings)
-    blocks = materialise(_pack_blocks(texts.join(placed, "id"), settings))
-    links = materialise(_verify(_meetings(postings, placed, blocks), settings.threshold))
+    # Near copies nearly all share some bucket with the least id among them, which is their home.
+    homes = postings.groupBy("id").agg(F.min("first").alias("home"), F.lit(False).alias("is_core"))
+    placed = _place_in_blocks(copies.originals.drop("buckets").join(homes, "id"), settings)
+
+    crowded = placed.where("parts > 1")
+    if not crowded.isEmpty():
+        cores = _core_ids(_pack_blocks(texts, crowded, settings), settings.threshold)
+        marked = placed.drop("is_core").join(cores, "id", "left").fillna({"is_core": False})
+        placed = _place_in_blocks(marked, settings)
+
+    meetings = _meetings(postings, placed, _pack_blocks(texts, placed, settings))
+    proved = core_links(placed.where("is_core"), "home")
+    links = materialise(_verify(meetings, settings.threshold).union(proved))
     return label_members(copies.members, connected_components(links), links)
 
 
@@ -127,23 +140,26 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     return materialise(postings.join(broadcast_if_small(shared.drop("texts")), "bucket"))
 
 
-def _place_in_blocks(
-    postings: DataFrame, originals: DataFrame, settings: JoinSettings
-) -> DataFrame:
-    """Give each candidate a `block`: that of the least id in its buckets, split by size."""
-    homes = postings.groupBy("id").agg(F.min("first").alias("home"))
-    homed = materialise(originals.drop("buckets").join(homes, "id"))
+def _place_in_blocks(candidates: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Split the core of each `home`, and its other texts, into `parts` that each fill a `block`.
+
+    Blocks of one `side` never meet. A core is a side, and so is every other block.
+    """
+    group = ["home", "is_core"]
+    candidates = materialise(candidates.select("id", "fingerprint", "n_grams", "copies", *group))
     room = F.greatest("n_grams", F.lit(settings.block_grams // settings.block_texts))
-    parts = homed.groupBy("home").agg(F.ceil(F.sum(room) / settings.block_grams).alias("parts"))
-    part = F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1)))
+    parts = F.ceil(F.sum(room) / settings.block_grams).alias("parts")
+    split = broadcast_if_small(candidates.groupBy(*group).agg(parts).where("parts > 1"))
     return broadcast_if_small(
-        homed.join(broadcast_if_small(parts.where("parts > 1")), "home", "left").select(
-            "id", "fingerprint", "copies", F.xxhash64("home", part).alias("block")
-        )
+        candidates.join(split, group, "left")
+        .fillna({"parts": 1})
+        .withColumn("block", F.xxhash64(*group, F.pmod(F.xxhash64("id"), "parts")))
+        .withColumn("side", F.when(F.col("is_core"), F.xxhash64("home")).otherwise(F.col("block"))),
+        extra_bytes=F.lit(64),
     )
 
 
-def _pack_blocks(candidates: DataFrame, settings: JoinSettings) -> DataFrame:
+def _pack_blocks(texts: DataFrame, placed: DataFrame, settings: JoinSettings) -> DataFrame:
     """One row per block. Near copies' sorted sets compress to about their differences."""
 
     def pack(rows: pa.Table) -> pa.Table:
@@ -160,26 +176,49 @@ def _pack_blocks(candidates: DataFrame, settings: JoinSettings) -> DataFrame:
         sets = [sets[number] for number in chosen]
         grams = as_lists(np.concatenate(sets), np.array([len(one) for one in sets]))
         block = rows.select(["id", "copies"]).take(chosen).append_column("grams", grams)
-        return pa.table({"block": rows["block"][:1], "packed": [_serialise(block)]})
+        return rows.select(["home", "side"])[:1].append_column("packed", [[_serialise(block)]])
 
-    readable = candidates.withColumn("text", F.make_valid_utf8("text"))
-    return readable.groupBy("block").applyInArrow(pack, "block bigint, packed binary")
+    candidates = texts.join(placed, "id").withColumn("text", F.make_valid_utf8("text"))
+    by_block = spread(candidates, "block").groupBy("block")
+    return materialise(by_block.applyInArrow(pack, "home bigint, side bigint, packed binary"))
+
+
+def _core_ids(blocks: DataFrame, threshold: float) -> DataFrame:
+    """The texts close to their home's centre: the n-grams that most texts of one block have."""
+
+    def close_ids(packed: bytes, sample: bytes) -> np.ndarray:
+        block, sampled = _deserialise(packed), _deserialise(sample)["grams"]
+        grams, times = np.unique(sampled.values, return_counts=True)
+        centre = matrix_rows(grams[None, 2 * times > len(sampled)])
+        similarities = minhash.jaccard_matrix(block["grams"], centre)[:, 0]
+        return block["id"].to_numpy()[similarities > (1 + threshold) / 2]
+
+    def find_cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids in map(close_ids, batch["packed"].to_pylist(), batch["sample"].to_pylist()):
+                yield pa.record_batch({"id": ids, "is_core": np.ones(len(ids), bool)})
+
+    samples = materialise(blocks.groupBy("home").agg(F.min_by("packed", "side").alias("sample")))
+    beside_samples = spread(blocks.join(samples, "home"), "side")
+    return beside_samples.mapInArrow(find_cores, "id bigint, is_core boolean")
 
 
 def _meetings(postings: DataFrame, placed: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Packed `left` and `right` blocks that share a bucket, and each block alone."""
-    present = materialise(postings.join(placed, "id").select("bucket", "block").distinct())
+    """Packed `left` and `right` blocks of sides that share a bucket, and non-core blocks alone."""
+    present = materialise(postings.join(placed, "id").select("bucket", "side").distinct())
+    packed = blocks.select("side", "packed")
     pairs = (
-        present.toDF("bucket", "left_block")
-        .join(present.toDF("bucket", "right_block"), "bucket")
-        .where("left_block < right_block")
+        present.toDF("bucket", "left_side")
+        .join(present.toDF("bucket", "right_side"), "bucket")
+        .where("left_side < right_side")
         .drop("bucket")
         .distinct()
-        .join(blocks.toDF("left_block", "left"), "left_block")
-        .join(blocks.toDF("right_block", "right"), "right_block")
+        .join(packed.toDF("left_side", "left"), "left_side")
+        .join(packed.toDF("right_side", "right"), "right_side")
+        .select("left", "right")
     )
-    alone = blocks.select("packed", F.lit(None).cast("binary"))
-    return spread(pairs, "left_block", "right_block").select("left", "right").union(alone)
+    alone = blocks.where("side != xxhash64(home)").select("packed", F.lit(None).cast("binary"))
+    return spread(pairs, "left", "right").union(alone)
 
 
 def _verify(meetings: DataFrame, threshold: float) -> DataFrame:
@@ -194,7 +233,7 @@ def _verify(meetings: DataFrame, threshold: float) -> DataFrame:
 
 def _links_between(left: bytes, right: bytes | None, threshold: float) -> pa.Table:
     """Per linked text, the documents it links with here, and one `other` text of its class."""
-    sides = [pa.ipc.open_stream(side).read_next_batch() for side in (left, right) if side]
+    sides = [_deserialise(side) for side in (left, right) if side]
     linked = minhash.jaccard_matrix(*(side["grams"] for side in sides)) >= threshold
     ids = np.concatenate([side["id"].to_numpy() for side in sides])
     links = linked @ sides[-1]["copies"].to_numpy()
@@ -213,3 +252,7 @@ def _serialise(block: pa.Table) -> bytes:
     with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
         writer.write_table(block.combine_chunks())
     return sink.getvalue().to_pybytes()
+
+
+def _deserialise(packed: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(packed).read_next_batch()
