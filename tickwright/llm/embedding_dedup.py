@@ -2,8 +2,11 @@
 
 Each pass hashes every vector by the sides of some random hyperplanes on which it lies, sorts the
 vectors by those bits, and compares each with a window of its successors. The verified pairs of all
-passes are joined into components. A group of near copies may be wider than any window, so links
-are then counted exactly within each component, in tiles of bounded size.
+passes are joined into components.
+
+A group of near copies may be wider than any window, so links are then counted exactly within each
+component. The vectors within half the allowed angle of its centre, its core, are all linked with
+each other and need no comparing. The others are compared with the rest in tiles of bounded size.
 """
 
 import math
@@ -12,13 +15,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm.batches import as_matrix, matrix_rows
 from tickwright.llm.duplicate_classes import (
     collapse_copies,
     connected_components,
+    core_links,
     label_members,
     least_reachable,
 )
@@ -28,6 +32,7 @@ from tickwright.sources.scratch import broadcast_if_small, materialise
 
 _CODE_BITS = 63
 _ROWS_AT_ONCE = 256
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -79,7 +84,9 @@ def embedding_components(
     copies = collapse_copies(_fingerprinted(rows))
     stretches = _sorted_stretches(copies.originals, settings)
     classes = connected_components(_compare_neighbours(stretches, settings))
-    link_counts = _count_links(copies.originals, classes, settings)
+    members = _with_cores(copies.originals, classes, settings.threshold)
+    proved = core_links(members.where("is_core"), "class_id").drop("other")
+    link_counts = _count_in_tiles(members, settings).union(proved)
     return label_members(copies.members, classes, link_counts).select(
         F.col("id").alias(key), "n_links", F.col("class_id").alias("component_id"), "kept"
     )
@@ -166,11 +173,38 @@ def _window_pairs(
         yield start + left[near], start + right[near]
 
 
-def _count_links(originals: DataFrame, classes: DataFrame, settings: PassSettings) -> DataFrame:
-    """`id` and `links` from every tile of every component; each pair lies in exactly one tile."""
+def _with_cores(originals: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """The vectors of the components, and whether each `is_core`, close to their mean direction."""
+
+    def dot(left: str, right: str) -> Column:
+        products = F.zip_with(left, right, lambda one, other: one * other)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    def to_units(vectors: pa.Array) -> pa.Array:
+        return pa.array([_unit_rows(vectors[n : n + 1])[0] for n in range(len(vectors))])
+
+    ids = classes.union(classes.select("class_id", "class_id").distinct())
+    unit = F.arrow_udf(to_units, "array<double>")("vector").alias("unit")
+    members = materialise(originals.join(ids, "id").select("id", "class_id", "copies", unit))
+    # Summing each coordinate on its own lets a component of any size be summed before the shuffle.
+    centres = (
+        members.select("class_id", F.posexplode("unit"))
+        .groupBy("class_id", "pos")
+        .agg(F.sum("col").alias("total"))
+        .groupBy("class_id")
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("centre"))
+    )
+    least = math.cos(math.acos(threshold) / 2) + _ROUNDING
+    is_core = dot("unit", "centre") > least * F.sqrt(dot("centre", "centre"))
+    beside = members.join(broadcast_if_small(centres, 8 * F.size("centre")), "class_id")
+    return materialise(beside.withColumn("is_core", is_core).drop("centre"))
+
+
+def _count_in_tiles(members: DataFrame, settings: PassSettings) -> DataFrame:
+    """`id` and `links` from the pairs that aren't both in a core; each lies in exactly one tile."""
 
     def count(tile: pa.Table) -> pa.Table:
-        units = _unit_rows(tile["vector"])
+        units = as_matrix(tile["unit"])
         copies, blocks = tile["copies"].to_numpy(), tile["block"].to_numpy()
         left, right = blocks == tile["low"][0].as_py(), blocks == tile["high"][0].as_py()
         linked = units[left] @ units[right].T >= settings.threshold
@@ -181,14 +215,19 @@ def _count_links(originals: DataFrame, classes: DataFrame, settings: PassSetting
         links[right] += copies[left] @ linked
         return pa.table({"id": tile["id"], "links": links})
 
-    blocks = F.ceil((F.count("*") + 1) / settings.block_rows).alias("blocks")
-    sizes = broadcast_if_small(classes.groupBy("class_id").agg(blocks))
-    members = classes.union(classes.select("class_id", "class_id").distinct())
+    # A component's outer blocks are numbered first, and its core blocks after them.
+    in_core = F.col("is_core")
+    sizes = members.groupBy("class_id").agg(
+        F.ceil(F.count_if(~in_core) / settings.block_rows).alias("outer"),
+        F.ceil(F.count_if(in_core) / settings.block_rows).alias("inner"),
+    )
+    outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("id")
+    block = F.when(in_core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    partners = F.when(in_core, outer).otherwise(outer + inner)
     tiles = (
-        originals.select("id", "copies", "vector")
-        .join(members.join(sizes, "class_id"), "id")
-        .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        members.join(broadcast_if_small(sizes.where(outer > 0)), "class_id")
+        .withColumn("block", block)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
     tile = ("class_id", "low", "high")
