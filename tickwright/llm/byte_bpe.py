@@ -73,7 +73,8 @@ def encode(text: Column | str, vocabulary: ByteVocabulary) -> Column:
     """The token ids of each whole text, as `array<int>`, without special tokens.
 
     Each match of the split pattern is merged on its own, least rank first and leftmost among
-    equals. A null or empty text has no ids. Rows are independent, and no other column is read.
+    equals. The installed `regex` package's Unicode version decides what the pattern takes for a
+    letter. A null or empty text has no ids. Rows are independent, and no other column is read.
     """
     return map_texts(text, vocabulary.encode, "array<int>", once=True)
 

@@ -20,6 +20,7 @@ from tickwright.llm.sampling import bounded_sample
 STARTING_WEIGHTS = {
     "word": 1.0,
     "headline-word": 6.0,
+    "outer-word": 0.1,
     "link-word": 0.05,
     "furniture-word": 1e-6,
     "inline": -0.2,

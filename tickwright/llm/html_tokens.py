@@ -36,11 +36,11 @@ _FURNITURE_ELEMENTS = set(
     "video".split()
 )
 _FURNITURE_WORDS = set(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
+    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb "
     "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
-    "dialog footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sharing sidebar social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
+    "dialog discussion foot footer gdpr header login masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo related replies reply search share sharing side "
+    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 # A class such as "has-sidebar" or "tag-social" describes its element without naming it.
 _DESCRIBING_WORDS = {"category", "has", "no", "tag", "with", "without"}
@@ -67,10 +67,11 @@ class Token(NamedTuple):
 
 
 class _Element:
-    """An element, with what is learnt about it while it is open."""
+    """An element and what is known of it. `words` leaves out links and headlines."""
 
-    has_blocks = repeated = holds_content = False
+    has_blocks = repeated = holds_headline = holds_content = in_story = False
     last_block = None
+    words = 0
 
     def __init__(self, name: str, attributes: str, parent: "_Element | None"):
         self.name, self.attributes, self.parent = name, attributes, parent
@@ -80,6 +81,14 @@ class _Element:
         self.furniture = _announces_furniture(self)
 
 
+class _Piece(NamedTuple):
+    """A text inside an element, or without one, a tag of that element."""
+
+    element: _Element
+    text: str | None = None
+    size: int = 1
+
+
 def _announces_furniture(element: _Element) -> bool:
     if element.name in ("html", "body", "main"):
         return False
@@ -112,10 +121,9 @@ def _scan(html: str) -> Iterator[tuple[str, bool, str, str]]:
     yield html[position:], False, "", ""
 
 
-def _nest(html: str) -> tuple[list[tuple[_Element, str | None]], list[_Element]]:
-    """Each tag (None) and text with its element, and all elements. Missing end tags are implied."""
-    current = _Element("", "", None)
-    pieces, elements, open_names = [], [], Counter()
+def _nest(html: str, root: _Element) -> tuple[list[_Piece], list[_Element]]:
+    """A page's pieces and its elements, each in page order. Missing end tags are implied."""
+    current, pieces, elements, open_names = root, [], [], Counter()
 
     def close(name: str) -> _Element:
         nonlocal current
@@ -127,36 +135,65 @@ def _nest(html: str) -> tuple[list[tuple[_Element, str | None]], list[_Element]]
 
     for before, closes, name, attributes in _scan(html):
         if before:
-            pieces.append((current, before))
+            text = unescape(_ENDLESS_NUMBER.sub(r"&#0\1", before))
+            pieces.append(piece := _Piece(current, text, _size(text)))
+            if not (current.in_link or current.block.name == "h1"):
+                current.words += piece.size
         if not name:
             continue
         if closes and open_names[name]:
-            pieces.append((close(name), None))
+            pieces.append(_Piece(close(name)))
         elif not closes or name in ("p", "br"):
             if name in _BLOCKS and name != "br":
                 while current.block.name in ("p", *_IMPLIED_ENDS.get(name, ())):
                     close(current.block.name)
             element = _Element(name, attributes, current)
-            _note_in_parents(element)
+            _note_in_parent(element)
             elements.append(element)
-            pieces.append((element, None))
+            pieces.append(_Piece(element))
             if not (closes or name in _VOID or (name != "a" and attributes.endswith("/"))):
                 current = element
                 open_names[name] += 1
     return pieces, elements
 
 
-def _note_in_parents(element: _Element) -> None:
+def _note_in_parent(element: _Element) -> None:
     if element.block is element and element.name not in _VOID:
         around = element.parent.block
         previous, around.last_block, around.has_blocks = around.last_block, element, True
         if previous and (previous.name, previous.attributes) == (element.name, element.attributes):
             previous.repeated = element.repeated = True
-    # Whatever encloses the main content is no furniture, such as a form around the whole page.
-    if element.name == "main" or (element.name == "h1" and element.in_article):
-        around = element.parent
-        while around and not around.holds_content:
-            around.holds_content, around = True, around.parent
+
+
+def _mark_furniture(root: _Element, elements: list[_Element]) -> None:
+    """Pass furniture down the tree, except from what wraps the content, as a form may."""
+    for element in reversed(elements):
+        is_headline, parent = element.name == "h1", element.parent
+        is_content = element.name == "main" or (is_headline and element.in_article)
+        parent.holds_headline |= is_headline or element.holds_headline
+        parent.holds_content |= is_content or element.holds_content
+        parent.words += element.words
+    for element in elements:
+        may_wrap = element.name == "form" or (element.name == "div" and element.holds_headline)
+        wraps = element.holds_content or (may_wrap and 4 * element.words > 3 * root.words)
+        element.furniture = (element.furniture and not wraps) or element.parent.furniture
+
+
+def _mark_story(root: _Element, elements: list[_Element]) -> None:
+    """Mark where the markup suggests that the story is.
+
+    That is in the articles, else in the main element, else in the innermost element that has a
+    headline and a fair share of the words, and else anywhere.
+    """
+    shown = [element for element in elements if not element.furniture]
+    hidden = sum(one.words for one in elements if one.furniture and not one.parent.furniture)
+    marked = [one for one in shown if one.name == "article" and one.words]
+    marked = marked or [one for one in shown if one.name == "main" and one.words]
+    headed = [one for one in shown if one.holds_headline and 4 * one.words > root.words - hidden]
+    for element in marked or headed[-1:] or [root]:
+        element.in_story = True
+    for element in shown:
+        element.in_story |= element.parent.in_story
 
 
 def _tag_kind(element: _Element) -> str:
@@ -178,7 +215,15 @@ def _word_kind(element: _Element) -> str:
         return "furniture-word"
     if element.block.name == "h1":
         return "headline-word"
-    return "link-word" if element.in_link else "word"
+    if element.in_link:
+        return "link-word"
+    return "word" if element.in_story else "outer-word"
+
+
+def _size(text: str) -> int:
+    """The words in a text. Some scripts use no spaces, so a long run counts as several."""
+    words = text.split()
+    return max(len(words), len("".join(words)) // 16)
 
 
 def tokenize(html: str) -> list[Token]:
@@ -186,22 +231,18 @@ def tokenize(html: str) -> list[Token]:
 
     Scripts, styles and comments give none. Words in furniture are counted but carry no text.
     """
-    pieces, elements = _nest(html)
-    for element in elements:
-        own = element.furniture and not element.holds_content
-        element.furniture = own or element.parent.furniture
+    root = _Element("", "", None)
+    pieces, elements = _nest(html, root)
+    _mark_furniture(root, elements)
+    _mark_story(root, elements)
 
     tokens, block = [], 0
-    for element, text in pieces:
+    for element, text, size in pieces:
         if text is None:
             block += element.block is element
-            tokens.append(Token(f"{_tag_kind(element)} {element.name}", 1, "", block, False))
-            continue
-        text = unescape(_ENDLESS_NUMBER.sub(r"&#0\1", text))
-        # Some scripts put no spaces between words, so long runs of characters count as several.
-        words = text.split()
-        size = max(len(words), len(text.strip()) // 16)
-        inside = element.in_article or element.name == "article"
-        shown = " " if element.furniture else text
-        tokens.append(Token(_word_kind(element), size, shown, block, inside))
+            tokens.append(Token(f"{_tag_kind(element)} {element.name}", size, "", block, False))
+        else:
+            inside = element.in_article or element.name == "article"
+            shown = " " if element.furniture else text
+            tokens.append(Token(_word_kind(element), size, shown, block, inside))
     return tokens
