@@ -4,7 +4,17 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from tests.helpers import assert_same_rows, column, keyed, price_frame, random_walk, run_sql, tuples
+from tests.helpers import (
+    assert_same_rows,
+    column,
+    keyed,
+    price_frame,
+    price_rows,
+    random_walk,
+    run_sql,
+    tuples,
+    write_table,
+)
 from tests.plain_forest import forest_scores
 from tickwright.models.datasets import (
     class_shares,
@@ -18,6 +28,7 @@ from tickwright.models.estimators import (
     RIDGE,
     ForestDirection,
     ForestReturn,
+    ForestTuning,
     LinearReturn,
     LogisticDirection,
 )
@@ -33,7 +44,7 @@ from tickwright.models.tasks import DIRECTION, RETURN
 from tickwright.plans.training import split_dataset
 from tickwright.queries import datasets, forecasting
 from tickwright.queries.market_sql import IS_COMPLETE, LATEST_FEATURES, STORED_INDICATORS
-from tickwright.schemas import FEATURES
+from tickwright.schemas import FEATURES, TICKER_PRICES
 from tickwright.sources.scratch import materialise
 
 KEY = ["ticker", "price_date"]
@@ -230,6 +241,15 @@ def test_forests_learn_a_planted_signal_and_reload_alike(spark, trending, tmp_pa
     assert_same_rows(reloaded.score(held_out_part(rows)), scored, tolerance=1e-12)
 
 
+def test_set_partitions_give_the_same_trees_however_the_rows_lie(trending):
+    rows = training_part(split_dataset(trending, RETURN))
+    tuning = ForestTuning(trees_per_grove=3, partitions=2, checkpoint_interval=2)
+    forest = ForestReturn(trees=5, max_depth=4, tuning=tuning)
+    one, other = forest.fit(rows.coalesce(1)), forest.fit(rows.repartition(7))
+    assert len(one.groves) == 2
+    assert_same_rows(one.score(rows), other.score(rows))
+
+
 def test_direction_forest_fits_and_does_as_well_as_brute_force(spark, small_data, sample):
     rows = forecasting.forest_direction(spark, small_data).toPandas()
     assert len(rows) == len(sample) and rows.probability_up.between(0, 1).all()
@@ -255,3 +275,11 @@ def test_return_forest_fits_and_does_as_well_as_brute_force(spark, small_data, s
     plain = forest_scores(matrix(training), labels, weights, matrix(test), 100, len(FEATURES), 5)
     error = np.linalg.norm(test.predicted_return - test.change)
     assert error < 1.05 * np.linalg.norm(plain - test.change)
+
+
+def test_label_queries_count_a_row_only_if_all_twelve_features_exist(spark, tmp_path):
+    # Made-up closes so large that their Bollinger bands overflow, while their returns don't.
+    series = {"HUGE": [close * 1e160 for close in random_walk(1, 50)], "FINE": random_walk(2, 50)}
+    write_table(tmp_path, TICKER_PRICES, price_rows(**series))
+    for query in (datasets.direction_training_set, datasets.stratified_split):
+        assert tuples(query(spark, str(tmp_path)), "ticker") == [("FINE",)] * 20

@@ -192,11 +192,9 @@ def _grow_forest(
     step = tuning.trees_per_grove
     sizes = [min(step, trees - grown) for grown in range(0, trees, step)]
     partitions = tuning.partitions or math.ceil(spark.sparkContext.defaultParallelism / len(sizes))
-    # Sorted rows follow similar paths through the trees, and a retried task draws the same samples.
     placed = training.repartition(partitions, *PRICE_KEY)
-    ordered = placed.sortWithinPartitions(*FEATURES, *PRICE_KEY)
     # A lost executor's share of this cache is rebuilt from the materialised training rows.
-    vectors = with_feature_vector(ordered).drop(*PRICE_KEY, *FEATURES).persist()
+    vectors = with_feature_vector(placed, *PRICE_KEY).drop(*PRICE_KEY, *FEATURES).persist()
 
     seeds = random.Random(seed)
     tuned = partial(

@@ -30,9 +30,14 @@ _COEFFICIENTS = Table(
 _GROVES = "groves"
 
 
-def with_feature_vector(rows: DataFrame) -> DataFrame:
-    """Add the `features` vector that the forests take."""
-    return rows.withColumn("features", array_to_vector(F.array(*FEATURES)))
+def with_feature_vector(rows: DataFrame, *tie_break: str) -> DataFrame:
+    """Add the `features` vector that the forests take.
+
+    Each partition is sorted first. Neighbouring rows then follow similar paths through the
+    trees, which is faster, and a retried task draws the same bootstrap samples.
+    """
+    ordered = rows.sortWithinPartitions(*FEATURES, *tie_break)
+    return ordered.withColumn("features", array_to_vector(F.array(*FEATURES)))
 
 
 @dataclass(frozen=True)
