@@ -63,11 +63,13 @@ def test_held_out_labels_change_no_prediction(spark, small_data, tmp_path):
 def test_language_rests_on_the_whole_text_and_needs_a_letter(spark, sample, tiny_batches):
     guess = predict_language("text", fit_language_model(read_corpus(spark, sample, DOCUMENTS)))
     long = joined_texts(sample, "en", 1)[:20_000] + joined_texts(sample, "fr", 1) * 25
-    found = evaluate(spark, [long, *ODD_TEXTS * 2], guess)
+    mixed = " ".join(joined_texts(sample, lang, 1)[:3000] for lang in ("de", "es", "fr"))
+    found = evaluate(spark, [long, mixed, *ODD_TEXTS * 2], guess)
     assert found[0].lang == "fr"
-    for text, (lang, score) in zip(ODD_TEXTS * 2, found[1:]):
+    assert found[1].score < 0.5 and found[1].certainty > 0.9
+    for text, (lang, score, certainty) in zip(ODD_TEXTS * 2, found[2:]):
         has_letter = any(char.isalpha() for char in text or "")
-        assert (lang != "und") == (score > 0) == has_letter
+        assert (lang != "und") == (score > 0) == (certainty > 0) == has_letter
 
 
 def test_quality_rests_on_the_whole_text(spark, sample, tiny_batches):
@@ -80,7 +82,7 @@ def test_quality_rests_on_the_whole_text(spark, sample, tiny_batches):
 
 
 @pytest.mark.parametrize(
-    "taught, expected", [([], ("und", 0)), ([(1, "abc", "xx")] * 2, ("xx", 1))]
+    "taught, expected", [([], ("und", 0, 0)), ([(1, "abc", "xx")] * 2, ("xx", 1, 1))]
 )
 def test_language_model_from_next_to_nothing(spark, taught, expected):
     useless = [(None, "abc", "yy"), (2, None, "yy"), (3, "123", "yy"), (4, "abc", None)]

@@ -1,8 +1,8 @@
 """Language identification by a convolutional network over the bytes of a text.
 
 A text is cut into overlapping windows of fixed length. Filters of several widths slide over each
-window, each filter's strongest response feeds a softmax layer, and the windows' logits are
-averaged. A filter over one-hot bytes is a sum of table rows, so no input is ever expanded.
+window, each filter's strongest response feeds a softmax layer, and the windows' probabilities
+are averaged. A filter over one-hot bytes is a sum of table rows, so no input is ever expanded.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,14 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.llm.batches import as_lists, map_texts, offsets_of, places_in_runs, raw_bytes
+from tickwright.llm.batches import (
+    as_lists,
+    map_texts,
+    offsets_of,
+    places_in_runs,
+    raw_bytes,
+    run_sums,
+)
 from tickwright.llm.networks import Adam, cross_entropy_gradient, random_weights, softmax
 from tickwright.llm.sampling import bounded_sample
 
@@ -45,13 +52,13 @@ class LanguageModel:
         self._bias = np.zeros(len(languages), np.float32)
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        best, score = np.full(len(texts), -1), np.zeros(len(texts))
+        best, (score, certainty) = np.full(len(texts), -1), np.zeros((2, len(texts)))
         known = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
         if self.languages and known.any():
-            chances = softmax(self._text_logits(texts.filter(known)))
+            chances, certainty[known] = self._chances(texts.filter(known))
             best[known], score[known] = chances.argmax(axis=1), chances.max(axis=1)
-        names = np.array([*self.languages, UNDETERMINED], object)[best]
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), score], ["lang", "score"])
+        names = pa.array(np.array([*self.languages, UNDETERMINED], object)[best], pa.string())
+        return pa.StructArray.from_arrays([names, score, certainty], ["lang", "score", "certainty"])
 
     def train(
         self, windows: np.ndarray, classes: np.ndarray, steps: int, random: np.random.Generator
@@ -64,8 +71,8 @@ class LanguageModel:
             batch = np.where(np.arange(WINDOW_BYTES) < ends, windows[chosen], _SPACE)
             optimiser.step(self._gradients(batch, classes[chosen]))
 
-    def _text_logits(self, texts: pa.Array) -> np.ndarray:
-        """The mean logits of each text's windows, weighted by the letters in them."""
+    def _chances(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Means over each text's windows, by their letters: all probabilities, and the top one."""
         windows, counts = _cut_windows(texts)
         pooled = np.empty((len(windows), len(FILTER_WIDTHS), FILTERS_PER_WIDTH), np.float32)
         for start in range(0, len(windows), _BATCH_WINDOWS):
@@ -73,11 +80,11 @@ class LanguageModel:
             columns = np.ascontiguousarray(windows[batch].T, np.intp)
             for number, filters in enumerate(self._filters):
                 pooled[batch, number] = _convolve(columns, filters).max(axis=0)
-        # The output layer is linear, so averaging its inputs averages the logits.
+        chances = softmax(pooled.reshape(len(windows), -1) @ self._weights + self._bias)
         letters = np.count_nonzero(windows != _SPACE, axis=1)[:, None]
-        starts = offsets_of(counts)[:-1]
-        total = np.add.reduceat(pooled.reshape(len(windows), -1) * letters, starts)
-        return total / np.add.reduceat(letters, starts) @ self._weights + self._bias
+        weighted = np.column_stack([chances, chances.max(axis=1)]) * letters
+        means = run_sums(weighted, counts) / run_sums(letters, counts)
+        return means[:, :-1], means[:, -1]
 
     def _gradients(self, windows: np.ndarray, classes: np.ndarray) -> list[np.ndarray]:
         columns = np.ascontiguousarray(windows.T, np.intp)
@@ -159,10 +166,13 @@ def fit_language_model(
 
 
 def predict_language(text: Column | str, model: LanguageModel) -> Column:
-    """A struct of each whole text's likeliest `lang` and its probability, `score`.
+    """A struct of each whole text's likeliest `lang`, its probability `score`, and `certainty`.
 
-    A text that is null or has no letter is `und` with score 0, as is every text if the model
+    For a text in several languages, the first two are the one that fills most of it and about its
+    share. `certainty` stays high as long as each passage is clearly in some known language.
+
+    A text that is null or has no letter is `und` with both numbers 0, as is every text if the model
     knows no language. A tie goes to the language that sorts first. Rows are independent, and no
     other column is read.
     """
-    return map_texts(text, model.predict, "struct<lang: string, score: double>")
+    return map_texts(text, model.predict, "struct<lang: string, score: double, certainty: double>")
