@@ -16,17 +16,17 @@ from tickwright.llm.quality_classifier import fit_quality_model, quality_score
 from tickwright.llm.queries import MIN_QUALITY, RANK_FILE, SOURCE_WEIGHTS
 from tickwright.sources.scratch import materialise
 
-MIN_LANGUAGE_SCORE = 0.5
+MIN_LANGUAGE_CERTAINTY = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the texts that are more likely than not in one of the languages that `lang` teaches.
+    """Keep the texts that are more likely than not in languages that `lang` teaches, even mixed.
 
     Texts that are null or have no letter go. So do all texts, if no row has a `lang`.
     """
     limit_batch_bytes(spark)
     model = fit_language_model(docs)
-    return docs.where(predict_language("text", model)["score"] >= MIN_LANGUAGE_SCORE)
+    return docs.where(predict_language("text", model)["certainty"] >= MIN_LANGUAGE_CERTAINTY)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
