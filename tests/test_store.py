@@ -66,6 +66,8 @@ def test_a_one_ticker_batch_reads_and_rewrites_only_its_partitions(spark, store)
     narrowed = store.read(TICKER_PRICES, only=batch.select("ticker"))
     assert (narrowed.count(), len(narrowed.inputFiles()), len(before)) == (400, 2, 16)
     assert "PartitionFilters: [isnotnull(bucket" in physical_plan(narrowed)
+    looked_up = store.read_tickers(TICKER_PRICES, "t0")
+    assert (looked_up.count(), len(looked_up.inputFiles())) == (400, 2)
 
     store.upsert(TICKER_PRICES, batch.limit(0), RUN_AT)
     assert store.version(TICKER_PRICES) == 2

@@ -1,3 +1,3 @@
 """Equity analytics on Spark: prices, filings, indicators, forecasts, risk and reports."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

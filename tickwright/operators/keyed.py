@@ -10,12 +10,13 @@ Order = Sequence[Column | str]
 Tickers = Collection[str] | str | None
 
 
+def ticker_names(tickers: Collection[str] | str) -> list[str]:
+    return [name.upper() for name in ([tickers] if isinstance(tickers, str) else tickers)]
+
+
 def for_tickers(rows: DataFrame, tickers: Tickers) -> DataFrame:
     """Keep the named tickers, upper-cased first, or everything for None."""
-    if tickers is None:
-        return rows
-    names = [tickers] if isinstance(tickers, str) else tickers
-    return rows.where(F.col("ticker").isin([name.upper() for name in names]))
+    return rows if tickers is None else rows.where(F.col("ticker").isin(ticker_names(tickers)))
 
 
 def matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:

@@ -96,11 +96,11 @@ def read_recent_market(store: Store, rows: int, tickers: Tickers = None) -> Data
     indicators were never built has them computed on the fly.
     """
     columns = (*PRICE_KEY, *PRICE_VALUES, *FEATURES)
-    prices = for_tickers(store.read(TICKER_PRICES), tickers)
+    prices = store.read_tickers(TICKER_PRICES, tickers)
     if store.is_empty(TECHNICAL_FEATURES):
         return recent_indicators(closes(prices, *PRICE_VALUES), rows).select(*columns)
 
-    features = for_tickers(store.read(TECHNICAL_FEATURES), tickers)
+    features = store.read_tickers(TECHNICAL_FEATURES, tickers)
     paired = materialise(newest_days_paired(prices, features, rows))
     unpaired = paired.where("NOT in_both").select("ticker")
     if unpaired.isEmpty():
@@ -115,9 +115,9 @@ def read_recent_market(store: Store, rows: int, tickers: Tickers = None) -> Data
 def read_newest_features(store: Store, tickers: Tickers = None) -> DataFrame:
     """Each ticker's newest row of model features, stored or else computed."""
     if store.is_empty(TECHNICAL_FEATURES):
-        newest = recent_indicators(closes(for_tickers(store.read(TICKER_PRICES), tickers)))
+        newest = recent_indicators(closes(store.read_tickers(TICKER_PRICES, tickers)))
     else:
-        newest = newest_per_ticker(for_tickers(store.read(TECHNICAL_FEATURES), tickers))
+        newest = newest_per_ticker(store.read_tickers(TECHNICAL_FEATURES, tickers))
     return newest.select(*PRICE_KEY, *FEATURES)
 
 

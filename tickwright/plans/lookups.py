@@ -45,7 +45,7 @@ from tickwright.sources.store import Store
 
 def stock_directory(store: Store, tickers: Tickers = None) -> DataFrame:
     """The registered stocks with their best-known names, sectors and industries, by ticker."""
-    stocks = for_tickers(store.read(STOCKS), tickers)
+    stocks = store.read_tickers(STOCKS, tickers)
     return named_stocks(stocks, store.read(SEC_COMPANY_METADATA)).orderBy("ticker")
 
 
@@ -57,7 +57,7 @@ def latest_market(store: Store, tickers: Tickers = None) -> DataFrame:
 
 def price_history(store: Store, tickers: Tickers = None, limit: int = 100) -> DataFrame:
     """Each ticker's newest price rows, by ticker and newest first."""
-    prices = for_tickers(store.read(TICKER_PRICES), tickers)
+    prices = store.read_tickers(TICKER_PRICES, tickers)
     return recent_prices(prices, limit).orderBy("ticker", "row_no")
 
 
@@ -73,7 +73,7 @@ def price_gaps(store: Store, tickers: Tickers = None) -> DataFrame:
 
 def check_indicators(store: Store, tickers: Tickers = None) -> DataFrame:
     """Rows, date span and mean return, volatility and RSI of each ticker's stored indicators."""
-    return indicator_summary(for_tickers(store.read(TECHNICAL_FEATURES), tickers))
+    return indicator_summary(store.read_tickers(TECHNICAL_FEATURES, tickers))
 
 
 def newest_indicators(store: Store, limit: int = 20) -> DataFrame:
@@ -93,18 +93,18 @@ def fundamentals_listing(store: Store, limit: int = 40) -> DataFrame:
 
 def newest_ratios(store: Store, tickers: Tickers = None) -> DataFrame:
     """Each ticker's newest annual or quarterly report, with its ratios."""
-    return newest_report_ratios(for_tickers(store.read(COMPANY_FUNDAMENTALS), tickers))
+    return newest_report_ratios(store.read_tickers(COMPANY_FUNDAMENTALS, tickers))
 
 
 def recent_fundamentals(store: Store, tickers: Tickers = None, limit: int = 5) -> DataFrame:
     """Each ticker's newest stored filings."""
-    return recent_filings(for_tickers(store.read(COMPANY_FUNDAMENTALS), tickers), limit)
+    return recent_filings(store.read_tickers(COMPANY_FUNDAMENTALS, tickers), limit)
 
 
 def prediction_outcomes(store: Store, tickers: Tickers = None) -> DataFrame:
     """Each standing forecast beside what the price then did."""
-    forecasts = standing_forecasts(for_tickers(store.read(MODEL_PREDICTIONS), tickers))
-    return with_outcomes(forecasts, for_tickers(store.read(TICKER_PRICES), tickers)).select(
+    forecasts = standing_forecasts(store.read_tickers(MODEL_PREDICTIONS, tickers))
+    return with_outcomes(forecasts, store.read_tickers(TICKER_PRICES, tickers)).select(
         *FORECAST_KEY,
         "outcome_date",
         "predicted_direction",

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.dates import timestamp_literal
 from tickwright.functions.numbers import with_finite_numbers
-from tickwright.operators.keyed import matching, merge_rows
+from tickwright.operators.keyed import Tickers, for_tickers, matching, merge_rows, ticker_names
 from tickwright.schemas import Table
 from tickwright.sources import files
 from tickwright.sources.tables import conform, literal_rows, table_path, write_parquet
@@ -93,16 +93,14 @@ class Store:
         NaN and infinities read as null. `only` holds the wanted values of the first key column and
         any others, and is read twice. Just their buckets are listed and scanned.
         """
-        marker = self._marker(table)
-        if only is None or not marker.buckets:
-            rows = self._scan(table, marker.folders)
-        else:
-            bucket = _partition_columns(table, marker.buckets)["bucket"]
-            wanted = [value for (value,) in only.select(bucket).distinct().collect()]
-            folders = _below(marker.folders, {f"bucket={value}" for value in wanted}, depth=1)
-            rows = self._scan(table, folders)
-            rows = rows.where(F.col("bucket").isin(wanted)) if folders else rows
-        return with_finite_numbers(matching(rows, only).select(*table.columns))
+        return matching(self._read_buckets(table, only), only).select(*table.columns)
+
+    def read_tickers(self, table: Table, tickers: Tickers) -> DataFrame:
+        """`for_tickers` of a table, from just their buckets."""
+        if tickers is None:
+            return self.read(table)
+        names = literal_rows(self.spark, table, [{"ticker": t} for t in ticker_names(tickers)])
+        return for_tickers(self._read_buckets(table, names), tickers)
 
     def written_since(self, table: Table, version: int) -> DataFrame:
         """The rows of the folders written after a `version`, which include all that changed."""
@@ -211,6 +209,18 @@ class Store:
         partitioned = {"basePath": self._folder(table)} if "/" in folders[0] else {}
         return self.spark.read.schema(table.ddl).options(**partitioned).parquet(*paths)
 
+    def _read_buckets(self, table: Table, keys: DataFrame | None) -> DataFrame:
+        marker = self._marker(table)
+        if keys is None or not marker.buckets:
+            rows = self._scan(table, marker.folders)
+        else:
+            bucket = _partition_columns(table, marker.buckets)["bucket"]
+            wanted = [value for (value,) in keys.select(bucket).distinct().collect()]
+            folders = _below(marker.folders, {f"bucket={value}" for value in wanted}, depth=1)
+            rows = self._scan(table, folders)
+            rows = rows.where(F.col("bucket").isin(wanted)) if folders else rows
+        return with_finite_numbers(rows.select(*table.columns))
+
     def _commit(
         self, table: Table, rows: DataFrame, base: _Marker, label: str | None = None
     ) -> None:
