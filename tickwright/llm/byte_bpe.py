@@ -89,3 +89,16 @@ def decode(ids: Column | str, vocabulary: ByteVocabulary) -> Column:
         return vocabulary.decode(id_lists)
 
     return F.arrow_udf(decode_ids, "binary")(ids)
+
+
+def round_trip(text: Column | str, vocabulary: ByteVocabulary) -> Column:
+    """A struct of what `encode` gives, `ids`, and what `decode` makes of those, `decoded`.
+
+    Applied one after the other, the two would each hold a Python process for every task.
+    """
+
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        ids = vocabulary.encode(texts)
+        return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["ids", "decoded"])
+
+    return map_texts(text, encode_and_decode, "struct<ids: array<int>, decoded: binary>", once=True)

@@ -57,18 +57,20 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes they decode to."""
 
-    def digest_ids(id_lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in id_lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-    vocabulary = byte_bpe.load_vocabulary(tokenizer_file(RANK_FILE))
+    def summarise(coded: pa.Array) -> pa.Array:
+        ids, decoded = coded.flatten()
+        packed = (one.values.to_numpy().astype("<u4") for one in ids)
+        summary = {
+            "n_tokens": ids.value_lengths().cast(pa.int64()),
+            "ids_sha256": [hashlib.sha256(one).hexdigest() for one in packed],
+            "decoded_sha256": [hashlib.sha256(one).hexdigest() for one in decoded.to_pylist()],
+        }
+        return pa.record_batch(summary).to_struct_array()
+
+    coded = byte_bpe.round_trip("text", byte_bpe.load_vocabulary(tokenizer_file(RANK_FILE)))
+    summary = F.arrow_udf(summarise, "n_tokens bigint, ids_sha256 string, decoded_sha256 string")
     documents = read_corpus(spark, data_dir, DOCUMENTS)
-    return documents.select("doc_id", byte_bpe.encode("text", vocabulary).alias("ids")).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(digest_ids, "string")("ids").alias("ids_sha256"),
-        F.sha2(byte_bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
-    )
+    return documents.select("doc_id", summary(coded).alias("summary")).select("doc_id", "summary.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
