@@ -55,13 +55,13 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     limit_batch_bytes(spark)
     vocabulary = byte_bpe.load_vocabulary(tokenizer_file(RANK_FILE))
     original = F.coalesce("text", F.lit("")).cast("binary")
-    return docs.withColumn("token_ids", byte_bpe.encode("text", vocabulary)).select(
+    return docs.withColumn("coded", byte_bpe.round_trip("text", vocabulary)).select(
         "doc_id",
         "lang",
         "source",
-        "token_ids",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (byte_bpe.decode("token_ids", vocabulary) == original).alias("round_trips"),
+        F.col("coded.ids").alias("token_ids"),
+        F.size("coded.ids").cast("bigint").alias("n_tokens"),
+        (F.col("coded.decoded") == original).alias("round_trips"),
     )
 
 
