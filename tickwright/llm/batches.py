@@ -19,9 +19,9 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def limit_batch_bytes(spark: SparkSession) -> None:
-    """Have Spark hand Python a few megabytes at a time, unless the session sets its own limit."""
+    """Have Spark hand Python about a slice at a time, unless the session sets its own limit."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES * 7 // 8)
 
 
 def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
@@ -38,7 +38,10 @@ def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
 def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
     """Runs of whole texts, with null as the empty text."""
     texts = texts.cast(pa.string()).fill_null("")
-    return (texts[part] for part in slices(pc.binary_length(texts).to_numpy()))
+    for part in slices(pc.binary_length(texts).to_numpy()):
+        yield texts[part]
+        # Python workers outlive their tasks, and Arrow would hold on to what it has freed.
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(
