@@ -7,12 +7,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickwright.llm.batches import as_lists, map_texts, raw_bytes
 from tickwright.llm.pair_merging import PairMerger
+from tickwright.llm.pre_tokens import PatternSplitter
 
 # The split pattern that the GPT-2 family of vocabularies was trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -22,9 +22,7 @@ class ByteVocabulary:
     """Ranked byte strings. A token's rank is both its id and its turn to be merged."""
 
     def __init__(self, ranks: Mapping[bytes, int], split_pattern: str = SPLIT_PATTERN):
-        self._pattern = regex.compile(split_pattern)
-        if self._pattern.groups:
-            raise ValueError("The split pattern must have no capturing groups")
+        self._splitter = PatternSplitter(split_pattern)
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("The vocabulary must rank all 256 single bytes")
         by_id = {rank: token for token, rank in ranks.items()}
@@ -39,8 +37,7 @@ class ByteVocabulary:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. A pre-token that recurs among the texts is merged only once."""
-        matches = [self._pattern.findall(text) for text in texts.to_pylist()]
-        pieces = pa.array(matches, pa.list_(pa.string()))
+        pieces = self._splitter.split(texts)
         coded = pieces.values.cast(pa.binary()).dictionary_encode()
         ids = self._encode_pieces(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
@@ -73,8 +70,7 @@ def encode(text: Column | str, vocabulary: ByteVocabulary) -> Column:
     """The token ids of each whole text, as `array<int>`, without special tokens.
 
     Each match of the split pattern is merged on its own, least rank first and leftmost among
-    equals. The installed `regex` package's Unicode version decides what the pattern takes for a
-    letter. A null or empty text has no ids. Rows are independent, and no other column is read.
+    equals. A null or empty text has no ids. Rows are independent, and no other column is read.
     """
     return map_texts(text, vocabulary.encode, "array<int>", once=True)
 
