@@ -57,6 +57,17 @@ def test_lone_pairs_at_the_threshold_are_found_as_often_as_promised(spark):
     assert classes_of(embedding_components(rows.repartition(3), resized)) == found
 
 
+def test_pairs_too_close_to_call_on_rounded_vectors_are_decided_in_full(spark):
+    random = np.random.default_rng(2)
+    cosines = 0.93 + random.choice([-1, 1], 150) * 10 ** random.uniform(-6, -1.5, 150)
+    firsts = random.standard_t(2, size=(len(cosines), 48))
+    pairs = [(first, turned(first, cosine, random)) for first, cosine in zip(firsts, cosines)]
+    vectors = np.float32(pairs).reshape(-1, 48).astype(float)
+    rows = table(spark, VECTORS, [(key, list(vector), 0) for key, vector in enumerate(vectors)])
+    expected = brute_force_classes({key: (v, 0) for key, v in enumerate(vectors)}, close)
+    assert classes_of(embedding_components(rows, PassSettings(stretch_rows=70))) == expected
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     cases = [(vector, 1) for vector in unusable * 2] + [([1.0, 1.0], None)] * 2

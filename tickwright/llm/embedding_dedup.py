@@ -4,6 +4,10 @@ Each pass hashes every vector by the sides of some random hyperplanes on which i
 vectors by those bits, and compares each with a window of its successors. The verified pairs of all
 passes are joined into components.
 
+The passes shuffle a rounded copy of each vector, at one byte a coordinate. Angles obey the triangle
+inequality, so the angle lost in rounding bounds the error, and most pairs are proved close or far
+on the copies. Only the vectors of the pairs left in doubt are fetched and compared in full.
+
 A group of near copies may be wider than any window, so links are then counted exactly within each
 component. The vectors within half the allowed angle of its centre, its core, are all linked with
 each other and need no comparing. The others are compared with the rest in tiles of bounded size.
@@ -18,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.llm.batches import as_matrix, matrix_rows
+from tickwright.llm.batches import as_lists, as_matrix, matrix_rows, offsets_of, run_sums
 from tickwright.llm.duplicate_classes import (
     collapse_copies,
     connected_components,
@@ -33,6 +37,11 @@ from tickwright.sources.scratch import broadcast_if_small, materialise
 _CODE_BITS = 63
 _ROWS_AT_ONCE = 256
 _ROUNDING = 1e-9
+# Covers the error of an angle that is computed from a cosine near 1.
+_ANGLE_ROUNDING = 1e-6
+
+_PLACE = ("id", "pass_no", "stretch", "place")
+_COMPARED = "id bigint, pass_no int, stretch bigint, place bigint, other bigint, in_doubt boolean"
 
 
 @dataclass(frozen=True)
@@ -82,8 +91,7 @@ def embedding_components(
     """
     rows = embeddings.select(F.col(key).cast("bigint"), vector, label).toDF("id", "vector", "label")
     copies = collapse_copies(_fingerprinted(rows))
-    stretches = _sorted_stretches(copies.originals, settings)
-    classes = connected_components(_compare_neighbours(stretches, settings))
+    classes = connected_components(_neighbour_links(copies.originals, settings))
     members = _with_cores(copies.originals, classes, settings.threshold)
     proved = core_links(members.where("is_core"), "class_id").drop("other")
     link_counts = _count_in_tiles(members, settings).union(proved)
@@ -105,6 +113,32 @@ def _fingerprinted(rows: DataFrame) -> DataFrame:
     )
 
 
+def _neighbour_links(originals: DataFrame, settings: PassSettings) -> DataFrame:
+    """Links of `id` and `other` that connect the same vectors as all close pairs in a window do."""
+    rounded = F.arrow_udf(_round_vectors, "vector array<tinyint>, slack double")("vector")
+    coarse = materialise(originals.select("id", "space", F.inline(F.array(rounded))))
+    places = _sorted_stretches(originals, settings)
+    roughly = materialise(_compare_neighbours(places.join(coarse, "id"), settings))
+
+    whole = originals.select("id", "space", "vector", F.lit(0.0).alias("slack"))
+    in_doubt = roughly.where("in_doubt").select(*_PLACE)
+    exactly = _compare_neighbours(in_doubt.join(whole, "id"), settings)
+    return roughly.union(exactly).select("id", "other")
+
+
+def _round_vectors(vectors: pa.Array) -> pa.Array:
+    """Each direction in whole numbers of one byte, and its `slack`: the angle that this turns it."""
+    lengths = vectors.value_lengths().to_numpy()
+    values = vectors.flatten().to_numpy().astype(np.float64)
+    largest = np.maximum.reduceat(np.abs(values), offsets_of(lengths)[:-1])
+    scaled = values / np.repeat(largest, lengths) * np.iinfo(np.int8).max
+    rounded = np.rint(scaled)
+    norms = np.sqrt(run_sums(scaled**2, lengths) * run_sums(rounded**2, lengths))
+    slack = np.arccos(np.minimum(run_sums(scaled * rounded, lengths) / norms, 1)) + _ANGLE_ROUNDING
+    columns = {"vector": as_lists(rounded.astype(np.int8), lengths), "slack": slack}
+    return pa.record_batch(columns).to_struct_array()
+
+
 def _sorted_stretches(originals: DataFrame, settings: PassSettings) -> DataFrame:
     """Each vector's place in each pass, and the stretches of that order that need it."""
     largest = originals.groupBy("space").count().agg(F.max("count")).first()[0]
@@ -133,44 +167,65 @@ def _sorted_stretches(originals: DataFrame, settings: PassSettings) -> DataFrame
         F.floor(F.greatest(place - back, F.lit(0)) / settings.stretch_rows)
         for back in (settings.window, 0)
     )
-    places = with_rank(keys, ["pass_no"], ["space", "code", "id"]).select(
+    return with_rank(keys, ["pass_no"], ["space", "code", "id"]).select(
         "id", "pass_no", place.alias("place"), F.explode(F.sequence(first, last)).alias("stretch")
     )
-    return places.join(originals.select("id", "space", "vector"), "id")
 
 
 def _compare_neighbours(stretches: DataFrame, settings: PassSettings) -> DataFrame:
-    """Links that connect the same vectors as all verified pairs do, at most one per row."""
+    """Each row's place, with an `other` that proved pairs connect it to, and `in_doubt`.
+
+    A row is in doubt if a pair that `slack` leaves undecided could connect it further. Rows with
+    neither a link nor a doubt are left out.
+    """
 
     def compare(stretch: pa.Table) -> pa.Table:
         stretch = stretch.sort_by("place")
-        roots = np.arange(len(stretch))
+        roots, in_doubt = np.arange(len(stretch)), np.zeros(len(stretch), bool)
         changes = np.flatnonzero(np.diff(stretch["space"].to_numpy())) + 1
         for start, stop in zip([0, *changes], [*changes, len(stretch)]):
-            units = _unit_rows(stretch["vector"][start:stop])
-            own_rows = min(stop, settings.stretch_rows) - start
-            joined = np.arange(len(units))
-            for left, right in _window_pairs(units, own_rows, settings):
-                joined = least_reachable(len(units), joined[left], joined[right])[joined]
+            joined, in_doubt[start:stop] = _join_neighbours(stretch[start:stop], settings)
             roots[start:stop] = start + joined
         ids = stretch["id"].to_numpy()
-        linked = ids != ids[roots]
-        return pa.table({"id": ids[linked], "other": ids[roots][linked]})
+        found = {name: stretch[name] for name in _PLACE} | dict(other=ids[roots], in_doubt=in_doubt)
+        return pa.table(found).filter(in_doubt | (ids != ids[roots]))
 
     by_stretch = spread(stretches, "pass_no", "stretch").groupBy("pass_no", "stretch")
-    return by_stretch.applyInArrow(compare, "id bigint, other bigint")
+    return by_stretch.applyInArrow(compare, _COMPARED)
+
+
+def _join_neighbours(rows: pa.Table, settings: PassSettings) -> tuple[np.ndarray, np.ndarray]:
+    """For sorted rows of one space, the first row that each is proved to reach, and its doubt."""
+    may_link = must_link = settings.threshold
+    if slack := 2 * rows["slack"].to_numpy().max():
+        allowed = math.acos(settings.threshold)
+        may_link = math.cos(min(allowed + slack, math.pi))
+        must_link = math.cos(allowed - slack) if slack < allowed else math.inf
+
+    joined, undecided = np.arange(len(rows)), []
+    for left, right, cosines in _window_pairs(rows, may_link, settings):
+        proved = cosines >= must_link
+        joined = least_reachable(len(rows), joined[left[proved]], joined[right[proved]])[joined]
+        undecided.append(np.int32([left[~proved], right[~proved]]))
+    in_doubt = np.zeros(len(rows), bool)
+    for pairs in undecided:
+        in_doubt[pairs[:, joined[pairs[0]] != joined[pairs[1]]]] = True
+    return joined, in_doubt
 
 
 def _window_pairs(
-    units: np.ndarray, own_rows: int, settings: PassSettings
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The close pairs that start in the first `own_rows` rows and span at most a window."""
+    rows: pa.Table, least_cosine: float, settings: PassSettings
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The close pairs, with their cosines, that start in the stretch and span at most a window."""
+    units, places = _unit_rows(rows["vector"]), rows["place"].to_numpy()
+    own_rows = np.searchsorted(places, (rows["stretch"][0].as_py() + 1) * settings.stretch_rows)
     for start in range(0, own_rows, _ROWS_AT_ONCE):
         stop = min(start + _ROWS_AT_ONCE, own_rows)
         cosines = units[start:stop] @ units[start : stop + settings.window].T
-        left, right = np.divmod(np.flatnonzero(cosines >= settings.threshold), cosines.shape[1])
-        near = (left < right) & (right <= left + settings.window)
-        yield start + left[near], start + right[near]
+        close = np.flatnonzero(cosines >= least_cosine)
+        left, right = (start + side for side in np.divmod(close, cosines.shape[1]))
+        near = (left < right) & (places[right] <= places[left] + settings.window)
+        yield left[near], right[near], cosines.ravel()[close[near]]
 
 
 def _with_cores(originals: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
