@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickwright.llm.batches import as_lists, map_texts, raw_bytes
 from tickwright.llm.pair_merging import PairMerger
-from tickwright.llm.pre_tokens import PatternSplitter
+from tickwright.llm.pre_tokens import PatternSplitter, too_new_characters
 
 # The split pattern that the GPT-2 family of vocabularies was trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -21,8 +21,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 class ByteVocabulary:
     """Ranked byte strings. A token's rank is both its id and its turn to be merged."""
 
-    def __init__(self, ranks: Mapping[bytes, int], split_pattern: str = SPLIT_PATTERN):
-        self._splitter = PatternSplitter(split_pattern)
+    def __init__(
+        self, ranks: Mapping[bytes, int], split_pattern: str = SPLIT_PATTERN, too_new: str = ""
+    ):
+        self._splitter = PatternSplitter(split_pattern, too_new)
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("The vocabulary must rank all 256 single bytes")
         by_id = {rank: token for token, rank in ranks.items()}
@@ -63,7 +65,7 @@ def load_vocabulary(path: str | Path, split_pattern: str = SPLIT_PATTERN) -> Byt
     """Read a rank file: per line, a token in Base64 and its rank."""
     lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return ByteVocabulary(ranks, split_pattern)
+    return ByteVocabulary(ranks, split_pattern, too_new_characters())
 
 
 def encode(text: Column | str, vocabulary: ByteVocabulary) -> Column:

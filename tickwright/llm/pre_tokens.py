@@ -18,13 +18,12 @@ _UNASSIGNED = "\ufdd0"
 
 
 class PatternSplitter:
-    """Finds the successive matches of a pattern that has no capturing groups."""
+    """Finds the matches of a pattern, to which the `too_new` characters look unassigned."""
 
-    def __init__(self, pattern: str):
+    def __init__(self, pattern: str, too_new: str = ""):
         self._pattern = regex.compile(pattern)
         if self._pattern.groups:
             raise ValueError("The split pattern must have no capturing groups")
-        too_new = _too_new_characters()
         self._masks = dict.fromkeys(map(ord, too_new), _UNASSIGNED)
         self._needs_mask = f"[{_UNASSIGNED}{too_new}]"
 
@@ -42,16 +41,13 @@ class PatternSplitter:
 
 
 @cache
-def _too_new_characters() -> str:
+def too_new_characters() -> str:
     """The characters that are assigned for `regex` but not for tiktoken."""
-    assigned = "".join(regex.findall(r"[^\p{Cn}\p{Cs}\p{Co}]+", _all_characters()))
+    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    assigned = regex.sub(r"[\p{Cn}\p{Cs}\p{Co}]+", "", everything)
     # With single bytes as its only tokens, an encoding just drops what its pattern doesn't match.
     single_bytes = {bytes([byte]): byte for byte in range(256)}
     sieve = tiktoken.Encoding(
         "unassigned", pat_str=r"\p{Cn}", mergeable_ranks=single_bytes, special_tokens={}
     )
     return bytes(sieve.encode_ordinary(assigned)).decode()
-
-
-def _all_characters() -> str:
-    return "".join(map(chr, range(sys.maxunicode + 1)))
