@@ -11,9 +11,11 @@ No bucket is capped. A group of near copies that overflows a block is first held
 centre. Jaccard distance is a metric, so the texts within half the allowed distance of the centre,
 its core, are all linked with each other. Their links are counted without comparing them, which
 keeps the work on such a group linear. Only the texts outside the core are compared with the rest.
+
+The texts are read twice: to sketch them, and to pack the blocks. All later steps read the blocks.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +36,7 @@ from tickwright.operators.skew import spread
 from tickwright.sources.scratch import broadcast_if_small, materialise
 
 _SKETCH_TYPE = "struct<fingerprint: binary, n_grams: bigint, buckets: array<bigint>>"
+_BLOCK_COLUMNS = "home bigint, parts bigint, side bigint, packed binary"
 
 
 @dataclass(frozen=True)
@@ -100,14 +103,16 @@ def _classify(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     # Near copies nearly all share some bucket with the least id among them, which is their home.
     homes = postings.groupBy("id").agg(F.min("first").alias("home"), F.lit(False).alias("is_core"))
     placed = _place_in_blocks(copies.originals.drop("buckets").join(homes, "id"), settings)
+    blocks = _pack_blocks(texts, placed, settings)
 
-    crowded = placed.where("parts > 1")
+    crowded = blocks.where("parts > 1")
     if not crowded.isEmpty():
-        cores = _core_ids(_pack_blocks(texts, crowded, settings), settings.threshold)
+        cores = _core_ids(crowded, settings.threshold)
         marked = placed.drop("is_core").join(cores, "id", "left").fillna({"is_core": False})
         placed = _place_in_blocks(marked, settings)
+        blocks = blocks.where("parts = 1").union(_repack_blocks(crowded, placed))
 
-    meetings = _meetings(postings, placed, _pack_blocks(texts, placed, settings))
+    meetings = _meetings(postings, placed, blocks)
     proved = core_links(placed.where("is_core"), "home")
     links = materialise(_verify(meetings, settings.threshold).union(proved))
     return label_members(copies.members, connected_components(links), links)
@@ -175,12 +180,37 @@ def _pack_blocks(texts: DataFrame, placed: DataFrame, settings: JoinSettings) ->
         chosen = list(by_id.values())
         sets = [sets[number] for number in chosen]
         grams = as_lists(np.concatenate(sets), np.array([len(one) for one in sets]))
-        block = rows.select(["id", "copies"]).take(chosen).append_column("grams", grams)
-        return rows.select(["home", "side"])[:1].append_column("packed", [[_serialise(block)]])
+        return rows.select(["id", "copies"]).take(chosen).append_column("grams", grams)
+
+    return _as_blocks(texts.join(placed, "id").withColumn("text", F.make_valid_utf8("text")), pack)
+
+
+def _repack_blocks(blocks: DataFrame, placed: DataFrame) -> DataFrame:
+    """Move the n-gram sets of some blocks to their new places. Spark carries them as signed."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in map(_deserialise, batch["packed"].to_pylist()):
+                grams = block["grams"].view(pa.list_(pa.int64()))
+                yield pa.record_batch({"id": block["id"], "grams": grams})
+
+    def pack(rows: pa.Table) -> pa.Table:
+        grams = rows["grams"].combine_chunks().view(pa.list_(pa.uint64()))
+        return rows.select(["id", "copies"]).append_column("grams", grams)
+
+    sets = blocks.select("packed").mapInArrow(unpack, "id bigint, grams array<bigint>")
+    return _as_blocks(sets.join(placed, "id"), pack)
+
+
+def _as_blocks(members: DataFrame, pack: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """One row per `block`, holding the `id`, `copies` and `grams` that `pack` makes of its rows."""
+
+    def as_row(rows: pa.Table) -> pa.Table:
+        packed = _serialise(pack(rows))
+        return rows.select(["home", "parts", "side"])[:1].append_column("packed", [[packed]])
 
-    candidates = texts.join(placed, "id").withColumn("text", F.make_valid_utf8("text"))
-    by_block = spread(candidates, "block").groupBy("block")
-    return materialise(by_block.applyInArrow(pack, "home bigint, side bigint, packed binary"))
+    by_block = spread(members, "block").groupBy("block")
+    return materialise(by_block.applyInArrow(as_row, _BLOCK_COLUMNS))
 
 
 def _core_ids(blocks: DataFrame, threshold: float) -> DataFrame:
