@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.sources.scratch import materialise
+
 
 def uniform(*seeds: Column | str) -> Column:
     """A number from 0 up to but excluding 1 that depends only on the given values."""
@@ -20,11 +22,14 @@ def bounded_sample(rows: DataFrame, max_rows: int, stratum: Column | None = None
 
 def sample_ids(rows: DataFrame, max_rows: int, stratum: Column | None = None) -> DataFrame:
     """The `id` column of `bounded_sample`, which is small enough to broadcast."""
-    stratum = F.lit(0) if stratum is None else stratum
-    ids = rows.select("id", stratum.alias("stratum")).dropna().distinct()
-    sizes = ids.groupBy("stratum").count()
+    if stratum is None:
+        ids = materialise(rows.select("id").dropna().distinct())
+        counted = ids.withColumn("count", F.lit(ids.count()))
+    else:
+        ids = rows.select("id", stratum.alias("stratum")).dropna().distinct()
+        counted = ids.join(ids.groupBy("stratum").count(), "stratum")
     # A row's turn is about its place in its shuffled stratum, so the strata take turns.
-    turns = ids.join(sizes, "stratum").withColumn("turn", uniform("id") * F.col("count"))
+    turns = counted.withColumn("turn", uniform("id") * F.col("count"))
     early = turns.where(F.col("turn") < 2 * max_rows)
     return F.broadcast(early.orderBy("turn", "id").limit(max_rows).select("id"))
 
