@@ -127,7 +127,7 @@ def _neighbour_links(originals: DataFrame, settings: PassSettings) -> DataFrame:
 
 
 def _round_vectors(vectors: pa.Array) -> pa.Array:
-    """Each direction in whole numbers of one byte, and its `slack`: the angle that this turns it."""
+    """Each direction in whole numbers of one byte, and `slack`, the angle lost in rounding."""
     lengths = vectors.value_lengths().to_numpy()
     values = vectors.flatten().to_numpy().astype(np.float64)
     largest = np.maximum.reduceat(np.abs(values), offsets_of(lengths)[:-1])
