@@ -10,13 +10,18 @@
 No bucket is capped. A group of near copies that overflows a block is first held against its own
 centre. Jaccard distance is a metric, so the texts within half the allowed distance of the centre,
 its core, are all linked with each other. Their links are counted without comparing them, which
-keeps the work on such a group linear. Only the texts outside the core are compared with the rest.
+keeps the work on such a group linear.
+
+A group may also overflow because unrelated texts share a passage. So the n-grams that only one text
+of the crowded groups has, its own, are counted. They bound its similarity to all the others from
+above, and blocks that this bound keeps under the threshold don't meet.
 
 The texts are read twice: to sketch them, and to pack the blocks. All later steps read the blocks.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from enum import IntEnum
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +41,16 @@ from tickwright.operators.skew import spread
 from tickwright.sources.scratch import broadcast_if_small, materialise
 
 _SKETCH_TYPE = "struct<fingerprint: binary, n_grams: bigint, buckets: array<bigint>>"
-_BLOCK_COLUMNS = "home bigint, parts bigint, side bigint, packed binary"
+_BLOCK_COLUMNS = "home bigint, parts bigint, side bigint, tier int, packed binary"
+
+
+class _Tier(IntEnum):
+    """What a text's own n-grams rule out. Two tiers can link if their sum is under `ISOLATED`."""
+
+    UNCOUNTED = -1
+    CLOSE = 0
+    DISTANT = 1
+    ISOLATED = 2
 
 
 @dataclass(frozen=True)
@@ -101,14 +115,17 @@ def _classify(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     copies = collapse_copies(materialise(_sketches(texts, settings)))
     postings = _shared_buckets(copies.originals)
     # Near copies nearly all share some bucket with the least id among them, which is their home.
-    homes = postings.groupBy("id").agg(F.min("first").alias("home"), F.lit(False).alias("is_core"))
+    unproved = {"is_core": False, "tier": _Tier.UNCOUNTED.value}
+    homes = postings.groupBy("id").agg(
+        F.min("first").alias("home"), *(F.lit(value).alias(c) for c, value in unproved.items())
+    )
     placed = _place_in_blocks(copies.originals.drop("buckets").join(homes, "id"), settings)
     blocks = _pack_blocks(texts, placed, settings)
 
     crowded = blocks.where("parts > 1")
     if not crowded.isEmpty():
-        cores = _core_ids(crowded, settings.threshold)
-        marked = placed.drop("is_core").join(cores, "id", "left").fillna({"is_core": False})
+        proofs = _cores_and_tiers(placed.where("parts > 1"), crowded, settings.threshold)
+        marked = placed.drop(*unproved).join(proofs, "id", "left").fillna(unproved)
         placed = _place_in_blocks(marked, settings)
         blocks = blocks.where("parts = 1").union(_repack_blocks(crowded, placed))
 
@@ -146,11 +163,11 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
 
 
 def _place_in_blocks(candidates: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Split the core of each `home`, and its other texts, into `parts` that each fill a `block`.
+    """Split each `home`'s core, and each tier of the rest, into `parts` that each fill a `block`.
 
     Blocks of one `side` never meet. A core is a side, and so is every other block.
     """
-    group = ["home", "is_core"]
+    group = ["home", "is_core", "tier"]
     candidates = materialise(candidates.select("id", "fingerprint", "n_grams", "copies", *group))
     room = F.greatest("n_grams", F.lit(settings.block_grams // settings.block_texts))
     parts = F.ceil(F.sum(room) / settings.block_grams).alias("parts")
@@ -206,13 +223,59 @@ def _as_blocks(members: DataFrame, pack: Callable[[pa.Table], pa.Table]) -> Data
     """One row per `block`, holding the `id`, `copies` and `grams` that `pack` makes of its rows."""
 
     def as_row(rows: pa.Table) -> pa.Table:
-        packed = _serialise(pack(rows))
-        return rows.select(["home", "parts", "side"])[:1].append_column("packed", [[packed]])
+        place = rows.select(["home", "parts", "side", "tier"])[:1]
+        return place.append_column("packed", [[_serialise(pack(rows))]])
 
     by_block = spread(members, "block").groupBy("block")
     return materialise(by_block.applyInArrow(as_row, _BLOCK_COLUMNS))
 
 
+def _cores_and_tiers(members: DataFrame, blocks: DataFrame, threshold: float) -> DataFrame:
+    """`id`, `is_core` and `tier` of the members of some blocks.
+
+    Own n-grams add to every union and to no overlap. An isolated text has so many that it misses
+    the threshold with any partner here, and a distant one with any partner that is distant too.
+    """
+    own, in_core = F.col("own_grams"), F.col("is_core")
+    shared = F.col("n_grams") - own
+    tier = (
+        F.when(in_core, _Tier.CLOSE.value)
+        .when(shared / (shared + own) < threshold, _Tier.ISOLATED.value)
+        .when(shared / (shared + 2 * own) < threshold, _Tier.DISTANT.value)
+        .otherwise(_Tier.CLOSE.value)
+    )
+    return (
+        members.select("id", "n_grams")
+        .join(_core_ids(blocks, threshold), "id", "left")
+        .join(_own_gram_counts(blocks), "id", "left")
+        .fillna({"is_core": False, "own_grams": 0})
+        .select("id", "is_core", tier.alias("tier"))
+    )
+
+
+def _own_gram_counts(blocks: DataFrame) -> DataFrame:
+    """Per `id`, the n-grams that no other text of the blocks has. A block sends each one once."""
+
+    def owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in map(_deserialise, batch["packed"].to_pylist()):
+                sets = block["grams"]
+                grams, first, times = np.unique(sets.values, return_index=True, return_counts=True)
+                ids = np.repeat(block["id"].to_numpy(), sets.value_lengths().to_numpy())
+                sole_owners = pa.array(ids[first], mask=times > 1)
+                yield pa.record_batch({"gram": grams.view(np.int64), "id": sole_owners})
+
+    return (
+        blocks.select("packed")
+        .mapInArrow(owners, "gram bigint, id bigint")
+        .groupBy("gram")
+        .agg(F.min("id").alias("id"), F.count("*").alias("blocks"))
+        .where("blocks = 1 AND id IS NOT NULL")
+        .groupBy("id")
+        .agg(F.count("*").alias("own_grams"))
+    )
+
+
 def _core_ids(blocks: DataFrame, threshold: float) -> DataFrame:
     """The texts close to their home's centre: the n-grams that most texts of one block have."""
 
@@ -234,20 +297,27 @@ def _core_ids(blocks: DataFrame, threshold: float) -> DataFrame:
 
 
 def _meetings(postings: DataFrame, placed: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Packed `left` and `right` blocks of sides that share a bucket, and non-core blocks alone."""
-    present = materialise(postings.join(placed, "id").select("bucket", "side").distinct())
+    """Packed `left` and `right` blocks of sides that share a bucket and whose tiers can link.
+
+    A block whose own pairs are still undecided also comes alone, without a `right`.
+    """
+    present = materialise(postings.join(placed, "id").select("bucket", "tier", "side").distinct())
+    # The higher tier asks for the lower by key, so the pairs that tiers rule out are never formed.
+    highest = F.least("tier", _Tier.ISOLATED.value - 1 - F.col("tier"))
+    wanted = F.explode(F.sequence(F.lit(_Tier.UNCOUNTED.value), highest))
+    asking = present.withColumnRenamed("side", "left_side").withColumn("right_tier", wanted)
     packed = blocks.select("side", "packed")
     pairs = (
-        present.toDF("bucket", "left_side")
-        .join(present.toDF("bucket", "right_side"), "bucket")
-        .where("left_side < right_side")
-        .drop("bucket")
+        asking.join(present.toDF("bucket", "right_tier", "right_side"), ["bucket", "right_tier"])
+        .where("right_tier < tier OR left_side < right_side")
+        .select("left_side", "right_side")
         .distinct()
         .join(packed.toDF("left_side", "left"), "left_side")
         .join(packed.toDF("right_side", "right"), "right_side")
         .select("left", "right")
     )
-    alone = blocks.where("side != xxhash64(home)").select("packed", F.lit(None).cast("binary"))
+    undecided = (F.col("side") != F.xxhash64("home")) & (F.col("tier") < _Tier.DISTANT.value)
+    alone = blocks.where(undecided).select("packed", F.lit(None).cast("binary"))
     return spread(pairs, "left", "right").union(alone)
 
 
