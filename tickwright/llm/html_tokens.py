@@ -16,6 +16,7 @@ _CONTAINERS = set(
     "article aside body center dialog div fieldset footer form header html main menu nav td".split()
 )
 _BLOCKS = _TEXT_BLOCKS | _CONTAINERS
+_PROSE_BLOCKS = {"blockquote", "h2", "h3", "p"}
 _RAW_TEXT_ENDS = {
     name: re.compile(rf"</{name}\b[^>]*+>?|\Z", re.I)
     for name in "iframe noembed noframes noscript script style textarea title".split()
@@ -44,6 +45,8 @@ _FURNITURE_WORDS = set(
 )
 # A class such as "has-sidebar" or "tag-social" describes its element without naming it.
 _DESCRIBING_WORDS = {"category", "has", "no", "tag", "with", "without"}
+# A class such as "post-header" names the story's own header, not the site's.
+_STORY_WORDS = {"article", "entry", "post", "story"}
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?
@@ -53,6 +56,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PART = re.compile(r"(?<![0-9])(?:[A-Z]?[a-z]++|[A-Z]++)(?![0-9]++[a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+_MAIN_ROLE = re.compile(r"""\srole\s*+=\s*+["']?main(?![\w-])""", re.I)
 _ENDLESS_NUMBER = re.compile(r"&#0*+([0-9]{0,8}+)(?<=[0-9])[0-9]*+")
 
 
@@ -67,18 +71,30 @@ class Token(NamedTuple):
 
 
 class _Element:
-    """An element and what is known of it. `words` leaves out links and headlines."""
+    """An element and what is known of it.
 
-    has_blocks = repeated = holds_headline = holds_content = in_story = False
-    last_block = None
-    words = 0
+    `words` leaves out links and headlines. An article's `own_words` also leaves out the articles
+    inside it.
+    """
+
+    has_blocks = repeated = holds_headline = holds_content = holds_article = False
+    furniture = in_story = follows_heading = False
+    last_block = previous_block = None
+    words = own_words = 0
 
     def __init__(self, name: str, attributes: str, parent: "_Element | None"):
         self.name, self.attributes, self.parent = name, attributes, parent
         self.block = self if parent is None or name in _BLOCKS else parent.block
-        self.in_article = parent is not None and (parent.in_article or parent.name == "article")
+        self.article = self if name == "article" else parent and parent.article
+        self.is_main = name == "main" or bool(attributes and _MAIN_ROLE.search(attributes))
+        self.in_article = parent is not None and parent.article is not None
+        self.in_main = self.is_main or (parent is not None and parent.in_main)
         self.in_link = name == "a" or (parent is not None and parent.in_link)
-        self.furniture = _announces_furniture(self)
+        self.signs = _furniture_signs(self)
+
+    @property
+    def is_header(self) -> bool:
+        return bool(self.signs) and self.signs <= {"header", "story-header"}
 
 
 class _Piece(NamedTuple):
@@ -87,23 +103,26 @@ class _Piece(NamedTuple):
     element: _Element
     text: str | None = None
     size: int = 1
+    closes: bool = False
 
 
-def _announces_furniture(element: _Element) -> bool:
-    if element.name in ("html", "body", "main"):
-        return False
+def _furniture_signs(element: _Element) -> set[str]:
+    """The words by which an element's name and attributes announce furniture."""
+    if element.is_main or element.name in ("html", "body"):
+        return set()
     signs = {element.name} & _FURNITURE_ELEMENTS
     for name, value in _ATTRIBUTE.findall(element.attributes):
         name = name.lower()
         if name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
-            return True
+            signs.add("hidden")
         if name in ("class", "id", "role"):
             for label in value.split():
                 parts = {part.lower() for part in _NAME_PART.findall(label)}
                 if parts.isdisjoint(_DESCRIBING_WORDS):
                     signs |= parts & _FURNITURE_WORDS
-    # An article's own header holds its headline.
-    return bool(signs - {"header"} if element.in_article else signs)
+                    if "header" in parts and parts & _STORY_WORDS:
+                        signs.add("story-header")
+    return signs
 
 
 def _scan(html: str) -> Iterator[tuple[str, bool, str, str]]:
@@ -139,10 +158,11 @@ def _nest(html: str, root: _Element) -> tuple[list[_Piece], list[_Element]]:
             pieces.append(piece := _Piece(current, text, _size(text)))
             if not (current.in_link or current.block.name == "h1"):
                 current.words += piece.size
+                (current.article or root).own_words += piece.size
         if not name:
             continue
         if closes and open_names[name]:
-            pieces.append(_Piece(close(name)))
+            pieces.append(_Piece(close(name), closes=True))
         elif not closes or name in ("p", "br"):
             if name in _BLOCKS and name != "br":
                 while current.block.name in ("p", *_IMPLIED_ENDS.get(name, ())):
@@ -163,40 +183,69 @@ def _note_in_parent(element: _Element) -> None:
         previous, around.last_block, around.has_blocks = around.last_block, element, True
         if previous and (previous.name, previous.attributes) == (element.name, element.attributes):
             previous.repeated = element.repeated = True
+        element.previous_block = previous
 
 
 def _mark_furniture(root: _Element, elements: list[_Element]) -> None:
     """Pass furniture down the tree, except from what wraps the content, as a form may."""
     for element in reversed(elements):
         is_headline, parent = element.name == "h1", element.parent
-        is_content = element.name == "main" or (is_headline and element.in_article)
+        is_content = element.is_main or (is_headline and element.in_article)
         parent.holds_headline |= is_headline or element.holds_headline
         parent.holds_content |= is_content or element.holds_content
+        parent.holds_article |= element.name == "article" or element.holds_article
         parent.words += element.words
     for element in elements:
         may_wrap = element.name == "form" or (element.name == "div" and element.holds_headline)
         wraps = element.holds_content or (may_wrap and 4 * element.words > 3 * root.words)
-        element.furniture = (element.furniture and not wraps) or element.parent.furniture
+        element.furniture = (_seems_furniture(element) and not wraps) or element.parent.furniture
 
 
-def _mark_story(root: _Element, elements: list[_Element]) -> None:
-    """Mark where the markup suggests that the story is.
+def _seems_furniture(element: _Element) -> bool:
+    if element.is_header:
+        heads_main = element.in_main and element.holds_headline
+        return not (element.in_article or heads_main or "story-header" in element.signs)
+    # In HTML, the articles inside an article are the comments on it.
+    nested = element.name == "article" and element.in_article
+    return bool(element.signs or (nested and element.parent.article.own_words))
 
-    That is in the articles, else in the main element, else in the innermost element that has a
-    headline and a fair share of the words, and else anywhere.
-    """
+
+def _mark_story(root: _Element, elements: list[_Element]) -> None:
+    """Mark where the story seems to be, and the blocks that lead from a heading into its text."""
     shown = [element for element in elements if not element.furniture]
     hidden = sum(one.words for one in elements if one.furniture and not one.parent.furniture)
-    marked = [one for one in shown if one.name == "article" and one.words]
-    marked = marked or [one for one in shown if one.name == "main" and one.words]
-    headed = [one for one in shown if one.holds_headline and 4 * one.words > root.words - hidden]
-    for element in marked or headed[-1:] or [root]:
+    for element in _story_elements(shown, root.words - hidden) or [root]:
         element.in_story = True
     for element in shown:
         element.in_story |= element.parent.in_story
+        if before := element.previous_block:
+            is_heading = before.name in ("h1", "h2") or before.is_header
+            element.follows_heading = is_heading and not before.furniture
+        else:
+            element.follows_heading = element.parent.follows_heading
 
 
-def _tag_kind(element: _Element) -> str:
+def _story_elements(shown: list[_Element], words: int) -> list[_Element]:
+    """The elements that the markup suggests for the story, by the surest sign that it gives.
+
+    That is an article with a headline, and then a lone article. Several articles may be teasers or
+    comments, so the innermost element with a headline and a fair share of the words comes before
+    them. The main element comes last.
+    """
+    articles = [one for one in shown if one.name == "article" and one.words]
+    if (titled := [one for one in articles if one.holds_headline]) or len(articles) == 1:
+        return titled or articles
+    mains = [one for one in shown if one.is_main and one.words]
+    headed = [
+        one
+        for one in shown
+        if one.holds_headline and 4 * one.words > words and (one.in_main or not mains)
+        if not (one.is_header or one.holds_article)
+    ]
+    return headed[-1:] or articles or mains
+
+
+def _tag_kind(element: _Element, closes: bool) -> str:
     if element.furniture:
         inner = element.in_article or element.parent.furniture or element.block is not element
         return "inner-furniture" if inner else "furniture"
@@ -205,9 +254,11 @@ def _tag_kind(element: _Element) -> str:
     like_paragraph = not element.has_blocks and (element.repeated or element.name == "td")
     if element.name in _TEXT_BLOCKS or like_paragraph:
         return "block"
-    if element.in_article:
+    if element.in_article or element.is_header:
         return "inner-container"
-    return "article" if element.name == "article" else "container"
+    if element.name == "article":
+        return "article"
+    return "inner-container" if element.follows_heading and not closes else "container"
 
 
 def _word_kind(element: _Element) -> str:
@@ -215,7 +266,8 @@ def _word_kind(element: _Element) -> str:
         return "furniture-word"
     if element.block.name == "h1":
         return "headline-word"
-    if element.in_link:
+    in_article_prose = element.in_article and element.block.name in _PROSE_BLOCKS
+    if element.in_link and not in_article_prose:
         return "link-word"
     return "word" if element.in_story else "outer-word"
 
@@ -237,12 +289,13 @@ def tokenize(html: str) -> list[Token]:
     _mark_story(root, elements)
 
     tokens, block = [], 0
-    for element, text, size in pieces:
+    for element, text, size, closes in pieces:
         if text is None:
             block += element.block is element
-            tokens.append(Token(f"{_tag_kind(element)} {element.name}", size, "", block, False))
+            feature = f"{_tag_kind(element, closes)} {element.name}"
+            tokens.append(Token(feature, size, "", block, False))
         else:
-            inside = element.in_article or element.name == "article"
+            inside = element.article is not None
             shown = " " if element.furniture else text
             tokens.append(Token(_word_kind(element), size, shown, block, inside))
     return tokens
