@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from tests.helpers import keyed, tuples
 from tests.llm.helpers import brute_force_classes, stored, table
@@ -57,6 +58,20 @@ def test_lone_pairs_at_the_threshold_are_found_as_often_as_promised(spark):
     assert classes_of(embedding_components(rows.repartition(3), resized)) == found
 
 
+@pytest.mark.parametrize("spread_out", [0, 2500], ids=["dense_label", "dense_region"])
+def test_pairs_among_clustered_vectors_are_found_as_often_as_promised(spark, spread_out):
+    random = np.random.default_rng(3)
+    centre = random.normal(size=128)
+    firsts = [turned(centre, 0.93, random) for _ in range(400)]
+    vectors = [vector for first in firsts for vector in (first, turned(first, 0.931, random))]
+    vectors += list(random.normal(size=(spread_out, len(centre))))
+    rows = table(spark, VECTORS, [(key, list(vector), 0) for key, vector in enumerate(vectors)])
+    settings = PassSettings(recall=0.99, window=8, stretch_rows=300)
+    found = classes_of(embedding_components(rows, settings))
+    assert all(value in ((key, 0), (key - key % 2, 1)) for key, value in found.items())
+    assert sum(links for _, links in found.values()) / (2 * len(firsts)) >= settings.recall
+
+
 def test_pairs_too_close_to_call_on_rounded_vectors_are_decided_in_full(spark):
     random = np.random.default_rng(2)
     cosines = 0.93 + random.choice([-1, 1], 150) * 10 ** random.uniform(-6, -1.5, 150)

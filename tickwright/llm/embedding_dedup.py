@@ -8,6 +8,11 @@ The passes shuffle a rounded copy of each vector, at one byte a coordinate. Angl
 inequality, so the angle lost in rounding bounds the error, and most pairs are proved close or far
 on the copies. Only the vectors of the pairs left in doubt are fetched and compared in full.
 
+The passes are so many that a close pair likely shares a run, the vectors with equal leading bits,
+in one of them. Where directions cluster, a run outgrows the window. Such crowds are measured and
+compared whole, in tiles, so the recall holds however the vectors lie. Only pairs within a crowd's
+largest component are passed over, since they are connected already.
+
 A group of near copies may be wider than any window, so links are then counted exactly within each
 component. The vectors within half the allowed angle of its centre, its core, are all linked with
 each other and need no comparing. The others are compared with the rest in tiles of bounded size.
@@ -19,7 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickwright.llm.batches import as_lists, as_matrix, matrix_rows, offsets_of, run_sums
@@ -40,6 +45,7 @@ _ROUNDING = 1e-9
 # Covers the error of an angle that is computed from a cosine near 1.
 _ANGLE_ROUNDING = 1e-6
 
+_RUN = ["space", "pass_no", "prefix"]
 _PLACE = ("id", "pass_no", "stretch", "place")
 _COMPARED = "id bigint, pass_no int, stretch bigint, place bigint, other bigint, in_doubt boolean"
 
@@ -48,8 +54,8 @@ _COMPARED = "id bigint, pass_no int, stretch bigint, place bigint, other bigint,
 class PassSettings:
     """`recall` is the chance to find a lone pair right at `threshold`; it sets the passes.
 
-    A task compares a stretch of `stretch_rows` sorted vectors, or two blocks of about
-    `block_rows` vectors of one component. Neither size changes the result.
+    A task compares a stretch of `stretch_rows` sorted vectors, about as many of one crowd, or two
+    blocks of about `block_rows` vectors of one component. Neither size changes the result.
     """
 
     threshold: float = 0.93
@@ -59,15 +65,15 @@ class PassSettings:
     block_rows: int = 1024
     seed: int = 0
 
-    def passes(self, vectors: int) -> int:
-        """How many passes a label of this many distinct vectors needs.
+    def prefix_bits(self, vectors: int) -> int:
+        """How many leading bits cut this many evenly spread vectors into runs of half a window."""
+        return 0 if vectors <= self.window + 1 else math.ceil(math.log2(2 * vectors / self.window))
 
-        A pair falls within a window if it agrees in enough leading bits to narrow the label down
-        to half a window. That supposes directions that are spread out; centre vectors that aren't.
-        """
-        if vectors <= self.window + 1 or self.threshold >= 1:
+    def passes(self, vectors: int) -> int:
+        """How many passes put a close pair in one run, in a label of this many distinct vectors."""
+        bits = self.prefix_bits(vectors)
+        if not bits or self.threshold >= 1:
             return 1
-        bits = math.ceil(math.log2(2 * vectors / self.window))
         agree = (1 - math.acos(self.threshold) / math.pi) ** bits
         return math.ceil(math.log1p(-self.recall) / math.log1p(-agree))
 
@@ -91,7 +97,9 @@ def embedding_components(
     """
     rows = embeddings.select(F.col(key).cast("bigint"), vector, label).toDF("id", "vector", "label")
     copies = collapse_copies(_fingerprinted(rows))
-    classes = connected_components(_neighbour_links(copies.originals, settings))
+    keys = _sort_keys(copies.originals, settings)
+    classes = connected_components(_neighbour_links(copies.originals, keys, settings))
+    classes = _join_within_crowds(copies.originals, keys, classes, settings)
     members = _with_cores(copies.originals, classes, settings.threshold)
     proved = core_links(members.where("is_core"), "class_id").drop("other")
     link_counts = _count_in_tiles(members, settings).union(proved)
@@ -113,11 +121,11 @@ def _fingerprinted(rows: DataFrame) -> DataFrame:
     )
 
 
-def _neighbour_links(originals: DataFrame, settings: PassSettings) -> DataFrame:
+def _neighbour_links(originals: DataFrame, keys: DataFrame, settings: PassSettings) -> DataFrame:
     """Links of `id` and `other` that connect the same vectors as all close pairs in a window do."""
     rounded = F.arrow_udf(_round_vectors, "vector array<tinyint>, slack double")("vector")
     coarse = materialise(originals.select("id", "space", F.inline(F.array(rounded))))
-    places = _sorted_stretches(originals, settings)
+    places = _sorted_stretches(keys, settings)
     roughly = materialise(_compare_neighbours(places.join(coarse, "id"), settings))
 
     whole = originals.select("id", "space", "vector", F.lit(0.0).alias("slack"))
@@ -139,10 +147,10 @@ def _round_vectors(vectors: pa.Array) -> pa.Array:
     return pa.record_batch(columns).to_struct_array()
 
 
-def _sorted_stretches(originals: DataFrame, settings: PassSettings) -> DataFrame:
-    """Each vector's place in each pass, and the stretches of that order that need it."""
-    largest = originals.groupBy("space").count().agg(F.max("count")).first()[0]
-    passes = settings.passes(largest or 0)
+def _sort_keys(originals: DataFrame, settings: PassSettings) -> DataFrame:
+    """Each vector's `code` in each pass, and the `prefix` of it that names its run."""
+    largest = originals.groupBy("space").count().agg(F.max("count")).first()[0] or 0
+    passes = settings.passes(largest)
 
     def hash_codes(vectors: pa.Array) -> pa.Array:
         codes = np.empty((len(vectors), passes), np.int64)
@@ -160,6 +168,12 @@ def _sorted_stretches(originals: DataFrame, settings: PassSettings) -> DataFrame
     keys = materialise(originals.select("id", "space", codes)).select(
         "id", "space", F.posexplode("codes").alias("pass_no", "code")
     )
+    prefix = F.shiftright("code", _CODE_BITS - settings.prefix_bits(largest))
+    return keys.withColumn("prefix", prefix)
+
+
+def _sorted_stretches(keys: DataFrame, settings: PassSettings) -> DataFrame:
+    """Each vector's place in each pass, and the stretches of that order that need it."""
     # Stretches are cut by rank, so a run of equal codes is split like any other rows. A stretch
     # also gets the window of rows that follow it.
     place = F.col("row_no") - 1
@@ -167,7 +181,7 @@ def _sorted_stretches(originals: DataFrame, settings: PassSettings) -> DataFrame
         F.floor(F.greatest(place - back, F.lit(0)) / settings.stretch_rows)
         for back in (settings.window, 0)
     )
-    return with_rank(keys, ["pass_no"], ["space", "code", "id"]).select(
+    return with_rank(keys.drop("prefix"), ["pass_no"], ["space", "code", "id"]).select(
         "id", "pass_no", place.alias("place"), F.explode(F.sequence(first, last)).alias("stretch")
     )
 
@@ -228,6 +242,62 @@ def _window_pairs(
         yield left[near], right[near], cosines.ravel()[close[near]]
 
 
+def _join_within_crowds(
+    originals: DataFrame, keys: DataFrame, classes: DataFrame, settings: PassSettings
+) -> DataFrame:
+    """`classes`, joined further by the close pairs of the runs that no window spans."""
+    long_runs = materialise(keys.groupBy(_RUN).count().where(F.col("count") > settings.window + 1))
+    if long_runs.isEmpty():
+        return classes
+
+    def link(tile: pa.Table) -> pa.Table:
+        units = _unit_rows(tile["vector"])
+        class_ids, class_of = np.unique(tile["class_id"].to_numpy(), return_inverse=True)
+        left, right = (np.flatnonzero(side) for side in _tile_sides(tile))
+        roots, across = np.arange(len(class_ids)), units[right].T
+        for start in range(0, len(left), _ROWS_AT_ONCE):
+            part = left[start : start + _ROWS_AT_ONCE]
+            ones, others = roots[class_of[part]], roots[class_of[right]]
+            is_new = (units[part] @ across >= settings.threshold) & (ones[:, None] != others)
+            one, other = np.divmod(np.flatnonzero(is_new), len(right))
+            roots = least_reachable(len(roots), ones[one], others[other])[roots]
+        reached = class_ids[roots]
+        return pa.table({"id": class_ids, "other": reached}).filter(class_ids != reached)
+
+    members = _crowds(keys, long_runs, classes).join(originals.select("id", "vector"), "id")
+    tiles = _in_tiles(materialise(members), _RUN, math.ceil(settings.stretch_rows / 2))
+    links = materialise(tiles.applyInArrow(link, "id bigint, other bigint"))
+    return classes if links.isEmpty() else connected_components(links.union(classes))
+
+
+def _crowds(keys: DataFrame, long_runs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The ids of each long run with their `class_id`; `is_core` marks its largest component.
+
+    A space whose long runs hold more pairs in all than it does itself is one crowd instead.
+    """
+    is_whole = F.col("pass_no") < 0
+    as_whole = {"pass_no": F.lit(-1), "prefix": F.lit(0)}
+    wanted = long_runs.union(long_runs.withColumns(as_whole)).select(_RUN).distinct()
+    members = materialise(
+        keys.union(keys.where("pass_no = 0").withColumns(as_whole))
+        .join(broadcast_if_small(wanted), _RUN)
+        .join(classes, "id", "left")
+        .select(*_RUN, "id", F.coalesce("class_id", "id").alias("class_id"))
+    )
+    pairs = F.sum("count") ** 2 - F.max("count") ** 2
+    core = F.max(F.struct("count", "class_id"))["class_id"]
+    shares = members.groupBy(*_RUN, "class_id").count()
+    crowds = materialise(shares.groupBy(_RUN).agg(pairs.alias("pairs"), core.alias("core")))
+    saved = F.sum(F.when(is_whole, -F.col("pairs")).otherwise(F.col("pairs")))
+    chosen = (
+        crowds.join(crowds.groupBy("space").agg(saved.alias("saved")), "space")
+        .where((is_whole == (F.col("saved") > 0)) & (F.col("pairs") > 0))
+        .select(*_RUN, "core")
+    )
+    beside = members.join(broadcast_if_small(chosen), _RUN)
+    return beside.withColumn("is_core", F.col("class_id") == F.col("core")).drop("core")
+
+
 def _with_cores(originals: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
     """The vectors of the components, and whether each `is_core`, close to their mean direction."""
 
@@ -260,8 +330,8 @@ def _count_in_tiles(members: DataFrame, settings: PassSettings) -> DataFrame:
 
     def count(tile: pa.Table) -> pa.Table:
         units = as_matrix(tile["unit"])
-        copies, blocks = tile["copies"].to_numpy(), tile["block"].to_numpy()
-        left, right = blocks == tile["low"][0].as_py(), blocks == tile["high"][0].as_py()
+        copies = tile["copies"].to_numpy()
+        left, right = _tile_sides(tile)
         linked = units[left] @ units[right].T >= settings.threshold
         if np.array_equal(left, right):
             linked = np.triu(linked, 1)
@@ -270,23 +340,34 @@ def _count_in_tiles(members: DataFrame, settings: PassSettings) -> DataFrame:
         links[right] += copies[left] @ linked
         return pa.table({"id": tile["id"], "links": links})
 
-    # A component's outer blocks are numbered first, and its core blocks after them.
+    tiles = _in_tiles(members, ["class_id"], settings.block_rows)
+    return tiles.applyInArrow(count, "id bigint, links bigint")
+
+
+def _in_tiles(members: DataFrame, group: list[str], block_rows: int) -> GroupedData:
+    """Each group's rows by pairs of blocks, `low` and `high`, that aren't both of its core."""
+    # A group's outer blocks are numbered first, and its core blocks after them.
     in_core = F.col("is_core")
-    sizes = members.groupBy("class_id").agg(
-        F.ceil(F.count_if(~in_core) / settings.block_rows).alias("outer"),
-        F.ceil(F.count_if(in_core) / settings.block_rows).alias("inner"),
+    sizes = members.groupBy(group).agg(
+        F.ceil(F.count_if(~in_core) / block_rows).alias("outer"),
+        F.ceil(F.count_if(in_core) / block_rows).alias("inner"),
     )
     outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("id")
     block = F.when(in_core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     partners = F.when(in_core, outer).otherwise(outer + inner)
     tiles = (
-        members.join(broadcast_if_small(sizes.where(outer > 0)), "class_id")
+        members.join(broadcast_if_small(sizes.where(outer > 0)), group)
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
-    tile = ("class_id", "low", "high")
-    return spread(tiles, *tile).groupBy(*tile).applyInArrow(count, "id bigint, links bigint")
+    tile = (*group, "low", "high")
+    return spread(tiles, *tile).groupBy(*tile)
+
+
+def _tile_sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    blocks = tile["block"].to_numpy()
+    return blocks == tile["low"][0].as_py(), blocks == tile["high"][0].as_py()
 
 
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
