@@ -118,11 +118,30 @@ def test_noisy_labels_raise_the_temperature():
 
 def test_words_in_like_company_get_like_vectors(spark):
     texts = ["the cat sleeps", "the dog sleeps", "we walk home"] * 3
-    vectors = learn_word_vectors(documents(spark, texts), max_words=100)
+    vectors = learn_word_vectors(documents(spark, texts))
     cat, dog, walk, unseen = vectors.pool(pa.array(["cat", "dog", "walk", "emu"]))[:, :CONTEXT_SIZE]
     assert cat @ dog == pytest.approx(1) and abs(cat @ walk) < 0.6 and not unseen.any()
 
 
+def test_rare_words_of_a_large_vocabulary_are_told_apart_by_their_company(spark):
+    common = " ".join(f"w{number}" for number in range(5000))
+    good, poor = ([f"{start}{number}" for number in range(100, 160)] for start in "ab")
+    texts = [(common, n % 2) for n in range(4)]
+    for words, company, quality in ((good, "fine", 1), (poor, "junk", 0)):
+        texts += [(text, quality) for word in words for text in (word, f"{company} {word}")]
+    given = [(key, *text) for key, text in enumerate(texts)]
+    rows = table(spark, "doc_id bigint, text string, quality int", given)
+    model = fit_quality_model(rows, rows)
+    assert min(model.score(pa.array(good)).to_pylist()) > 0.9
+    assert max(model.score(pa.array(poor)).to_pylist()) < 0.1
+
+
+def test_a_very_common_word_keeps_the_direction_of_its_context(spark):
+    vectors = learn_word_vectors(documents(spark, ["the cat sleeps"] * 700 + ["the dog sleeps"]))
+    cat, dog = vectors.pool(pa.array(["cat", "dog"]))[:, :CONTEXT_SIZE]
+    assert cat @ dog == pytest.approx(1, abs=1e-4)
+
+
 def test_a_sample_is_bounded_and_holds_the_rare_stratum(spark):
     rows = spark.range(5000).selectExpr("id % 4000 AS id", "IF(id % 4000 < 10, 'rare', 'hot') kind")
     sample = keyed(bounded_sample(rows, 100, rows.kind), "id")

@@ -74,7 +74,6 @@ def fit_quality_model(
     documents: DataFrame,
     labels: DataFrame,
     max_documents: int = 10_000,
-    max_words: int = 4096,
     steps: int = 1500,
     seed: int = 0,
     key: str = "doc_id",
@@ -83,6 +82,8 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn word vectors, network and temperature from at most `max_documents` labelled texts.
 
+    Every word of those texts gets a context. A word that they lack is known by its form alone.
+
     `labels` marks keys 1 for good or 0 for poor; any other value, and a key without a document,
     is ignored. A repeated key counts once, with its lowest label. With no labelled document, the
     model scores every text 0.5. The result doesn't depend on row order or partitioning.
@@ -93,7 +94,7 @@ def fit_quality_model(
         ids = sample_ids(marks.join(texts, "id", "left_semi"), max_documents)
         chosen = F.broadcast(materialise(rows_with_ids(marks, ids)))
         sample = materialise(rows_with_ids(texts, chosen).join(chosen, "id"))
-        vectors = learn_word_vectors(sample, max_words)
+        vectors = learn_word_vectors(sample)
 
         def pool(part: pa.Array) -> pa.Array:
             return matrix_rows(vectors.pool(part).astype(np.float32))

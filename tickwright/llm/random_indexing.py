@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from tickwright.llm.batches import (
     Words,
+    as_matrix,
+    matrix_rows,
     offsets_of,
     raw_bytes,
     scramble,
@@ -41,12 +43,14 @@ _BYTE_FORMS = np.where(_BYTE_KINDS < _PAUSE, 256 + _BYTE_KINDS.astype(int), np.a
 
 
 class WordVectors:
-    """The context vectors of a bounded vocabulary, by word hash. Other words have no context."""
+    """The contexts of all words learned from, by word hash. Other words have only their form.
+
+    Every worker holds a copy, so a context is kept at one byte a coordinate.
+    """
 
     def __init__(self, hashes: np.ndarray, contexts: np.ndarray):
         self._known = pd.Index(hashes)
-        lengths = np.maximum(np.linalg.norm(contexts, axis=1, keepdims=True), 1)
-        self._contexts = np.vstack([contexts / lengths, np.zeros(CONTEXT_SIZE)]).astype(np.float32)
+        self._contexts = np.vstack([contexts, np.zeros(CONTEXT_SIZE, np.int8)])
 
     def pool(self, texts: pa.Array) -> np.ndarray:
         """Per text, the mean vector of all its words, followed by what a mean hides.
@@ -74,7 +78,9 @@ class WordVectors:
     def _vectors(self, words: Words) -> np.ndarray:
         vectors = np.zeros((len(words.hashes), CONTEXT_SIZE + FORM_SIZE), np.float32)
         known = self._known.get_indexer(words.hashes.view(np.int64))
-        vectors[:, :CONTEXT_SIZE] = self._contexts[known]
+        contexts = self._contexts[known].astype(np.float32)
+        lengths = np.maximum(np.linalg.norm(contexts, axis=1, keepdims=True), 1)
+        vectors[:, :CONTEXT_SIZE] = contexts / lengths
         if len(vectors):
             vectors[:, CONTEXT_SIZE:] = _form_vectors(words.distinct)
         return vectors
@@ -105,46 +111,41 @@ def _form_vectors(words: pa.Array) -> np.ndarray:
     return vectors[which]
 
 
-def learn_word_vectors(texts: DataFrame, max_words: int) -> WordVectors:
-    """Accumulate the contexts of the `max_words` commonest words in a table's `text` column."""
-    texts = texts.select(F.make_valid_utf8("text").alias("text"))
-    commonest = (
-        texts.mapInArrow(_count_words, "word bigint, times bigint")
+def learn_word_vectors(texts: DataFrame) -> WordVectors:
+    """Accumulate the context of every word in a table's `text` column.
+
+    The whole vocabulary is collected, at 40 bytes a word, so give it a sample of a large corpus.
+    """
+    totals = F.array(*(F.sum(F.col("context")[place]) for place in range(CONTEXT_SIZE)))
+    learned = (
+        texts.select(F.make_valid_utf8("text").alias("text"))
+        .mapInArrow(_sum_contexts, "word bigint, context array<int>")
         .groupBy("word")
-        .agg(F.sum("times").alias("times"))
-        .orderBy(F.desc("times"), "word")
-        .limit(max_words)
+        .agg(totals.alias("context"))
+        .withColumn("context", F.arrow_udf(_fit_in_bytes, "array<tinyint>")("context"))
+        .toArrow()
     )
-    vocabulary = pd.Index(np.sort(commonest.toArrow()["word"].to_numpy()))
-    cells = len(vocabulary) * CONTEXT_SIZE
-
-    def sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(cells)
-        for words in _words_of(batches):
-            rows = vocabulary.get_indexer(words.hashes.view(np.int64))[words.codes]
-            places, signs = _index_entries(words.hashes, CONTEXT_SIZE)
-            owners = np.repeat(np.arange(len(words.counts)), words.counts)
-            left = np.flatnonzero(owners[:-1] == owners[1:])
-            for word, beside in ((left, left + 1), (left + 1, left)):
-                known = rows[word] >= 0
-                row, neighbour = rows[word[known], None], words.codes[beside[known]]
-                touched = row * CONTEXT_SIZE + places[neighbour]
-                sums += np.bincount(touched.ravel(), signs[neighbour].ravel(), cells)
-        filled = np.flatnonzero(sums)
-        yield pa.record_batch({"cell": filled, "value": sums[filled]})
-
-    summed = texts.mapInArrow(sum_contexts, "cell bigint, value double").groupBy("cell")
-    totals = summed.agg(F.sum("value").alias("value")).toArrow()
-    contexts = np.zeros(cells)
-    contexts[totals["cell"].to_numpy()] = totals["value"].to_numpy()
-    return WordVectors(vocabulary.to_numpy(), contexts.reshape(-1, CONTEXT_SIZE))
-
-
-def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
-    return (split_words(part) for batch in batches for part in text_slices(batch["text"]))
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for words in _words_of(batches):
-        times = np.bincount(words.codes, minlength=len(words.hashes))
-        yield pa.record_batch({"word": words.hashes.view(np.int64), "times": times})
+    contexts = learned["context"].combine_chunks().flatten().to_numpy()
+    return WordVectors(learned["word"].to_numpy(), contexts.reshape(-1, CONTEXT_SIZE))
+
+
+def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per slice of texts, each word with the sum of its neighbours' index vectors."""
+    for words in (split_words(part) for batch in batches for part in text_slices(batch["text"])):
+        places, signs = _index_entries(words.hashes, CONTEXT_SIZE)
+        owners = np.repeat(np.arange(len(words.counts)), words.counts)
+        pairs = np.flatnonzero(owners[:-1] == owners[1:])
+        left, right = words.codes[pairs], words.codes[pairs + 1]
+        sums = np.zeros(len(words.hashes) * CONTEXT_SIZE, np.int32)
+        for word, neighbour in ((left, right), (right, left)):
+            cells = word[:, None].astype(np.int64) * CONTEXT_SIZE + places[neighbour]
+            np.add.at(sums, cells.ravel(), signs[neighbour].ravel().astype(np.int32))
+        contexts = matrix_rows(sums.reshape(-1, CONTEXT_SIZE))
+        yield pa.record_batch({"word": words.hashes.view(np.int64), "context": contexts})
+
+
+def _fit_in_bytes(contexts: pa.Array) -> pa.Array:
+    """Only a context's direction counts, so one that outgrows a byte is scaled down and rounded."""
+    sums = as_matrix(contexts)
+    excess = np.maximum(np.abs(sums).max(axis=1, keepdims=True) / np.iinfo(np.int8).max, 1)
+    return matrix_rows(np.rint(sums / excess).astype(np.int8))
