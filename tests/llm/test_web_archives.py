@@ -6,6 +6,7 @@ import pytest
 
 from tests.helpers import keyed, tuples
 from tickwright.llm import archive_records as records
+from tickwright.llm import web_archives
 from tickwright.llm.web_archives import convert_arc, http_header, read_warc
 from tickwright.sources import scratch
 
@@ -111,3 +112,13 @@ def test_an_empty_folder_gives_an_empty_archive(spark, tmp_path):
     (tmp_path / "arc").mkdir()
     assert convert_arc(spark, str(tmp_path / "arc"), str(tmp_path / "warc")).collect() == []
     assert read_warc(spark, str(tmp_path / "warc")).collect() == []
+
+
+def test_one_task_cuts_its_records_into_bounded_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(web_archives, "FILE_BYTES", 16_000)
+    captures = [arc_record(f"http://a.test/{n}", http(b"%d" % n)) for n in range(300)]
+    (tmp_path / "a.arc").write_bytes(b"".join(captures))
+    convert_arc(spark, str(tmp_path / "a.arc"), str(tmp_path / "warc"))
+    assert max(file.stat().st_size for file in (tmp_path / "warc").glob("part-*")) <= 16_000
+    stored = keyed(read_warc(spark, str(tmp_path / "warc")), "url")
+    assert [int(stored[f"http://a.test/{n}"].payload) for n in range(300)] == list(range(300))

@@ -178,3 +178,8 @@ def test_only_a_side_that_measures_small_is_broadcast(spark, monkeypatch, set_co
         return "BroadcastHashJoin" in physical_plan(spark.range(9).join(side, "id"))
 
     assert is_broadcast(5) and not is_broadcast(50) and not is_broadcast(5, F.lit(500))
+
+
+def test_materialised_rows_can_be_filtered_on_a_column_of_many_repeated_values(spark):
+    rows = spark.range(0, 100_000, 1, 1).selectExpr("xxhash64(id % 3000) AS size")
+    assert materialise(rows).where("size >= 1000").count() == rows.where("size >= 1000").count()

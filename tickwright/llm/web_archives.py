@@ -22,6 +22,10 @@ from tickwright.sources.scratch import broadcast_if_small, materialise
 _RECORD_COLUMNS = """path string, offset bigint, record_id string, record_type string, url string,
     date string, http_head string, payload_bytes bigint, payload_digest string, error string"""
 
+# A reader holds several copies of a whole file, so a task starts a new one at about this size.
+FILE_BYTES = 16 << 20
+_ROWS_PER_FILE = 16
+
 
 def http_header(name: str) -> Column:
     """The value of a header in a record's `http_head`, or null."""
@@ -118,14 +122,28 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
 
 
 def write_members(rows: DataFrame, folder: str, suffix: str) -> None:
-    """Write a binary column of `gzip_member` values end to end, to one new file per task.
+    """Write a binary column of `gzip_member` values end to end, in files of about `FILE_BYTES`.
 
-    Spark's text writer passes bytes through but ends each row with a separator. Every value ends
-    in a zero byte, so that byte is cut off and named as the separator.
+    Spark bounds a file by its rows, so the values are first joined into rows of even size. Its
+    text writer passes bytes through but ends each row with a separator. Every value ends in a zero
+    byte, so that byte is cut off and named as the separator.
     """
-    members = rows[0]
-    trimmed = F.substring(members, 1, F.length(members) - 1)
-    rows.select(trimmed.cast("string")).write.text(folder, compression="none", lineSep="\0")
+    row_bytes = FILE_BYTES // _ROWS_PER_FILE
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = bytearray()
+        for batch in batches:
+            for member in batch[0].to_pylist():
+                if held and len(held) + len(member) > row_bytes:
+                    yield pa.record_batch({"members": [bytes(held[:-1])]})
+                    held.clear()
+                held += member
+        if held:
+            yield pa.record_batch({"members": [bytes(held[:-1])]})
+
+    even = rows.mapInArrow(joined, "members binary").select(F.col("members").cast("string"))
+    writer = even.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+    writer.text(folder, compression="none", lineSep="\0")
     spark = rows.sparkSession
     for name in files.list_names(spark, folder):
         if name.endswith(".txt"):
