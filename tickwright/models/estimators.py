@@ -17,7 +17,14 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.models.forecasters import ForestForecaster, LinearForecaster, with_feature_vector
+from tickwright.models.binned_forest import TreeSettings, grow_binned_forest
+from tickwright.models.forecasters import (
+    BinnedForecaster,
+    Forecaster,
+    ForestForecaster,
+    LinearForecaster,
+    with_feature_vector,
+)
 from tickwright.models.moments import Moments, NoTrainingRowsError, standardised, training_moments
 from tickwright.models.splits import SEED, balanced_weight
 from tickwright.models.tasks import DIRECTION, RETURN, Task
@@ -27,6 +34,9 @@ from tickwright.session import run_together
 # Relative to the largest, a variance this small is only a rounding residue.
 _NO_VARIANCE = 1e-13
 
+# About what MLlib caches for each row and tree: a bootstrap count, node ids and a share of the row.
+_CACHED_BYTES = 20
+
 
 @dataclass(frozen=True)
 class ForestTuning:
@@ -34,17 +44,24 @@ class ForestTuning:
 
     A forest grows as concurrent MLlib fits ("groves") of `trees_per_grove` trees. Small groves keep
     their split histograms in the processor's cache, but each passes over the rows once per level.
-    Where the rows outgrow the cluster's memory, use one grove and a large `histogram_mb`.
 
     The rows are hashed by key into `partitions`, by default enough for the groves together to fill
     the cluster. Bootstrap samples are drawn per partition, so set it for the same trees anywhere.
     Each row's place in the trees is checkpointed every `checkpoint_interval` passes.
+
+    MLlib caches a record for each row and tree, hundreds of times the size of the prices. Where
+    those would take more than `cache_mb`, `grow_binned_forest` grows the same kind of trees
+    without them. Of the other settings, only `partitions` applies to it.
     """
 
     trees_per_grove: int = 25
     histogram_mb: int = 32
     partitions: int | None = None
     checkpoint_interval: int = 8
+    cache_mb: int = 256
+
+    def fits_cache(self, rows: int, trees: int) -> bool:
+        return rows * trees * _CACHED_BYTES <= self.cache_mb << 20
 
 
 @dataclass(frozen=True)
@@ -124,10 +141,16 @@ class ForestDirection:
     seed: int = SEED
     tuning: ForestTuning = ForestTuning()
 
-    def fit(self, training: DataFrame) -> ForestForecaster:
+    def fit(self, training: DataFrame) -> Forecaster:
         classes = training.groupBy(DIRECTION.label).count()
         weights = dict(classes.select(DIRECTION.label, balanced_weight(F.col("count"))).collect())
         weight = F.when(F.col(DIRECTION.label) == 1, weights.get(1)).otherwise(weights.get(0))
+        if not self.tuning.fits_cache(training.count(), self.trees):
+            drawn = math.ceil(math.sqrt(len(FEATURES)))
+            settings = TreeSettings(self.trees, self.max_depth, self.seed, features_per_node=drawn)
+            label, partitions = DIRECTION.label, self.tuning.partitions
+            forest = grow_binned_forest(training, label, weight, settings, partitions)
+            return BinnedForecaster(forest)
         # Declaring both classes saves each grove a pass, and covers rows that show only one.
         weighted = training.withColumn("weight", weight).withMetadata(
             DIRECTION.label, {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -153,7 +176,14 @@ class ForestReturn:
     seed: int = SEED
     tuning: ForestTuning = ForestTuning()
 
-    def fit(self, training: DataFrame) -> ForestForecaster:
+    def fit(self, training: DataFrame) -> Forecaster:
+        if not self.tuning.fits_cache(training.count(), self.trees):
+            settings = TreeSettings(
+                self.trees, self.max_depth, self.seed, min_leaf_weight=self.min_rows_per_leaf
+            )
+            label, partitions = RETURN.label, self.tuning.partitions
+            forest = grow_binned_forest(training, label, F.lit(1), settings, partitions)
+            return BinnedForecaster(forest)
         grove = partial(
             RandomForestRegressor,
             labelCol=RETURN.label,

@@ -7,11 +7,13 @@ return model.
 from dataclasses import asdict, dataclass
 from functools import partial
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwright.models.binned_forest import NODE, BinnedForest
 from tickwright.schemas import FEATURES, Table, typed
 from tickwright.session import run_together
 from tickwright.sources import files
@@ -28,6 +30,16 @@ _COEFFICIENTS = Table(
     },
 )
 _GROVES = "groves"
+_BIN_EDGES = Table("bin_edges", ("place",), {"place": "int", "edges": "array<double>"})
+_TREES = Table(
+    "trees",
+    key=("place",),
+    types={
+        "place": "int",
+        **typed("array<int>", ("feature", "cut", "left")),
+        "value": "array<double>",
+    },
+)
 
 
 def with_feature_vector(rows: DataFrame, *tie_break: str) -> DataFrame:
@@ -95,11 +107,39 @@ class ForestForecaster:
         run_together(spark, *saves)
 
 
-Forecaster = LinearForecaster | ForestForecaster
+@dataclass(frozen=True)
+class BinnedForecaster:
+    """A random forest that was grown on binned features, held as arrays of nodes."""
+
+    forest: BinnedForest
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("score", self.forest.mean_vote())
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        edges = [{"edges": edges.tolist()} for edges in self.forest.edges]
+        trees = [{name: nodes[name].tolist() for name in NODE.names} for nodes in self.forest.trees]
+        for table, rows in ((_BIN_EDGES, edges), (_TREES, trees)):
+            placed = [{"place": place, **row} for place, row in enumerate(rows)]
+            literal_rows(spark, table, placed).write.parquet(f"{folder}/{table.name}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "BinnedForecaster":
+        edges, trees = (
+            sorted(spark.read.schema(table.ddl).parquet(f"{folder}/{table.name}").collect())
+            for table in (_BIN_EDGES, _TREES)
+        )
+        nodes = [np.array(list(zip(*(tree[name] for name in NODE.names))), NODE) for tree in trees]
+        return cls(BinnedForest(np.array([row.edges for row in edges]), nodes))
+
+
+Forecaster = LinearForecaster | ForestForecaster | BinnedForecaster
 
 
 def load_forecaster(spark: SparkSession, folder: str) -> Forecaster:
     """Read back whichever kind of model was saved in a folder."""
+    if files.exists(spark, f"{folder}/{_TREES.name}"):
+        return BinnedForecaster.load(spark, folder)
     groves = files.list_names(spark, f"{folder}/{_GROVES}")
     if groves:
         loads = [partial(PipelineModel.load, f"{folder}/{_GROVES}/{name}") for name in groves]
