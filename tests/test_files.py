@@ -223,3 +223,11 @@ def test_filing_files_take_their_numbers_from_their_names(spark, tmp_path):
     ]
     pages = read_directory_files(spark, str(tmp_path))
     assert column(pages, "page_no", "page_no") == [1001, 12345678901]
+
+
+def test_ticker_files_skip_the_commit_of_one_file_at_a_time(spark, tmp_path):
+    rows = frame(spark, STOCKS, {"ticker": "A", "sector": "x, y"}, {"ticker": "B"})
+    write_csv_per_ticker(rows, str(tmp_path / "export"))
+    # A file that went through Spark's commit would carry the job's id in its name.
+    assert len(list(tmp_path.glob("export/symbol=*/part-?????.csv"))) == 2
+    assert_same_rows(read_csv(spark, str(tmp_path / "export"), STOCKS).drop("symbol"), rows)
