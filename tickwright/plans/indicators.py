@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.functions.dates import timestamp_literal
 from tickwright.models.datasets import feature_rows
 from tickwright.operators.indicators import (
     closes,
@@ -17,6 +18,7 @@ from tickwright.operators.keyed import (
     between_dates,
     changed_rows,
     for_tickers,
+    matching,
     top_per_key,
 )
 from tickwright.operators.market import (
@@ -65,16 +67,29 @@ def update_indicators(store: Store, changes: DataFrame | None, run_time: datetim
 
     `changes` holds one `recompute_from` date per `ticker` whose prices changed; None means all
     prices. Those tickers are recomputed over their whole history, since the exponential
-    averages never forget, but only the rows from that date on are written.
+    averages never forget, but only the rows from that date on are replaced. Only keys, closes and
+    stamps are shuffled: indicators are written by the task that computed or read them.
     """
     if changes is None:
         _upsert_differing(store, compute_indicators(store), run_time)
         return
-    changes = changes.select("ticker", "recompute_from").dropna()
+    key, is_stale = list(PRICE_KEY), F.expr("price_date >= recompute_from")
+    changes = broadcast_if_small(changes.select("ticker", "recompute_from").dropna())
     histories = store.read(TICKER_PRICES, only=changes.select("ticker")).join(changes, "ticker")
-    recomputed = with_indicators(closes(histories, "recompute_from"))
-    stale = recomputed.where("price_date >= recompute_from").select(*PRICE_KEY, *FEATURES)
-    store.upsert(TECHNICAL_FEATURES, materialise(stale), run_time)
+
+    def renewed(stored: DataFrame) -> DataFrame:
+        dated = stored.join(changes, "ticker", "left")
+        days = _days_with_stamps(histories, dated.where(is_stale))
+        kept = dated.where(~is_stale.eqNullSafe(True)).select(*stored.columns)
+        unpriced = broadcast_if_small(days.where("NOT is_priced").select(*key))
+        if not unpriced.isEmpty():
+            kept = kept.unionByName(matching(stored, unpriced))
+        recomputed = with_indicators(days.where("is_priced")).where(is_stale)
+        stamp = F.when(F.col("is_stored"), F.col("created_at"))
+        stamped = recomputed.withColumn("created_at", stamp.otherwise(timestamp_literal(run_time)))
+        return kept.union(stamped.select(*stored.columns))
+
+    store.rewrite(TECHNICAL_FEATURES, histories.where(is_stale), renewed)
 
 
 def read_market(
@@ -130,6 +145,23 @@ def read_feature_rows(store: Store) -> DataFrame:
     return with_next_close(closes(prices)).join(features, list(PRICE_KEY))
 
 
+def _days_with_stamps(histories: DataFrame, stored: DataFrame) -> DataFrame:
+    """A row for each day that `is_priced` or `is_stored`, with its close and its `created_at`."""
+    priced = histories.selectExpr(*PRICE_KEY, "adjusted_close", "recompute_from", "true AS priced")
+    stamps = stored.selectExpr(*PRICE_KEY, "created_at", "false AS priced")
+    both = priced.unionByName(stamps, allowMissingColumns=True)
+    return (
+        closes(both, *both.columns)
+        .groupBy(*PRICE_KEY)
+        .agg(
+            *(F.max(name).alias(name) for name in ("adjusted_close", "recompute_from")),
+            F.max("created_at").alias("created_at"),
+            F.expr("any(priced) AS is_priced"),
+            F.expr("any(NOT priced) AS is_stored"),
+        )
+    )
+
+
 def _upsert_differing(store: Store, indicators: DataFrame, run_time: datetime) -> None:
     rows = indicators.select(*PRICE_KEY, *FEATURES)
     if not store.is_empty(TECHNICAL_FEATURES):

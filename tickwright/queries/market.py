@@ -49,7 +49,7 @@ def upsert_features(spark: SparkSession, data_dir: str) -> DataFrame:
     corrections = corrections_by_ticker(winners, store.read(TICKER_PRICES))
     changes, _ = run_together(
         spark,
-        lambda: materialise(corrections),
+        lambda: materialise(corrections.select("ticker", "recompute_from")),
         lambda: store.upsert(TICKER_PRICES, winners, RUN_TIME),
     )
     update_indicators(store, changes, RUN_TIME)
