@@ -12,6 +12,7 @@ from tests.helpers import (
     feed_row,
     frame,
     keyed,
+    physical_plan,
     price_frame,
     run_sql,
     tuples,
@@ -25,11 +26,18 @@ from tickwright.operators.price_feed import (
     rejected_rows,
     winning_prices,
 )
-from tickwright.plans.prices import load_prices
+from tickwright.plans import prices as price_job
+from tickwright.plans.prices import load_prices, merge_changed_prices
 from tickwright.plans.tables import NoUsableInputError
 from tickwright.queries.prices import approx_feed_coverage
 from tickwright.queries.prices_sql import TYPED_FEED
-from tickwright.schemas import PRICE_QUARANTINE, SKIPPED_TICKERS, STOCKS, TICKER_PRICES
+from tickwright.schemas import (
+    PRICE_CHANGES,
+    PRICE_QUARANTINE,
+    SKIPPED_TICKERS,
+    STOCKS,
+    TICKER_PRICES,
+)
 from tickwright.sources.exports import read_csv
 from tickwright.sources.tables import MissingColumnsError
 
@@ -171,3 +179,20 @@ def test_coverage_estimates_are_close(spark, data_root):
 def test_coverage_of_a_wholly_rejected_run_is_zero(spark):
     coverage = coverage_by_run(feed_frame(spark, feed_row(1, raw_date="")))
     assert tuples(coverage) == [(date(2021, 6, 17), 1, 0, 0, 0)]
+
+
+def test_stored_prices_are_narrowed_to_a_batch_without_a_shuffle(
+    spark, store, monkeypatch, set_conf
+):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    store.replace(TICKER_PRICES, price_frame(spark, A=[1.0], B=[2.0]))
+    plans = []
+
+    def recording(winners, stored, compare=price_job.stale_prices):
+        plans.append(physical_plan(stored))
+        return compare(winners, stored)
+
+    monkeypatch.setattr(price_job, "stale_prices", recording)
+    merge_changed_prices(store, price_frame(spark, A=[3.0]), RUN_AT, PRICE_CHANGES)
+    assert ") Exchange" not in plans[0]
+    assert tuples(store.read(TICKER_PRICES), "ticker", "adjusted_close") == [("A", 3.0), ("B", 2.0)]
