@@ -49,7 +49,7 @@ def compute_indicators(store: Store) -> DataFrame:
 
 
 def build_indicators(store: Store, run_time: datetime, indicators: DataFrame | None = None) -> None:
-    """Export all 14 indicators, and upsert all but momentum where the stored ones differ.
+    """Export all 14 indicators as gzipped CSV, and upsert all but momentum where they differ.
 
     The export and the comparison each compute them from three price columns, which spares a
     scratch copy of the whole history. A caller that has `indicators` at hand can give them.
@@ -58,7 +58,7 @@ def build_indicators(store: Store, run_time: datetime, indicators: DataFrame | N
     run_together(
         store.spark,
         lambda: _upsert_differing(store, indicators, run_time),
-        lambda: write_csv(indicators, store.export_path(TECHNICAL_FEATURES.name)),
+        lambda: write_csv(indicators, store.export_path(TECHNICAL_FEATURES.name), gzipped=True),
     )
 
 

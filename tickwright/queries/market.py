@@ -33,7 +33,7 @@ from tickwright.sources.tables import read_table
 def build_technical_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute, export and store the indicators of every ticker and day, and return all 14."""
     store = fresh_store(spark, data_dir)
-    indicators = materialise(compute_indicators(store))
+    indicators = compute_indicators(store)
     build_indicators(store, RUN_TIME, indicators)
     return indicators
 

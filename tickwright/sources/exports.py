@@ -27,6 +27,9 @@ CSV_DIALECT = {
 # An empty field still reads as null; naming another null marker lets "" stay empty text.
 _UNUSED_NULL_MARKER = "\0null\0"
 
+# Digits hardly repeat, so searching them for matches would take most of the time for little gain.
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.strategy": "HUFFMAN_ONLY"}
+
 # Spark pads a file's number to five digits, so more files than this would sort wrongly by name.
 _MAX_ORDERED_FILES = 100_000
 
@@ -38,10 +41,13 @@ def in_name_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(_MAX_ORDERED_FILES, *order).sortWithinPartitions(*order)
 
 
-def write_csv(rows: DataFrame, folder: str, order: Sequence[str] = ()) -> None:
+def write_csv(
+    rows: DataFrame, folder: str, order: Sequence[str] = (), gzipped: bool = False
+) -> None:
     """Write headed CSV. With `order`, the files in name order hold the rows sorted."""
     ordered = in_name_order(rows, order) if order else rows
-    with_finite_numbers(ordered).write.options(**CSV_DIALECT).csv(folder, mode="overwrite")
+    options = CSV_DIALECT | (_FAST_GZIP if gzipped else {})
+    with_finite_numbers(ordered).write.options(**options).csv(folder, mode="overwrite")
 
 
 def write_csv_per_ticker(rows: DataFrame, folder: str) -> None:
