@@ -89,6 +89,21 @@ def physical_plan(rows) -> str:
     return text.getvalue()
 
 
+def shuffle_files(spark) -> dict[Path, int]:
+    """The size of every shuffle file that the local session now has on disk."""
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    sizes = {}
+    for folder in manager.localDirs():
+        for file in Path(folder.getPath()).glob("*/shuffle_*.data"):
+            with contextlib.suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+    return sizes
+
+
+def shuffled_since(spark, before: dict[Path, int]) -> int:
+    return sum(size for file, size in shuffle_files(spark).items() if file not in before)
+
+
 def feed_row(ingest_seq, ticker="AAA", raw_date="2021-06-01", close="10", run_day=17, **raw):
     return {
         "ingest_seq": ingest_seq,

@@ -1,15 +1,16 @@
 """Random forests over rows that are too many to keep a record for each row and tree.
 
 Every row is cached once, with a byte a feature. How often a tree's bootstrap sample holds it
-follows from a hash of its key, and its node from the tree so far, so neither is stored. All trees
-grow a level per Spark job: tasks sum their rows by node, feature and bin, the sums are shuffled by
-tree, and only the chosen splits are collected. Of two sibling nodes only the lighter is summed,
-since the other holds what remains of their parent.
+follows from a hash of its key, and its node from the tree so far, so neither is stored. A group of
+trees (a "grove") grows a level per Spark job: tasks sum their rows by node, feature and bin, the
+sums are shuffled by tree, and only the chosen splits are collected. Of two sibling nodes only the
+lighter is summed, since the other holds what remains of their parent.
 """
 
 import math
 import sys
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import count, groupby
 from operator import itemgetter
@@ -34,6 +35,11 @@ _QUANTILE_ROWS = 100_000
 _PARTITION_ROWS = 1 << 22
 _BLOCK_ROWS = 1 << 15
 
+# Each part of the rows sends each tree a share of sums, about 1 MB at depth 10, which stays on disk
+# until the grove is grown. So more parts mean smaller groves, down to what repays a pass over them.
+_GROVE_SHARES = 400
+_LEAST_GROVE = 50
+
 # `sums` is weight + 1j * weight * label, so that one addition gathers both.
 _ROW = np.dtype([("bins", "u1", len(FEATURES)), ("sums", "c16"), ("draw", "u8")])
 # A row whose bin is above `cut` goes to node `left + 1`, any other to `left`. A leaf names itself.
@@ -102,31 +108,51 @@ def grow_binned_forest(
     parts = partitions or next(n for n in enough if cores % n == 0 or n % cores == 0)
     # Fewer parts shuffle fewer sums. The cores that this leaves over share out the trees.
     lanes = max(1, cores // parts)
-    # A lost executor's share of this cache is rebuilt from the materialised training rows.
-    blocks = _blocks(rows, edges, parts, lanes).persist()
-
+    step = max(_LEAST_GROVE, _GROVE_SHARES // parts)
     trees = [np.array([(0, BINS, 0, mean)], NODE) for _ in range(settings.trees)]
-    growing = {tree: _Growing(nodes, np.array([True])) for tree, nodes in enumerate(trees)}
-    levels = []
-    try:
-        while growing and len(levels) < settings.max_depth:
-            sums = _level_sums(blocks, growing, settings.seed, lanes)
-            if levels:
-                sums = sums.union(levels[-1].selectExpr("tree", "-1 AS task", "filled", "sums"))
-            by_tree = sums.repartitionById(cores, "tree")
-            levels.append(_split_level(by_tree, growing, settings, least_weight).persist())
-            growing = {}
-            for tree, nodes, summed in levels[-1].select("tree", "nodes", "summed").collect():
-                trees[tree] = np.frombuffer(nodes, NODE).copy()
-                growing[tree] = _Growing(trees[tree], np.array(summed))
-    finally:
-        for cached in (*reversed(levels), blocks):
-            cached.unpersist()
+
+    def grow(blocks: DataFrame, grove: range) -> None:
+        growing = {tree: _Growing(trees[tree], np.array([True])) for tree in grove}
+        with _chain_of_caches() as levels:
+            while growing and len(levels) < settings.max_depth:
+                sums = _level_sums(blocks, growing, settings.seed, lanes)
+                if levels:
+                    sums = sums.union(levels[-1].selectExpr("tree", "-1 AS task", "filled", "sums"))
+                by_tree = sums.repartitionById(cores, "tree")
+                levels.append(_split_level(by_tree, growing, settings, least_weight).persist())
+                growing = {}
+                for tree, nodes, summed in levels[-1].select("tree", "nodes", "summed").collect():
+                    trees[tree] = np.frombuffer(nodes, NODE).copy()
+                    growing[tree] = _Growing(trees[tree], np.array(summed))
+
+    with _chain_of_caches() as cached:
+        # A lost executor's share of this cache is rebuilt from the materialised training rows.
+        cached.append(_blocks(rows, edges, parts, lanes).persist())
+        for first in range(0, settings.trees, step):
+            grow(cached[0], range(first, min(first + step, settings.trees)))
     for nodes in trees:
         nodes["value"] = nodes["value"].clip(low, high)
     return BinnedForest(edges, trees)
 
 
+@contextmanager
+def _chain_of_caches() -> Iterator[list[DataFrame]]:
+    """A list for cached frames that each build on the one before.
+
+    On leaving, they go with their shuffle files, which would otherwise stay on the executors'
+    disks until a garbage collection happens to find them.
+    """
+    chain: list[DataFrame] = []
+    try:
+        yield chain
+        lineage = chain[-1].rdd if chain else None
+    finally:
+        for cached in reversed(chain):
+            cached.unpersist()
+    if lineage is not None:
+        lineage.cleanShuffleDependencies(blocking=True)
+
+
 class _Growing(NamedTuple):
     """An unfinished tree, and which nodes of its last level are `summed` from the rows."""
 
@@ -257,7 +283,7 @@ def _split_level(
             cells = np.zeros((len(summed), len(FEATURES), BINS), complex)
             for share in own:
                 filled = np.unpackbits(np.frombuffer(share["filled"], np.uint8)).view(bool)
-                cells[filled.reshape(cells.shape)] += np.frombuffer(share["sums"], complex)
+                cells[filled.reshape(cells.shape)] += _restored(share["sums"], complex, "f8")
             if len(summed) > 1:
                 cells[~summed] -= cells[summed]
                 # Less than a row's weight is a rounding residue.
@@ -303,7 +329,19 @@ def _deepened(
 
 def _sparse(cells: np.ndarray) -> dict[str, list[bytes]]:
     filled = cells.real > 0
-    return {"filled": [np.packbits(filled).tobytes()], "sums": [cells[filled].tobytes()]}
+    return {"filled": [np.packbits(filled).tobytes()], "sums": [_squeezed(cells[filled], "f8")]}
+
+
+def _squeezed(records: np.ndarray, unit: str) -> bytes:
+    """Compress without loss, with every record's first `unit` before all second ones, and so on."""
+    planes = records.view(unit).reshape(-1, records.itemsize // np.dtype(unit).itemsize).T
+    return records.nbytes.to_bytes(8) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _restored(squeezed: bytes, record: np.dtype | type, unit: str) -> np.ndarray:
+    plain = pa.decompress(squeezed[8:], int.from_bytes(squeezed[:8]), "zstd", asbytes=True)
+    width = np.dtype(record).itemsize // np.dtype(unit).itemsize
+    return np.frombuffer(plain, unit).reshape(width, -1).T.ravel().view(record)
 
 
 def _generator(seed: int, tree: int, step: int) -> np.random.Generator:
