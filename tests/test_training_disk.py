@@ -7,8 +7,9 @@ from tests import helpers
 from tickwright.models import binned_forest
 from tickwright.models.datasets import feature_rows
 from tickwright.models.estimators import ForestReturn, ForestTuning
-from tickwright.models.tasks import RETURN
+from tickwright.models.tasks import DIRECTION, RETURN
 from tickwright.plans import training
+from tickwright.schemas import FEATURES
 
 WALKS = {f"T{seed}": helpers.random_walk(seed, 230, momentum=0.8) for seed in range(10)}
 
@@ -36,3 +37,23 @@ def test_compressed_sums_lose_no_bit(size):
     sums = np.arange(size) + 1j * np.random.default_rng(1).normal(size=size)
     squeezed = binned_forest._squeezed(sums, "f8")
     assert binned_forest._restored(squeezed, complex, "f8").tobytes() == sums.tobytes()
+
+
+def test_classified_rows_reach_the_forest_whole_in_few_bytes(spark, features):
+    labelled = training.split_dataset(features, DIRECTION).coalesce(1)
+    rows = labelled.selectExpr(
+        *FEATURES,
+        "double(target) AS label",
+        "IF(target = 1, 0.93D, 1.08D) AS weight",
+        "xxhash64(ticker, price_date) AS draw",
+    )
+    plain = rows.toArrow()
+    edges, before = binned_forest._bin_edges(rows, len(plain)), helpers.shuffle_files(spark)
+    blocks = binned_forest._blocks(rows, edges, parts=1, lanes=1)
+    packed = np.frombuffer(b"".join(block.rows for block in blocks.collect()), binned_forest._ROW)
+    assert 0 < helpers.shuffled_since(spark, before) < 20 * len(plain)
+
+    plain = plain.take(np.argsort(plain["draw"].to_numpy().view("u8")))
+    bins = [np.searchsorted(cuts, plain[name]) for cuts, name in zip(edges, FEATURES)]
+    assert (packed["bins"] == np.column_stack(bins)).all()
+    assert (packed["sums"] == np.where(plain["label"], 0.93 + 0.93j, 1.08)).all()

@@ -199,9 +199,10 @@ def _blocks(rows: DataFrame, edges: np.ndarray, parts: int, lanes: int) -> DataF
             packed["bins"] = _binned(batch.select(FEATURES).columns, edges)
             packed["sums"] = batch["weight"].to_numpy() * (1 + 1j * batch["label"].to_numpy())
             packed["draw"] = batch["draw"].to_numpy().view(np.uint64)
-            packed = packed[np.argsort(packed["draw"] % parts)]
+            # A ticker's days stay in order: their bins change slowly, and so compress well.
+            packed = packed[np.argsort(packed["draw"] % parts, kind="stable")]
             found, starts = np.unique(packed["draw"] % parts, return_index=True)
-            pieces = [piece.tobytes() for piece in np.split(packed, starts[1:])]
+            pieces = [_squeezed(piece, "u1") for piece in np.split(packed, starts[1:])]
             yield pa.record_batch({"part": found.astype(np.int32), "rows": pieces})
 
     def in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,7 +210,8 @@ def _blocks(rows: DataFrame, edges: np.ndarray, parts: int, lanes: int) -> DataF
         held = bytearray()
         for batch in batches:
             task = batch["task"][:1]
-            held += b"".join(batch["rows"].to_pylist())
+            for piece in batch["rows"].to_pylist():
+                held += _restored(piece, _ROW, "u1").tobytes()
         packed = np.frombuffer(held, _ROW)
         order = np.argsort(packed["draw"])
         for start in range(0, len(order), _BLOCK_ROWS):
