@@ -1,15 +1,19 @@
 """Training keeps little on disk, and gives the same models for it."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 
 from tests import helpers
 from tickwright.models import binned_forest
 from tickwright.models.datasets import feature_rows
-from tickwright.models.estimators import ForestReturn, ForestTuning
+from tickwright.models.estimators import ForestReturn, ForestTuning, LogisticDirection
 from tickwright.models.tasks import DIRECTION, RETURN
 from tickwright.plans import training
 from tickwright.schemas import FEATURES
+from tickwright.sources import scratch
 
 WALKS = {f"T{seed}": helpers.random_walk(seed, 230, momentum=0.8) for seed in range(10)}
 
@@ -19,6 +23,20 @@ def features(spark):
     return feature_rows(helpers.price_frame(spark, **WALKS))
 
 
+@pytest.fixture
+def copies(monkeypatch) -> list[Path]:
+    """The scratch folders to which features are written for training."""
+    folders = []
+
+    def recording(rows, folder, write=scratch.write_parquet, **options):
+        if {DIRECTION.label, RETURN.label, "next_date"}.intersection(rows.columns):
+            folders.append(Path(urlparse(folder).path))
+        write(rows, folder, **options)
+
+    monkeypatch.setattr(scratch, "write_parquet", recording)
+    return folders
+
+
 def test_groves_give_the_same_trees_and_leave_no_sums_on_disk(spark, features, monkeypatch):
     rows = training.split_dataset(features, RETURN)
     candidate = ForestReturn(trees=12, max_depth=4, tuning=ForestTuning(cache_mb=0, partitions=2))
@@ -57,3 +75,10 @@ def test_classified_rows_reach_the_forest_whole_in_few_bytes(spark, features):
     bins = [np.searchsorted(cuts, plain[name]) for cuts, name in zip(edges, FEATURES)]
     assert (packed["bins"] == np.column_stack(bins)).all()
     assert (packed["sums"] == np.where(plain["label"], 0.93 + 0.93j, 1.08)).all()
+
+
+def test_the_labelled_rows_go_when_training_ends_and_the_scores_stay(store, features, copies):
+    candidates = [LogisticDirection()]
+    scores = training.train_models(store, DIRECTION, features, helpers.RUN_AT, candidates)
+    assert [(folder.parent.exists(), folder.exists()) for folder in copies] == [(True, False)]
+    assert helpers.tuples(scores, "dataset_rows", "is_best") == [(2000, True)]

@@ -48,7 +48,7 @@ from tickwright.schemas import (
 )
 from tickwright.session import run_together
 from tickwright.sources.exports import write_text
-from tickwright.sources.scratch import materialise
+from tickwright.sources.scratch import materialise, scratch_scope
 from tickwright.sources.store import Store
 from tickwright.sources.tables import literal_rows
 
@@ -83,19 +83,20 @@ def train_models(
     """
     spark = store.spark
     candidates = candidates or tuned_candidates(task)
-    dataset = split_dataset(features, task, cutoff)
-    training, held_out = training_part(dataset), held_out_part(dataset)
+    evaluate = _evaluate_direction if task == DIRECTION else _evaluate_returns
 
-    def fit_and_save(candidate: Candidate) -> tuple[Forecaster, str]:
-        model = candidate.fit(training)
+    def fit_and_save(candidate: Candidate, dataset: DataFrame) -> tuple[Forecaster, str]:
+        model = candidate.fit(training_part(dataset))
         return model, save_model(store, task, candidate.name, model)
 
-    fitted = run_together(spark, *(partial(fit_and_save, candidate) for candidate in candidates))
-    models = {candidate.name: model for candidate, (model, _) in zip(candidates, fitted)}
-    paths = {candidate.name: path for candidate, (_, path) in zip(candidates, fitted)}
+    # The labelled rows take several times the space of the prices, so they go once all is scored.
+    with scratch_scope(spark) as keep:
+        dataset = split_dataset(features, task, cutoff)
+        fitted = run_together(spark, *(partial(fit_and_save, one, dataset) for one in candidates))
+        models = {candidate.name: model for candidate, (model, _) in zip(candidates, fitted)}
+        paths = {candidate.name: path for candidate, (_, path) in zip(candidates, fitted)}
+        scores = keep(_with_sizes(evaluate(store, held_out_part(dataset), models), dataset.count()))
 
-    evaluate = _evaluate_direction if task == DIRECTION else _evaluate_returns
-    scores = _with_sizes(evaluate(store, held_out, models), dataset.count())
     by_name = {row.model_name: row for row in scores.collect()}
     if not by_name:
         raise ValueError(f"Too few {task.name} rows: none was left to test the models on")
