@@ -9,10 +9,11 @@ import pytest
 from tests import helpers
 from tickwright.models import binned_forest
 from tickwright.models.datasets import feature_rows
-from tickwright.models.estimators import ForestReturn, ForestTuning, LogisticDirection
+from tickwright.models.estimators import RIDGE, ForestReturn, ForestTuning, LogisticDirection
 from tickwright.models.tasks import DIRECTION, RETURN
 from tickwright.plans import training
-from tickwright.schemas import FEATURES
+from tickwright.queries.forecasting import score_latest_predictions
+from tickwright.schemas import FEATURES, TICKER_PRICES
 from tickwright.sources import scratch
 
 WALKS = {f"T{seed}": helpers.random_walk(seed, 230, momentum=0.8) for seed in range(10)}
@@ -82,3 +83,12 @@ def test_the_labelled_rows_go_when_training_ends_and_the_scores_stay(store, feat
     scores = training.train_models(store, DIRECTION, features, helpers.RUN_AT, candidates)
     assert [(folder.parent.exists(), folder.exists()) for folder in copies] == [(True, False)]
     assert helpers.tuples(scores, "dataset_rows", "is_best") == [(2000, True)]
+
+
+def test_both_tasks_train_on_one_copy_of_the_features(spark, tmp_path, copies, monkeypatch):
+    helpers.write_table(tmp_path, TICKER_PRICES, helpers.price_rows(**WALKS))
+    linear = {DIRECTION: [LogisticDirection()], RETURN: [RIDGE]}
+    monkeypatch.setattr(training, "tuned_candidates", linear.get)
+    forecasts = score_latest_predictions(spark, str(tmp_path))
+    assert forecasts.where("predicted_direction IS NOT NULL").count() == 2 * len(WALKS)
+    assert len(copies) == 1
