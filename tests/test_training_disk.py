@@ -1,5 +1,6 @@
 """Training keeps little on disk, and gives the same models for it."""
 
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -12,8 +13,9 @@ from tickwright.models.datasets import feature_rows
 from tickwright.models.estimators import RIDGE, ForestReturn, ForestTuning, LogisticDirection
 from tickwright.models.tasks import DIRECTION, RETURN
 from tickwright.plans import training
+from tickwright.plans.indicators import read_feature_rows, update_indicators
 from tickwright.queries.forecasting import score_latest_predictions
-from tickwright.schemas import FEATURES, TICKER_PRICES
+from tickwright.schemas import FEATURES, TECHNICAL_FEATURES, TICKER_PRICES
 from tickwright.sources import scratch
 
 WALKS = {f"T{seed}": helpers.random_walk(seed, 230, momentum=0.8) for seed in range(10)}
@@ -92,3 +94,12 @@ def test_both_tasks_train_on_one_copy_of_the_features(spark, tmp_path, copies, m
     forecasts = score_latest_predictions(spark, str(tmp_path))
     assert forecasts.where("predicted_direction IS NOT NULL").count() == 2 * len(WALKS)
     assert len(copies) == 1
+
+
+def test_retraining_sees_the_stored_indicators_values_without_shuffling_them(spark, store):
+    store.replace(TICKER_PRICES, helpers.price_frame(spark, **WALKS))
+    update_indicators(store, None, helpers.RUN_AT)
+    rows, stored = read_feature_rows(store), store.read(TECHNICAL_FEATURES).drop("created_at")
+    shuffled = re.findall(r"\) Exchange\nInput.*", helpers.physical_plan(rows))
+    assert len(shuffled) == 1 and "macd" not in shuffled[0]
+    helpers.assert_same_rows(rows.select(*stored.columns), stored)
