@@ -1,6 +1,7 @@
 """Training keeps little on disk, and gives the same models for it."""
 
 import re
+import time
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -12,11 +13,13 @@ from tickwright.models import binned_forest
 from tickwright.models.datasets import feature_rows
 from tickwright.models.estimators import RIDGE, ForestReturn, ForestTuning, LogisticDirection
 from tickwright.models.tasks import DIRECTION, RETURN
-from tickwright.plans import training
+from tickwright.plans import refresh, training
 from tickwright.plans.indicators import read_feature_rows, update_indicators
+from tickwright.plans.saved_models import served_runs
 from tickwright.queries.forecasting import score_latest_predictions
-from tickwright.schemas import FEATURES, TECHNICAL_FEATURES, TICKER_PRICES
-from tickwright.sources import scratch
+from tickwright.schemas import FEATURES, PRICE_FEED, TECHNICAL_FEATURES, TICKER_PRICES
+from tickwright.sources import files, scratch
+from tickwright.sources.store import folder_name
 
 WALKS = {f"T{seed}": helpers.random_walk(seed, 230, momentum=0.8) for seed in range(10)}
 
@@ -40,6 +43,33 @@ def copies(monkeypatch) -> list[Path]:
     return folders
 
 
+@pytest.fixture
+def retrain_until(spark, store, tmp_path, monkeypatch):
+    """Run a weekly refresh of made-up prices, whose filings are done, until a stage begins."""
+    feed = [
+        helpers.feed_row(n, row["ticker"], str(row["price_date"]), str(row["adjusted_close"]))
+        | {"run_date": helpers.day(230)}
+        for n, row in enumerate(helpers.price_rows(**WALKS))
+    ]
+    helpers.write_table(tmp_path, PRICE_FEED, feed)
+    for done in ("filings", "filing_summary"):
+        files.touch(spark, store.path("runs", folder_name(helpers.RUN_AT.isoformat()), done))
+    linear = {DIRECTION: [LogisticDirection()], RETURN: [RIDGE]}
+    monkeypatch.setattr(refresh, "tuned_candidates", lambda task, _: linear[task])
+
+    def run(last: str, look=lambda: None) -> None:
+        def stop(stage: str) -> None:
+            if stage == last:
+                look()
+                raise InterruptedError(stage)
+
+        weekly = refresh.RefreshOptions(retrain=True)
+        with pytest.raises(InterruptedError):
+            refresh.refresh(store, str(tmp_path), helpers.RUN_AT, weekly, stop)
+
+    return run
+
+
 def test_groves_give_the_same_trees_and_leave_no_sums_on_disk(spark, features, monkeypatch):
     rows = training.split_dataset(features, RETURN)
     candidate = ForestReturn(trees=12, max_depth=4, tuning=ForestTuning(cache_mb=0, partitions=2))
@@ -103,3 +133,61 @@ def test_retraining_sees_the_stored_indicators_values_without_shuffling_them(spa
     shuffled = re.findall(r"\) Exchange\nInput.*", helpers.physical_plan(rows))
     assert len(shuffled) == 1 and "macd" not in shuffled[0]
     helpers.assert_same_rows(rows.select(*stored.columns), stored)
+
+
+def test_weekly_training_holds_its_features_in_memory_and_no_longer_than_needed(
+    store, copies, retrain_until
+):
+    held = []
+
+    def look() -> None:
+        held.append(read_feature_rows(store).storageLevel.useMemory)
+
+    retrain_until("return_models", look)
+    look()
+    retrain_until("forecasts", look)
+    assert copies == [] and held == [True, False, False]
+    sizes = helpers.tuples(served_runs(store), "task", "dataset_rows")
+    assert sizes == [(DIRECTION.name, 2000), (RETURN.name, 1990)]
+
+
+def test_weekly_training_starts_without_the_shuffle_files_of_earlier_stages(spark, retrain_until):
+    before = helpers.shuffle_files(spark)
+
+    def look() -> None:
+        # Spark removes the files in the background.
+        deadline = time.monotonic() + 10
+        while helpers.shuffled_since(spark, before) and time.monotonic() < deadline:
+            time.sleep(0.1)
+        assert helpers.shuffled_since(spark, before) == 0
+
+    retrain_until("direction_models", look)
+
+
+def test_a_level_inherits_neither_the_files_nor_the_plans_of_those_above(
+    spark, features, monkeypatch
+):
+    rows, before, seen = training.split_dataset(features, RETURN), helpers.shuffle_files(spark), []
+
+    def watching(sums, *arguments, split=binned_forest._split_level):
+        seen.append((helpers.shuffled_since(spark, before), len(helpers.physical_plan(sums))))
+        return split(sums, *arguments)
+
+    monkeypatch.setattr(binned_forest, "_split_level", watching)
+    ForestReturn(trees=4, max_depth=4, tuning=ForestTuning(cache_mb=0, partitions=2)).fit(rows)
+    left_on_disk, plan_sizes = zip(*seen)
+    assert len(seen) == 4 and max(left_on_disk) < 10_000
+    assert plan_sizes[3] < 1.1 * plan_sizes[1]
+
+
+def test_lost_caches_are_rebuilt_without_their_shuffle_files(spark, features, monkeypatch):
+    rows = training.split_dataset(features, RETURN)
+    candidate = ForestReturn(trees=4, max_depth=3, tuning=ForestTuning(cache_mb=0, partitions=2))
+    unbroken = [nodes.tobytes() for nodes in candidate.fit(rows).forest.trees]
+
+    def losing(*arguments, split=binned_forest._split_level):
+        spark.catalog.clearCache()
+        return split(*arguments)
+
+    monkeypatch.setattr(binned_forest, "_split_level", losing)
+    assert [nodes.tobytes() for nodes in candidate.fit(rows).forest.trees] == unbroken
